@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from chatweir.functions.text import terms
 from chatweir.functions.times import CHART_WINDOW, slot_of, slot_start
-from chatweir.operators.joins import join_skewed
 
 _FEATURES = 2**16
 # Most hashed features never occur, so a full count for each would drown the real ones.
@@ -18,7 +17,7 @@ _SMOOTHING = 0.3
 def labelled_messages(chat: DataFrame, labels: DataFrame) -> DataFrame:
     """``ts``, ``msg`` and ``true_mood`` for each distinct label of a message with a time and a text."""
     moods = labels.dropna().distinct().toDF("id", "true_mood")
-    return join_skewed(chat.select("id", "ts", "msg").dropna(), moods, "id").drop("id")
+    return chat.select("id", "ts", "msg").dropna().join(moods, "id").drop("id")
 
 
 def train(labelled: DataFrame) -> PipelineModel | None:
@@ -27,9 +26,10 @@ def train(labelled: DataFrame) -> PipelineModel | None:
     if not moods.labels:
         return None
     hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=_FEATURES, binary=True)
-    bayes = NaiveBayes(smoothing=_SMOOTHING).fit(hashing.transform(_with_words(moods.transform(labelled))))
+    bayes = NaiveBayes(smoothing=_SMOOTHING, probabilityCol="", rawPredictionCol="")
+    fitted = bayes.fit(hashing.transform(_with_words(moods.transform(labelled))))
     naming = IndexToString(inputCol="prediction", outputCol="mood", labels=moods.labels)
-    return PipelineModel([hashing, bayes, naming])
+    return PipelineModel([hashing, fitted, naming])
 
 
 def with_mood(messages: DataFrame, model: PipelineModel | None) -> DataFrame:

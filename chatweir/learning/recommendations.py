@@ -4,11 +4,11 @@ A chatter's home is the channel they write in most. Each chatter links their hom
 channels, which takes one link per channel rather than one per pair of channels.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatweir.operators.chatters import chatter_messages
-from chatweir.operators.joins import join_skewed
+from chatweir.operators.joins import join_lookup, join_skewed
 from chatweir.operators.ordering import number_rows, top_per_group
 from chatweir.session import materialize
 
@@ -36,44 +36,50 @@ class Recommender:
         )
         self.entries = number_rows(tallies, ["home", F.desc("count"), "channel_name"], "entry")
 
-    def recommend(self, picks: int = PICKS, personal: bool = True) -> DataFrame:
-        """Each chatter's best untried channels: by their home's list if ``personal``, then by popularity.
+    def recommend(self, picks: int = PICKS) -> DataFrame:
+        """Each chatter's best untried channels: those of their home's list, then the most popular."""
+        bounds = self.entries.groupBy("home").agg(F.min("entry").alias("first"), F.count("*").alias("length"))
+        readers = join_skewed(self.chatters, bounds, "home", "left").fillna(0, "length")
+        needed = F.col("tried") + picks
+        personal = _offers(readers.where(F.col("length") > 0), 0, F.col("first"), F.least("length", needed))
+        popular = _offers(readers.where(F.col("length") < needed), 1, F.lit(1), needed)
+        return self._best_untried(personal.union(popular), picks)
 
-        Someone who has tried n channels finds their picks among the first n + ``picks`` entries of a
-        list, so no more than those are joined.
-        """
-        bounds = self.entries.groupBy("home").agg(F.min("entry").alias("first"), F.max("entry").alias("last"))
-        homes = F.array(*(["home"] if personal else []), F.lit(None).cast("string"))
-        readers = self.chatters.select("nickname", "tried", F.posexplode(homes).alias("preference", "list"))
-        needed = F.sequence("first", F.least("last", F.col("first") + F.col("tried") + picks - 1))
-        offers = (
-            join_skewed(readers, bounds, F.col("list").eqNullSafe(F.col("home")))
-            .select("nickname", "preference", F.explode(needed).alias("entry"))
-            .join(self.entries, "entry")
-            .groupBy(*_VISIT)
-            .agg(F.min(F.struct("preference", "entry")).alias("rank"))
-            .join(self.visits, _VISIT, "left_anti")
-        )
-        return top_per_group(offers, ["nickname"], ["rank"], picks).select("nickname", "place", "channel_name")
-
-    def hit_rates(self, recommended: DataFrame, later: DataFrame) -> DataFrame:
+    def hit_rates(self, recommended: DataFrame, later: DataFrame, picks: int = PICKS) -> DataFrame:
         """One row: of those who ``later`` tried a new channel, the share for whom one was recommended."""
-        tried = (
-            chatter_messages(later)
-            .select(*_VISIT)
-            .subtract(self.visits.select(*_VISIT))
-            .join(self.chatters, "nickname", "left_semi")
-            .join(self.entries.where(F.col("home").isNull()), "channel_name", "left_semi")
-        )
-        popular = self.recommend(personal=False).withColumnRenamed("place", "popular_place")
+        known = self.entries.where(F.col("home").isNull()).select("channel_name")
+        novel = chatter_messages(later).select(*_VISIT).subtract(self.visits.select(*_VISIT))
+        novel = materialize(novel.join(self.chatters, "nickname").join(known, "channel_name"))
+        testers = novel.select("nickname", "tried").distinct()
+        popular = self._best_untried(_offers(testers, 0, F.lit(1), F.col("tried") + picks), picks)
         hits = (
-            tried.join(recommended, _VISIT, "left")
-            .join(popular, _VISIT, "left")
+            novel.join(recommended, _VISIT, "left")
+            .join(popular.withColumnRenamed("place", "popular_place"), _VISIT, "left")
             .groupBy("nickname")
-            .agg(F.sign(F.count("place")).alias("hit"), F.sign(F.count("popular_place")).alias("popular_hit"))
+            .agg(F.count("place").alias("hits"), F.count("popular_place").alias("popular_hits"))
         )
         return hits.agg(
             F.count("*").alias("test_chatters"),
-            F.avg("hit").alias("hit_rate"),
-            F.avg("popular_hit").alias("popularity_hit_rate"),
+            F.avg(F.sign("hits")).alias("hit_rate"),
+            F.avg(F.sign("popular_hits")).alias("popularity_hit_rate"),
+        )
+
+    def _best_untried(self, offers: DataFrame, picks: int) -> DataFrame:
+        untried = (
+            join_lookup(offers, self.entries.select("entry", "channel_name"), ["entry"], salt_by="nickname")
+            .groupBy(*_VISIT)
+            .agg(F.min("rank").alias("rank"))
+            .join(self.visits, _VISIT, "left_anti")
         )
+        best = top_per_group(untried, ["nickname"], ["rank"], picks)
+        return best.select("nickname", "place", "channel_name")
+
+
+def _offers(chatters: DataFrame, tier: int, first: Column, count: Column) -> DataFrame:
+    """``count`` list entries for each chatter, ranked after those of any lower ``tier``.
+
+    Someone who has tried n channels finds their picks among the first n + picks entries of a list,
+    so no more than those are ever joined.
+    """
+    offered = chatters.select("nickname", F.explode(F.sequence(first, first + count - 1)).alias("entry"))
+    return offered.withColumn("rank", F.struct(F.lit(tier).alias("tier"), "entry"))

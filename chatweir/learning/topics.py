@@ -1,22 +1,21 @@
-"""Topics of chat, by latent Dirichlet allocation with one channel's day as a document."""
+"""Topics of chat, by latent Dirichlet allocation with one channel's day as a document.
+
+A term counts once per sender and day, so that a flood makes no topic.
+"""
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatweir.functions.text import terms
 from chatweir.functions.times import local_date
-from chatweir.session import materialize
+from chatweir.session import materialize, materialize_with, spread
 from chatweir.sources.landed import no_rows
 
 _DOCUMENT = ["channel_name", "local_date"]
-_MIXES = (
-    "channel_name string, local_date date, topic_no int, topic_share double, topic_terms array<string>"
-)
-# A term found in more than this share of all documents is small talk, not a topic.
-_MAX_DOCUMENT_SHARE = 0.2
+_MIXES = "channel_name string, local_date date, topic_no int, topic_share double, topic_terms array<string>"
 _TERMS_SHOWN = 10
 
 
@@ -27,39 +26,54 @@ def topic_mixes(chat: DataFrame, topics: int = 10, vocabulary_size: int = 5_000,
     """
     counts = materialize(
         chat.dropna(subset=["channel_name", "ts"])
-        .select("channel_name", local_date("ts").alias("local_date"), F.explode(terms("msg")).alias("term"))
+        .withColumns({"local_date": local_date("ts"), "term": F.explode(terms("msg"))})
         .groupBy(*_DOCUMENT, "term")
-        .count()
+        .agg(F.count_distinct(F.xxhash64("nickname")).alias("senders"))
     )
     vocabulary = _vocabulary(counts, vocabulary_size)
-    if not vocabulary:
+    if vocabulary.isEmpty():
         return no_rows(chat.sparkSession, _MIXES)
-    # Terms hold no space, so one literal can carry them all.
-    words = F.split(F.lit(" ".join(vocabulary)), " ")
 
-    # Counts are damped, so that floods make no topic and the vocabulary bounds a document's size.
-    known = chat.sparkSession.range(1).select(F.posexplode(words).alias("index", "term"))
-    damped = F.when(F.col("index").isNotNull(), F.array_repeat("term", (F.log2("count") + 1).cast("int")))
-    bags = counts.join(F.broadcast(known), "term", "left").groupBy(*_DOCUMENT)
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="bag", outputCol="features")
-    documents = materialize(vectorizer.transform(bags.agg(F.flatten(F.collect_list(damped)).alias("bag"))).drop("bag"))
+    # With damped counts, the vocabulary bounds the size of even the busiest day's document.
+    damped = F.array_repeat("term", (F.log2("senders") + 1).cast("int"))
+    bag = F.flatten(F.collect_list(F.when(F.col("surplus").isNotNull(), damped))).alias("bag")
+    bags = materialize(counts.join(F.broadcast(vocabulary), "term", "left").groupBy(*_DOCUMENT).agg(bag))
+    vectorizer = CountVectorizer(inputCol="bag", outputCol="features").fit(bags)
+    documents = vectorizer.transform(spread(bags))
+    model = LDA(k=topics, seed=seed, maxIter=20, subsamplingRate=0.5, learningOffset=2.0).fit(documents)
 
-    lda = LDA(k=topics, seed=seed, maxIter=20, subsamplingRate=0.5, learningOffset=2.0)
-    model = lda.fit(documents)
+    # Terms hold no space, so one literal can carry them all.
+    words = F.split(F.lit(" ".join(vectorizer.vocabulary)), " ")
     described = model.describeTopics(_TERMS_SHOWN).select(
-        F.col("topic").alias("topic_no"), F.transform("termIndices", lambda index: words[index]).alias("topic_terms")
+        F.col("topic").alias("topic_no"),
+        F.transform("termIndices", lambda index: words[index]).alias("topic_terms"),
     )
-    shares = model.transform(documents).select(
-        *_DOCUMENT, F.posexplode(vector_to_array("topicDistribution")).alias("topic_no", "share")
+    share = F.when(F.col("share") > 0, F.col("share")).otherwise(1 / topics)
+    return (
+        model.transform(documents)
+        .select(*_DOCUMENT, F.posexplode(vector_to_array("topicDistribution")).alias("topic_no", "share"))
+        .join(F.broadcast(described), "topic_no")
+        .select(*_DOCUMENT, "topic_no", share.alias("topic_share"), "topic_terms")
     )
-    share = F.when(F.col("share") > 0, F.col("share")).otherwise(1 / topics).alias("topic_share")
-    return shares.join(F.broadcast(described), "topic_no").select(*_DOCUMENT, "topic_no", share, "topic_terms")
 
 
-def _vocabulary(counts: DataFrame, size: int) -> list[str]:
-    """The ``size`` most widespread terms apart from small talk, unless there is nothing else."""
-    documents = counts.select(F.count_distinct(*_DOCUMENT)).scalar()
-    spread = counts.groupBy("term").agg(F.count("*").alias("documents"))
-    judged = spread.withColumn("small_talk", F.col("documents") > _MAX_DOCUMENT_SHARE * documents)
-    chosen = judged.orderBy("small_talk", F.desc("documents"), "term").limit(size).collect()
-    return [row.term for row in chosen if row.small_talk == chosen[0].small_talk]
+def _vocabulary(counts: DataFrame, size: int) -> DataFrame:
+    """The ``size`` terms that cluster most in particular documents; small talk only if none does.
+
+    A term's ``surplus`` is the pairs of its senders who met in one document, less half again as
+    many as chance would bring together.
+    """
+    senders = F.col("senders").cast("double")
+    lengths = counts.groupBy(*_DOCUMENT).agg(F.sum(senders).alias("length"))
+    chance_of_meeting = lengths.select(F.sum(F.col("length") ** 2) / F.sum("length") ** 2).scalar()
+    surplus = F.col("met") - 1.5 * chance_of_meeting * F.col("uses") * (F.col("uses") - 1) / 2
+    leading = (
+        counts.groupBy("term")
+        .agg(F.sum(senders).alias("uses"), F.sum(senders * (senders - 1) / 2).alias("met"))
+        .select("term", surplus.alias("surplus"))
+        .orderBy(F.desc("surplus"), "term")
+        .limit(size)
+    )
+    topical = F.col("surplus") > 2
+    leading, any_topical = materialize_with(leading, F.bool_or(topical))
+    return leading.where(topical) if any_topical else leading

@@ -6,7 +6,7 @@ and what follows sees a number of rows per channel that only the calendar decide
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatweir.functions.times import (
@@ -24,15 +24,16 @@ from chatweir.functions.times import (
     week_ends_covering,
 )
 from chatweir.operators.charts import window_counts
-from chatweir.operators.joins import join_skewed
+from chatweir.operators.joins import join_lookup
 from chatweir.operators.listings import first_listings
 from chatweir.operators.ordering import top_per_group
+from chatweir.session import materialize
 
 TOP = 10
 
 
-def busiest_first() -> list:
-    return [F.desc("message_count"), "channel_name"]
+def busiest_first() -> list[Column]:
+    return [F.desc("message_count"), F.asc("channel_name")]
 
 
 def hourly_load(chat: DataFrame) -> DataFrame:
@@ -146,7 +147,7 @@ def viewer_ratio(listings: DataFrame, chat: DataFrame, width: int = CHART_WINDOW
     """Per crawl round and chatting channel: the messages of the ``width`` seconds before, per viewer."""
     key = ["round_at", "channel_name"]
     stored = listings.where(F.col("round_at") <= chat.select(F.max("ts")).scalar())
-    viewers = (
+    viewers = materialize(
         first_listings(stored)
         .groupBy(*key)
         .agg(F.sum("viewer_count").alias("viewer_count"))
@@ -154,9 +155,9 @@ def viewer_ratio(listings: DataFrame, chat: DataFrame, width: int = CHART_WINDOW
     )
     # The span before a crawl lies in at most two aligned windows, which makes this an equi-join.
     start, last_slot = shifted("round_at", -width), slot_of("round_at", width)
-    spans = stored.select("round_at", F.explode(F.array(last_slot - 1, last_slot)).alias("slot")).distinct()
+    spans = viewers.select("round_at", F.explode(F.array(last_slot - 1, last_slot)).alias("slot")).distinct()
     messages = (
-        join_skewed(chat.withColumn("slot", slot_of("ts", width)), spans, "slot")
+        join_lookup(chat.withColumn("slot", slot_of("ts", width)), spans, ["slot"], salt_by="id")
         .where((F.col("ts") >= start) & (F.col("ts") < F.col("round_at")))
         .groupBy(*key)
         .agg(F.count("*").alias("message_count"))

@@ -119,16 +119,21 @@ def partition_health(envelopes: DataFrame, block_rows: int = BLOCK_ROWS) -> Data
 
     A topic has few partitions, so the running maximum is taken in blocks of offsets.
     """
-    records = decode_records(envelopes).select(
-        "topic_partition", "topic_offset", "readable", "published_at", F.col("published_at").alias("newest")
-    )
+    times = envelopes.select("topic_partition", "topic_offset", "published_at")
     block = F.floor(F.col("topic_offset") / block_rows)
-    timed = with_running_total(records, "topic_partition", "topic_offset", block, {"newest": F.max})
+    running = times.withColumn("newest", F.col("published_at"))
+    running = with_running_total(running, "topic_partition", "topic_offset", block, {"newest": F.max})
     late_ms = F.floor((F.unix_micros("newest") - F.unix_micros("published_at")) / 1000)
-    return timed.groupBy("topic_partition").agg(
-        F.count("*").alias("record_count"),
-        (F.max("topic_offset") - F.min("topic_offset") - F.count("*") + 1).alias("missing_offsets"),
-        F.count_if(~F.col("readable")).alias("unreadable_count"),
-        F.count_if(late_ms > RELAY_SECONDS * 1000).alias("late_count"),
-        F.max(late_ms).alias("max_late_ms"),
+    lateness = running.groupBy("topic_partition").agg(
+        F.count_if(late_ms > RELAY_SECONDS * 1000).alias("late_count"), F.max(late_ms).alias("max_late_ms")
+    )
+    return (
+        decode_records(envelopes)
+        .groupBy("topic_partition")
+        .agg(
+            F.count("*").alias("record_count"),
+            (F.max("topic_offset") - F.min("topic_offset") - F.count("*") + 1).alias("missing_offsets"),
+            F.count_if(~F.col("readable")).alias("unreadable_count"),
+        )
+        .join(lateness, "topic_partition")
     )

@@ -1,42 +1,20 @@
-"""Strict JSON parsing for landed text that may be cut off, padded or of the wrong shape.
-
-Spark's parsers stop after the first value and ignore what follows it. A document is therefore
-parsed as the first of two array elements: only one that is valid as a whole lets the parser reach
-the second.
-"""
+"""Strict JSON parsing for landed text that may be cut off, padded or of the wrong shape."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "corrupt",
-}
-
 
 def with_json(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
     """Add ``text`` parsed as ``schema``, or null unless it is valid JSON of that outer shape.
 
-    A nested value of another shape becomes null on its own, without harm to its neighbours.
+    A nested value of another shape becomes null on its own, without harm to its neighbours. A field
+    of type ``variant`` is null only if its key is absent.
     """
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",null]")))
-    return _with_first_of(rows, name, F.try_variant_get(pair, "$", f"array<{schema}>"))
-
-
-def with_flat_json(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
-    """A faster :func:`with_json` for objects whose values are all read as strings."""
-    wrapped = F.concat(F.lit('{"pair":['), text, F.lit(",null]}"))
-    parsed = F.from_json(wrapped, f"pair array<{schema}>, corrupt string", _STRICT)
-    checked = _evaluate_once(rows, name, parsed)
-    return _with_first_of(checked, name, F.when(F.col(name)["corrupt"].isNull(), F.col(name)["pair"]))
-
-
-def _with_first_of(rows: DataFrame, name: str, pair: Column) -> DataFrame:
-    whole = (F.size(name) == 2) & F.get(name, 1).isNull()
-    return _evaluate_once(rows, name, pair).withColumn(name, F.when(whole, F.get(name, 0)))
-
-
-def _evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    # Spark's parser ignores whatever follows the first value. As the first of two array elements,
+    # only a document that is valid as a whole lets it reach the second.
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",null]")))
+    pair = F.try_variant_get(sealed, "$", f"array<{schema}>")
     # A plain projection would be copied into every filter on it, and parse each text many times.
-    return rows.withColumn(name, F.explode(F.array(value)))
+    parsed = rows.withColumn(name, F.explode(F.array(pair)))
+    whole = (F.size(name) == 2) & F.get(name, 1).isNull()
+    return parsed.withColumn(name, F.when(whole, F.get(name, 0)))

@@ -1,15 +1,15 @@
 """From raw socket frames to validated chat messages.
 
-Every step is stateless and needs no shuffle, so batch jobs and streams share them. Each item of a
-frame is judged alone: a bad one harms neither its neighbours nor the job.
+Every step is stateless, so batch jobs and streams share them. Each item of a frame is judged alone:
+a bad one harms neither its neighbours nor the job.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatweir.functions.senders import ANONYMOUS_NICKNAME, CHAT, DONATION
-from chatweir.operators.documents import with_flat_json, with_json
-from chatweir.operators.joins import join_skewed
+from chatweir.operators.documents import with_json
+from chatweir.operators.joins import join_lookup
 
 # The socket protocol's command codes, and the uid of a sender who chose not to be named.
 PING_COMMAND = 0
@@ -19,6 +19,7 @@ ANONYMOUS_UID = "anonymous"
 
 _FRAME = "struct<cmd: bigint, bdy: array<variant>>"
 _ITEM = "struct<uid: string, profile: string, msg: string, msgTime: bigint>"
+_PROFILE = "struct<nickname: variant, verified: boolean, subscribed: boolean>"
 
 # The years 1 to 9999 in epoch milliseconds. A send time outside them counts as missing.
 _SEND_TIMES = (-62_135_596_800_000, 253_402_300_799_999)
@@ -52,7 +53,7 @@ def frame_items(parsed: DataFrame) -> DataFrame:
 
     items = parsed.select("*", F.posexplode("items").alias("item_pos", "_raw")).drop("items")
     items = items.withColumn("_item", F.try_variant_get("_raw", "$", _ITEM))
-    items = with_flat_json(items, "_profile", F.col("_item.profile"), "map<string, string>")
+    items = with_json(items, "_profile", F.col("_item.profile"), _PROFILE)
 
     item, profile = F.col("_item"), F.col("_profile")
     anonymous = item["uid"].eqNullSafe(ANONYMOUS_UID)
@@ -63,14 +64,14 @@ def frame_items(parsed: DataFrame) -> DataFrame:
         .when(has("profile") & profile.isNull(), "bad_profile")
         .when(~has("msg"), "no_msg")
     )
-    named = anonymous | F.coalesce(F.map_contains_key(profile, "nickname"), F.lit(False))
+    named = anonymous | profile["nickname"].isNotNull()
     fields = {
         "chat_type": F.when(F.col("frame_kind") == "donation", DONATION).otherwise(CHAT),
         "uid": item["uid"],
         "anonymous": anonymous,
-        "nickname": F.when(anonymous, ANONYMOUS_NICKNAME).otherwise(profile["nickname"]),
-        "verified": F.when(~anonymous, profile["verified"].try_cast("boolean")),
-        "subscribed": F.when(~anonymous, profile["subscribed"].try_cast("boolean")),
+        "nickname": F.when(anonymous, ANONYMOUS_NICKNAME).otherwise(profile["nickname"].cast("string")),
+        "verified": F.when(~anonymous, profile["verified"]),
+        "subscribed": F.when(~anonymous, profile["subscribed"]),
         "msg": F.when(has("msg"), item["msg"]).otherwise(""),
         "sent_at": sent_at,
         "fault": fault,
@@ -96,7 +97,7 @@ def items_to_chat(items: DataFrame, names: DataFrame) -> DataFrame:
     """
     kept = items.where(F.col("fault").isNull())
     timed = kept.withColumn("sent_at", F.coalesce("sent_at", F.timestamp_seconds(F.lit(0))))
-    return join_skewed(timed, names, "channel_id")
+    return join_lookup(timed, names, ["channel_id"], salt_by="frame_id")
 
 
 def frames_to_chat(frames: DataFrame, names: DataFrame) -> DataFrame:
@@ -116,11 +117,16 @@ def command_counts(frames: DataFrame) -> DataFrame:
 
 def rejects(frames: DataFrame) -> DataFrame:
     """What validation drops, with its ``reason`` and raw ``frame``. A whole frame has ``item_pos`` -1."""
-    parsed = parse_frames(frames)
     kind = F.col("frame_kind")
     no_items = kind.isin("chat", "donation") & F.col("items").isNull()
     frame_fault = F.when(kind == "unreadable", "bad_frame").when(no_items, "no_items")
-    columns = ["frame_id", "item_pos", "channel_id", F.col("fault").alias("reason"), "frame"]
-    whole_frames = parsed.withColumns({"item_pos": F.lit(-1), "fault": frame_fault})
-    judged = whole_frames.select(*columns).unionByName(frame_items(parsed).select(*columns))
-    return judged.where(F.col("reason").isNotNull())
+    # A faulty frame is given one null item, so that a single pass finds both kinds of fault.
+    items = F.when(frame_fault.isNull(), F.col("items")).otherwise(F.array(F.lit(None)))
+    judged = frame_items(parse_frames(frames).withColumns({"frame_fault": frame_fault, "items": items}))
+    return judged.where(F.col("fault").isNotNull()).select(
+        "frame_id",
+        F.when(F.col("frame_fault").isNull(), F.col("item_pos")).otherwise(-1).alias("item_pos"),
+        "channel_id",
+        F.coalesce("frame_fault", "fault").alias("reason"),
+        "frame",
+    )

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatweir.operators.joins import join_skewed
-from chatweir.session import materialize, materialize_with
+from chatweir.operators.joins import can_broadcast, join_skewed, total_bytes
+from chatweir.session import materialize, materialize_as_table, materialize_with
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,27 +15,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
     constant factor per pass in expectation, long chains included (Bögeholz et al., 2020).
     """
     merges = []
-    edges, remaining = _undirected(edges)
-    while remaining or not merges:
-        ranked = [F.struct(F.xxhash64(F.lit(len(merges)), end), F.col(end).alias("end")) for end in edges.columns]
-        leaders = materialize(edges.groupBy("node").agg(F.min(F.least(*ranked))["end"].alias("leader")))
+    edges = _undirected(edges)
+    while not (merges and edges.isEmpty()):
+        seed = F.lit(len(merges))
+        ends = [F.struct(F.xxhash64(seed, end), F.col(end).alias("end")) for end in ("node", "other")]
+        leaders = materialize(edges.groupBy("node").agg(F.min(F.least(*ends))["end"].alias("leader")))
         merges.append(leaders)
         moved = edges.join(leaders, "node").join(leaders.toDF("other", "other_leader"), "other")
-        edges, remaining = _undirected(moved.select("leader", "other_leader"))
+        edges = _undirected(moved.select("leader", "other_leader"))
 
     roots = merges.pop()
     for leaders in reversed(merges):
-        followed = join_skewed(leaders, roots.toDF("leader", "root"), "leader", "left")
+        followed = leaders.join(roots.toDF("leader", "root"), "leader", "left")
         roots = followed.select("node", F.coalesce("root", "leader").alias("leader"))
+    roots = materialize_as_table(roots)
     smallest = roots.groupBy("leader").agg(F.min("node").alias("component"))
     return join_skewed(roots, smallest, "leader").select("node", "component")
 
 
-def _undirected(edges: DataFrame) -> tuple[DataFrame, int]:
-    """Each proper edge once in either direction, and the number of those rows."""
+def _undirected(edges: DataFrame) -> DataFrame:
+    """Each edge between two different nodes, once in either direction."""
     proper = edges.toDF("a", "b").where(F.col("a") != F.col("b"))
     both_ways = proper.select(F.stack(F.lit(2), "a", "b", "b", "a")).toDF("node", "other")
-    return materialize_with(both_ways.distinct(), F.count("*"))
+    return materialize_as_table(both_ways.distinct())
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -44,7 +46,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
     What does not flow along an edge, be it damped or held by a node without one, is shared equally.
     That share is the same number for everyone, so only the flows are stored between iterations.
     """
-    flows, node_count = materialize_with(nodes.toDF("node").withColumn("flow", F.lit(0.0)), F.count("*"))
+    flows = nodes.toDF("node").withColumn("flow", F.lit(0.0))
+    flows, node_count, size = materialize_with(flows, F.count("*"), total_bytes(flows))
     if not node_count:
         return flows.toDF("node", "score")
     edges = edges.toDF("node", "target", "weight")
@@ -55,9 +58,11 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
     # An empty loop keeps the row of a node that nothing flows to.
     links = materialize(shares.union(flows.select("node", "node", F.lit(0.0))))
 
-    flowing = 0.0
+    strategy = "broadcast" if can_broadcast(nodes.sparkSession, size) else "merge"
+    score = F.lit(1 / node_count)
     for _ in range(iterations):
+        passed = links.join(flows.hint(strategy), "node")
+        received = passed.groupBy("target").agg(F.sum(score * F.col("share"))).toDF("node", "flow")
+        flows, flowing = materialize_with(received, F.sum("flow"))
         score = F.col("flow") + (1 - flowing) / node_count
-        received = links.join(flows, "node").groupBy("target").agg(F.sum(score * F.col("share")))
-        flows, flowing = materialize_with(received.toDF("node", "flow"), F.sum("flow"))
-    return flows.select("node", (F.col("flow") + (1 - flowing) / node_count).alias("score"))
+    return flows.select("node", score.alias("score"))

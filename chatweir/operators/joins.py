@@ -1,20 +1,66 @@
-"""Join helpers for tables in which one key may hold a large share of the rows."""
+"""Joins for tables of unknown size in which one key may hold a large share of the rows."""
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from chatweir.session import materialize_with
+
+SALTS = 32
+
+
+def join_lookup(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    salt_by: str,
+    how: str = "inner",
+    where: Column | None = None,
+) -> DataFrame:
+    """Join ``facts`` to a much smaller ``lookup`` on equal ``keys`` and an optional condition.
+
+    The lookup is materialized and measured first, because Spark's estimate says little after parsing
+    and aggregating. A small one is broadcast, and the facts are not shuffled at all. A larger one is
+    copied once per salt, and ``salt_by``, a column of many values, spreads the facts of a hot key.
+    """
+    aliases = {key: f"_{key}" for key in keys}
+    lookup = lookup.withColumnsRenamed(aliases)
+    lookup, size = materialize_with(lookup, total_bytes(lookup))
+    on = [F.col(key) == F.col(alias) for key, alias in aliases.items()]
+    if where is not None:
+        on.append(where)
+    if can_broadcast(facts.sparkSession, size):
+        lookup = F.broadcast(lookup)
+    else:
+        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))).hint("merge")
+        on.append(F.pmod(F.hash(salt_by), SALTS) == F.col("_salt"))
+    return facts.join(lookup, on, how).drop("_salt", *aliases.values())
 
 
 def join_skewed(
-    facts: DataFrame, lookup: DataFrame, on: str | Column | list[str] | list[Column], how: str = "inner"
+    facts: DataFrame, totals: DataFrame, on: str | Column | list[str] | list[Column], how: str = "inner"
 ) -> DataFrame:
-    """Join ``facts`` that may have hot keys to a ``lookup`` that was aggregated by the same keys.
+    """Join ``facts`` with hot keys to ``totals`` per key, which may be too many to copy.
 
-    Adaptive execution broadcasts the lookup if it measures it as small. Otherwise it splits the hot
+    Adaptive execution broadcasts the totals if it measures them as small. Otherwise it splits the hot
     partitions of ``facts``, but only when both sides come straight from a shuffle. Rebalancing makes
-    the lookup give up the aggregation's partitioning, which would rule the split out.
+    the totals give up their aggregation's partitioning, which would rule the split out.
     """
-    return facts.join(lookup.hint("rebalance"), on, how)
+    return facts.join(totals.hint("rebalance"), on, how)
+
+
+def total_bytes(rows: DataFrame) -> Column:
+    """An aggregate that errs on the high side of the size of ``rows``."""
+    return F.sum(F.octet_length(F.struct(*rows.columns).cast("string")) + 16 * len(rows.columns))
+
+
+def can_broadcast(spark: SparkSession, size: int | None) -> bool:
+    """Whether a measured ``size`` is within the session's broadcast threshold."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", threshold.strip().lower()).groups()
+    return (size or 0) <= int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
 def same_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[Column]:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from chatweir.functions.senders import is_chatter, is_donation
 from chatweir.functions.times import HOUR, local_date, shifted, slot_of
 from chatweir.operators.chatters import chatter_messages
+from chatweir.operators.joins import join_lookup
 from chatweir.operators.listings import first_listings
 
 LISTING_LIFETIME = 2 * HOUR
@@ -15,30 +16,20 @@ def with_live_show(messages: DataFrame, listings: DataFrame, lifetime: int = LIS
     """Add the ``live_date`` and ``live_title`` of the channel's latest listing before each message.
 
     A listing holds until the channel's next one, and at most ``lifetime`` seconds. These spans are
-    disjoint and are filed under each hour they touch, so the as-of join is an equi-join that spreads
-    a hot channel over its hours.
+    disjoint and are filed under each hour they touch, so the as-of join is an equi-join in which a
+    message meets only the listings of its own hour.
     """
     next_round = F.lead("round_at").over(Window.partitionBy("channel_id").orderBy("round_at"))
     shows = (
         first_listings(listings)
         .withColumn("until", F.least(next_round, shifted("round_at", lifetime)))
-        .select(
-            F.col("channel_id").alias("listed_id"),
-            F.explode(F.sequence(slot_of("round_at", HOUR), slot_of("until", HOUR))).alias("hour"),
-            "round_at",
-            "until",
-            "live_title",
-        )
-    )
-    received = F.col("received_at")
-    during = (
-        (F.col("channel_id") == F.col("listed_id"))
-        & (slot_of(received, HOUR) == F.col("hour"))
-        & (received >= F.col("round_at"))
-        & (received < F.col("until"))
+        .withColumn("hour", F.explode(F.sequence(slot_of("round_at", HOUR), slot_of("until", HOUR))))
+        .select("channel_id", "hour", "round_at", "until", "live_title")
     )
-    live_date = local_date("round_at").alias("live_date")
-    return messages.join(shows, during, "left").select(*messages.columns, live_date, "live_title")
+    hourly = messages.withColumn("hour", slot_of("received_at", HOUR))
+    during = (F.col("received_at") >= F.col("round_at")) & (F.col("received_at") < F.col("until"))
+    matched = join_lookup(hourly, shows, ["channel_id", "hour"], "frame_id", "left", during)
+    return matched.select(*messages.columns, local_date("round_at").alias("live_date"), "live_title")
 
 
 def chatter_days(chat: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chatweir.functions.times import HOUR, slot_of
 from chatweir.operators.graphs import connected_components
-from chatweir.operators.joins import join_skewed
+from chatweir.operators.joins import join_lookup, join_skewed
 from chatweir.operators.listings import parse_answers
 from chatweir.operators.ordering import last_per_group, with_previous, with_running_total
 from chatweir.session import materialize
@@ -31,7 +31,7 @@ def name_periods(lookups: DataFrame) -> DataFrame:
 
     ``period_no`` is unique over all channels and falls by one from each period to its successor.
     """
-    steps = with_previous(looked_up_names(lookups), "channel_id", _LOOKUP_ORDER, ["channel_name"])
+    steps = with_previous(looked_up_names(lookups).distinct(), "channel_id", _LOOKUP_ORDER, ["channel_name"])
     starts = steps.where(~F.col("channel_name").eqNullSafe(F.col("previous.channel_name")))
     newest_first = [F.desc(name) for name in _LOOKUP_ORDER]
     periods = with_previous(starts.drop("previous", "row_no"), "channel_id", newest_first, ["fetched_at"])
@@ -59,29 +59,23 @@ def with_channel_ids(chat: DataFrame, periods: DataFrame) -> DataFrame:
     A name's timeline is laid on a grid with as many cells as it has segments. A message then meets
     only the segments of its own cell, not every change that its name ever saw.
     """
-    segments = _name_timelines(periods)
+    segments = materialize(_name_timelines(periods))
     start = F.unix_seconds("valid_from")
     grids = segments.groupBy("channel_name").agg(
-        F.min(start).alias("_origin"),
-        ((F.max(start) - F.min(start) + 1) / F.count("*")).alias("_width"),
-        F.count("*").alias("_last_cell"),
+        F.min(start).alias("origin"),
+        ((F.max(start) - F.min(start) + 1) / F.count("*")).alias("width"),
+        (F.count("*") - 1).alias("last_cell"),
     )
 
     def cell(ts: str) -> Column:
-        return F.least(F.floor((F.unix_seconds(ts) - F.col("_origin")) / F.col("_width")), "_last_cell")
-
-    cells = join_skewed(segments, grids, "channel_name").select(
-        F.col("channel_name").alias("_name"),
-        F.explode(F.sequence(cell("valid_from"), cell("valid_to"))).alias("_cell"),
-        *segments.drop("channel_name").columns,
-    )
-    covers = (
-        (F.col("channel_name") == F.col("_name"))
-        & (cell("ts") == F.col("_cell"))
-        & (F.col("ts") >= F.col("valid_from"))
-        & (F.col("valid_to").isNull() | (F.col("ts") < F.col("valid_to")))
-    )
-    matched = join_skewed(chat, grids, "channel_name", "left").join(cells, covers, "left")
+        return F.least(F.floor((F.unix_seconds(ts) - F.col("origin")) / F.col("width")), "last_cell")
+
+    spanned = F.explode(F.sequence(cell("valid_from"), cell("valid_to"))).alias("cell")
+    cells = join_skewed(segments, grids, "channel_name").select(*segments.columns, spanned)
+    placed = join_lookup(chat, grids, ["channel_name"], "id", "left").withColumn("cell", cell("ts"))
+    ts, end = F.col("ts"), F.col("valid_to")
+    covers = (ts >= F.col("valid_from")) & (end.isNull() | (ts < end))
+    matched = join_lookup(placed, cells, ["channel_name", "cell"], "id", "left", covers)
     return matched.select(*chat.columns, "channel_id", "candidate_count").fillna(0, "candidate_count")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatweir.functions.times import stored_time
-from chatweir.operators.documents import with_flat_json
+from chatweir.operators.documents import with_json
 
 # Each column of a message and the JSON key that carries it, in the order of writing.
 RECORD_KEYS = {"channel_name": "channelName", "chat_type": "chat_type", "nickname": "nickname", "msg": "msg"}
@@ -39,5 +39,5 @@ def decode_records(envelopes: DataFrame) -> DataFrame:
     fields = {column: F.col("_record")[key] for column, key in RECORD_KEYS.items()}
     position = F.expr("topic_partition * 10000000000000000000 + topic_offset").cast("decimal(38, 0)")
     extras = {"readable": F.col("_record").isNotNull(), "ts": stored_time("published_at"), "id": position}
-    parsed = with_flat_json(envelopes, "_record", text, _RECORD)
+    parsed = with_json(envelopes, "_record", text, _RECORD)
     return parsed.withColumns(fields | extras).drop("_record", "payload")

@@ -47,9 +47,7 @@ def lag_quantiles(items: DataFrame) -> DataFrame:
     return (
         items.dropna(subset="sent_at")
         .groupBy("shard")
-        .agg(
-            F.count("*").alias("message_count"),
-            *[quantiles[index].alias(name) for index, name in enumerate(_QUANTILES)],
-            F.max(lag).alias("max_lag_ms"),
-        )
+        .agg(F.count("*").alias("message_count"), quantiles.alias("lags"), F.max(lag).alias("max_lag_ms"))
+        .withColumns({name: F.col("lags")[index] for index, name in enumerate(_QUANTILES)})
+        .select("shard", "message_count", *_QUANTILES, "max_lag_ms")
     )

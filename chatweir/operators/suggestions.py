@@ -37,7 +37,9 @@ def suggest_names(requests: DataFrame, chat: DataFrame, limit: int = 3) -> DataF
 def _near_pairs(unknown: DataFrame, known: DataFrame) -> DataFrame:
     changes = range(-MAX_EDITS, MAX_EDITS + 1)
     growths = [(a, b) for a in changes for b in changes if abs(a) + abs(b) <= MAX_EDITS]
-    pairs = _with_keys(unknown, "asked_name", growths).join(_with_keys(known, "suggested_name", [(0, 0)]), "key")
+    known_keys = _with_keys(known, "suggested_name", [(0, 0)])
+    # Spark's size estimates do not see that a name has many keys, so neither side may be broadcast.
+    pairs = _with_keys(unknown, "asked_name", growths).join(known_keys.hint("merge"), "key")
     distance = F.levenshtein(F.lower("asked_name"), F.lower("suggested_name"), MAX_EDITS)
     return pairs.drop("key").distinct().withColumn("edit_distance", distance).where("edit_distance >= 0")
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chatweir.operators import activity, scores, vocabulary
 from chatweir.operators.activity import TOP
 from chatweir.plans import catalog
+from chatweir.session import spread
 from chatweir.sources.chat_table import read_chat
 
 
@@ -49,9 +50,9 @@ def channel_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_top_terms(spark: SparkSession, data_dir: str, top: int = TOP) -> DataFrame:
     """The words and emotes that set each channel's chat apart from the others."""
-    return vocabulary.distinctive_terms(read_chat(spark, data_dir), top)
+    return vocabulary.distinctive_terms(spread(read_chat(spark, data_dir)), top)
 
 
 def approx_heavy_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's most used words and emotes across the platform, with estimated counts."""
-    return vocabulary.heavy_terms(read_chat(spark, data_dir))
+    return vocabulary.heavy_terms(spread(read_chat(spark, data_dir)))

@@ -13,7 +13,7 @@ from chatweir.sources.versioned import VersionedTable, key_bucket
 
 log = logging.getLogger(__name__)
 
-_INSERT_ONLY_CATALOG = f"{SCHEMAS['channel_catalog']}, is_new boolean, bucket bigint"
+_INSERT_ONLY_CATALOG = f"{SCHEMAS['channel_catalog']}, merge_no bigint"
 _CURRENT_CATALOG = (
     "channel_id string, channel_name string, viewer_count bigint, follower_count bigint, "
     "change_kind string, bucket bigint"
@@ -66,22 +66,23 @@ def refresh_channel_catalog(
 ) -> DataFrame:
     """Refresh the snapshot and append its unseen channels to the catalog kept in ``output_dir``.
 
-    That catalog starts as a copy of the landed one, or empty without one. ``is_new`` marks the rows
-    that were appended since.
+    That catalog starts as a copy of the landed one, or empty without one. Each merge that finds
+    something adds a partition, and ``is_new`` marks the rows of those.
     """
     folder = output_folder(spark, output_dir)
     snapshot = refresh_live_snapshot(spark, data_dir, folder)
-    stored = VersionedTable(spark, f"{folder}/catalog", _INSERT_ONLY_CATALOG, "bucket")
-    landed = read_table(spark, data_dir, "channel_catalog", missing_ok=True)
-    stored.fill_if_absent(landed.select("*", F.lit(False).alias("is_new"), key_bucket("channel_id")))
+    stored = VersionedTable(spark, f"{folder}/catalog", _INSERT_ONLY_CATALOG, "merge_no")
+    if not stored.exists():
+        landed = read_table(spark, data_dir, "channel_catalog", missing_ok=True)
+        stored.append(landed.withColumn("merge_no", F.lit(0)))
 
     followers = latest_follower_counts(spark, data_dir)
     additions = catalog.catalog_additions(stored.read(), snapshot, followers, once_per_id)
     added = additions.count()
     if added:
-        stored.append(additions.select("*", F.lit(True).alias("is_new"), key_bucket("channel_id")))
+        stored.append(additions.withColumn("merge_no", F.lit(max(stored.partitions(), default=0) + 1)))
     log.info("added %d channels to the catalog", added)
-    return stored.read().drop("bucket")
+    return stored.read().withColumn("is_new", F.col("merge_no") > 0).drop("merge_no")
 
 
 def catalog_refresh_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from chatweir.operators import charts, search, suggestions
-from chatweir.session import output_folder
+from chatweir.session import output_folder, spread
 from chatweir.sources.chat_table import read_chat
 from chatweir.sources.landed import read_table
 from chatweir.sources.outputs import write_dataset
@@ -53,7 +53,7 @@ def batch_nickname_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_message_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every keyword search with its newest 100 matches."""
-    found = search.answer_message_requests(_requests(spark, data_dir), read_chat(spark, data_dir))
+    found = search.answer_message_requests(_requests(spark, data_dir), spread(read_chat(spark, data_dir)))
     return search.displayed(found, "request_id", "id")
 
 
@@ -64,7 +64,7 @@ def channel_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_search_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the word index, ordered so that a lookup by channel and term skips most of it."""
-    index = search.word_index(read_chat(spark, data_dir)).sortWithinPartitions("channel_name", "term")
+    index = search.word_index(spread(read_chat(spark, data_dir))).sortWithinPartitions("channel_name", "term")
     return write_dataset(index, output_folder(spark, output_dir), "word_index")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from chatweir.functions.times import moment
 from chatweir.learning import forecast, mood, segments, topics
 from chatweir.learning.recommendations import Recommender
-from chatweir.session import materialize, output_folder
+from chatweir.session import materialize, output_folder, spread
 from chatweir.sources.chat_table import read_chat
 from chatweir.sources.landed import read_table
 from chatweir.sources.outputs import write_dataset
@@ -39,7 +39,7 @@ def chat_mood_classifier(
         model = PipelineModel.load(f"{folder}/mood_model")
     _report(mood.accuracy(mood.with_mood(labelled.where(~for_training), model)), folder, "mood_accuracy")
 
-    judged = mood.with_mood(chat, model).select("id", "channel_name", "ts", "mood")
+    judged = mood.with_mood(spread(chat), model).select("id", "channel_name", "ts", "mood")
     moods = write_dataset(judged, folder, "message_moods")
     write_dataset(mood.mood_shares(moods), folder, "mood_shares")
     return moods
@@ -76,7 +76,7 @@ def channel_recommendations(
 
 def chat_topics(spark: SparkSession, data_dir: str, topic_count: int = 10) -> DataFrame:
     """Discover the topics of chat, and each channel's mix of them per day."""
-    return topics.topic_mixes(read_chat(spark, data_dir), topic_count)
+    return topics.topic_mixes(spread(read_chat(spark, data_dir)), topic_count)
 
 
 def _report(verdict: DataFrame, folder: str, name: str) -> None:

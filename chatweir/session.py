@@ -1,4 +1,4 @@
-"""The Spark session, its shared working folder, and ways to reuse an intermediate result."""
+"""The Spark session, its shared working folder, and where intermediate rows are kept."""
 
 import tempfile
 import uuid
@@ -9,10 +9,16 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 
 def build_session(app_name: str = "chatweir", settings: dict[str, str] | None = None) -> SparkSession:
-    """Start a session that splits skewed joins even where that costs one more shuffle."""
+    """Start a session with the settings that suit this library. Results do not depend on them.
+
+    Skewed joins are split even where that costs one more shuffle, and times are written in a form
+    that has Parquet statistics, so that scans can skip by them.
+    """
     defaults = {
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
     }
     return SparkSession.builder.appName(app_name).config(map=defaults | (settings or {})).getOrCreate()
@@ -39,16 +45,38 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a scan out to all cores if it has too few splits for them; leave a larger one as it is.
+
+    This pays where rows cost far more to parse than to read, as a topic with few partitions does.
+    Rows are dealt by their first column, which in every landed table is an id or an offset.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, scan.columns[0]) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def materialize_with(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, float | None]:
-    """Materialize ``rows`` and take one aggregate over them in the same pass."""
+def materialize_with(rows: DataFrame, *aggregates: Column) -> tuple:
+    """Materialize ``rows``; return them followed by ``aggregates`` over them, taken in the same pass."""
     observation = Observation()
-    return materialize(rows.observe(observation, aggregate.alias("value"))), observation.get["value"]
+    named = [aggregate.alias(f"value_{index}") for index, aggregate in enumerate(aggregates)]
+    return materialize(rows.observe(observation, *named)), *observation.get.values()
+
+
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """:func:`materialize` for loops that join a result with itself.
+
+    A checkpoint keeps its plan's size estimate, which each such join raises to a power until the
+    number alone stalls the planner. A written table starts again from its real size.
+    """
+    path = output_folder(rows.sparkSession, None)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

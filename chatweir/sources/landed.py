@@ -5,6 +5,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatweir.session import spread
 from chatweir.sources.files import Location
 
 SCHEMAS = {
@@ -28,6 +29,8 @@ SCHEMAS = {
     "mood_labels": "message_id bigint, mood string",
 }
 
+_MOSTLY_JSON = {"chat_frames", "chat_topic", "live_pages"}
+
 
 def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
@@ -38,7 +41,8 @@ def read_table(spark: SparkSession, data_dir: str, table: str, missing_ok: bool
     path = table_path(data_dir, table)
     if missing_ok and not Location(spark, path).exists():
         return no_rows(spark, SCHEMAS[table])
-    return spark.read.schema(SCHEMAS[table]).parquet(path)
+    scan = spark.read.schema(SCHEMAS[table]).parquet(path)
+    return spread(scan) if table in _MOSTLY_JSON else scan
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, max_files: int | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from chatweir.session import spread
 from chatweir.sources.files import Location
 from chatweir.sources.landed import SCHEMAS, stream_parquet, table_path
 
@@ -24,7 +25,7 @@ class FolderTopic:
     path: str
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(ENVELOPE).parquet(self.path)
+        return spread(spark.read.schema(ENVELOPE).parquet(self.path))
 
     def stream(self, spark: SparkSession, rate_limit: int | None = None) -> DataFrame:
         return stream_parquet(spark, self.path, ENVELOPE, rate_limit)

@@ -20,7 +20,7 @@ from chatweir.sources.landed import no_rows
 Partition = date | int | None
 
 MAX_ROWS_PER_FILE = 4_000_000
-KEY_BUCKETS = 16
+KEY_BUCKETS = 8
 
 
 def key_bucket(key: str) -> Column:

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from chatweir.operators.frames import frame_items, items_to_chat, parse_frames
 from chatweir.operators.records import CONTENT, decode_records, encode_records
-from chatweir.session import materialize
 from chatweir.sources.topic import Topic
 from chatweir.streaming.runner import run
 
@@ -30,7 +29,7 @@ def collect(
     )
     frame_id, item_pos = F.col("frame_id"), F.col("item_pos")
     envelopes = encode_records(
-        items_to_chat(items, materialize(names)),
+        items_to_chat(items, names),
         partition=item_pos,
         offset=frame_id,
         published_at=F.col("received_at"),

@@ -13,6 +13,7 @@ from chatweir.operators.charts import window_counts
 from chatweir.operators.frames import valid_items
 from chatweir.operators.ordering import top_per_group
 from chatweir.operators.records import decode_records
+from chatweir.session import spread
 from chatweir.sources.versioned import VersionedTable, key_bucket
 from chatweir.streaming.runner import READER_GRACE_SECONDS, add_counts, hour_of, maintain
 
@@ -36,7 +37,7 @@ def keep_window_counts(
     start, end = slot_start(F.col("slot"), width), slot_start(F.col("slot") + 1, width)
 
     def prepare(batch: DataFrame) -> DataFrame:
-        return window_counts(decode_records(batch), width).select(
+        return window_counts(decode_records(spread(batch)), width).select(
             "channel_name", start.alias("window_start"), end.alias("window_end"), "message_count", hour_of(start)
         )
 
@@ -53,7 +54,7 @@ def keep_chat_index(frames: DataFrame, folder: str, interval: str | None = None)
 
     def prepare(batch: DataFrame) -> DataFrame:
         return (
-            valid_items(batch)
+            valid_items(spread(batch))
             .dropna(subset="sent_at")
             .groupBy("channel_id", start.alias("window_start"))
             .agg(F.count("*").alias("chat_index"), F.count_if(is_donation()).alias("donation_count"))
@@ -78,7 +79,7 @@ def keep_leaderboard(envelopes: DataFrame, folder: str, interval: str | None = N
 
     def prepare(batch: DataFrame) -> DataFrame:
         return (
-            window_counts(decode_records(batch), MINUTE, "published_at")
+            window_counts(decode_records(spread(batch)), MINUTE, "published_at")
             .withColumn("minute", slot_start(F.col("slot"), MINUTE))
             .select(window["end"].alias("window_end"), "channel_name", "message_count")
             .select("*", hour_of("window_end"))

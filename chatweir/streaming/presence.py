@@ -11,6 +11,7 @@ from chatweir.functions.times import MINUTE, shifted
 from chatweir.operators.chatters import chatter_messages
 from chatweir.operators.records import decode_records
 from chatweir.operators.spans import merge_spans, partial_spans
+from chatweir.session import spread
 from chatweir.sources.versioned import Partition, VersionedTable
 from chatweir.streaming.runner import hour_of, maintain
 
@@ -35,7 +36,7 @@ def keep_sessions(
     visitor = ["channel_name", "nickname"]
 
     def prepare(batch: DataFrame) -> DataFrame:
-        return partial_spans(chatter_messages(decode_records(batch)), visitor, "published_at", gap)
+        return partial_spans(chatter_messages(decode_records(spread(batch))), visitor, "published_at", gap)
 
     def store(news: DataFrame, batch_id: int) -> None:
         def unite(stored: DataFrame) -> DataFrame:

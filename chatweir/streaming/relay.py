@@ -7,7 +7,6 @@ from chatweir.functions.times import shifted
 from chatweir.operators.audits import RELAY_SECONDS, with_relay_time
 from chatweir.operators.frames import frames_to_chat
 from chatweir.operators.records import CONTENT, decode_records
-from chatweir.session import materialize
 from chatweir.sources.versioned import VersionedTable
 from chatweir.streaming.runner import hour_of, maintain
 
@@ -36,7 +35,7 @@ def keep_relay_verdicts(
     records = VersionedTable(spark, f"{folder}/relayed_records", _RECORDS, "hour")
     verdicts = VersionedTable(spark, f"{folder}/relay_verdicts", _VERDICTS, "hour")
 
-    heard = frames_to_chat(frames, materialize(names)).select(
+    heard = frames_to_chat(frames, names).select(
         "frame_id", "item_pos", *CONTENT, "received_at", hour_of("received_at")
     )
     hours = F.sequence(hour_of(shifted("published_at", -seconds)), hour_of("published_at"))

@@ -1,8 +1,10 @@
 """Helpers for building small tables and for comparing results."""
 
+import io
+import json
 import math
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -31,6 +33,12 @@ def at(seconds: float) -> datetime:
     return NOON + timedelta(seconds=seconds)
 
 
+def record(offset: int, seconds: float, channel: str = "lofi", nickname: str = "kim", msg: str = "gg") -> tuple:
+    """A made-up row of the topic, published ``seconds`` after noon."""
+    payload = {"channelName": channel, "chat_type": "채팅", "nickname": nickname, "msg": msg}
+    return offset, 0, at(seconds), json.dumps(payload).encode()
+
+
 def arrow_table(schema: str, rows: Iterable[tuple]) -> pa.Table:
     fields = {name: _ARROW_TYPES[kind] for name, kind in (part.split() for part in schema.split(","))}
     return pa.Table.from_pylist([dict(zip(fields, row, strict=True)) for row in rows], pa.schema(fields))
@@ -41,12 +49,22 @@ def table_of(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFra
     return spark.createDataFrame(arrow_table(SCHEMAS.get(schema, schema), rows))
 
 
-def land(folder: Path, table: str, rows: Iterable[tuple] | pa.Table) -> None:
-    """Add one more file to a landed table in ``folder``."""
+def land(folder: Path, table: str, rows: Iterable[tuple]) -> None:
+    """Add one more file to a landed table in ``folder``. A running stream sees it only when whole."""
     target = folder / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
-    content = rows if isinstance(rows, pa.Table) else arrow_table(SCHEMAS[table], rows)
-    pq.write_table(content, target / f"part-{len(list(target.iterdir())):04d}.parquet")
+    pq.write_table(arrow_table(SCHEMAS[table], rows), target / "_landing")
+    (target / "_landing").rename(target / f"part-{len(files_in(target)):04d}.parquet")
+
+
+def files_in(folder: Path) -> set[Path]:
+    return {path for path in folder.rglob("*") if path.is_file()}
+
+
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
