@@ -29,14 +29,19 @@ def slot_at(as_of: datetime | None, seconds: int) -> int:
     return int(moment(as_of).timestamp() // seconds)
 
 
+def slot_moment(slot: int, seconds: int) -> datetime:
+    """The moment at which window number ``slot`` starts."""
+    return datetime.fromtimestamp(slot * seconds, UTC)
+
+
 def slot_of(ts: Column | str, seconds: int) -> Column:
     """The number of the epoch-aligned window of ``seconds`` that holds ``ts``."""
     return F.floor(F.unix_seconds(ts) / seconds)
 
 
-def slot_start(slot: Column | int, seconds: int) -> Column:
-    """The instant at which window number ``slot`` starts."""
-    return F.timestamp_seconds(F.lit(slot * seconds))
+def slot_start(slot: Column, seconds: int) -> Column:
+    """The start of each row's window number ``slot``."""
+    return F.timestamp_seconds(slot * seconds)
 
 
 def shifted(ts: Column | str, seconds: int) -> Column:
@@ -64,12 +69,10 @@ def local_date(ts: Column | str) -> Column:
     return utc_date(local_clock(ts))
 
 
-def on_local_dates(ts: Column, first: date, last: date) -> Column:
-    """True from local date ``first`` to ``last`` inclusive, as a range that a scan can filter on."""
-    start, end = (
-        datetime.combine(day, time.min, ZoneInfo(LOCAL_ZONE)) for day in (first, last + timedelta(days=1))
-    )
-    return (ts >= start) & (ts < end)
+def local_days(first: date, last: date) -> tuple[datetime, datetime]:
+    """The moments at which local date ``first`` begins and ``last`` is over."""
+    midnight = time(tzinfo=ZoneInfo(LOCAL_ZONE))
+    return datetime.combine(first, midnight), datetime.combine(last + timedelta(days=1), midnight)
 
 
 def week_ends_covering(day: Column) -> Column:

@@ -1,17 +1,16 @@
 """The mood of a message, learned from hand labels by naive Bayes over its distinct terms."""
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatweir.functions.text import terms
+from chatweir.functions.text import is_blank, terms
 from chatweir.functions.times import CHART_WINDOW, slot_of, slot_start
 
-_FEATURES = 2**16
-# Most hashed features never occur, so a full count for each would drown the real ones.
-_SMOOTHING = 0.3
+_VOCABULARY_SIZE = 2**17
+_SMOOTHING = 0.5
 
 
 def labelled_messages(chat: DataFrame, labels: DataFrame) -> DataFrame:
@@ -25,11 +24,10 @@ def train(labelled: DataFrame) -> PipelineModel | None:
     moods = StringIndexer(inputCol="true_mood", outputCol="label").fit(labelled)
     if not moods.labels:
         return None
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=_FEATURES, binary=True)
+    words = CountVectorizer(inputCol="words", outputCol="features", vocabSize=_VOCABULARY_SIZE, binary=True)
     bayes = NaiveBayes(smoothing=_SMOOTHING, probabilityCol="", rawPredictionCol="")
-    fitted = bayes.fit(hashing.transform(_with_words(moods.transform(labelled))))
     naming = IndexToString(inputCol="prediction", outputCol="mood", labels=moods.labels)
-    return PipelineModel([hashing, fitted, naming])
+    return Pipeline(stages=[words, bayes, naming]).fit(_with_words(moods.transform(labelled)))
 
 
 def with_mood(messages: DataFrame, model: PipelineModel | None) -> DataFrame:
@@ -65,6 +63,7 @@ def mood_shares(messages: DataFrame, width: int = CHART_WINDOW) -> DataFrame:
 
 
 def _with_words(messages: DataFrame) -> DataFrame:
+    text = F.when(is_blank(F.col("msg")), "(blank)").otherwise(F.col("msg"))
     # Laughing and crying are typed at any length; a run of one character counts as two.
-    squeezed = F.regexp_replace(F.coalesce("msg", F.lit("")), r"(.)\1{2,}+", "$1$1")
+    squeezed = F.regexp_replace(text, r"(.)\1{2,}+", "$1$1")
     return messages.withColumn("words", terms(squeezed))

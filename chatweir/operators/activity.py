@@ -19,6 +19,7 @@ from chatweir.functions.times import (
     local_date,
     shifted,
     slot_at,
+    slot_moment,
     slot_of,
     slot_start,
     week_ends_covering,
@@ -27,6 +28,7 @@ from chatweir.operators.charts import window_counts
 from chatweir.operators.joins import join_lookup
 from chatweir.operators.listings import first_listings
 from chatweir.operators.ordering import top_per_group
+from chatweir.operators.search import stored_between
 from chatweir.session import materialize
 
 TOP = 10
@@ -88,9 +90,10 @@ def volume_series(chat: DataFrame, width: int = CHART_WINDOW) -> DataFrame:
 def busiest_now(chat: DataFrame, as_of: datetime | None = None, top: int = TOP) -> DataFrame:
     """The channels with most messages in the last completed window, beside the window before."""
     current = slot_at(as_of, CHART_WINDOW)
-    before, start, end = (slot_start(current - back, CHART_WINDOW) for back in (2, 1, 0))
+    before, start, end = (slot_moment(current - back, CHART_WINDOW) for back in (2, 1, 0))
     counts = (
-        chat.where(F.col("channel_name").isNotNull() & (F.col("ts") >= before) & (F.col("ts") < end))
+        stored_between(chat, before, end)
+        .dropna(subset="channel_name")
         .groupBy("channel_name")
         .agg(
             F.count_if(F.col("ts") >= start).alias("message_count"),

@@ -1,148 +1,28 @@
 """How channels are related through the people who write in them."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatweir.functions.senders import is_chatter
 from chatweir.functions.times import HOUR, shifted
 from chatweir.operators.graphs import connected_components, page_rank
 from chatweir.operators.joins import join_skewed
-from chatweir.operators.ordering import top_per_group, with_previous
-from chatweir.session import materialize, materialize_with
+from chatweir.operators.ordering import with_previous
+from chatweir.operators.similarity import PAIR, Threshold, similar_pairs
+from chatweir.session import materialize
 
-PAIR = ["channel_a", "channel_b"]
+COMMUNITY_LINK = Threshold(min_shared=3, min_similarity=0.2)
 
-# A member of more audiences than this, such as a bot, is a roamer: its channels are not paired up.
-ROAMER_CHANNELS = 32
-SKETCH_SIZE = 512
 
-
-def audiences(chat: DataFrame) -> DataFrame:
+def memberships(chat: DataFrame) -> DataFrame:
     """The distinct pairs of ``channel_name`` and chatter, as ``member``."""
     written = chat.where(is_chatter() & F.col("channel_name").isNotNull())
     return written.select("channel_name", F.col("nickname").alias("member")).distinct()
 
 
-def similar_pairs(
-    members: DataFrame, min_shared: int, min_similarity: float, roamer_channels: int = ROAMER_CHANNELS
-) -> DataFrame:
-    """Exactly the channel pairs with enough shared members and a high enough Jaccard similarity.
-
-    Ordinary members are counted straight into the few pairs that each of them forms. Roamers would
-    form quadratically many, so they only propose pairs that pass a rarity filter, and are then looked
-    up for every pair that can still qualify. No member and no pair is lost.
-    """
-    members = materialize(members)
-    reach = members.groupBy("member").agg(F.count("*").alias("reach"))
-    roamers, roamer_count = materialize_with(reach.where(F.col("reach") > roamer_channels), F.count("*"))
-    visits = members.join(roamers, "member", "left")
-    profiles = visits.groupBy("channel_name").agg(F.count("*").alias("size"), F.count("reach").alias("roamers"))
-
-    def qualifies(shared: Column, size_a: Column = F.col("size_a"), size_b: Column = F.col("size_b")) -> Column:
-        return (shared >= min_shared) & (_jaccard(shared, size_a, size_b) >= min_similarity)
-
-    pairs = _shared_counts(visits.where(F.col("reach").isNull()))
-    if roamer_count:
-        profiles = materialize(profiles)
-        roaming = members.join(roamers, "member")
-        pairs = pairs.join(_roamer_candidates(roaming, profiles, qualifies), PAIR, "full")
-        pairs = _on_both_sides(pairs.fillna(0, "shared_count"), profiles)
-        hopeful = pairs.where(qualifies(F.col("shared_count") + F.least("roamers_a", "roamers_b")))
-        pairs = _add_shared_roamers(materialize(hopeful), roaming)
-    else:
-        pairs = _on_both_sides(pairs, profiles)
-    shared = F.col("shared_count")
-    similarity = _jaccard(shared, F.col("size_a"), F.col("size_b"))
-    return pairs.where(qualifies(shared)).select(*PAIR, shared, similarity.alias("similarity"))
-
-
-def _jaccard(shared: Column, size_a: Column, size_b: Column) -> Column:
-    return shared / (size_a + size_b - shared)
-
-
-def _side(rows: DataFrame, suffix: str, keep: str = "") -> DataFrame:
-    """``rows`` with their columns named for one side of a pair."""
-    names = {name: f"{name.removesuffix('_name')}_{suffix}" for name in rows.columns if name != keep}
-    return rows.withColumnsRenamed(names)
-
-
-def _on_both_sides(pairs: DataFrame, per_channel: DataFrame) -> DataFrame:
-    with_a = join_skewed(pairs, _side(per_channel, "a"), "channel_a")
-    return join_skewed(with_a, _side(per_channel, "b"), "channel_b")
-
-
-def _shared_counts(members: DataFrame) -> DataFrame:
-    """Shared members per pair of channels, for members of a bounded number of channels."""
-    lists = members.groupBy("member").agg(F.sort_array(F.collect_list("channel_name")).alias("channels"))
-    later = F.slice("channels", F.col("index") + 2, F.size("channels"))
-    return (
-        lists.select("channels", F.posexplode("channels").alias("index", "channel_a"))
-        .select("channel_a", F.explode(later).alias("channel_b"))
-        .groupBy(*PAIR)
-        .agg(F.count("*").alias("shared_count"))
-    )
-
-
-def _roamer_candidates(roaming: DataFrame, profiles: DataFrame, qualifies) -> DataFrame:
-    """The pairs that could qualify through roamers alone (after Xiao et al., 2008).
-
-    Number a channel's roamers from the most widespread. Two channels share no more roamers than
-    the lower number of the rarest one they share, so a roamer whose number is too low for a channel
-    proposes nothing there. That rules out the widespread ones before the join.
-    """
-    # Every roamer is in many channels, so no channel holds more than a small share of these rows.
-    depth = F.row_number().over(Window.partitionBy("channel_name").orderBy(F.desc("reach"), "member"))
-    numbered = roaming.withColumn("depth", depth).join(profiles, "channel_name")
-    depth, size = F.col("depth"), F.col("size")
-    smaller = _side(numbered.where(qualifies(depth, size, size)), "a", keep="member")
-    larger = _side(numbered.where(qualifies(depth, depth, size)), "b", keep="member")
-    in_order = F.struct("size_a", "channel_a") < F.struct("size_b", "channel_b")
-    proposed = smaller.join(larger, "member").where(in_order & qualifies(F.least("depth_a", "depth_b")))
-    return proposed.select(F.least(*PAIR), F.greatest(*PAIR)).toDF(*PAIR).distinct()
-
-
-def _add_shared_roamers(pairs: DataFrame, roaming: DataFrame) -> DataFrame:
-    """Raise ``shared_count`` by the roamers in both channels, looked up from the side with fewer."""
-    a_has_fewer = F.col("roamers_a") <= F.col("roamers_b")
-    probes = pairs.select(
-        *PAIR,
-        F.when(a_has_fewer, F.col("channel_a")).otherwise(F.col("channel_b")).alias("channel_name"),
-        F.when(a_has_fewer, F.col("channel_b")).otherwise(F.col("channel_a")).alias("partner"),
-    )
-    found = (
-        probes.join(roaming, "channel_name")
-        .join(roaming.withColumnRenamed("channel_name", "partner"), ["partner", "member"], "left_semi")
-        .groupBy(*PAIR)
-        .count()
-    )
-    total = F.col("shared_count") + F.coalesce("count", F.lit(0))
-    return pairs.join(found, PAIR, "left").withColumn("shared_count", total)
-
-
-def estimate_similar_pairs(
-    members: DataFrame, min_similarity: float = 0.3, sketch_size: int = SKETCH_SIZE
-) -> DataFrame:
-    """Channel pairs that are likely to reach ``min_similarity``, from a fixed-size sketch of each.
-
-    A sketch is an audience's lowest member hashes (Broder, 1997). Sketches of similar audiences are
-    at least about half as similar, so the exact join over them finds the candidates. Pairs are kept
-    from four fifths of the threshold, three standard errors below it at the default size.
-    """
-    hashed = members.withColumn("member", F.xxhash64("member"))
-    lowest = materialize(top_per_group(hashed, ["channel_name"], ["member"], sketch_size).drop("place"))
-    sketches = lowest.groupBy("channel_name").agg(F.collect_list("member").alias("sketch"))
-    candidates = similar_pairs(lowest, 1, min_similarity / 2).select(*PAIR)
-
-    of_union = F.slice(F.sort_array(F.array_union("sketch_a", "sketch_b")), 1, sketch_size)
-    in_both = F.array_intersect(of_union, F.array_intersect("sketch_a", "sketch_b"))
-    estimate = (F.size(in_both) / F.size(of_union)).alias("estimated_similarity")
-    estimated = _on_both_sides(candidates, sketches).select(*PAIR, estimate)
-    return estimated.where(F.col("estimated_similarity") >= 0.8 * min_similarity)
-
-
-def communities(chat: DataFrame, min_shared: int = 3, min_similarity: float = 0.2) -> DataFrame:
+def communities(chat: DataFrame, link: Threshold = COMMUNITY_LINK) -> DataFrame:
     """Each channel's community: all channels that a chain of similar audiences leads to."""
-    links = similar_pairs(audiences(chat), min_shared, min_similarity).select(*PAIR)
+    links = similar_pairs(memberships(chat), link).select(*PAIR)
     linked = connected_components(links).toDF("channel_name", "community")
     members = _channels(chat).join(linked, "channel_name", "left")
     members = materialize(members.withColumn("community", F.coalesce("community", "channel_name")))

@@ -8,6 +8,7 @@ from chatweir.operators.listings import LISTING_ORDER
 from chatweir.operators.ordering import first_per_group, number_rows
 
 MIN_FOLLOWERS = 5_000
+LOOKUP_BATCH = 20
 CHANNEL_VALUES = ["channel_name", "viewer_count", "follower_count"]
 
 
@@ -22,6 +23,17 @@ def unseen_channels(channels: DataFrame, catalog: DataFrame) -> DataFrame:
     return join_skewed(channels, known, F.col("channel_id").eqNullSafe(F.col("_known")), "left_anti")
 
 
+def lookup_batches(snapshot: DataFrame, catalog: DataFrame, size: int = LOOKUP_BATCH) -> DataFrame:
+    """The snapshot's unseen ids, each once and in order of listing, in lists of at most ``size``."""
+    listed = snapshot.dropna(subset="channel_id").groupBy("channel_id").agg(F.min("seq").alias("seq"))
+    ids = F.sort_array(F.collect_list(F.struct("seq", "channel_id")))["channel_id"]
+    return (
+        number_rows(unseen_channels(listed, catalog), ["seq"], "number")
+        .groupBy(F.ceil(F.col("number") / size).alias("batch_no"))
+        .agg(ids.alias("channel_ids"))
+    )
+
+
 def with_followers(channels: DataFrame, followers: DataFrame) -> DataFrame:
     """Add each channel's ``follower_count`` from the one row it has in ``followers``, else 0."""
     counts = followers.select("channel_id", "follower_count")

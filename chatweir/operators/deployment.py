@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatweir.functions.times import MINUTE, slot_of
-from chatweir.operators.catalog import MIN_FOLLOWERS, is_eligible
+from chatweir.operators.catalog import CHANNEL_VALUES, MIN_FOLLOWERS, is_eligible
 from chatweir.operators.documents import with_json
+from chatweir.operators.ordering import first_per_group, number_rows
 
 _LIST = (
     "array<struct<channelId: string, channelName: string, concurrentUserCount: bigint, followerCount: bigint>>"
@@ -30,6 +31,13 @@ def list_entries(files: DataFrame) -> DataFrame:
     )
 
 
+def as_catalog(entries: DataFrame) -> DataFrame:
+    """A catalog of the identified list entries, in the lists' order; a repeated id keeps its first."""
+    order = ["shard", "shard_pos"]
+    first = first_per_group(entries.dropna(subset="channel_id"), ["channel_id"], order)
+    return number_rows(first, order, "seq").select("seq", "channel_id", *CHANNEL_VALUES)
+
+
 def coverage(opened: DataFrame, catalog: DataFrame, min_followers: int = MIN_FOLLOWERS) -> DataFrame:
     """A ``finding`` for every channel that is collected or ought to be."""
     # Counting first leaves a channel with one row per collector, however often a list repeats it.

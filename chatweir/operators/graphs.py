@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatweir.operators.joins import can_broadcast, join_skewed, total_bytes
+from chatweir.operators.joins import join_skewed, join_strategy, total_bytes
 from chatweir.session import materialize, materialize_as_table, materialize_with
 
 
@@ -58,7 +58,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
     # An empty loop keeps the row of a node that nothing flows to.
     links = materialize(shares.union(flows.select("node", "node", F.lit(0.0))))
 
-    strategy = "broadcast" if can_broadcast(nodes.sparkSession, size) else "merge"
+    strategy = join_strategy(nodes.sparkSession, size)
     score = F.lit(1 / node_count)
     for _ in range(iterations):
         passed = links.join(flows.hint(strategy), "node")

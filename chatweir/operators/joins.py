@@ -8,22 +8,23 @@ from pyspark.sql import functions as F
 
 from chatweir.session import materialize_with
 
-SALTS = 32
+SALTS = 16
 
 
 def join_lookup(
     facts: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
-    salt_by: str,
     how: str = "inner",
     where: Column | None = None,
+    salt_by: str | None = None,
 ) -> DataFrame:
-    """Join ``facts`` to a much smaller ``lookup`` on equal ``keys`` and an optional condition.
+    """Join ``facts`` to a derived ``lookup`` on equal ``keys`` and an optional condition.
 
     The lookup is materialized and measured first, because Spark's estimate says little after parsing
-    and aggregating. A small one is broadcast, and the facts are not shuffled at all. A larger one is
-    copied once per salt, and ``salt_by``, a column of many values, spreads the facts of a hot key.
+    and aggregating. A small one is broadcast, and the facts are not shuffled at all. Otherwise the
+    sides are merged, and adaptive execution splits hot partitions. Where the lookup is by far the
+    smaller side, name a column of many values as ``salt_by`` to spread hot keys from the start.
     """
     aliases = {key: f"_{key}" for key in keys}
     lookup = lookup.withColumnsRenamed(aliases)
@@ -31,12 +32,11 @@ def join_lookup(
     on = [F.col(key) == F.col(alias) for key, alias in aliases.items()]
     if where is not None:
         on.append(where)
-    if can_broadcast(facts.sparkSession, size):
-        lookup = F.broadcast(lookup)
-    else:
-        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))).hint("merge")
+    strategy = join_strategy(facts.sparkSession, size)
+    if salt_by and strategy == "merge":
+        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
         on.append(F.pmod(F.hash(salt_by), SALTS) == F.col("_salt"))
-    return facts.join(lookup, on, how).drop("_salt", *aliases.values())
+    return facts.join(lookup.hint(strategy), on, how).drop("_salt", *aliases.values())
 
 
 def join_skewed(
@@ -56,13 +56,9 @@ def total_bytes(rows: DataFrame) -> Column:
     return F.sum(F.octet_length(F.struct(*rows.columns).cast("string")) + 16 * len(rows.columns))
 
 
-def can_broadcast(spark: SparkSession, size: int | None) -> bool:
-    """Whether a measured ``size`` is within the session's broadcast threshold."""
+def join_strategy(spark: SparkSession, size: int | None) -> str:
+    """The hint for a side of measured ``size``: ``broadcast`` within Spark's threshold, else ``merge``."""
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", threshold.strip().lower()).groups()
-    return (size or 0) <= int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
-
-
-def same_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[Column]:
-    """An equi-join condition under which null equals null."""
-    return [left[key].eqNullSafe(right[key]) for key in keys]
+    limit = int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+    return "broadcast" if (size or 0) <= limit else "merge"

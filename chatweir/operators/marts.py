@@ -28,7 +28,7 @@ def with_live_show(messages: DataFrame, listings: DataFrame, lifetime: int = LIS
     )
     hourly = messages.withColumn("hour", slot_of("received_at", HOUR))
     during = (F.col("received_at") >= F.col("round_at")) & (F.col("received_at") < F.col("until"))
-    matched = join_lookup(hourly, shows, ["channel_id", "hour"], "frame_id", "left", during)
+    matched = join_lookup(hourly, shows, ["channel_id", "hour"], "left", during)
     return matched.select(*messages.columns, local_date("round_at").alias("live_date"), "live_title")
 
 

@@ -72,10 +72,10 @@ def with_channel_ids(chat: DataFrame, periods: DataFrame) -> DataFrame:
 
     spanned = F.explode(F.sequence(cell("valid_from"), cell("valid_to"))).alias("cell")
     cells = join_skewed(segments, grids, "channel_name").select(*segments.columns, spanned)
-    placed = join_lookup(chat, grids, ["channel_name"], "id", "left").withColumn("cell", cell("ts"))
+    placed = join_lookup(chat, grids, ["channel_name"], "left", salt_by="id").withColumn("cell", cell("ts"))
     ts, end = F.col("ts"), F.col("valid_to")
     covers = (ts >= F.col("valid_from")) & (end.isNull() | (ts < end))
-    matched = join_lookup(placed, cells, ["channel_name", "cell"], "id", "left", covers)
+    matched = join_lookup(placed, cells, ["channel_name", "cell"], "left", covers, salt_by="id")
     return matched.select(*chat.columns, "channel_id", "candidate_count").fillna(0, "candidate_count")
 
 

@@ -54,7 +54,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     part = F.shiftright("_at", _INDEX_BITS).cast("int")
     sizes = dict(placed.groupBy(part).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    start = F.lit(list(starts)).cast("array<bigint>")[part]
+    start = F.split(F.lit(" ".join(map(str, starts))), " ").cast("array<bigint>")[part]
     return placed.withColumn(name, start + F.col("_at") % 2**_INDEX_BITS).drop("_at")
 
 

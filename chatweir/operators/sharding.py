@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from chatweir.operators import dealing
 from chatweir.operators.catalog import MIN_FOLLOWERS, is_eligible
+from chatweir.operators.joins import join_lookup
 from chatweir.operators.ordering import number_rows
 
 SHARD_COUNT = 10
@@ -47,12 +48,11 @@ def assign_shards(
         .join(ties, "tie")
     )
     dealt_before = F.col("rank") - F.col("first_rank")
+    in_deal = dealt_before.between(0, F.col("rank_count") - 1)
     turn = F.pmod(dealt_before, F.size("cycle")).cast("int")
     position = F.col("filled")[turn] + F.floor(dealt_before / F.size("cycle")) + 1
-    return (
-        ranked.join(deals, ["pool", "weight"])
-        .where(dealt_before.between(0, F.col("rank_count") - 1))
-        .select(*channels.columns, F.col("cycle")[turn].alias("shard"), position.cast("int").alias("shard_pos"))
+    return join_lookup(ranked, deals, ["pool", "weight"], where=in_deal).select(
+        *channels.columns, F.col("cycle")[turn].alias("shard"), position.cast("int").alias("shard_pos")
     )
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatweir.operators import audiences, chatters, frames, sketches
+from chatweir.operators import audiences, chatters, frames, similarity, sketches
 from chatweir.operators.activity import TOP
 from chatweir.session import output_folder
 from chatweir.sources.chat_table import read_chat
@@ -50,12 +50,14 @@ def audience_overlap(
     spark: SparkSession, data_dir: str, min_shared: int = 3, min_similarity: float = 0.1
 ) -> DataFrame:
     """The pairs of channels that have many of their chatters in common."""
-    return audiences.similar_pairs(audiences.audiences(read_chat(spark, data_dir)), min_shared, min_similarity)
+    members = audiences.memberships(read_chat(spark, data_dir))
+    return similarity.similar_pairs(members, similarity.Threshold(min_shared, min_similarity))
 
 
 def approx_similar_audiences(spark: SparkSession, data_dir: str, min_similarity: float = 0.3) -> DataFrame:
     """The pairs of channels with very similar audiences, from a fixed-size sketch of each."""
-    return audiences.estimate_similar_pairs(audiences.audiences(read_chat(spark, data_dir)), min_similarity)
+    members = audiences.memberships(read_chat(spark, data_dir))
+    return similarity.estimate_similar_pairs(members, min_similarity)
 
 
 def audience_communities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatweir.functions.keys import key_bucket
 from chatweir.operators import catalog, listings
 from chatweir.session import materialize, output_folder
 from chatweir.sources import channel_lists
-from chatweir.sources.landed import SCHEMAS, read_table
-from chatweir.sources.versioned import VersionedTable, key_bucket
+from chatweir.sources.landed import SCHEMAS, read_table, scan_table
+from chatweir.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -53,7 +54,7 @@ def channel_follower_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_live_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the snapshot of live channels by the latest crawl round, and log its failed pages."""
     folder = output_folder(spark, output_dir)
-    pages = materialize(listings.parse_live_pages(listings.newest_pages(read_table(spark, data_dir, "live_pages"))))
+    pages = _newest_pages(spark, data_dir)
     failures = dict(pages.where(~F.col("good")).groupBy("http_status").count().collect())
     if failures:
         log.warning("the snapshot is partial; failed or unreadable pages by HTTP status: %s", failures)
@@ -61,6 +62,12 @@ def refresh_live_snapshot(spark: SparkSession, data_dir: str, output_dir: str |
     return channel_lists.read_snapshot(spark, folder)
 
 
+def follower_lookup_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The crawler's next requests: the live channels that the catalog lacks, twenty to a lookup."""
+    known = read_table(spark, data_dir, "channel_catalog", missing_ok=True)
+    return catalog.lookup_batches(listings.snapshot_of(_newest_pages(spark, data_dir)), known)
+
+
 def refresh_channel_catalog(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, once_per_id: bool = False
 ) -> DataFrame:
@@ -101,3 +108,8 @@ def catalog_refresh_upsert(spark: SparkSession, data_dir: str, output_dir: str |
     changes = current.select("*", key_bucket("channel_id")).subtract(stored.read())
     stored.upsert(materialize(changes), ["channel_id"])
     return stored.read().drop("bucket")
+
+
+def _newest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    pages = listings.newest_pages(scan_table(spark, data_dir, "live_pages"))
+    return materialize(listings.parse_live_pages(pages))

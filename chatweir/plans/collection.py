@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chatweir.functions.transcript import log_line
 from chatweir.operators import frames, names
 from chatweir.operators.records import encode_records
-from chatweir.session import materialize, output_folder
+from chatweir.session import output_folder
 from chatweir.sources.landed import read_table, stream_table
 from chatweir.sources.outputs import write_dataset, write_lines
 from chatweir.sources.topic import open_topic
@@ -48,7 +48,7 @@ def republish_chat_history(
 def write_chat_transcript(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write a readable log with one line per collected message, replacing the earlier one."""
     messages = frames.frames_to_chat(read_table(spark, data_dir, "chat_frames"), channel_names(spark, data_dir))
-    lines = materialize(messages.select("frame_id", "item_pos", log_line().alias("log_line")))
+    lines = messages.select("frame_id", "item_pos", log_line().alias("log_line"))
     write_lines(lines, "log_line", output_folder(spark, output_dir), "transcript")
     return lines
 
@@ -57,7 +57,7 @@ def write_strict_transcript(spark: SparkSession, data_dir: str, output_dir: str
     """Write a log of only the messages that name sender, text and time. It needs no channel names."""
     messages = frames.strict_items(read_table(spark, data_dir, "chat_frames"))
     line = log_line(with_channel=False).alias("log_line")
-    lines = materialize(messages.select("frame_id", "item_pos", "channel_id", line))
+    lines = messages.select("frame_id", "item_pos", "channel_id", line)
     write_lines(lines, "log_line", output_folder(spark, output_dir), "strict_transcript")
     return lines
 

@@ -2,7 +2,7 @@
 
 With an ``interval`` such as ``10 seconds`` a job runs until it is stopped. Without, it works off
 what has arrived and returns its table. ``rate_limit`` bounds a batch: in records for Kafka, else in
-files. The result does not depend on the order of arrival or on where batches are cut.
+files. Unless a job says otherwise, neither the order of arrival nor the cut of batches matters.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +27,20 @@ def stream_window_counts(
     return counts.keep_window_counts(envelopes, output_folder(spark, output_dir), interval)
 
 
+def stream_final_window_counts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    topic: str | None = None,
+    interval: str | None = None,
+    rate_limit: int | None = None,
+    lateness: str = counts.MAX_LATENESS,
+) -> DataFrame:
+    """Append each five-minute count once, after waiting ``lateness`` for late records and no longer."""
+    envelopes = open_topic(topic, data_dir).stream(spark, rate_limit)
+    return counts.append_final_counts(envelopes, output_folder(spark, output_dir), interval, lateness)
+
+
 def stream_channel_totals(
     spark: SparkSession,
     data_dir: str,

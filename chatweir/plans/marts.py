@@ -5,10 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatweir.functions.times import local_date, on_local_dates, utc_date
+from chatweir.functions.times import local_date, local_days, utc_date
 from chatweir.operators import frames, marts
 from chatweir.operators.audits import STORED_CONTENT
 from chatweir.operators.records import CONTENT, decode_records
+from chatweir.operators.search import stored_between
 from chatweir.plans import catalog, collection
 from chatweir.session import materialize, output_folder
 from chatweir.sources.chat_table import read_chat
@@ -42,7 +43,7 @@ def chatter_daily_mart(
     """Write the mart in which people look up their own chat; with ``day``, rebuild that local date only."""
     chat = read_chat(spark, data_dir)
     if day is not None:
-        chat = chat.where(on_local_dates(F.col("ts"), day, day))
+        chat = stored_between(chat, *local_days(day, day))
     folder = output_folder(spark, output_dir)
     return write_dates(marts.chatter_days(chat), folder, "chatter_days", "local_date", "nickname")
 
@@ -56,13 +57,13 @@ def channel_daily_mart_upsert(
     the last stored date has to be read again for that, and a second run finds nothing to change.
     """
     mart = VersionedTable(spark, f"{output_folder(spark, output_dir)}/channel_days", _CHANNEL_DAYS, "local_date")
-    chat = read_chat(spark, data_dir).select(*STORED_CONTENT)
+    chat = read_chat(spark, data_dir)
     mart.fill_if_absent(marts.channel_days(chat))
 
     recent = decode_records(open_topic(topic, data_dir).read(spark)).select(*STORED_CONTENT)
     last = chat.agg(F.unix_micros(F.max("ts")).alias("micros"), local_date(F.max("ts")).alias("day")).first()
     if last.day is not None:
-        last_day = chat.where(on_local_dates(F.col("ts"), last.day, last.day))
+        last_day = stored_between(chat, *local_days(last.day, last.day)).select(*STORED_CONTENT)
         recent = last_day.union(recent.where(F.unix_micros("ts") > last.micros))
     mart.upsert(materialize(marts.channel_days(recent).subtract(mart.read())), _CHANNEL_DAY)
     return mart.read()

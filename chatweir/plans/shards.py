@@ -11,7 +11,7 @@ from chatweir.operators.sharding import SHARD_COUNT
 from chatweir.plans import catalog
 from chatweir.session import output_folder
 from chatweir.sources import channel_lists
-from chatweir.sources.landed import read_table
+from chatweir.sources.landed import read_table, scan_table
 
 log = logging.getLogger(__name__)
 
@@ -75,10 +75,7 @@ def collector_channel_lists(
 
     The lists are the landed ``shard_files``, or the JSON files in the folder ``list_files``.
     """
-    if list_files:
-        files = channel_lists.read_list_files(spark, list_files)
-    else:
-        files = read_table(spark, data_dir, "shard_files")
+    files = _list_files(spark, data_dir, list_files)
     if shard is not None:
         files = files.where(F.col("shard") == shard)
     unreadable = deployment.parse_lists(files).where(F.col("entries").isNull())
@@ -88,6 +85,11 @@ def collector_channel_lists(
     return _opened(files).drop("viewer_count")
 
 
+def catalog_from_lists(spark: SparkSession, data_dir: str, list_files: str | None = None) -> DataFrame:
+    """Make a catalog of JSON channel lists, to import one kept by hand or to restore a lost one."""
+    return deployment.as_catalog(deployment.list_entries(_list_files(spark, data_dir, list_files)))
+
+
 def shard_coverage_audit(spark: SparkSession, data_dir: str, min_followers: int = MIN_FOLLOWERS) -> DataFrame:
     """Find the channels that the deployed lists miss, collect twice or collect needlessly."""
     opened = _opened(read_table(spark, data_dir, "shard_files"))
@@ -97,7 +99,13 @@ def shard_coverage_audit(spark: SparkSession, data_dir: str, min_followers: int
 def shard_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each collector's real traffic, beside the channels and followers that were meant to predict it."""
     files = read_table(spark, data_dir, "shard_files")
-    return deployment.collector_load(files, _opened(files), read_table(spark, data_dir, "chat_frames"))
+    return deployment.collector_load(files, _opened(files), scan_table(spark, data_dir, "chat_frames"))
+
+
+def _list_files(spark: SparkSession, data_dir: str, list_files: str | None) -> DataFrame:
+    if list_files:
+        return channel_lists.read_list_files(spark, list_files)
+    return read_table(spark, data_dir, "shard_files")
 
 
 def _opened(files: DataFrame) -> DataFrame:

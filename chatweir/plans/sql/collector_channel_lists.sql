@@ -1,5 +1,2 @@
-WITH lists AS (SELECT shard, try(json_extract(body, '$[*]')) AS entries FROM shard_files)
-SELECT shard, shard_pos, entry ->> '$.channelId' AS channel_id, entry ->> '$.channelName' AS channel_name,
-       (entry ->> '$.followerCount')::BIGINT AS follower_count
-FROM (SELECT shard, unnest(range(len(entries)))::INT + 1 AS shard_pos, unnest(entries) AS entry FROM lists)
-WHERE shard_pos <= 100 AND channel_id IS NOT NULL
+-- uses: list_entries
+SELECT shard, shard_pos, channel_id, channel_name, follower_count FROM list_entries WHERE shard_pos <= 100

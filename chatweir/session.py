@@ -12,13 +12,14 @@ def build_session(app_name: str = "chatweir", settings: dict[str, str] | None =
     """Start a session with the settings that suit this library. Results do not depend on them.
 
     Skewed joins are split even where that costs one more shuffle, and times are written in a form
-    that has Parquet statistics, so that scans can skip by them.
+    that has Parquet statistics, so that scans can skip by them. The rest shortens planning.
     """
     defaults = {
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.ui.enabled": "false",
     }
     return SparkSession.builder.appName(app_name).config(map=defaults | (settings or {})).getOrCreate()
@@ -45,14 +46,15 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan out to all cores if it has too few splits for them; leave a larger one as it is.
+def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Deal freshly read ``rows`` out to all cores if they have too few splits; leave larger input as it is.
 
-    This pays where rows cost far more to parse than to read, as a topic with few partitions does.
-    Rows are dealt by their first column, which in every landed table is an id or an offset.
+    This pays where rows cost far more to parse than to read. They are dealt by their first column,
+    which in every landed table is an id. For a stream, pass a batch ``scan`` of the same files.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, scan.columns[0]) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    splits = (rows if scan is None else scan).rdd.getNumPartitions()
+    return rows.repartition(cores, rows.columns[0]) if 2 * splits <= cores else rows
 
 
 def materialize(rows: DataFrame) -> DataFrame:

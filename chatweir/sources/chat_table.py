@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chatweir.functions.times import utc_date
+from chatweir.sources.database import ChatDatabase
 from chatweir.sources.landed import read_table
 from chatweir.sources.versioned import VersionedTable
 
@@ -23,9 +24,14 @@ def as_stored(messages: DataFrame, table: VersionedTable) -> DataFrame:
     return table.empty().unionByName(dated, allowMissingColumns=True)
 
 
-def read_chat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chat in ``data_dir``: the consumer's table if there is one, else the landed ``chat_messages``."""
-    table = chat_table(spark, data_dir)
+def read_chat(spark: SparkSession, source: str) -> DataFrame:
+    """The stored chat behind a JDBC URL or in a folder.
+
+    In a folder, the consumer's table goes before a landed ``chat_messages``.
+    """
+    if source.startswith("jdbc:"):
+        return ChatDatabase(spark, source).read()
+    table = chat_table(spark, source)
     if table.exists():
-        return table.read().select("id", "channel_name", "ts", "chat_type", "nickname", "msg")
-    return read_table(spark, data_dir, "chat_messages")
+        return table.read().drop("topic_partition", "topic_offset")
+    return read_table(spark, source, "chat_messages")

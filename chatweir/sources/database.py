@@ -35,11 +35,14 @@ class ChatDatabase:
     table: str = "chat_messages"
     connections: int = 5
 
+    @property
+    def product(self) -> str:
+        return self.url.removeprefix("jdbc:").partition(":")[0]
+
     def create_statement(self) -> str:
-        product = self.url.removeprefix("jdbc:").partition(":")[0]
-        if product not in _COLUMN_TYPES:
+        if self.product not in _COLUMN_TYPES:
             raise ValueError(f"expected a JDBC URL for one of {sorted(_COLUMN_TYPES)}")
-        name, time, text = _COLUMN_TYPES[product]
+        name, time, text = _COLUMN_TYPES[self.product]
         return (
             f"CREATE TABLE {self.table} (id VARCHAR({_ID_DIGITS}) NOT NULL PRIMARY KEY, "
             f"channel_name {name}, ts {time}, chat_type {name}, nickname {name}, msg {text})"
@@ -85,7 +88,8 @@ class ChatDatabase:
         span = f"(SELECT MIN(ts) AS first_ts, MAX(ts) AS last_ts FROM {self.table}) time_span"
         bounds = self.spark.read.jdbc(self.url, span)
         first, last = bounds.select([F.col(name).cast("string") for name in bounds.columns]).first()
-        reader = self.spark.read.option("fetchsize", 5000)
+        # Derby cannot compare the large objects in which it keeps the texts.
+        reader = self.spark.read.options(fetchsize=5000, pushDownPredicate=self.product != "derby")
         if first != last:
             reader = reader.options(
                 partitionColumn="ts", lowerBound=first, upperBound=last, numPartitions=self.connections

@@ -36,12 +36,16 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
+def scan_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A plain scan of a landed table with its declared schema."""
+    return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str, missing_ok: bool = False) -> DataFrame:
-    """Read a landed table with its declared schema. With ``missing_ok``, an absent one is empty."""
-    path = table_path(data_dir, table)
-    if missing_ok and not Location(spark, path).exists():
+    """A landed table, ready to be parsed on all cores. With ``missing_ok``, an absent one is empty."""
+    if missing_ok and not Location(spark, table_path(data_dir, table)).exists():
         return no_rows(spark, SCHEMAS[table])
-    scan = spark.read.schema(SCHEMAS[table]).parquet(path)
+    scan = scan_table(spark, data_dir, table)
     return spread(scan) if table in _MOSTLY_JSON else scan
 
 
@@ -55,10 +59,11 @@ def stream_parquet(spark: SparkSession, path: str, schema: str, max_files: int |
     reader = spark.readStream.schema(schema)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if Location(spark, path).is_file():
-        # A file stream takes a folder or a pattern, so name the file by a pattern that only it fits.
-        path = re.sub(r"[^/]+$", r"{\g<0>}", path)
-    return reader.parquet(path)
+    if not Location(spark, path).is_file():
+        return reader.parquet(path)
+    # A file stream takes a folder or a pattern, so name the file by a pattern that only it fits.
+    stream = reader.parquet(re.sub(r"[^/]+$", r"{\g<0>}", path))
+    return spread(stream, spark.read.schema(schema).parquet(path))
 
 
 def file_sizes(spark: SparkSession, path: str) -> DataFrame:

@@ -50,7 +50,7 @@ class KafkaTopic:
         return from_kafka(spark.read.format("kafka").options(**self._connection, subscribe=self.name).load())
 
     def stream(self, spark: SparkSession, rate_limit: int | None = None) -> DataFrame:
-        reader = spark.readStream.format("kafka")
+        reader = spark.readStream.format("kafka").option("minPartitions", spark.sparkContext.defaultParallelism)
         reader = reader.options(**self._connection, subscribe=self.name, startingOffsets="earliest")
         if rate_limit is not None:
             reader = reader.option("maxOffsetsPerTrigger", rate_limit)

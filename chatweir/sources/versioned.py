@@ -10,22 +10,15 @@ import time
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chatweir.operators.joins import same_keys
 from chatweir.sources.files import Location, OwnFolder
 from chatweir.sources.landed import no_rows
 
 Partition = date | int | None
 
 MAX_ROWS_PER_FILE = 4_000_000
-KEY_BUCKETS = 8
-
-
-def key_bucket(key: str) -> Column:
-    """The partition, ``bucket``, of a table that is keyed by ``key`` and has no time to be divided by."""
-    return F.pmod(F.xxhash64(key), F.lit(KEY_BUCKETS)).alias("bucket")
 
 
 class ConcurrentChange(RuntimeError):
@@ -49,11 +42,12 @@ class VersionedTable:
         self.cluster_by = cluster_by
         self._data = Location(spark, f"{path}/data")
         self._versions = Location(spark, f"{path}/versions")
+        self._state = {"version": 0, "folders": [], "batch_id": -1}
         self._written: dict[str, OwnFolder] = {}
         self._replaced_at: dict[str, float] = {}
 
     def exists(self) -> bool:
-        return bool(self._versions.names())
+        return self._latest()["version"] > 0
 
     def empty(self) -> DataFrame:
         return no_rows(self.spark, self.schema)
@@ -102,7 +96,9 @@ class VersionedTable:
         """Store ``rows`` in place of those with the same ``keys``, which must decide the partition."""
 
         def overlay(stored: DataFrame) -> DataFrame:
-            return stored.join(rows, same_keys(stored, rows, keys), "left_anti").unionByName(rows)
+            both = stored.withColumn("_new", F.lit(False)).unionByName(rows.withColumn("_new", F.lit(True)))
+            renewed = F.bool_or("_new").over(Window.partitionBy(*keys))
+            return both.withColumn("_kept", F.col("_new") == renewed).where("_kept").select(stored.columns)
 
         self.rewrite(self.partitions_of(rows), overlay, batch_id)
 
@@ -119,10 +115,16 @@ class VersionedTable:
         return [f"{self._data.path}/{folder}" for folder in sorted(found - set(self._folders()))]
 
     def _latest(self) -> dict:
-        names = self._versions.names()
-        if not names:
-            return {"version": 0, "folders": [], "batch_id": -1}
-        return json.loads((self._versions / names[-1]).read_text())
+        # A stream adds thousands of versions a day, so the newest is searched for instead of listed.
+        version, step = self._state["version"], 1
+        while step:
+            if (self._versions / f"{version + step}.json").exists():
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        if version > self._state["version"]:
+            self._state = json.loads((self._versions / f"{version}.json").read_text())
+        return dict(self._state)
 
     def _folders(self, partitions: Collection[Partition] | None = None) -> list[str]:
         folders = self._latest()["folders"]
@@ -161,7 +163,7 @@ class VersionedTable:
             state["folders"] = sorted(set(state["folders"]) - set(replaced)) + added
             if batch_id is not None:
                 state["batch_id"] = batch_id
-            if self._versions.create_file(f"{state['version']:012d}.json", json.dumps(state)):
+            if self._versions.create_file(f"{state['version']}.json", json.dumps(state)):
                 self._replaced_at.update(dict.fromkeys(self._written.keys() & replaced, time.monotonic()))
                 return
         raise ConcurrentChange(self.path)

@@ -6,6 +6,7 @@ Each function maintains a table in ``folder`` and returns its rows once the stre
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chatweir.functions.keys import key_bucket
 from chatweir.functions.senders import is_donation
 from chatweir.functions.times import CHART_WINDOW, INDEX_WINDOW, MINUTE, slot_of, slot_start
 from chatweir.operators.activity import TOP, busiest_first
@@ -13,9 +14,10 @@ from chatweir.operators.charts import window_counts
 from chatweir.operators.frames import valid_items
 from chatweir.operators.ordering import top_per_group
 from chatweir.operators.records import decode_records
-from chatweir.session import spread
-from chatweir.sources.versioned import VersionedTable, key_bucket
-from chatweir.streaming.runner import READER_GRACE_SECONDS, add_counts, hour_of, maintain
+from chatweir.sources.versioned import VersionedTable
+from chatweir.streaming.runner import READER_GRACE_SECONDS, add_counts, hour_of, maintain, run
+
+MAX_LATENESS = "30 minutes"
 
 _WINDOW_COUNTS = (
     "channel_name string, window_start timestamp, window_end timestamp, message_count bigint, hour bigint"
@@ -37,7 +39,7 @@ def keep_window_counts(
     start, end = slot_start(F.col("slot"), width), slot_start(F.col("slot") + 1, width)
 
     def prepare(batch: DataFrame) -> DataFrame:
-        return window_counts(decode_records(spread(batch)), width).select(
+        return window_counts(decode_records(batch), width).select(
             "channel_name", start.alias("window_start"), end.alias("window_end"), "message_count", hour_of(start)
         )
 
@@ -47,6 +49,28 @@ def keep_window_counts(
     return maintain(table, envelopes, prepare, store, interval).drop("hour")
 
 
+def append_final_counts(
+    envelopes: DataFrame, folder: str, interval: str | None = None, lateness: str = MAX_LATENESS
+) -> DataFrame:
+    """Each window's counts, written once to plain Parquet when the topic is ``lateness`` past its end.
+
+    This is for readers that cannot take corrections: a record that comes later still is not counted.
+    :func:`keep_window_counts` has no such limit.
+    """
+    path = f"{folder}/final_window_counts"
+    counts = (
+        decode_records(envelopes)
+        .dropna(subset="channel_name")
+        .withWatermark("ts", lateness)
+        .groupBy("channel_name", F.window("ts", f"{CHART_WINDOW} seconds"))
+        .count()
+        .select("channel_name", "window.*", "count")
+        .toDF("channel_name", "window_start", "window_end", "message_count")
+    )
+    run(counts.writeStream.format("parquet").option("path", path), f"{path}/_checkpoint", interval)
+    return envelopes.sparkSession.read.schema(counts.schema).parquet(path)
+
+
 def keep_chat_index(frames: DataFrame, folder: str, interval: str | None = None) -> DataFrame:
     """Every channel's messages and donations per ten seconds of send time, which only frames tell."""
     table = VersionedTable(frames.sparkSession, f"{folder}/chat_index", _CHAT_INDEX, "hour")
@@ -54,7 +78,7 @@ def keep_chat_index(frames: DataFrame, folder: str, interval: str | None = None)
 
     def prepare(batch: DataFrame) -> DataFrame:
         return (
-            valid_items(spread(batch))
+            valid_items(batch)
             .dropna(subset="sent_at")
             .groupBy("channel_id", start.alias("window_start"))
             .agg(F.count("*").alias("chat_index"), F.count_if(is_donation()).alias("donation_count"))
@@ -79,7 +103,7 @@ def keep_leaderboard(envelopes: DataFrame, folder: str, interval: str | None = N
 
     def prepare(batch: DataFrame) -> DataFrame:
         return (
-            window_counts(decode_records(spread(batch)), MINUTE, "published_at")
+            window_counts(decode_records(batch), MINUTE, "published_at")
             .withColumn("minute", slot_start(F.col("slot"), MINUTE))
             .select(window["end"].alias("window_end"), "channel_name", "message_count")
             .select("*", hour_of("window_end"))

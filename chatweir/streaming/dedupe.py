@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chatweir.functions.keys import same_keys
 from chatweir.operators.frames import valid_items
-from chatweir.operators.joins import same_keys
-from chatweir.session import spread
 from chatweir.sources.versioned import VersionedTable
 from chatweir.streaming.runner import hour_of, maintain
 
@@ -24,7 +23,7 @@ def keep_unique_messages(frames: DataFrame, folder: str, interval: str | None =
     table = VersionedTable(frames.sparkSession, f"{folder}/unique_messages", _MESSAGES, "hour")
 
     def prepare(batch: DataFrame) -> DataFrame:
-        return valid_items(spread(batch)).select("*", hour_of("sent_at")).select(table.empty().columns)
+        return valid_items(batch).select("*", hour_of("sent_at")).select(table.empty().columns)
 
     def store(messages: DataFrame, batch_id: int) -> None:
         timed = messages.dropna(subset="sent_at").distinct()

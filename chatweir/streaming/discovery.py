@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chatweir.functions.keys import key_bucket
 from chatweir.operators.catalog import unseen_channels, with_followers
 from chatweir.operators.listings import LISTING_ORDER, flatten_listings
 from chatweir.operators.ordering import first_per_group
 from chatweir.session import materialize
-from chatweir.sources.versioned import VersionedTable, key_bucket
+from chatweir.sources.versioned import VersionedTable
 from chatweir.streaming.runner import maintain
 
 _DISCOVERED = (

@@ -2,6 +2,7 @@
 
 import json
 import random
+import re
 from datetime import UTC, datetime
 
 import pytest
@@ -75,9 +76,9 @@ def test_log_lines_cut_the_time_and_spell_out_nulls(spark, one_frame):
     assert lines[12] == "[lofi][1970-01-01 00:00:00][채팅] kim : a"
 
 
-def test_a_frame_is_parsed_once_however_it_is_filtered(one_frame):
+def test_frame_and_profile_are_parsed_once_however_they_are_filtered(one_frame):
     plan = plan_of(frames.valid_items(one_frame).where("msg = 'gg' AND chat_type = '채팅'"))
-    assert plan.count("parseJson") == 1
+    assert re.findall(r"parseJson\(concat\(\[, (\w+)", plan) == ["frame", "_item"]
 
 
 def test_parsing_agrees_with_a_strict_parser_on_damaged_text(spark):

@@ -7,8 +7,8 @@ from collections import Counter, defaultdict
 import pytest
 
 from chatweir.functions.senders import ANONYMOUS_NICKNAME
-from chatweir.operators.audiences import estimate_similar_pairs, similar_pairs
 from chatweir.operators.graphs import connected_components
+from chatweir.operators.similarity import Threshold, estimate_similar_pairs, similar_pairs
 from chatweir.plans.audience import approx_similar_audiences, channel_flow_rank
 from chatweir.plans.sql import statement
 from tests.awkward import awkward_tables
@@ -44,7 +44,8 @@ def test_no_pair_is_lost_to_roamers(spark, roamer_channels, min_shared, min_simi
         for channel in draw.sample(range(70), reach):
             audiences[f"c{channel}"].add(member)
     expected = [pair for pair in all_pairs(audiences) if pair[2] >= min_shared and pair[3] >= min_similarity]
-    assert_same_rows(similar_pairs(members_of(spark, audiences), min_shared, min_similarity, roamer_channels), expected)
+    found = similar_pairs(members_of(spark, audiences), Threshold(min_shared, min_similarity), roamer_channels)
+    assert_same_rows(found, expected)
 
 
 def test_bots_in_every_channel_do_not_pair_all_channels(spark):
@@ -52,7 +53,7 @@ def test_bots_in_every_channel_do_not_pair_all_channels(spark):
     members = spark.range(30_000).selectExpr(
         "string(id) AS channel_name", "explode(array('bot', 'other bot', string(id DIV 2))) AS member"
     )
-    assert similar_pairs(members, 3, 0.1).count() == 15_000
+    assert similar_pairs(members, Threshold(3, 0.1)).count() == 15_000
 
 
 def test_sketches_find_similar_audiences_far_larger_than_themselves(spark):

@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from chatweir.operators.joins import join_skewed
+from chatweir.operators.joins import join_lookup, join_skewed
 from chatweir.operators.ordering import number_rows, top_per_group, with_previous, with_running_total
 from chatweir.operators.spans import merge_spans, partial_spans
 from tests.support import assert_same_rows, at, plan_of, settings, table_of
@@ -61,6 +61,15 @@ def test_a_gap_of_exactly_the_limit_does_not_end_a_span(spark):
     )
 
 
+@pytest.mark.parametrize(("threshold", "join"), [("1k", "BroadcastHashJoin"), ("10", "SortMergeJoin")])
+def test_lookup_is_broadcast_only_if_measured_as_small(spark, rows, threshold, join):
+    lookup = table_of(spark, "key string, word string", [("a", "hot"), ("z", "unused")])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        joined = join_lookup(rows, lookup, ["key"], "left", salt_by="step")
+        assert join in plan_of(joined)
+        assert_same_rows(joined, [(*row, "hot" if row[0] == "a" else None) for row in ROWS])
+
+
 def test_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark):
     tiny_limits = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -141,7 +141,7 @@ def test_compaction_orders_and_bounds_the_consumers_files(spark, tmp_path, monke
     before = rows_of(chat_table(spark, str(tmp_path)).read())
 
     monkeypatch.setattr(versioned, "MAX_ROWS_PER_FILE", 20)
-    for uri in storage.compact_chat_table(spark, str(tmp_path), str(tmp_path)).inputFiles():
+    for uri in storage.compact_chat(spark, str(tmp_path), str(tmp_path)).inputFiles():
         order = rows_of(pq.ParquetFile(urlparse(uri).path).read(["channel_name", "ts"]))
         assert order == sorted(order) and len(order) <= 20
     assert "compacted 3 files into 2" in caplog.text

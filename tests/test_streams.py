@@ -2,11 +2,13 @@
 
 import logging
 import random
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from chatweir.cli import jobs
 from chatweir.plans import collection, dashboard, ingest, live
@@ -14,7 +16,7 @@ from chatweir.sources.chat_table import chat_table
 from chatweir.sources.database import ChatDatabase
 from chatweir.sources.files import Location
 from tests.awkward import awkward_tables
-from tests.support import NOON, assert_matches_statement, assert_same_rows, at, files_in, land, record
+from tests.support import NOON, assert_matches_statement, assert_same_rows, at, files_in, land, plan_of, record, table_of
 
 STREAMED_TABLES = {
     "collect_frames_to_topic": ["chat_frames"],
@@ -78,7 +80,14 @@ def test_failed_write_fails_the_batch_and_loses_no_row(spark, data, output, monk
         ingest.ingest_topic_to_table(spark, str(data), str(output))
     assert chat_table(spark, str(output)).read().isEmpty()
     assert ingest.ingest_topic_to_table(spark, str(data), str(output)).count() == 5
-    assert dashboard.recent_counts(spark, str(output), "lofi", at(300)).first().message_count == 5
+
+
+def test_dashboard_reads_only_the_dates_it_needs_from_the_consumers_table(spark, data, output):
+    land(data, "chat_topic", [record(0, 0), record(1, -200_000)])
+    ingest.ingest_topic_to_table(spark, str(data), str(output))
+    chart = dashboard.recent_counts(spark, str(output), "lofi", at(300))
+    assert re.search(r"PartitionFilters: .*utc_date#\d+ >= 2025-03-30", plan_of(chart))
+    assert chart.first().message_count == 1
 
 
 def test_batches_are_limited_and_counted_across_runs(spark, data, output):
@@ -122,6 +131,34 @@ def test_records_too_long_for_the_database_are_quarantined(spark, data, output):
     assert_same_rows(quarantine.select("topic_offset"), [(2,), (3,)])
 
 
+def test_insert_survives_a_task_that_runs_again_after_committing(spark, data, output, monkeypatch, caplog):
+    write, calls = DataFrameWriter.jdbc, []
+
+    def write_after_a_lost_task(writer, url, table, mode):
+        if not calls:
+            calls.append(url)
+            committed = table_of(spark, "id string, nickname string", [("0" * 38, "kim")])
+            write(committed.write, url, table, mode)
+            write(committed.write, url, table, mode)
+        write(writer, url, table, mode)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_after_a_lost_task)
+    land(data, "chat_topic", [record(n, n) for n in range(5)])
+    assert ingest.ingest_topic_to_database(spark, str(data), str(output)).count() == 5
+    assert "failed on attempt 1" in caplog.text
+    assert dashboard.nickname_search(spark, calls[0], "lofi", "KIM").count() == 4
+
+
+def test_final_counts_wait_for_late_records_and_are_never_corrected(spark, data, output):
+    def counts_after(*seconds):
+        land(data, "chat_topic", [record(second, second) for second in seconds])
+        return live.stream_final_window_counts(spark, str(data), str(output), lateness="10 minutes")
+
+    assert_same_rows(counts_after(0, 899), [])
+    assert_same_rows(counts_after(1, 900), [("lofi", at(0), at(300), 2)])
+    assert_same_rows(counts_after(2), [("lofi", at(0), at(300), 2)])
+
+
 def test_table_definition_follows_the_database_product(spark):
     assert "nickname VARCHAR(255)" in ChatDatabase(spark, "jdbc:mysql://db.example/chat").create_statement()
     with pytest.raises(ValueError):
