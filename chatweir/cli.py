@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from typing import get_args
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from chatweir.plans import (
@@ -73,8 +74,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     name, rows, target = options.pop("job"), options.pop("show"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("chatweir").setLevel(logging.INFO)
-    result = jobs()[name](build_session(f"chatweir {name}"), **options)
-    if target:
-        result.write.parquet(target)
-    else:
-        result.show(rows, truncate=60)
+    spark = build_session(f"chatweir {name}")
+    try:
+        result = jobs()[name](spark, **options)
+        if target:
+            result.write.parquet(target)
+        else:
+            result.show(rows, truncate=60)
+    except (AnalysisException, ValueError) as error:
+        raise SystemExit(f"chatweir {name}: {error}") from error

@@ -4,6 +4,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _TERM = r"[^ \t\r\n]+"
+SPECIAL_CHARACTERS = r"[%_\\]"
+
+
+def folded(text: Column | str, ignore_accents: bool = False) -> Column:
+    """``text`` in a form that compares without regard to case and, if asked, to accents."""
+    return F.collate(text, "UNICODE_CI_AI") if ignore_accents else F.lower(text)
 
 
 def terms(text: Column | str) -> Column:
@@ -39,6 +45,6 @@ def keyword_regex(keyword: Column) -> Column:
 
 def longest_literal(keyword: Column) -> Column:
     """The longest stretch of ``keyword`` without wildcard or backslash. Every match contains it."""
-    pieces = F.split(keyword, r"[%_\\]")
+    pieces = F.split(keyword, SPECIAL_CHARACTERS)
     by_length = F.transform(pieces, lambda piece: F.struct(F.length(piece), piece.alias("piece")))
     return F.array_max(by_length)["piece"]

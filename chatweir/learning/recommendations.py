@@ -48,7 +48,7 @@ class Recommender:
     def hit_rates(self, recommended: DataFrame, later: DataFrame, picks: int = PICKS) -> DataFrame:
         """One row: of those who ``later`` tried a new channel, the share for whom one was recommended."""
         known = self.entries.where(F.col("home").isNull()).select("channel_name")
-        novel = chatter_messages(later).select(*_VISIT).subtract(self.visits.select(*_VISIT))
+        novel = chatter_messages(later).select(*_VISIT).distinct().join(self.visits, _VISIT, "left_anti")
         novel = materialize(novel.join(self.chatters, "nickname").join(known, "channel_name"))
         testers = novel.select("nickname", "tried").distinct()
         popular = self._best_untried(_offers(testers, 0, F.lit(1), F.col("tried") + picks), picks)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatweir.operators.documents import with_json
+from chatweir.operators.joins import join_lookup
 from chatweir.operators.ordering import first_per_group, last_per_group, number_rows
 
 HTTP_OK = 200
@@ -116,8 +117,7 @@ def live_runs(pages: DataFrame) -> DataFrame:
     # A channel has one row per crawl round here, so the window is bounded by the crawl schedule.
     times_listed = F.row_number().over(Window.partitionBy("channel_id").orderBy("round_no"))
     return (
-        first_listings(flatten_listings(pages))
-        .join(calendar, "round_at")
+        join_lookup(first_listings(flatten_listings(pages)), calendar, ["round_at"], salt_by="channel_id")
         .withColumn("_run", F.col("round_no") - times_listed)
         .groupBy("channel_id", "_run")
         .agg(

@@ -26,7 +26,7 @@ def suggest_names(requests: DataFrame, chat: DataFrame, limit: int = 3) -> DataF
     named = chat.where(F.col("channel_name").isNotNull())
     known = materialize(named.groupBy(F.col("channel_name").alias("suggested_name")).count())
     asked = requests.select(F.col("channel_name").alias("asked_name")).where(F.col("asked_name") != "")
-    unknown = asked.subtract(known.select("suggested_name"))
+    unknown = asked.distinct().join(known, F.col("asked_name") == F.col("suggested_name"), "left_anti")
 
     order = ["edit_distance", F.desc("count"), "suggested_name"]
     best = top_per_group(_near_pairs(unknown, known), ["asked_name"], order, limit)

@@ -95,18 +95,15 @@ def refresh_channel_catalog(
 def catalog_refresh_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep one row per channel with its current name, viewers and followers; write only what changed.
 
-    ``change_kind`` compares each row with the landed catalog.
+    The table starts from the landed catalog. ``change_kind`` tells the last thing that happened to a row.
     """
-    path = f"{output_folder(spark, output_dir)}/current_catalog"
-    stored = VersionedTable(spark, path, _CURRENT_CATALOG, "bucket")
-    old = catalog.one_row_per_channel(read_table(spark, data_dir, "channel_catalog", missing_ok=True))
-    stored.fill_if_absent(old.select("*", F.lit("unchanged").alias("change_kind"), key_bucket("channel_id")))
-
-    current = catalog.refreshed_catalog(
-        old, live_listing_history(spark, data_dir), latest_follower_counts(spark, data_dir)
-    )
-    changes = current.select("*", key_bucket("channel_id")).subtract(stored.read())
-    stored.upsert(materialize(changes), ["channel_id"])
+    stored = VersionedTable(spark, f"{output_folder(spark, output_dir)}/current_catalog", _CURRENT_CATALOG, "bucket")
+    landed = catalog.one_row_per_channel(read_table(spark, data_dir, "channel_catalog", missing_ok=True))
+    stored.fill_if_absent(landed.select("*", F.lit("unchanged").alias("change_kind"), key_bucket("channel_id")))
+
+    listed, followers = live_listing_history(spark, data_dir), latest_follower_counts(spark, data_dir)
+    changes = catalog.refreshed_catalog(stored.read(), listed, followers).where(F.col("change_kind") != "unchanged")
+    stored.upsert(materialize(changes.select("*", key_bucket("channel_id"))), ["channel_id"])
     return stored.read().drop("bucket")
 
 

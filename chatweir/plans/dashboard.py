@@ -21,16 +21,19 @@ def channel_history(spark: SparkSession, data_dir: str, channel: str) -> DataFra
     return search.displayed(search.channel_history(read_chat(spark, data_dir), channel), "id")
 
 
-def nickname_search(spark: SparkSession, data_dir: str, channel: str, nickname: str) -> DataFrame:
+def nickname_search(
+    spark: SparkSession, data_dir: str, channel: str, nickname: str, ignore_accents: bool = False
+) -> DataFrame:
     """Everything that one nickname wrote in a channel."""
-    return search.displayed(search.nickname_search(read_chat(spark, data_dir), channel, nickname), "id")
+    found = search.nickname_search(read_chat(spark, data_dir), channel, nickname, ignore_accents)
+    return search.displayed(found, "id")
 
 
 def message_search(
-    spark: SparkSession, data_dir: str, channel: str, keyword: str, literal: bool = False
+    spark: SparkSession, data_dir: str, channel: str, keyword: str, literal: bool = False, ignore_accents: bool = False
 ) -> DataFrame:
     """A channel's newest 100 messages that hold a keyword, with SQL wildcards unless ``literal``."""
-    found = search.message_search(read_chat(spark, data_dir), channel, keyword, literal=literal)
+    found = search.message_search(read_chat(spark, data_dir), channel, keyword, literal, ignore_accents)
     return search.displayed(found, "id")
 
 

@@ -53,17 +53,19 @@ def channel_daily_mart_upsert(
 ) -> DataFrame:
     """Build the daily channel statistics from stored chat, and bring them up to date from the topic.
 
-    Distinct chatters cannot be added up, so the days with newer records are counted afresh. Only
-    the last stored date has to be read again for that, and a second run finds nothing to change.
+    Distinct chatters cannot be added up, so the days with newer records are counted afresh. Stored chat
+    is read again only from the mart's last date on, and a second run finds nothing to change. The topic
+    has to retain everything that is newer than the stored chat.
     """
     mart = VersionedTable(spark, f"{output_folder(spark, output_dir)}/channel_days", _CHANNEL_DAYS, "local_date")
     chat = read_chat(spark, data_dir)
     mart.fill_if_absent(marts.channel_days(chat))
 
     recent = decode_records(open_topic(topic, data_dir).read(spark)).select(*STORED_CONTENT)
-    last = chat.agg(F.unix_micros(F.max("ts")).alias("micros"), local_date(F.max("ts")).alias("day")).first()
-    if last.day is not None:
-        last_day = stored_between(chat, *local_days(last.day, last.day)).select(*STORED_CONTENT)
-        recent = last_day.union(recent.where(F.unix_micros("ts") > last.micros))
+    stored_until, last_day = chat.agg(F.unix_micros(F.max("ts")), local_date(F.max("ts"))).first()
+    if last_day is not None:
+        first_day = min(last_day, max(mart.partitions(), default=date(1970, 1, 1)))
+        reopened = stored_between(chat, *local_days(first_day, last_day)).select(*STORED_CONTENT)
+        recent = reopened.union(recent.where(F.unix_micros("ts") > stored_until))
     mart.upsert(materialize(marts.channel_days(recent).subtract(mart.read())), _CHANNEL_DAY)
     return mart.read()

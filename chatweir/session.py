@@ -7,22 +7,24 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Split a skewed join even where that costs one more shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The default form of timestamps has no Parquet statistics, so scans could not skip by time.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams and iterations plan the same queries again and again.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
 
-def build_session(app_name: str = "chatweir", settings: dict[str, str] | None = None) -> SparkSession:
-    """Start a session with the settings that suit this library. Results do not depend on them.
 
-    Skewed joins are split even where that costs one more shuffle, and times are written in a form
-    that has Parquet statistics, so that scans can skip by them. The rest shortens planning.
-    """
-    defaults = {
-        "spark.sql.session.timeZone": "UTC",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-        "spark.sql.codegen.cache.maxEntries": "1000",
-        "spark.ui.enabled": "false",
-    }
-    return SparkSession.builder.appName(app_name).config(map=defaults | (settings or {})).getOrCreate()
+def build_session(app_name: str = "chatweir", settings: dict[str, str] | None = None) -> SparkSession:
+    """Start a session with the settings that suit this library. No result depends on them."""
+    return SparkSession.builder.appName(app_name).config(map=_SETTINGS | (settings or {})).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -66,8 +68,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 def materialize_with(rows: DataFrame, *aggregates: Column) -> tuple:
     """Materialize ``rows``; return them followed by ``aggregates`` over them, taken in the same pass."""
     observation = Observation()
-    named = [aggregate.alias(f"value_{index}") for index, aggregate in enumerate(aggregates)]
-    return materialize(rows.observe(observation, *named)), *observation.get.values()
+    stored = materialize(rows.observe(observation, *[value.alias(f"_{n}") for n, value in enumerate(aggregates)]))
+    return stored, *[observation.get[f"_{n}"] for n in range(len(aggregates))]
 
 
 def materialize_as_table(rows: DataFrame) -> DataFrame:

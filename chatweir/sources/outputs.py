@@ -5,6 +5,19 @@ replace the job's own earlier result.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_WRITERS_PER_PARTITION = 16
+
+
+def gathered_by(rows: DataFrame, column: str) -> DataFrame:
+    """Arrange ``rows`` for a write that is divided by ``column``.
+
+    Each value goes to a few tasks: not to all, which would leave tiny files, and not to one, which a
+    busy day would overload. Adaptive execution then merges small shares and splits large ones.
+    """
+    writer = F.pmod(F.hash(*rows.columns), _WRITERS_PER_PARTITION)
+    return rows.withColumn("_writer", writer).hint("rebalance", column, "_writer").drop("_writer")
 
 
 def write_dataset(rows: DataFrame, folder: str, name: str) -> DataFrame:
@@ -18,7 +31,7 @@ def write_dates(rows: DataFrame, folder: str, name: str, date_column: str, sort_
     """Replace the dates that ``rows`` hold, and no others; return the whole dataset as read back."""
     path = f"{folder}/{name}"
     (
-        rows.hint("rebalance", date_column)
+        gathered_by(rows, date_column)
         .sortWithinPartitions(date_column, sort_by)
         .write.option("partitionOverwriteMode", "dynamic")
         .parquet(path, mode="overwrite", partitionBy=date_column)

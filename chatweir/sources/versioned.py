@@ -6,6 +6,7 @@ names the folders that make up the table. Until that file appears, readers see t
 """
 
 import json
+import logging
 import time
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
@@ -15,6 +16,9 @@ from pyspark.sql import functions as F
 
 from chatweir.sources.files import Location, OwnFolder
 from chatweir.sources.landed import no_rows
+from chatweir.sources.outputs import gathered_by
+
+log = logging.getLogger(__name__)
 
 Partition = date | int | None
 
@@ -73,7 +77,7 @@ class VersionedTable:
     def fill_if_absent(self, rows: DataFrame) -> None:
         """Create the table from ``rows``, unless an earlier run has done so."""
         if not self.exists():
-            self.append(rows.hint("rebalance", self.partition_by))
+            self.append(gathered_by(rows, self.partition_by))
 
     def rewrite(
         self,
@@ -89,7 +93,7 @@ class VersionedTable:
         if self.cluster_by:
             rows = rows.orderBy(self.partition_by, *self.cluster_by)
         else:
-            rows = rows.hint("rebalance", self.partition_by)
+            rows = gathered_by(rows, self.partition_by)
         self._commit(self._write(rows, "rewrite"), replaced, batch_id)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], batch_id: int | None = None) -> None:
@@ -103,16 +107,18 @@ class VersionedTable:
         self.rewrite(self.partitions_of(rows), overlay, batch_id)
 
     def sweep(self, grace_seconds: float = 0) -> None:
-        """Remove the folders that this run wrote and replaced at least ``grace_seconds`` ago."""
+        """Remove the folders replaced at least ``grace_seconds`` ago, if this run also wrote them.
+
+        Those that an earlier run wrote are only reported.
+        """
         for folder, replaced_at in list(self._replaced_at.items()):
-            if time.monotonic() - replaced_at >= grace_seconds:
+            if time.monotonic() - replaced_at < grace_seconds:
+                continue
+            del self._replaced_at[folder]
+            if folder in self._written:
                 self._written.pop(folder).remove(folder.rpartition("/")[2])
-                del self._replaced_at[folder]
-
-    def unused_folders(self) -> list[str]:
-        """Paths under ``data/`` that are no part of the table, such as those replaced in other runs."""
-        found = {f"{write}/{part}" for write in self._data.names() for part in (self._data / write).names()}
-        return [f"{self._data.path}/{folder}" for folder in sorted(found - set(self._folders()))]
+            else:
+                log.warning("%s/%s is no longer part of the table and can be deleted", self._data.path, folder)
 
     def _latest(self) -> dict:
         # A stream adds thousands of versions a day, so the newest is searched for instead of listed.
@@ -164,7 +170,7 @@ class VersionedTable:
             if batch_id is not None:
                 state["batch_id"] = batch_id
             if self._versions.create_file(f"{state['version']}.json", json.dumps(state)):
-                self._replaced_at.update(dict.fromkeys(self._written.keys() & replaced, time.monotonic()))
+                self._replaced_at.update(dict.fromkeys(replaced, time.monotonic()))
                 return
         raise ConcurrentChange(self.path)
 

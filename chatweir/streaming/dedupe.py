@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from chatweir.functions.keys import same_keys
 from chatweir.operators.frames import valid_items
+from chatweir.sources.outputs import gathered_by
 from chatweir.sources.versioned import VersionedTable
 from chatweir.streaming.runner import hour_of, maintain
 
@@ -30,6 +31,6 @@ def keep_unique_messages(frames: DataFrame, folder: str, interval: str | None =
         seen = table.read(table.partitions_of(messages) - {None})
         unseen = timed.join(seen, same_keys(timed, seen, timed.columns), "left_anti")
         fresh = unseen.unionByName(messages.where(F.col("sent_at").isNull()))
-        table.append(fresh.hint("rebalance", "hour"), batch_id)
+        table.append(gathered_by(fresh, "hour"), batch_id)
 
     return maintain(table, frames, prepare, store, interval).drop("hour")

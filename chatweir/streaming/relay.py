@@ -7,6 +7,7 @@ from chatweir.functions.times import shifted
 from chatweir.operators.audits import RELAY_SECONDS, with_relay_time
 from chatweir.operators.frames import frames_to_chat
 from chatweir.operators.records import CONTENT, decode_records
+from chatweir.sources.outputs import gathered_by
 from chatweir.sources.versioned import VersionedTable
 from chatweir.streaming.runner import hour_of, maintain
 
@@ -29,7 +30,7 @@ def keep_relay_verdicts(
     """One verdict per collected message, revised whenever a late record proves it wrong.
 
     Either side may come first. Records are therefore stored as well, under every hour whose messages
-    they could relay, and a batch judges again the hours in which either side has news.
+    they could relay, and a batch revises the hours in which either side has news.
     """
     spark = frames.sparkSession
     records = VersionedTable(spark, f"{folder}/relayed_records", _RECORDS, "hour")
@@ -43,15 +44,15 @@ def keep_relay_verdicts(
 
     def store(events: DataFrame, batch_id: int) -> None:
         messages = events.where(F.col("frame_id").isNotNull()).select(heard.columns)
-        published = events.where(F.col("frame_id").isNull())
-        records.append(published.hint("rebalance", "hour"), batch_id)
+        published = events.where(F.col("frame_id").isNull()).select(relayed.columns)
+        records.append(gathered_by(published.distinct(), "hour"), batch_id)
         touched = verdicts.partitions_of(messages) | (verdicts.partitions_of(published) & verdicts.partitions())
 
-        def judge(stored: DataFrame) -> DataFrame:
+        def revise(stored: DataFrame) -> DataFrame:
             return with_relay_time(stored.select(heard.columns).union(messages), records.read(touched), seconds)
 
-        verdicts.rewrite(touched, judge, batch_id)
+        verdicts.rewrite(touched, revise, batch_id)
 
     events = heard.unionByName(relayed, allowMissingColumns=True)
-    judged = maintain(verdicts, events, lambda batch: batch, store, interval)
-    return judged.select("frame_id", "item_pos", "channel_name", "relayed_at", "on_time")
+    checked = maintain(verdicts, events, lambda batch: batch, store, interval)
+    return checked.select("frame_id", "item_pos", "channel_name", "relayed_at", "on_time")

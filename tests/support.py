@@ -1,10 +1,9 @@
 """Helpers for building small tables and for comparing results."""
 
-import io
 import json
 import math
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -62,9 +61,8 @@ def files_in(folder: Path) -> set[Path]:
 
 
 def plan_of(result: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        result.explain("formatted")
-    return text.getvalue()
+    execution = result._jdf.queryExecution()
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(execution, "formatted")
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:

@@ -39,6 +39,13 @@ def test_result_is_saved(spark, data_dir):
     assert spark.read.parquet(f"{data_dir}/found").first().local_time == "2025-03-30 21:00:00"
 
 
+def test_wrong_input_ends_with_one_line(data_dir):
+    with pytest.raises(SystemExit, match="must not be empty"):
+        cli.main(["recent_counts", data_dir, "--channel", ""])
+    with pytest.raises(SystemExit, match="Path does not exist"):
+        cli.main(["load_by_hour", f"{data_dir}/nowhere"])
+
+
 def test_jobs_without_an_output_folder_write_under_the_shared_one(spark):
     first, second = output_folder(spark, None), output_folder(spark, None)
     assert first != second and first.startswith(shared_folder(spark))

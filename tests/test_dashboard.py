@@ -10,7 +10,8 @@ import pytest
 from chatweir.operators import charts, search
 from chatweir.operators.suggestions import suggest_names
 from chatweir.plans import dashboard, presets
-from tests.support import NOON, assert_same_rows, at, plan_of, rows_of, run_sql, table_of
+from chatweir.sources.landed import read_table
+from tests.support import NOON, assert_same_rows, at, plan_of, rows_of, run_sql, settings, table_of
 
 
 def chat_of(spark, messages):
@@ -66,13 +67,21 @@ def test_wildcards_can_be_switched_off(spark):
     assert ids(search.message_search(chat, "lofi", "a_c", literal=True)) == [1]
 
 
+def test_accents_can_be_ignored(spark):
+    chat = chat_of(spark, [("lofi", NOON, text) for text in ("Café", "cafe", "cafés", "카페")])
+    assert ids(search.nickname_search(chat, "lofi", "CAFE", ignore_accents=True)) == [0, 1]
+    assert ids(search.message_search(chat, "lofi", "afe", ignore_accents=True)) == [2, 1, 0]
+    with pytest.raises(ValueError):
+        search.message_search(chat, "lofi", "c_fe", ignore_accents=True)
+
+
 def test_many_wildcards_do_not_stall_on_a_long_message(spark):
     chat = chat_of(spark, [("lofi", NOON, "a" * 60_000), ("lofi", NOON, "a" * 60_000 + "b")])
     assert ids(search.message_search(chat, "lofi", "a%" * 20 + "b")) == [1]
 
 
-@pytest.mark.parametrize("few_keywords", [0, 10_000], ids=["by gram", "directly"])
-def test_every_short_keyword_finds_what_brute_force_finds(spark, few_keywords):
+@pytest.mark.parametrize(("few_keywords", "broadcast_limit"), [(10_000, "10m"), (0, "10m"), (0, "-1")])
+def test_every_short_keyword_finds_what_brute_force_finds(spark, few_keywords, broadcast_limit):
     def words(letters, longest):
         return ["".join(word) for size in range(longest + 1) for word in itertools.product(letters, repeat=size)]
 
@@ -84,7 +93,8 @@ def test_every_short_keyword_finds_what_brute_force_finds(spark, few_keywords):
     texts, keywords = words("a😀%\\\n", 4), words("A😀%_\\", 3)[1:] + ["a😀a😀", ".", "\\E"]
     chat = chat_of(spark, [("lofi", NOON, text) for text in texts])
     requests = table_of(spark, "dashboard_requests", [(n, NOON, "message", "lofi", k) for n, k in enumerate(keywords)])
-    found = search.answer_message_requests(requests, chat, limit=len(texts), few_keywords=few_keywords)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        found = search.answer_message_requests(requests, chat, limit=len(texts), few_keywords=few_keywords)
     expected = [
         (request, message)
         for request, regex in enumerate(map(pattern, keywords))
@@ -94,6 +104,12 @@ def test_every_short_keyword_finds_what_brute_force_finds(spark, few_keywords):
     assert sorted(rows_of(found.select("request_id", "id"))) == expected
 
 
+def test_much_searched_channels_give_the_same_newest_matches(spark, awkward_dir):
+    requests, chat = (read_table(spark, awkward_dir, name) for name in ("dashboard_requests", "chat_messages"))
+    directly = search.answer_message_requests(requests, chat, limit=3, few_keywords=10_000)
+    assert_same_rows(search.answer_message_requests(requests, chat, limit=3, few_keywords=0), rows_of(directly))
+
+
 def test_dashboard_filters_reach_the_scan(spark, sample_dir):
     chart = plan_of(presets.dashboard_recent_counts(spark, sample_dir))
     assert f"EqualTo(channel_name,{presets.CHANNEL})" in chart and "GreaterThanOrEqual(ts," in chart

@@ -121,7 +121,8 @@ def test_recommendations_beat_popularity(spark, sample_dir, tmp_path):
             outcomes.append((not new.isdisjoint(picks[nickname]), not new.isdisjoint(untried[:5])))
     hit_rate, popularity_hit_rate = np.mean(outcomes, axis=0)
     assert hit_rate > popularity_hit_rate
-    assert list(reported(tmp_path, "hit_rates").values()) == pytest.approx([len(outcomes), hit_rate, popularity_hit_rate])
+    verdict = reported(tmp_path, "hit_rates")
+    assert list(verdict.values()) == pytest.approx([len(outcomes), hit_rate, popularity_hit_rate])
 
 
 def test_recommendations_are_all_untried_channels_if_there_are_few(spark, tmp_path):

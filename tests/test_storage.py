@@ -80,17 +80,24 @@ def test_replayed_batch_is_skipped_and_a_foreign_one_refused(spark, table):
         table.append(rows, batch_id=0)
 
 
-def test_sweep_removes_only_what_the_same_run_wrote(spark, tmp_path, table):
+def test_sweep_removes_only_what_the_same_run_wrote(spark, tmp_path, table, caplog):
     table.rewrite([1], shout)
     table.sweep(grace_seconds=600)
-    assert len(table.unused_folders()) == 1
+    assert len(list(tmp_path.rglob("part=1"))) == 2
     table.sweep()
-    assert table.unused_folders() == []
+    assert len(list(tmp_path.rglob("part=1"))) == 1
 
+    (inherited,) = tmp_path.rglob("part=-2")
     next_run = open_table(spark, tmp_path)
     next_run.rewrite([-2], shout)
     next_run.sweep()
-    assert [Path(path).name for path in next_run.unused_folders()] == ["part=-2"]
+    assert inherited.exists() and str(inherited) in caplog.text
+
+
+def test_a_new_reader_finds_the_newest_of_many_versions(spark, tmp_path, table):
+    for count in range(1, 7):
+        table.append(table_of(spark, SCHEMA, [("more", 9)]))
+        assert open_table(spark, tmp_path).read([9]).count() == count
 
 
 @pytest.mark.parametrize(
@@ -165,6 +172,18 @@ def test_rebuilding_one_date_of_the_mart_replaces_no_other(spark, tmp_path):
     assert_same_rows(mart.select("message_ids"), [([3, 1],), ([2],)])
 
 
+def test_daily_statistics_follow_both_the_topic_and_the_growing_table(spark, tmp_path):
+    land(tmp_path, "chat_messages", [message(1, -DAY), message(2, 0)])
+    land(tmp_path, "chat_topic", [record(0, 0), record(1, 5), record(2, 6, nickname="lee")])
+    mart = marts.channel_daily_mart_upsert(spark, str(tmp_path), str(tmp_path))
+    assert_same_rows(mart.select("message_count", "chatter_count"), [(1, 1), (3, 2)])
+    assert any("write=append" in path and "2025-03-29" in path for path in mart.inputFiles())
+
+    land(tmp_path, "chat_messages", [message(3, 5), message(4, DAY), message(5, 2 * DAY)])
+    mart = marts.channel_daily_mart_upsert(spark, str(tmp_path), str(tmp_path))
+    assert_matches_statement(mart, tmp_path, "channel_daily_mart_upsert")
+
+
 def test_enriched_log_is_not_doubled_by_a_rerun(spark, awkward_dir, tmp_path):
     first = marts.chat_log_enriched(spark, awkward_dir, str(tmp_path)).count()
     assert marts.chat_log_enriched(spark, awkward_dir, str(tmp_path)).count() == first

@@ -16,7 +16,17 @@ from chatweir.sources.chat_table import chat_table
 from chatweir.sources.database import ChatDatabase
 from chatweir.sources.files import Location
 from tests.awkward import awkward_tables
-from tests.support import NOON, assert_matches_statement, assert_same_rows, at, files_in, land, plan_of, record, table_of
+from tests.support import (
+    NOON,
+    assert_matches_statement,
+    assert_same_rows,
+    at,
+    files_in,
+    land,
+    plan_of,
+    record,
+    table_of,
+)
 
 STREAMED_TABLES = {
     "collect_frames_to_topic": ["chat_frames"],
