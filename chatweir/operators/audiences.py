@@ -8,7 +8,7 @@ from chatweir.functions.times import HOUR, shifted
 from chatweir.operators.graphs import connected_components, page_rank
 from chatweir.operators.joins import join_skewed
 from chatweir.operators.ordering import with_previous
-from chatweir.operators.similarity import PAIR, Threshold, similar_pairs
+from chatweir.operators.similarity import Threshold, spanning_links
 from chatweir.session import materialize
 
 COMMUNITY_LINK = Threshold(min_shared=3, min_similarity=0.2)
@@ -22,7 +22,7 @@ def memberships(chat: DataFrame) -> DataFrame:
 
 def communities(chat: DataFrame, link: Threshold = COMMUNITY_LINK) -> DataFrame:
     """Each channel's community: all channels that a chain of similar audiences leads to."""
-    links = similar_pairs(memberships(chat), link).select(*PAIR)
+    links = spanning_links(memberships(chat), link)
     linked = connected_components(links).toDF("channel_name", "community")
     members = _channels(chat).join(linked, "channel_name", "left")
     members = materialize(members.withColumn("community", F.coalesce("community", "channel_name")))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatweir.functions.times import HOUR, slot_of
+from chatweir.functions.times import MINUTE, slot_of
 from chatweir.operators.graphs import connected_components
 from chatweir.operators.joins import join_lookup, join_skewed
 from chatweir.operators.listings import parse_answers
@@ -97,7 +97,7 @@ def _name_timelines(periods: DataFrame) -> DataFrame:
         .groupBy("channel_name", "at")
         .agg(*[total(name).alias(name) for name, total in totals.items()])
     )
-    swept = with_running_total(changes, "channel_name", "at", slot_of("at", HOUR), totals)
+    swept = with_running_total(changes, "channel_name", "at", slot_of("at", MINUTE), totals)
     segments = with_previous(swept, "channel_name", [F.desc("at")], ["at"]).where(F.col("open") > 0)
     return segments.join(periods.select("period_no", "channel_id"), "period_no", "left").select(
         "channel_name",

@@ -116,7 +116,8 @@ def test_recommendations_beat_popularity(spark, sample_dir, tmp_path):
     outcomes = []
     for nickname, tried in history.items():
         untried = [channel for channel in popular if channel not in tried]
-        assert sorted(picks[nickname].values()) == [1, 2, 3, 4, 5] and picks[nickname].keys() <= set(untried)
+        assert sorted(picks[nickname].values()) == [1, 2, 3, 4, 5][: len(untried)]
+        assert picks[nickname].keys() <= set(untried)
         if new := later[nickname].intersection(untried):
             outcomes.append((not new.isdisjoint(picks[nickname]), not new.isdisjoint(untried[:5])))
     hit_rate, popularity_hit_rate = np.mean(outcomes, axis=0)

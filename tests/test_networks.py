@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from chatweir.functions.senders import ANONYMOUS_NICKNAME
+from chatweir.operators.audiences import communities
 from chatweir.operators.graphs import connected_components
 from chatweir.operators.similarity import Threshold, estimate_similar_pairs, similar_pairs
 from chatweir.plans.audience import approx_similar_audiences, channel_flow_rank
@@ -56,6 +57,11 @@ def test_bots_in_every_channel_do_not_pair_all_channels(spark):
     assert similar_pairs(members, Threshold(3, 0.1)).count() == 15_000
 
 
+def test_channels_with_one_audience_form_a_community_without_being_paired(spark):
+    chat = spark.range(30_000).selectExpr("string(id) AS channel_name", "explode(array('a', 'b', 'c')) AS nickname")
+    assert rows_of(communities(chat).drop("channel_name").distinct()) == [("0", 30_000)]
+
+
 def test_sketches_find_similar_audiences_far_larger_than_themselves(spark):
     audiences = {f"c{n:02d}": set(range(500 * n, 500 * n + 4000)) for n in range(16)}
     audiences |= {"inner": set(range(1300)), "tiny": {-1}, "tiny too": {-1, -2}}
