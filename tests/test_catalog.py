@@ -1,4 +1,4 @@
-"""The catalog flow: snapshot, insert-only merge, balancing and shard files."""
+"""The catalog flow: snapshot, insert-only merge, balancing and shard files. All channels are made up."""
 
 import json
 import logging

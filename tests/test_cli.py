@@ -1,4 +1,4 @@
-"""The command line, and where jobs keep their working files."""
+"""The command line, and where jobs keep their working files. The chat is made up for the tests."""
 
 from datetime import date
 from types import SimpleNamespace

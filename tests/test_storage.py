@@ -37,6 +37,7 @@ def open_table(spark, folder):
 
 
 def message(message_id, seconds):
+    """A made-up stored message."""
     return message_id, "lofi", None if seconds is None else at(seconds), "채팅", "kim", "gg"
 
 

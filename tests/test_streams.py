@@ -1,4 +1,4 @@
-"""Streams fed in shuffled pieces, stopped at the worst moment, and started again."""
+"""Streams fed in shuffled pieces, stopped at the worst moment, and started again. All chat is made up."""
 
 import logging
 import random
