@@ -44,6 +44,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser whose subcommands take their help and options from the jobs' docstrings and signatures."""
     parser = argparse.ArgumentParser(prog="chatweir", description="Live-stream chat analytics on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in jobs().items():

@@ -35,6 +35,7 @@ TOP = 10
 
 
 def busiest_first() -> list[Column]:
+    """The order of every channel ranking; ties go to the smaller name."""
     return [F.desc("message_count"), F.asc("channel_name")]
 
 

@@ -27,6 +27,7 @@ class Threshold:
     min_similarity: float
 
     def met(self, shared: Column, size_a: str = "size_a", size_b: str = "size_b") -> Column:
+        """True where ``shared`` members would be enough for audiences of the sizes in those columns."""
         return (shared >= self.min_shared) & (_jaccard(shared, size_a, size_b) >= self.min_similarity)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chatweir.functions.transcript import log_line
 from chatweir.operators import frames, names
 from chatweir.operators.records import encode_records
-from chatweir.session import output_folder
+from chatweir.session import output_folder, spread
 from chatweir.sources.landed import read_table, stream_table
 from chatweir.sources.outputs import write_dataset, write_lines
 from chatweir.sources.topic import open_topic
@@ -39,7 +39,7 @@ def republish_chat_history(
 ) -> DataFrame:
     """Publish the landed chat to a topic again, for a new consumer, and return the records as read back."""
     target = open_topic(topic, output_folder(spark, output_dir))
-    chat = read_table(spark, data_dir, "chat_messages")
+    chat = spread(read_table(spark, data_dir, "chat_messages"))
     target.publish(encode_records(chat, F.lit(0), F.col("id"), F.col("ts"), {"id": F.col("id")}))
     message_id = F.col("headers")["id"].cast("bigint").alias("id")
     return target.read(spark).select(message_id, "published_at", F.col("payload").cast("string"))

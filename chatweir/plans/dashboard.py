@@ -10,6 +10,8 @@ from chatweir.sources.chat_table import read_chat
 from chatweir.sources.landed import read_table
 from chatweir.sources.outputs import write_dataset
 
+_WORD_INDEX = "word_index"
+
 
 def recent_counts(spark: SparkSession, data_dir: str, channel: str, as_of: datetime | None = None) -> DataFrame:
     """A channel's message counts in the five windows completed last before ``as_of``, by default now."""
@@ -68,7 +70,13 @@ def channel_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_search_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the word index, ordered so that a lookup by channel and term skips most of it."""
     index = search.word_index(spread(read_chat(spark, data_dir))).sortWithinPartitions("channel_name", "term")
-    return write_dataset(index, output_folder(spark, output_dir), "word_index")
+    return write_dataset(index, output_folder(spark, output_dir), _WORD_INDEX)
+
+
+def indexed_word_search(spark: SparkSession, data_dir: str, index_dir: str, channel: str, term: str) -> DataFrame:
+    """A channel's newest 100 messages with a word, through the index that was written to ``index_dir``."""
+    index = spark.read.parquet(f"{index_dir}/{_WORD_INDEX}")
+    return search.displayed(search.indexed_search(index, read_chat(spark, data_dir), channel, term), "id")
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:

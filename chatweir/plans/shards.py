@@ -15,6 +15,8 @@ from chatweir.sources.landed import read_table, scan_table
 
 log = logging.getLogger(__name__)
 
+_SHARDS_NAMED = 50
+
 
 def build_shard_files(
     spark: SparkSession,
@@ -79,9 +81,9 @@ def collector_channel_lists(
     if shard is not None:
         files = files.where(F.col("shard") == shard)
     unreadable = deployment.parse_lists(files).where(F.col("entries").isNull())
-    count, lowest = unreadable.agg(F.count("*"), F.min("shard")).first()
-    if count:
-        log.warning("%d shard files do not parse, starting with that of shard %s", count, lowest)
+    if count := unreadable.count():
+        named = [row.shard for row in unreadable.select("shard").orderBy("shard").take(_SHARDS_NAMED)]
+        log.warning("%d shard files do not parse, among them those of shards %s", count, named)
     return _opened(files).drop("viewer_count")
 
 

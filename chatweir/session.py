@@ -14,9 +14,10 @@ _SETTINGS = {
     # The default form of timestamps has no Parquet statistics, so scans could not skip by time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Streams and iterations plan the same queries again and again.
+    # Streams and iterations run the same small queries again and again.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -40,6 +40,7 @@ class ChatDatabase:
         return self.url.removeprefix("jdbc:").partition(":")[0]
 
     def create_statement(self) -> str:
+        """The table's definition in the SQL of the database at hand."""
         if self.product not in _COLUMN_TYPES:
             raise ValueError(f"expected a JDBC URL for one of {sorted(_COLUMN_TYPES)}")
         name, time, text = _COLUMN_TYPES[self.product]

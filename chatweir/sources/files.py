@@ -31,6 +31,7 @@ class Location:
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def read_text(self) -> str:
+        """The content of a small UTF-8 file."""
         stream = self._system.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -40,11 +41,14 @@ class Location:
     def create_file(self, name: str, text: str) -> bool:
         """Put a file in this folder whole or not at all. Return false if the name is taken."""
         draft, target = self / f"_draft-{uuid.uuid4().hex}", self / name
+        if target.exists():
+            return False
         stream = self._system.create(draft._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        # HDFS refuses to rename onto a file; a local file system does not, so look once more.
         return not target.exists() and self._system.rename(draft._path, target._path)
 
     def new_folder(self, prefix: str) -> "OwnFolder":
@@ -61,4 +65,5 @@ class OwnFolder(Location):
         self._system.mkdirs(self._path)
 
     def remove(self, name: str) -> None:
+        """Delete one entry of this folder, with all that it holds."""
         self._system.delete((self / name)._path, True)

@@ -6,6 +6,7 @@ gave each record, which has to be unique and the same in a replay.
 """
 
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,22 @@ from chatweir.sources.landed import SCHEMAS, stream_parquet, table_path
 ENVELOPE = f"{SCHEMAS['chat_topic']}, headers map<string, string>"
 
 
+class Topic(Protocol):
+    """What the jobs need of a topic."""
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The envelopes that the topic retains."""
+
+    def stream(self, spark: SparkSession, rate_limit: int | None = None) -> DataFrame:
+        """The envelopes as a stream from the topic's start, in batches of at most ``rate_limit``."""
+
+    def publish(self, envelopes: DataFrame) -> None:
+        """Add a batch of envelopes."""
+
+    def stream_writer(self, envelopes: DataFrame) -> DataStreamWriter:
+        """A writer, yet to be started, that publishes a stream of envelopes."""
+
+
 @dataclass(frozen=True)
 class FolderTopic:
     """A topic kept as Parquet files. Its rate limit counts files."""
@@ -67,9 +84,6 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.brokers, "includeHeaders": "true"}
 
 
-Topic = FolderTopic | KafkaTopic
-
-
 def open_topic(location: str | None, data_dir: str) -> Topic:
     """The topic at ``kafka://BROKERS/NAME`` or in a folder; by default ``chat_topic`` in ``data_dir``."""
     location = location or table_path(data_dir, "chat_topic")

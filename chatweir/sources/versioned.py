@@ -8,6 +8,7 @@ names the folders that make up the table. Until that file appears, readers see t
 import json
 import logging
 import time
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
@@ -51,19 +52,22 @@ class VersionedTable:
         self._replaced_at: dict[str, float] = {}
 
     def exists(self) -> bool:
+        """Whether any change has been committed."""
         return self._latest()["version"] > 0
 
     def empty(self) -> DataFrame:
+        """The table's columns without a row."""
         return no_rows(self.spark, self.schema)
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The rows as of now, of all partitions by default. Filters on the partition column prune too."""
         return self._read(self._folders(partitions))
 
-    def partitions(self, appended_only: bool = False) -> set[Partition]:
-        """The stored partitions; with ``appended_only``, those appended to since their last rewrite."""
-        prefix = "write=append" if appended_only else ""
-        return {_partition(folder) for folder in self._folders() if folder.startswith(prefix)}
+    def partitions(self, min_appends: int = 0) -> set[Partition]:
+        """The stored partitions that have been appended to at least so often since their last rewrite."""
+        folders = self._folders()
+        appends = Counter(_partition(folder) for folder in folders if folder.startswith("write=append"))
+        return {partition for partition in map(_partition, folders) if appends[partition] >= min_appends}
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that ``rows`` belong in."""
@@ -96,6 +100,10 @@ class VersionedTable:
             rows = gathered_by(rows, self.partition_by)
         self._commit(self._write(rows, "rewrite"), replaced, batch_id)
 
+    def compact(self, min_appends: int = 1) -> None:
+        """Rewrite the partitions that have piled up ``min_appends`` appends into few files."""
+        self.rewrite(self.partitions(min_appends), lambda rows: rows)
+
     def upsert(self, rows: DataFrame, keys: Sequence[str], batch_id: int | None = None) -> None:
         """Store ``rows`` in place of those with the same ``keys``, which must decide the partition."""
 

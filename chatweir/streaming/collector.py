@@ -28,6 +28,7 @@ def collect(
         F.count_if(F.col("fault") == "bad_profile").alias("bad_profile"),
     )
     frame_id, item_pos = F.col("frame_id"), F.col("item_pos")
+    # Frame and place in the frame give each record of a folder topic a position that a replay repeats.
     envelopes = encode_records(
         items_to_chat(items, names),
         partition=item_pos,

@@ -15,7 +15,7 @@ from chatweir.operators.frames import valid_items
 from chatweir.operators.ordering import top_per_group
 from chatweir.operators.records import decode_records
 from chatweir.sources.versioned import VersionedTable
-from chatweir.streaming.runner import READER_GRACE_SECONDS, add_counts, hour_of, maintain, run
+from chatweir.streaming.runner import add_counts, hour_of, maintain, run, tidy
 
 MAX_LATENESS = "30 minutes"
 
@@ -113,7 +113,7 @@ def keep_leaderboard(envelopes: DataFrame, folder: str, interval: str | None = N
         hours = add_counts(counts, news, ["window_end", "channel_name"], batch_id)
         changed = counts.read().where(F.col("hour").isin(hours))
         boards.rewrite(hours, lambda _: top_per_group(changed, ["window_end"], busiest_first(), top), batch_id)
-        counts.sweep(READER_GRACE_SECONDS)
+        tidy(counts)
 
     return maintain(boards, envelopes, prepare, store, interval).drop("hour")
 

@@ -9,7 +9,7 @@ from chatweir.operators.frames import frames_to_chat
 from chatweir.operators.records import CONTENT, decode_records
 from chatweir.sources.outputs import gathered_by
 from chatweir.sources.versioned import VersionedTable
-from chatweir.streaming.runner import hour_of, maintain
+from chatweir.streaming.runner import hour_of, maintain, tidy
 
 _CONTENT = ", ".join(f"{name} string" for name in CONTENT)
 _RECORDS = f"{_CONTENT}, published_at timestamp, hour bigint"
@@ -52,6 +52,7 @@ def keep_relay_verdicts(
             return with_relay_time(stored.select(heard.columns).union(messages), records.read(touched), seconds)
 
         verdicts.rewrite(touched, revise, batch_id)
+        tidy(records)
 
     events = heard.unionByName(relayed, allowMissingColumns=True)
     checked = maintain(verdicts, events, lambda batch: batch, store, interval)

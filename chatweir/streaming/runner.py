@@ -19,6 +19,7 @@ log = logging.getLogger(__name__)
 
 # Replaced files stay this long for readers that are still on an earlier version.
 READER_GRACE_SECONDS = 10 * MINUTE
+APPENDS_PER_COMPACTION = 30
 _REPORT_SECONDS = 5
 
 
@@ -62,12 +63,18 @@ def maintain(
     def handle(batch: DataFrame, batch_id: int) -> None:
         with cached(prepare(batch)) as news:
             store(news, batch_id)
-        table.sweep(READER_GRACE_SECONDS)
+        tidy(table)
 
     run(stream.writeStream.outputMode("update").foreachBatch(handle), f"{table.path}/checkpoint", interval)
     return table.read()
 
 
+def tidy(table: VersionedTable) -> None:
+    """Keep a stream's table from piling up small files and replaced ones."""
+    table.compact(APPENDS_PER_COMPACTION)
+    table.sweep(READER_GRACE_SECONDS)
+
+
 def add_counts(table: VersionedTable, counts: DataFrame, keys: list[str], batch_id: int) -> set[Partition]:
     """Add a batch's ``counts`` to those stored under the same keys; return the partitions touched."""
     group = [*keys, table.partition_by]

@@ -74,7 +74,7 @@ def test_one_collectors_list_is_read_from_hand_kept_files(spark, tmp_path, caplo
     opened = shards.collector_channel_lists(spark, "", shard=3, list_files=str(tmp_path))
     assert_same_rows(opened, [(3, n + 2, f"id{n}", None, None) for n in range(99)])
     assert shards.collector_channel_lists(spark, "", shard=4, list_files=str(tmp_path)).isEmpty()
-    assert "1 shard files do not parse" in caplog.text
+    assert "1 shard files do not parse, among them those of shards [4]" in caplog.text
 
 
 def test_snapshot_is_replaced_and_failed_pages_are_reported(spark, data, tmp_path, caplog):

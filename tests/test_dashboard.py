@@ -11,7 +11,7 @@ from chatweir.operators import charts, search
 from chatweir.operators.suggestions import suggest_names
 from chatweir.plans import dashboard, presets
 from chatweir.sources.landed import read_table
-from tests.support import NOON, assert_same_rows, at, plan_of, rows_of, run_sql, settings, table_of
+from tests.support import NOON, assert_same_rows, at, land, plan_of, rows_of, run_sql, settings, table_of
 
 
 def chat_of(spark, messages):
@@ -110,6 +110,16 @@ def test_much_searched_channels_give_the_same_newest_matches(spark, awkward_dir)
     assert_same_rows(search.answer_message_requests(requests, chat, limit=3, few_keywords=0), rows_of(directly))
 
 
+def test_words_are_looked_up_through_the_written_index(spark, tmp_path):
+    texts = ["gg wp", "ggg", "GG", None]
+    land(tmp_path, "chat_messages", [(n, "lofi", at(n), None, None, text) for n, text in enumerate(texts)])
+    dashboard.message_search_index(spark, str(tmp_path), str(tmp_path))
+    found = dashboard.indexed_word_search(spark, str(tmp_path), str(tmp_path), "lofi", "Gg")
+    assert "In(id, [0,2])" in plan_of(found)
+    assert ids(found) == [2, 0]
+    assert dashboard.indexed_word_search(spark, str(tmp_path), str(tmp_path), "lofi", "g").isEmpty()
+
+
 def test_dashboard_filters_reach_the_scan(spark, sample_dir):
     chart = plan_of(presets.dashboard_recent_counts(spark, sample_dir))
     assert f"EqualTo(channel_name,{presets.CHANNEL})" in chart and "GreaterThanOrEqual(ts," in chart

@@ -1,5 +1,6 @@
 """Streams fed in shuffled pieces, stopped at the worst moment, and started again. All chat is made up."""
 
+import json
 import logging
 import random
 import re
@@ -15,6 +16,7 @@ from chatweir.plans import collection, dashboard, ingest, live
 from chatweir.sources.chat_table import chat_table
 from chatweir.sources.database import ChatDatabase
 from chatweir.sources.files import Location
+from chatweir.streaming import runner
 from tests.awkward import awkward_tables
 from tests.support import (
     NOON,
@@ -206,6 +208,15 @@ def test_alerts_are_raised_closed_and_withdrawn(spark, data, output):
     assert_same_rows(alerts_after(("b", 600)), later)
 
 
+def test_appending_stream_compacts_its_own_table(spark, data, output, monkeypatch):
+    monkeypatch.setattr(runner, "APPENDS_PER_COMPACTION", 3)
+    for batch in range(3):
+        items = [{"uid": "u", "msg": "gg", "msgTime": millis} for millis in range(batch + 1)]
+        land(data, "chat_frames", [(batch, "c", 0, NOON, json.dumps({"cmd": 93101, "bdy": items}))])
+    messages = live.stream_dedupe_messages(spark, str(data), str(output), rate_limit=1)
+    assert messages.count() == 3 and len(messages.inputFiles()) == 1
+
+
 def test_run_without_new_input_writes_no_data(spark, awkward_dir, output):
     live.stream_window_counts(spark, awkward_dir, str(output))
     written = files_in(output / "window_counts" / "data")
