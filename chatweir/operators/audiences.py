@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chatweir.functions.senders import is_chatter
 from chatweir.functions.times import HOUR, shifted
 from chatweir.operators.graphs import connected_components, page_rank
-from chatweir.operators.joins import join_skewed
+from chatweir.operators.joins import with_group_totals
 from chatweir.operators.ordering import with_previous
 from chatweir.operators.similarity import Threshold, spanning_links
 from chatweir.session import materialize
@@ -26,8 +26,8 @@ def communities(chat: DataFrame, link: Threshold = COMMUNITY_LINK) -> DataFrame:
     linked = connected_components(links).toDF("channel_name", "community")
     members = _channels(chat).join(linked, "channel_name", "left")
     members = materialize(members.withColumn("community", F.coalesce("community", "channel_name")))
-    sizes = members.groupBy("community").agg(F.count("*").alias("community_size"))
-    return join_skewed(members, sizes, "community").select("channel_name", "community", "community_size")
+    sized = with_group_totals(members, ["community"], [F.count("*").alias("community_size")], salt_by="channel_name")
+    return sized.select("channel_name", "community", "community_size")
 
 
 def chatter_moves(chat: DataFrame, max_seconds: int = HOUR) -> DataFrame:

@@ -10,7 +10,7 @@ from chatweir.functions.senders import CHAT, DONATION
 from chatweir.functions.text import is_blank
 from chatweir.functions.times import shifted, slot_of, stored_time
 from chatweir.operators.frames import frames_to_chat
-from chatweir.operators.joins import join_skewed
+from chatweir.operators.joins import salt_of
 from chatweir.operators.ordering import BLOCK_ROWS, with_running_total
 from chatweir.operators.records import CONTENT, decode_records
 
@@ -101,16 +101,18 @@ def with_relay_time(messages: DataFrame, records: DataFrame, seconds: int = RELA
     content = F.struct(*CONTENT).alias("_content")
     received, published = F.col("received_at"), F.col("published_at")
     slots = F.array(slot_of(published, seconds) - 1, slot_of(published, seconds))
-    instants = messages.select(content, received, slot_of(received, seconds).alias("_slot")).unionByName(
+    salt = salt_of("frame_id")
+    instants = messages.select(content, received, salt, slot_of(received, seconds).alias("_slot")).unionByName(
         records.select(content, published, F.explode(slots).alias("_slot")), allowMissingColumns=True
     )
     ahead = Window.partitionBy("_content", "_slot").orderBy(F.coalesce(received, published).desc())
+    key = ["_content", "received_at", "_salt"]
     relays = (
         instants.distinct()
-        .select("_content", received, F.min(published).over(ahead).alias("relayed_at"))
+        .select(*key, F.min(published).over(ahead).alias("relayed_at"))
         .where(F.col("relayed_at") <= shifted(received, seconds))
     )
-    matched = join_skewed(messages.select("*", content), relays, ["_content", "received_at"], "left")
+    matched = messages.select("*", content, salt).join(relays, key, "left")
     return matched.select(*messages.columns, "relayed_at", F.col("relayed_at").isNotNull().alias("on_time"))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatweir.operators.joins import join_skewed, join_strategy, total_bytes
+from chatweir.operators.joins import join_strategy, total_bytes, with_group_totals
 from chatweir.session import materialize, materialize_as_table, materialize_with
 
 
@@ -28,9 +28,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for leaders in reversed(merges):
         followed = leaders.join(roots.toDF("leader", "root"), "leader", "left")
         roots = followed.select("node", F.coalesce("root", "leader").alias("leader"))
-    roots = materialize_as_table(roots)
-    smallest = roots.groupBy("leader").agg(F.min("node").alias("component"))
-    return join_skewed(roots, smallest, "leader").select("node", "component")
+    smallest = F.min("node").alias("component")
+    named = with_group_totals(materialize_as_table(roots), ["leader"], [smallest], salt_by="node")
+    return named.select("node", "component")
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -50,11 +50,9 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
     flows, node_count, size = materialize_with(flows, F.count("*"), total_bytes(flows))
     if not node_count:
         return flows.toDF("node", "score")
-    edges = edges.toDF("node", "target", "weight")
-    totals = edges.groupBy("node").agg(F.sum("weight").alias("total"))
-    shares = join_skewed(edges, totals, "node").select(
-        "node", "target", (damping * F.col("weight") / F.col("total")).alias("share")
-    )
+    total = F.sum("weight").alias("total")
+    edges = with_group_totals(edges.toDF("node", "target", "weight"), ["node"], [total], salt_by="target")
+    shares = edges.select("node", "target", (damping * F.col("weight") / F.col("total")).alias("share"))
     # An empty loop keeps the row of a node that nothing flows to.
     links = materialize(shares.union(flows.select("node", "node", F.lit(0.0))))
 

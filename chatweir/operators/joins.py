@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from chatweir.session import materialize_with
 
-SALTS = 16
+# Salts for a lookup that is copied once for each, and for totals that are copied only where needed.
+LOOKUP_SALTS = 16
+GROUP_SALTS = 256
+
+
+def salt_of(column: str, salts: int = GROUP_SALTS) -> Column:
+    """A number below ``salts``, as ``_salt``, that splits a group by a column of many values."""
+    return F.pmod(F.xxhash64(column), salts).alias("_salt")
 
 
 def join_lookup(
@@ -34,11 +41,22 @@ def join_lookup(
         on.append(where)
     strategy = join_strategy(facts.sparkSession, size)
     if salt_by and strategy == "merge":
-        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        on.append(F.pmod(F.hash(salt_by), SALTS) == F.col("_salt"))
+        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_SALTS - 1))))
+        on.append(salt_of(salt_by, LOOKUP_SALTS) == F.col("_salt"))
     return facts.join(lookup.hint(strategy), on, how).drop("_salt", *aliases.values())
 
 
+def with_group_totals(rows: DataFrame, keys: Sequence[str], totals: Sequence[Column], salt_by: str) -> DataFrame:
+    """Add aggregates of each row's group, as a window would, without bringing a group into one task.
+
+    A group's totals are copied once for each salt that its rows have, so never more often than it
+    has rows. Rows with a null key are left out.
+    """
+    salted = rows.select("*", salt_of(salt_by))
+    groups = salted.groupBy(*keys).agg(*totals, F.collect_set("_salt").alias("_salt"))
+    return salted.join(groups.withColumn("_salt", F.explode("_salt")), [*keys, "_salt"]).drop("_salt")
+
+
 def join_skewed(
     facts: DataFrame, totals: DataFrame, on: str | Column | list[str] | list[Column], how: str = "inner"
 ) -> DataFrame:

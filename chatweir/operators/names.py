@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chatweir.functions.times import MINUTE, slot_of
 from chatweir.operators.graphs import connected_components
-from chatweir.operators.joins import join_lookup, join_skewed
+from chatweir.operators.joins import join_lookup, join_skewed, with_group_totals
 from chatweir.operators.listings import parse_answers
 from chatweir.operators.ordering import last_per_group, with_previous, with_running_total
 from chatweir.session import materialize
@@ -46,11 +46,10 @@ def name_periods(lookups: DataFrame) -> DataFrame:
 
 def name_history(lookups: DataFrame) -> DataFrame:
     """:func:`name_periods`, with each channel's periods numbered from 1 by ``version_no``."""
-    periods = name_periods(lookups)
-    oldest = periods.groupBy("channel_id").agg(F.max("period_no").alias("oldest"))
+    oldest = F.max("period_no").alias("oldest")
+    periods = with_group_totals(name_periods(lookups), ["channel_id"], [oldest], salt_by="period_no")
     version = (F.col("oldest") - F.col("period_no") + 1).cast("int").alias("version_no")
-    numbered = join_skewed(periods, oldest, "channel_id")
-    return numbered.select("channel_id", version, "channel_name", "valid_from", "valid_to")
+    return periods.select("channel_id", version, "channel_name", "valid_from", "valid_to")
 
 
 def with_channel_ids(chat: DataFrame, periods: DataFrame) -> DataFrame:
@@ -110,19 +109,16 @@ def _name_timelines(periods: DataFrame) -> DataFrame:
 
 def identity_groups(pairs: DataFrame) -> DataFrame:
     """Group the ids of ``(channel_id, channel_name)`` pairs that a chain of shared names connects."""
-    borne = materialize(pairs.dropna().distinct())
     # Linking each bearer to a name's smallest id connects them all without pairing them all.
-    hubs = borne.groupBy("channel_name").agg(F.min("channel_id").alias("hub"))
-    links = join_skewed(borne, hubs, "channel_name")
-    names_led = F.count_if(F.col("hub") == F.col("channel_id")).alias("names_led")
+    hub = F.min("channel_id").alias("hub")
+    links = materialize(with_group_totals(pairs.dropna().distinct(), ["channel_name"], [hub], salt_by="channel_id"))
     components = connected_components(links.select("channel_id", "hub")).toDF("channel_id", "group_id")
-    members = (
+    members = materialize(
         links.groupBy("channel_id")
-        .agg(names_led)
+        .agg(F.count_if(F.col("hub") == F.col("channel_id")).alias("names_led"))
         .join(components, "channel_id", "left")
         .withColumn("group_id", F.coalesce("group_id", "channel_id"))
     )
-    sizes = members.groupBy("group_id").agg(
-        F.count("*").alias("id_count"), F.sum("names_led").alias("name_count")
-    )
-    return join_skewed(members, sizes, "group_id").select("channel_id", "group_id", "id_count", "name_count")
+    sizes = [F.count("*").alias("id_count"), F.sum("names_led").alias("name_count")]
+    grouped = with_group_totals(members, ["group_id"], sizes, salt_by="channel_id")
+    return grouped.select("channel_id", "group_id", "id_count", "name_count")

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatweir.operators.joins import join_lookup, join_skewed
+from chatweir.operators.joins import join_lookup, join_skewed, with_group_totals
 from chatweir.operators.ordering import top_per_group
 from chatweir.session import materialize, materialize_with
 
@@ -67,8 +67,8 @@ def spanning_links(members: DataFrame, threshold: Threshold) -> DataFrame:
     halves = [F.bit_xor(F.xxhash64(F.lit(seed), "member")) for seed in (0, 1)]
     prints = members.groupBy("channel_name").agg(F.count("*").alias("size"), F.array(*halves).alias("print"))
     prints = prints.where(threshold.met(F.col("size"), "size", "size"))
-    firsts = prints.groupBy("size", "print").agg(F.min("channel_name").alias("first"))
-    twins = materialize(join_skewed(prints, firsts, ["size", "print"]).select("first", "channel_name"))
+    twins = with_group_totals(prints, ["size", "print"], [F.min("channel_name").alias("first")], "channel_name")
+    twins = materialize(twins.select("first", "channel_name"))
     leaders = twins.where(F.col("first") == F.col("channel_name")).drop("first")
     distinct_audiences = join_lookup(members, leaders, ["channel_name"], salt_by="member")
     return similar_pairs(distinct_audiences, threshold).select(*PAIR).union(twins)

@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from chatweir.operators.joins import join_lookup, join_skewed
+from chatweir.operators.joins import join_lookup, join_skewed, with_group_totals
 from chatweir.operators.ordering import number_rows, top_per_group, with_previous, with_running_total
 from chatweir.operators.spans import merge_spans, partial_spans
 from tests.support import assert_same_rows, at, plan_of, settings, table_of
@@ -49,6 +49,11 @@ def test_running_total_carries_across_blocks(rows):
     assert_same_rows(found, expected)
 
 
+def test_every_row_gets_its_groups_total_once(rows):
+    found = with_group_totals(rows, ["key"], [F.sum("value")], salt_by="step")
+    assert_same_rows(found, [(*row, sum(other[2] for other in group)) for group in groups() for row in group])
+
+
 def test_top_rows_are_cut_before_the_shuffle(rows):
     assert "row_number(), 3, Partial" in plan_of(top_per_group(rows, ["key"], ["step"], 3))
 
