@@ -3,41 +3,59 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatweir.operators.joins import join_strategy, total_bytes, with_group_totals
-from chatweir.session import materialize, materialize_as_table, materialize_with
+from chatweir.operators.joins import join_strategy, salt_of, total_bytes, with_group_totals
+from chatweir.session import materialize, materialize_as_table, materialize_with, scratch_tables
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for the nodes that two-column ``edges`` link to another node.
 
     A component is named after its smallest node. Each pass merges every node into the one with the
-    lowest hash among itself and its neighbours. With a new hash each time, any graph shrinks by a
-    constant factor per pass in expectation, long chains included (Bögeholz et al., 2020).
+    lowest hash among itself and its neighbours. Two passes with one hash finish a star of any size.
+    The hash then changes, so that any graph shrinks by a constant factor in expectation, long chains
+    included (Bögeholz et al., 2020). The edges of a hub are salted over many tasks.
     """
-    merges = []
-    edges = _undirected(edges)
-    while not (merges and edges.isEmpty()):
-        seed = F.lit(len(merges))
-        ends = [F.struct(F.xxhash64(seed, end), F.col(end).alias("end")) for end in ("node", "other")]
-        leaders = materialize(edges.groupBy("node").agg(F.min(F.least(*ends))["end"].alias("leader")))
-        merges.append(leaders)
-        moved = edges.join(leaders, "node").join(leaders.toDF("other", "other_leader"), "other")
-        edges = _undirected(moved.select("leader", "other_leader"))
-
-    roots = merges.pop()
-    for leaders in reversed(merges):
-        followed = leaders.join(roots.toDF("leader", "root"), "leader", "left")
-        roots = followed.select("node", F.coalesce("root", "leader").alias("leader"))
-    smallest = F.min("node").alias("component")
-    named = with_group_totals(materialize_as_table(roots), ["leader"], [smallest], salt_by="node")
-    return named.select("node", "component")
+    with scratch_tables(edges.sparkSession) as store:
+        merges = []
+        edges = store(_undirected(edges))
+        while not edges.isEmpty():
+            merges.append(store(_leaders(edges, seed=len(merges) // 2)))
+            edges = store(_undirected(_merged(edges, merges[-1])))
+        if not merges:
+            return edges.toDF("node", "component").limit(0)
+
+        roots = merges.pop().select("node", "leader")
+        for leaders in reversed(merges):
+            salted = leaders.select("node", "leader", salt_of("node"))
+            wanted = salted.select("leader", "_salt").distinct().join(roots.toDF("leader", "root"), "leader")
+            followed = salted.join(wanted, ["leader", "_salt"], "left")
+            roots = followed.select("node", F.coalesce("root", "leader").alias("leader"))
+        named = with_group_totals(store(roots), ["leader"], [F.min("node").alias("component")], salt_by="node")
+        return materialize_as_table(named.select("node", "component"))
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
     """Each edge between two different nodes, once in either direction."""
     proper = edges.toDF("a", "b").where(F.col("a") != F.col("b"))
-    both_ways = proper.select(F.stack(F.lit(2), "a", "b", "b", "a")).toDF("node", "other")
-    return materialize_as_table(both_ways.distinct())
+    return proper.select(F.stack(F.lit(2), "a", "b", "b", "a")).toDF("node", "other").distinct()
+
+
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """The node that each node merges into, and the ``salts`` of its neighbours."""
+    ends = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("end")) for end in ("node", "other")]
+    return (
+        edges.select("*", salt_of("other"))
+        .groupBy("node")
+        .agg(F.min(F.least(*ends))["end"].alias("leader"), F.collect_set("_salt").alias("salts"))
+    )
+
+
+def _merged(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The edges, in one direction, with both ends replaced by their leaders."""
+    leaders = leaders.select("node", "leader", F.explode("salts").alias("_salt"))
+    one_way = edges.where(F.col("node") < F.col("other")).select("*", salt_of("other"))
+    turned = one_way.join(leaders, ["node", "_salt"]).select("other", salt_of("node"), "leader")
+    return turned.toDF("node", "_salt", "moved").join(leaders, ["node", "_salt"]).select("moved", "leader")
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:

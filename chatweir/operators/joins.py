@@ -57,6 +57,20 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], totals: Sequence[Col
     return salted.join(groups.withColumn("_salt", F.explode("_salt")), [*keys, "_salt"]).drop("_salt")
 
 
+def join_salted(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], salt_by: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join of two large sides, in which the ``facts`` of one key go to many tasks.
+
+    A row of the ``lookup`` is copied once for each salt that its facts have, so never more often than
+    it is needed. The facts' keys and ``salt_by`` are read twice for that.
+    """
+    salted = facts.select("*", salt_of(salt_by))
+    salts = salted.groupBy(*keys).agg(F.collect_set("_salt").alias("_salt"))
+    copies = lookup.join(salts, list(keys)).withColumn("_salt", F.explode("_salt"))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def join_skewed(
     facts: DataFrame, totals: DataFrame, on: str | Column | list[str] | list[Column], how: str = "inner"
 ) -> DataFrame:

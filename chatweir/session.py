@@ -2,11 +2,15 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from chatweir.sources.files import Location
+
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even where that costs one more shuffle.
@@ -74,14 +78,34 @@ def materialize_with(rows: DataFrame, *aggregates: Column) -> tuple:
 
 
 def materialize_as_table(rows: DataFrame) -> DataFrame:
-    """:func:`materialize` for loops that join a result with itself.
+    """:func:`materialize` for wide or large rows, and for loops that join a result with itself.
 
-    A checkpoint keeps its plan's size estimate, which each such join raises to a power until the
-    number alone stalls the planner. A written table starts again from its real size.
+    A table is compressed and can be read by column. It also starts again from its real size, where a
+    checkpoint keeps its plan's estimate, which each self-join raises to a power until the planner stalls.
     """
-    path = output_folder(rows.sparkSession, None)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _write_table(rows, output_folder(rows.sparkSession, None))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a :func:`materialize_as_table` whose tables last only until the end of the block."""
+    folder = Location(spark, shared_folder(spark)).new_folder("scratch")
+    try:
+        yield lambda rows: _write_table(rows, f"{folder.path}/{uuid.uuid4().hex}")
+    finally:
+        folder.discard()
+
+
+def _write_table(rows: DataFrame, path: str) -> DataFrame:
+    # Once the table exists, the shuffles behind it would only take up the executors' disks.
+    spark = rows.sparkSession
+    before = spark.conf.get(_DROP_SHUFFLE_FILES)
+    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        rows.write.parquet(path, compression="zstd")
+    finally:
+        spark.conf.set(_DROP_SHUFFLE_FILES, before)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

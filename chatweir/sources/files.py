@@ -67,3 +67,7 @@ class OwnFolder(Location):
     def remove(self, name: str) -> None:
         """Delete one entry of this folder, with all that it holds."""
         self._system.delete((self / name)._path, True)
+
+    def discard(self) -> None:
+        """Delete this folder itself."""
+        self._system.delete(self._path, True)
