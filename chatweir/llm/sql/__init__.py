@@ -1 +1,8 @@
-"""What the corpus jobs return, stated in plain SQL for DuckDB."""
+"""What some of the corpus jobs return, stated by brute force in DuckDB's SQL. The tests compare the two."""
+
+from importlib.resources import files
+
+
+def statement(job: str) -> str:
+    """The statement for the function ``job`` of :mod:`chatweir.llm.jobs`."""
+    return files(__name__).joinpath(f"{job}.sql").read_text(encoding="utf-8")
