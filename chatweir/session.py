@@ -99,12 +99,14 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
 def _write_table(rows: DataFrame, path: str) -> DataFrame:
     # Once the table exists, the shuffles behind it would only take up the executors' disks.
     spark = rows.sparkSession
-    before = spark.conf.get(_DROP_SHUFFLE_FILES)
-    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    switched_on = spark.conf.get(_DROP_SHUFFLE_FILES) != "true"
+    if switched_on:
+        spark.conf.set(_DROP_SHUFFLE_FILES, "true")
     try:
         rows.write.parquet(path, compression="zstd")
     finally:
-        spark.conf.set(_DROP_SHUFFLE_FILES, before)
+        if switched_on:
+            spark.conf.set(_DROP_SHUFFLE_FILES, "false")
     return spark.read.schema(rows.schema).parquet(path)
 
 
