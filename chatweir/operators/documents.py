@@ -1,8 +1,13 @@
 """Strict JSON parsing for landed text that may be cut off, padded or of the wrong shape."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Drawn at random, so that no text can hold it.
+_END_MARKER = uuid.uuid4().hex
+
 
 def with_json(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
     """Add ``text`` parsed as ``schema``, or null unless it is valid JSON of that outer shape.
@@ -11,10 +16,10 @@ def with_json(rows: DataFrame, name: str, text: Column, schema: str) -> DataFram
     of type ``variant`` is null only if its key is absent.
     """
     # Spark's parser ignores whatever follows the first value. As the first of two array elements,
-    # only a document that is valid as a whole lets it reach the second.
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",null]")))
-    pair = F.try_variant_get(sealed, "$", f"array<{schema}>")
+    # only a document that is valid as a whole lets it find the end marker as the second.
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARKER}"]')))
+    whole = F.try_variant_get(name, "$[1]", "string") == _END_MARKER
     # A plain projection would be copied into every filter on it, and parse each text many times.
-    parsed = rows.withColumn(name, F.explode(F.array(pair)))
-    whole = (F.size(name) == 2) & F.get(name, 1).isNull()
-    return parsed.withColumn(name, F.when(whole, F.get(name, 0)))
+    for step in (sealed, F.when(whole, F.try_variant_get(name, "$[0]", schema))):
+        rows = rows.withColumn(name, F.explode(F.array(step)))
+    return rows

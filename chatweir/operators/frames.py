@@ -21,8 +21,8 @@ _FRAME = "struct<cmd: bigint, bdy: array<variant>>"
 _ITEM = "struct<uid: string, profile: string, msg: string, msgTime: bigint>"
 _PROFILE = "struct<nickname: variant, verified: boolean, subscribed: boolean>"
 
-# The years 1 to 9999 in epoch milliseconds. A send time outside them counts as missing.
-_SEND_TIMES = (-62_135_596_800_000, 253_402_300_799_999)
+# The years 1 to 9999, which a timestamp is good for, in epoch milliseconds.
+_EARLIEST_MS, _LATEST_MS = -62_135_596_800_000, 253_402_300_799_999
 
 
 def parse_frames(frames: DataFrame) -> DataFrame:
@@ -45,7 +45,8 @@ def frame_items(parsed: DataFrame) -> DataFrame:
 
     ``fault`` is the reason for which the collector drops the item, or null. ``complete`` tells
     whether it also passes the strict rules, which fill in no defaults. Both tell an absent key
-    from a null value.
+    from a null value. ``sent_ms`` is the sender's clock as it came, however wrong, and ``sent_at``
+    is the nearest timestamp.
     """
 
     def has(key: str) -> Column:
@@ -57,7 +58,9 @@ def frame_items(parsed: DataFrame) -> DataFrame:
 
     item, profile = F.col("_item"), F.col("_profile")
     anonymous = item["uid"].eqNullSafe(ANONYMOUS_UID)
-    sent_at = F.timestamp_millis(F.when(item["msgTime"].between(*_SEND_TIMES), item["msgTime"]))
+    timed = item["msgTime"].isNotNull()
+    nearest_ms = F.least(F.greatest(item["msgTime"], F.lit(_EARLIEST_MS)), F.lit(_LATEST_MS))
+    sent_at = F.when(timed, F.timestamp_millis(nearest_ms))
     fault = (
         F.when(item.isNull(), "not_object")
         .when(anonymous, None)
@@ -73,9 +76,10 @@ def frame_items(parsed: DataFrame) -> DataFrame:
         "verified": F.when(~anonymous, profile["verified"]),
         "subscribed": F.when(~anonymous, profile["subscribed"]),
         "msg": F.when(has("msg"), item["msg"]).otherwise(""),
+        "sent_ms": item["msgTime"],
         "sent_at": sent_at,
         "fault": fault,
-        "complete": has("uid") & has("msg") & sent_at.isNotNull() & named,
+        "complete": has("uid") & has("msg") & timed & named,
     }
     return items.withColumns(fields).drop("_raw", "_item", "_profile")
 
@@ -90,14 +94,14 @@ def strict_items(frames: DataFrame) -> DataFrame:
     return frame_items(parse_frames(frames)).where("complete")
 
 
-def items_to_chat(items: DataFrame, names: DataFrame) -> DataFrame:
-    """Stamp the valid ``items`` with their channel's name; channels without one yield nothing.
+def items_to_chat(items: DataFrame, names: DataFrame, how: str = "inner") -> DataFrame:
+    """Stamp the valid ``items`` with their channel's name; without one they stay only in a ``left`` join.
 
     ``names`` has one row per ``channel_id``. A message without a send time gets the epoch.
     """
     kept = items.where(F.col("fault").isNull())
     timed = kept.withColumn("sent_at", F.coalesce("sent_at", F.timestamp_seconds(F.lit(0))))
-    return join_lookup(timed, names, ["channel_id"], salt_by="frame_id")
+    return join_lookup(timed, names, ["channel_id"], how, salt_by="frame_id")
 
 
 def frames_to_chat(frames: DataFrame, names: DataFrame) -> DataFrame:

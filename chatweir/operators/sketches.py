@@ -42,10 +42,11 @@ def unique_chatters(sketches: DataFrame) -> DataFrame:
 
 def lag_quantiles(items: DataFrame) -> DataFrame:
     """Per collector: quantiles of the milliseconds from a message's sending to its landing."""
-    lag = F.unix_millis("received_at") - F.unix_millis("sent_at")
+    beyond_range = F.when(F.col("sent_ms") < 0, 2**63 - 1).otherwise(-(2**63))
+    lag = F.coalesce(F.try_subtract(F.unix_millis("received_at"), "sent_ms"), beyond_range)
     quantiles = F.percentile_approx(lag, list(_QUANTILES.values()), _RANK_ACCURACY)
     return (
-        items.dropna(subset="sent_at")
+        items.dropna(subset="sent_ms")
         .groupBy("shard")
         .agg(F.count("*").alias("message_count"), quantiles.alias("lags"), F.max(lag).alias("max_lag_ms"))
         .withColumns({name: F.col("lags")[index] for index, name in enumerate(_QUANTILES)})
