@@ -11,6 +11,7 @@ from chatweir.session import materialize_with
 # Salts for a lookup that is copied once for each, and for totals that are copied only where needed.
 LOOKUP_SALTS = 16
 GROUP_SALTS = 256
+TILE_ROWS = 1024
 
 
 def salt_of(column: str, salts: int = GROUP_SALTS) -> Column:
@@ -71,6 +72,33 @@ def join_salted(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def join_in_tiles(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """An inner join for a ``key`` that may be hot on both sides, whose columns must otherwise differ.
+
+    A key's rows are cut into blocks of about ``tile_rows`` on each side, and each pair of blocks is
+    joined on its own. Adaptive execution cannot do this: it sees small input, not the large output.
+    Both sides are read more than once.
+    """
+    sides = {"_row": left, "_column": right}
+    keys = left.select(key, F.lit("_row").alias("_side")).union(right.select(key, F.lit("_column")))
+    blocks = [F.ceil(F.count_if(F.col("_side") == name) / tile_rows).alias(name) for name in sides]
+    hot = keys.groupBy(key).agg(*blocks).where("_row > 1 OR _column > 1")
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def tiled(own: str, other: str) -> DataFrame:
+        rows = sides[own].withColumn("_hash", F.xxhash64(*sides[own].columns))
+        return (
+            join_salted(rows, hot, [key], "_hash", "left")
+            .withColumn(own, F.pmod("_hash", F.coalesce(own, F.lit(1))))
+            .where(F.coalesce(other, F.lit(1)) > 0)
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1)))
+            .drop("_hash")
+            .repartition(partitions, key, *sides)
+        )
+
+    return tiled("_row", "_column").join(tiled("_column", "_row").hint("merge"), [key, *sides]).drop(*sides)
+
+
 def join_skewed(
     facts: DataFrame, totals: DataFrame, on: str | Column | list[str] | list[Column], how: str = "inner"
 ) -> DataFrame:

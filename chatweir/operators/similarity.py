@@ -3,12 +3,14 @@
 An audience is given as distinct rows of ``channel_name`` and ``member``.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatweir.operators.joins import join_lookup, join_skewed, with_group_totals
+from chatweir.operators.graphs import connected_components
+from chatweir.operators.joins import join_in_tiles, join_lookup, join_salted, join_skewed, with_group_totals
 from chatweir.operators.ordering import top_per_group
 from chatweir.session import materialize, materialize_with
 
@@ -21,47 +23,97 @@ SKETCH_SIZE = 512
 
 @dataclass(frozen=True)
 class Threshold:
-    """What makes a pair similar: enough shared members, and a high enough Jaccard similarity."""
+    """What makes a pair similar: ``min_shared`` members, and a Jaccard similarity of ``min_similarity``.
+
+    If ``ample_shared`` is given, that many members in common make up for any similarity.
+    """
 
     min_shared: int
     min_similarity: float
+    ample_shared: float = math.inf
 
     def met(self, shared: Column, size_a: str = "size_a", size_b: str = "size_b") -> Column:
         """True where ``shared`` members would be enough for audiences of the sizes in those columns."""
-        return (shared >= self.min_shared) & (_jaccard(shared, size_a, size_b) >= self.min_similarity)
+        alike = (_jaccard(shared, size_a, size_b) >= self.min_similarity) | (shared >= self.ample_shared)
+        return (shared >= self.min_shared) & alike
 
 
-def similar_pairs(members: DataFrame, threshold: Threshold, roamer_channels: int = ROAMER_CHANNELS) -> DataFrame:
-    """Exactly the channel pairs that meet the ``threshold``, with ``shared_count`` and ``similarity``.
+class _Audiences:
+    """Audiences, divided for the search into ordinary members and roamers.
 
     Ordinary members are counted straight into the few pairs that each of them forms. Roamers would
     form quadratically many, so they only propose pairs that pass a rarity filter, and are then looked
     up for every pair that can still qualify. No member and no pair is lost.
     """
-    members = materialize(members)
-    reach = members.groupBy("member").agg(F.count("*").alias("reach"))
-    roamers, roamer_count = materialize_with(reach.where(F.col("reach") > roamer_channels), F.count("*"))
-    marked = members.join(roamers, "member", "left")
-    sizes = marked.groupBy("channel_name").agg(F.count("*").alias("size"), F.count("reach").alias("roamers"))
-
-    shared = F.col("shared_count")
-    pairs = _shared_counts(marked.where(F.col("reach").isNull()))
-    if roamer_count:
-        sizes, roaming = materialize(sizes), materialize(marked.dropna(subset="reach"))
-        proposed = pairs.join(_roamer_candidates(roaming, sizes, threshold), PAIR, "full").fillna(0)
-        hopeful = _on_both_sides(proposed, sizes).where(threshold.met(shared + F.least("roamers_a", "roamers_b")))
-        pairs = _add_shared_roamers(materialize(hopeful), roaming)
-    else:
-        pairs = _on_both_sides(pairs.where(shared >= threshold.min_shared), sizes)
-    similarity = _jaccard(shared, "size_a", "size_b").alias("similarity")
-    return pairs.where(threshold.met(shared)).select(*PAIR, shared, similarity)
-
-
-def spanning_links(members: DataFrame, threshold: Threshold) -> DataFrame:
+
+    def __init__(self, members: DataFrame, threshold: Threshold, roamer_channels: int):
+        members = materialize(members)
+        reach = members.groupBy("member").agg(F.count("*").alias("reach"))
+        roamers, self.roamer_count = materialize_with(reach.where(F.col("reach") > roamer_channels), F.count("*"))
+        marked = members.join(roamers, "member", "left")
+        self.threshold = threshold
+        self.sizes = marked.groupBy("channel_name").agg(F.count("*").alias("size"), F.count("reach").alias("roamers"))
+        self.counted = _shared_counts(marked.where(F.col("reach").isNull()))
+        self.roaming = marked.dropna(subset="reach")
+        if self.roamer_count:
+            self.sizes, self.roaming = materialize(self.sizes), materialize(self.roaming)
+
+    def proposers(self) -> DataFrame:
+        """The roamers through which a channel could qualify by roamers alone (after Xiao et al., 2008).
+
+        Number a channel's roamers from the most widespread. Two channels share no more roamers than
+        the lower number, or ``depth``, of the rarest one they share. That rules out the widespread ones.
+        """
+        # Every roamer is in many channels, so no channel holds more than a small share of these rows.
+        widespread_first = Window.partitionBy("channel_name").orderBy(F.desc("reach"), "member")
+        numbered = self.roaming.select("member", "channel_name", F.row_number().over(widespread_first).alias("depth"))
+        numbered = numbered.join(self.sizes.drop("roamers"), "channel_name")
+        # At best, the larger channel has a partner inside it, and the smaller one a partner of its own size.
+        as_larger = numbered.where(self.threshold.met(F.col("depth"), "depth", "size"))
+        return materialize(as_larger.withColumn("as_smaller", self.threshold.met(F.col("depth"), "size", "size")))
+
+    def proposals(self, smaller: DataFrame, larger: DataFrame) -> DataFrame:
+        """Both sides of each pair that some ``smaller`` and ``larger`` proposers form, once per roamer."""
+        sides = [
+            _side(rows, side).withColumnRenamed(f"member_{side}", "member")
+            for rows, side in ((smaller.where("as_smaller"), "a"), (larger, "b"))
+        ]
+        in_order = F.struct("size_a", "channel_a") < F.struct("size_b", "channel_b")
+        return join_in_tiles(*sides, "member").where(in_order & self.threshold.met(F.least("depth_a", "depth_b")))
+
+    def verified(self, pairs: DataFrame) -> DataFrame:
+        """The ``pairs`` that meet the threshold, given their ``shared_count`` of ordinary members."""
+        shared = F.col("shared_count")
+        if self.roamer_count:
+            at_best = shared + F.least("roamers_a", "roamers_b")
+            hopeful = _on_both_sides(pairs, self.sizes).where(self.threshold.met(at_best))
+            pairs = _add_shared_roamers(materialize(hopeful), self.roaming)
+        else:
+            pairs = _on_both_sides(pairs.where(shared >= self.threshold.min_shared), self.sizes)
+        similarity = _jaccard(shared, "size_a", "size_b").alias("similarity")
+        return pairs.where(self.threshold.met(shared)).select(*PAIR, shared, similarity)
+
+
+def similar_pairs(members: DataFrame, threshold: Threshold, roamer_channels: int = ROAMER_CHANNELS) -> DataFrame:
+    """Exactly the channel pairs that meet the ``threshold``, with ``shared_count`` and ``similarity``.
+
+    Where a roamer does make all its channels similar, their pairs are formed by many tasks.
+    """
+    audiences = _Audiences(members, threshold, roamer_channels)
+    pairs = audiences.counted
+    if audiences.roamer_count:
+        proposers = audiences.proposers()
+        pairs = pairs.join(_as_pairs(audiences.proposals(proposers, proposers)), PAIR, "full").fillna(0)
+    return audiences.verified(pairs)
+
+
+def spanning_links(members: DataFrame, threshold: Threshold, roamer_channels: int = ROAMER_CHANNELS) -> DataFrame:
     """Enough of the similar pairs to connect the same channels as all of them would.
 
     Channels with one and the same audience, as a bot farm leaves them, are recognised by a 128-bit
     fingerprint and linked to the first of them. Only that one takes part in the similarity join.
+    There, a roamer's channels are first compared with one hub among them, and after that only with
+    those to which they are not connected yet.
     """
     members = materialize(members)
     halves = [F.bit_xor(F.xxhash64(F.lit(seed), "member")) for seed in (0, 1)]
@@ -71,7 +123,26 @@ def spanning_links(members: DataFrame, threshold: Threshold) -> DataFrame:
     twins = materialize(twins.select("first", "channel_name"))
     leaders = twins.where(F.col("first") == F.col("channel_name")).drop("first")
     distinct_audiences = join_lookup(members, leaders, ["channel_name"], salt_by="member")
-    return similar_pairs(distinct_audiences, threshold).select(*PAIR).union(twins)
+    audiences = _Audiences(distinct_audiences, threshold, roamer_channels)
+    if not audiences.roamer_count:
+        return audiences.verified(audiences.counted).select(*PAIR).union(twins)
+
+    # The hub is the channel that consists most of these roamers, and so is the likeliest partner.
+    hub = F.max(F.struct(F.col("depth") / F.col("size"), "channel_name"))["channel_name"].alias("hub")
+    proposers = with_group_totals(audiences.proposers(), ["member"], [hub], "channel_name")
+    spokes = _as_pairs(proposers.select("hub", "channel_name").toDF(*PAIR))
+    links = audiences.verified(audiences.counted.join(spokes, PAIR, "full").fillna(0))
+    parts = connected_components(links.select(*PAIR))
+
+    placed = proposers.join(parts.toDF("channel_name", "part"), "channel_name", "left")
+    placed = placed.withColumn("part", F.coalesce("part", "channel_name"))
+    hub_part = F.max(F.when(F.col("channel_name") == F.col("hub"), F.col("part"))).alias("hub_part")
+    placed = materialize(with_group_totals(placed, ["member"], [hub_part], "channel_name"))
+    strays, settled = placed.where("part != hub_part"), placed.where("part = hub_part")
+    apart = audiences.proposals(strays, placed).union(audiences.proposals(settled, strays)).where("part_a != part_b")
+    # Pairs with an ordinary member in common have been judged in full above.
+    bridges = audiences.verified(_as_pairs(apart).withColumn("shared_count", F.lit(0)))
+    return bridges.select(*PAIR).union(parts).union(twins)
 
 
 def estimate_similar_pairs(
@@ -79,20 +150,21 @@ def estimate_similar_pairs(
 ) -> DataFrame:
     """Channel pairs that are likely to reach ``min_similarity``, from a fixed-size sketch of each.
 
-    A sketch is an audience's lowest member hashes (Broder, 1997). Sketches of similar audiences are
-    at least about half as similar, so the exact join over them finds the candidates. Pairs are kept
-    from four fifths of the threshold, three standard errors below it at the default size.
+    A sketch is an audience's lowest member hashes (Broder, 1997), and the exact join over the
+    sketches finds the candidates. Two audiences that fit in one sketch are held to the threshold
+    itself. Larger ones are kept from four fifths of it, three standard errors below at the default size.
     """
     hashed = members.withColumn("member", F.xxhash64("member"))
     lowest = materialize(top_per_group(hashed, ["channel_name"], ["member"], sketch_size).drop("place"))
     sketches = lowest.groupBy("channel_name").agg(F.collect_list("member").alias("sketch"))
-    candidates = similar_pairs(lowest, Threshold(1, min_similarity / 2)).select(*PAIR)
+    lenient = 0.8 * min_similarity
+    candidates = similar_pairs(lowest, Threshold(1, min_similarity, lenient * sketch_size)).select(*PAIR)
 
     of_union = F.slice(F.sort_array(F.array_union("sketch_a", "sketch_b")), 1, sketch_size)
     in_both = F.array_intersect(of_union, F.array_intersect("sketch_a", "sketch_b"))
     estimate = (F.size(in_both) / F.size(of_union)).alias("estimated_similarity")
     estimated = _on_both_sides(candidates, sketches).select(*PAIR, estimate)
-    return estimated.where(F.col("estimated_similarity") >= 0.8 * min_similarity)
+    return estimated.where(F.col("estimated_similarity") >= lenient)
 
 
 def _jaccard(shared: Column, size_a: str, size_b: str) -> Column:
@@ -121,27 +193,10 @@ def _shared_counts(members: DataFrame) -> DataFrame:
     )
 
 
-def _roamer_candidates(roaming: DataFrame, sizes: DataFrame, threshold: Threshold) -> DataFrame:
-    """The pairs that could qualify through roamers alone (after Xiao et al., 2008).
-
-    Number a channel's roamers from the most widespread. Two channels share no more roamers than
-    the lower number of the rarest one they share, so a roamer whose number is too low for a channel
-    proposes nothing there. That rules out the widespread ones before the join.
-    """
-    # Every roamer is in many channels, so no channel holds more than a small share of these rows.
-    widespread_first = Window.partitionBy("channel_name").orderBy(F.desc("reach"), "member")
-    numbered = roaming.withColumn("depth", F.row_number().over(widespread_first)).join(sizes, "channel_name")
-    # At best, the smaller channel has a partner of its own size, and the larger one a partner inside it.
-    smaller = _side(numbered.where(threshold.met(F.col("depth"), "size", "size")), "a")
-    larger = _side(numbered.where(threshold.met(F.col("depth"), "depth", "size")), "b")
-    return (
-        smaller.join(larger, F.col("member_a") == F.col("member_b"))
-        .where(F.struct("size_a", "channel_a") < F.struct("size_b", "channel_b"))
-        .where(threshold.met(F.least("depth_a", "depth_b")))
-        .select(F.least(*PAIR), F.greatest(*PAIR))
-        .toDF(*PAIR)
-        .distinct()
-    )
+def _as_pairs(rows: DataFrame) -> DataFrame:
+    """The distinct pairs of two different channels, each in order."""
+    different = rows.where(F.col("channel_a") != F.col("channel_b"))
+    return different.select(F.least(*PAIR), F.greatest(*PAIR)).toDF(*PAIR).distinct()
 
 
 def _add_shared_roamers(pairs: DataFrame, roaming: DataFrame) -> DataFrame:
@@ -153,7 +208,7 @@ def _add_shared_roamers(pairs: DataFrame, roaming: DataFrame) -> DataFrame:
         F.when(a_has_fewer, F.col("channel_b")).otherwise(F.col("channel_a")).alias("partner"),
     )
     found = (
-        probes.join(roaming, "channel_name")
+        join_salted(probes, roaming, ["channel_name"], "partner")
         .join(roaming.withColumnRenamed("channel_name", "partner"), ["partner", "member"], "left_semi")
         .groupBy(*PAIR)
         .count()

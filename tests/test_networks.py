@@ -5,11 +5,13 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from chatweir.functions.senders import ANONYMOUS_NICKNAME
 from chatweir.operators.audiences import communities
 from chatweir.operators.graphs import connected_components
-from chatweir.operators.similarity import Threshold, estimate_similar_pairs, similar_pairs
+from chatweir.operators.joins import join_in_tiles
+from chatweir.operators.similarity import Threshold, estimate_similar_pairs, similar_pairs, spanning_links
 from chatweir.plans.audience import approx_similar_audiences, channel_flow_rank
 from chatweir.plans.sql import statement
 from tests.awkward import awkward_tables
@@ -62,6 +64,45 @@ def test_channels_with_one_audience_form_a_community_without_being_paired(spark)
     assert rows_of(communities(chat).drop("channel_name").distinct()) == [("0", 30_000)]
 
 
+def test_channels_that_share_only_a_bot_are_no_candidates(spark):
+    members = spark.range(30_000).selectExpr(
+        "string(id) AS channel_name", "explode(array('bot', concat('a', id), concat('b', id))) AS member"
+    )
+    assert estimate_similar_pairs(members).isEmpty()
+
+
+def test_channels_alike_through_bots_are_linked_to_one_hub(spark):
+    members = spark.range(30_000).selectExpr(
+        "string(id) AS channel_name", "explode(array('a', 'b', 'c', string(id))) AS member"
+    )
+    links = spanning_links(members, Threshold(3, 0.2)).where("channel_a != channel_b")
+    assert rows_of(links.groupBy("channel_b").count()) == [("0", 29_999)]
+
+
+@pytest.mark.parametrize(("roamer_channels", "min_similarity"), [(1, 0.6), (8, 0.5)])
+def test_spanning_links_connect_what_all_pairs_do(spark, roamer_channels, min_similarity):
+    def parts(links):
+        groups = {name: frozenset([name]) for name in audiences}
+        for a, b in links:
+            groups |= dict.fromkeys(groups[a] | groups[b], groups[a] | groups[b])
+        return set(groups.values())
+
+    draw, audiences = random.Random(5), defaultdict(set)
+    for member, reach in enumerate([70, 60, 40, 25, *[14] * 10, *[6] * 15, *[1] * 30]):
+        for channel in draw.sample(range(70), reach):
+            audiences[f"c{channel}"].add(member)
+    expected = parts(pair[:2] for pair in all_pairs(audiences) if pair[2] >= 3 and pair[3] >= min_similarity)
+    links = spanning_links(members_of(spark, audiences), Threshold(3, min_similarity), roamer_channels)
+    assert 1 < len(expected) < 60 and parts(rows_of(links)) == expected
+
+
+def test_a_key_that_is_hot_on_both_sides_is_joined_by_many_tasks(spark):
+    left, right = (spark.range(300).selectExpr("greatest(id, 199) AS key", f"id AS {name}") for name in "ab")
+    joined = join_in_tiles(left, right.where("b != 250"), "key", tile_rows=20)
+    assert joined.distinct().count() == joined.count() == 200 * 200 + 99
+    assert joined.groupBy(F.spark_partition_id().alias("task")).count().agg(F.max("count")).first()[0] < 16_000
+
+
 def test_sketches_find_similar_audiences_far_larger_than_themselves(spark):
     audiences = {f"c{n:02d}": set(range(500 * n, 500 * n + 4000)) for n in range(16)}
     audiences |= {"inner": set(range(1300)), "tiny": {-1}, "tiny too": {-1, -2}}
