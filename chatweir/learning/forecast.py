@@ -11,8 +11,8 @@ from chatweir.functions.times import CHART_WINDOW, MINUTE, slot_at, slot_of, slo
 from chatweir.session import materialize_with
 
 _SIGNALS = ["message_count", "busy_seconds", "late_seconds", "quiet_tail", "previous_count", "past_half_hour"]
-# With fewer examples than this, the forecast simply repeats the last count.
-_MIN_EXAMPLES = 10 * len(_SIGNALS)
+# The ridge penalty weighs as much as this many examples, so it fades as they grow in number.
+_PRIOR_EXAMPLES = 5
 
 
 def window_signals(chat: DataFrame) -> DataFrame:
@@ -48,26 +48,30 @@ def window_signals(chat: DataFrame) -> DataFrame:
 
 
 def forecast_volume(chat: DataFrame, train_until: datetime) -> DataFrame:
-    """Learn from the chat before ``train_until``, and forecast after every later, finished window."""
+    """Learn from the chat before ``train_until``, and forecast after every later, finished window.
+
+    The model learns the change from the last count, so that little evidence leaves it near that count.
+    """
     slot, cut = F.col("slot"), slot_at(train_until, CHART_WINDOW)
     is_example = slot + 1 < cut
     signals, examples = materialize_with(window_signals(chat), F.count_if(is_example))
-    rows = signals.withColumns(
-        {
-            "features": array_to_vector(F.array(*[F.log1p(name) for name in _SIGNALS])),
-            "label": F.log1p("next_count"),
-        }
-    )
-    if examples >= _MIN_EXAMPLES:
-        rows = LinearRegression(regParam=0.001, solver="normal").fit(rows.where(is_example)).transform(rows)
-    else:
-        rows = rows.withColumn("prediction", F.log1p("message_count"))
+    last = F.log1p("message_count")
+    inputs = {
+        "features": array_to_vector(F.array(*[F.log1p(name) for name in _SIGNALS])),
+        "label": F.log1p("next_count") - last,
+    }
+    # One example is known without any data: a silent channel stays silent.
+    silence = chat.sparkSession.range(1).select(*[F.lit(0).alias(name) for name in (*_SIGNALS, "next_count")])
+    known = signals.where(is_example).select(*silence.columns, F.lit(1.0).alias("weight"))
+    known = known.union(silence.withColumn("weight", F.lit(1 / (examples + 1))))
+    regression = LinearRegression(regParam=_PRIOR_EXAMPLES / (examples + 1), solver="normal", weightCol="weight")
+    rows = regression.fit(known.withColumns(inputs)).transform(signals.withColumns(inputs))
     return rows.where((slot >= cut) & (slot < signals.select(F.max(slot)).scalar())).select(
         "channel_name",
         slot_start(slot, CHART_WINDOW).alias("window_start"),
         "message_count",
         "next_count",
-        F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_count"),
+        F.greatest(F.expm1(last + F.col("prediction")), F.lit(0.0)).alias("predicted_count"),
     )
 
 

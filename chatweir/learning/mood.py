@@ -2,15 +2,16 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatweir.functions.text import is_blank, terms
 from chatweir.functions.times import CHART_WINDOW, slot_of, slot_start
 
-_VOCABULARY_SIZE = 2**17
-_SMOOTHING = 0.5
+# Every term counts. Hashing fixes the size of the model, however many terms there are.
+_HASHED_TERMS = 2**17
+_SMOOTHING = 0.1
 
 
 def labelled_messages(chat: DataFrame, labels: DataFrame) -> DataFrame:
@@ -24,7 +25,7 @@ def train(labelled: DataFrame) -> PipelineModel | None:
     moods = StringIndexer(inputCol="true_mood", outputCol="label").fit(labelled)
     if not moods.labels:
         return None
-    words = CountVectorizer(inputCol="words", outputCol="features", vocabSize=_VOCABULARY_SIZE, binary=True)
+    words = HashingTF(inputCol="words", outputCol="features", numFeatures=_HASHED_TERMS, binary=True)
     bayes = NaiveBayes(smoothing=_SMOOTHING, probabilityCol="", rawPredictionCol="")
     naming = IndexToString(inputCol="prediction", outputCol="mood", labels=moods.labels)
     return Pipeline(stages=[words, bayes, naming]).fit(_with_words(moods.transform(labelled)))

@@ -1,79 +1,116 @@
-"""Topics of chat, by latent Dirichlet allocation with one channel's day as a document.
+"""Topics of chat, by probabilistic latent semantic analysis with one channel's day as a document.
 
-A term counts once per sender and day, so that a flood makes no topic.
+Every term takes part, and the model is two tables, so no machine holds the vocabulary. A term counts
+once per sender and day, so that a flood makes no topic, and the less the more documents have it, so
+that small talk makes none either. From a random start the fit often leaves two subjects in one
+topic; it therefore starts from a clustering of the documents.
 """
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from itertools import combinations
+
+import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatweir.functions.text import terms
 from chatweir.functions.times import local_date
-from chatweir.session import materialize, materialize_with, spread
+from chatweir.operators.joins import join_lookup, with_group_totals
+from chatweir.operators.ordering import top_per_group
+from chatweir.session import materialize, materialize_with
 from chatweir.sources.landed import no_rows
 
 _DOCUMENT = ["channel_name", "local_date"]
 _MIXES = "channel_name string, local_date date, topic_no int, topic_share double, topic_terms array<string>"
 _TERMS_SHOWN = 10
+_SKETCH_WIDTH = 256
+_CLUSTERS_PER_TOPIC = 4
+
 
+def topic_mixes(chat: DataFrame, topics: int = 10, passes: int = 5, seed: int = 7) -> DataFrame:
+    """Each topic's share of each channel's local date with a term, and the terms that set the topic apart."""
+    uses = _weighted_terms(chat)
+    if uses.isEmpty():
+        return no_rows(chat.sparkSession, _MIXES)
 
-def topic_mixes(chat: DataFrame, topics: int = 10, vocabulary_size: int = 5_000, seed: int = 7) -> DataFrame:
-    """Each topic's share of each channel's local date, with the terms that describe the topic.
+    def divided(rows: DataFrame, odds: list[Column]) -> tuple[DataFrame, list[float]]:
+        """Each use with its weight divided among the topics by ``odds``, and each topic's total."""
+        parts = F.array(*[F.col("weight") * F.col("odds")[n] / F.col("all_odds") for n in range(topics)])
+        rows = rows.withColumns({"odds": F.array(*odds), "all_odds": sum(odds)})
+        rows, *totals = materialize_with(rows.select(*_DOCUMENT, "term", parts.alias("parts")), *sums)
+        return rows, totals
 
-    A day without any term of the vocabulary has equal shares.
-    """
+    sums = [F.sum(F.col("parts")[n]) for n in range(topics)]
+    seeded = join_lookup(uses, _clusters(uses, topics, seed), _DOCUMENT, salt_by="term")
+    parts, totals = divided(seeded, [(F.col("topic_no") == n).cast("double") + 0.1 / topics for n in range(topics)])
+    for _ in range(passes):
+        by_document = parts.groupBy(_DOCUMENT).agg(F.array(*sums).alias("mix"))
+        by_term = parts.groupBy("term").agg(F.array(*sums).alias("usage"))
+        with_mix = join_lookup(uses, by_document, _DOCUMENT, salt_by="term")
+        both = join_lookup(with_mix, by_term, ["term"], salt_by="channel_name")
+        parts, totals = divided(both, [F.col("mix")[n] * F.col("usage")[n] / totals[n] for n in range(topics)])
+
+    mixes = parts.groupBy(_DOCUMENT).agg(F.array(*[part / sum(sums) for part in sums]).alias("mix"))
+    descriptions = _descriptions(parts.groupBy("term").agg(F.array(*sums).alias("usage")), totals)
+    return (
+        mixes.select(*_DOCUMENT, F.posexplode("mix").alias("topic_no", "topic_share"))
+        .join(F.broadcast(descriptions), "topic_no")
+        .select(*_DOCUMENT, "topic_no", "topic_share", "topic_terms")
+    )
+
+
+def _weighted_terms(chat: DataFrame) -> DataFrame:
     counts = materialize(
         chat.dropna(subset=["channel_name", "ts"])
         .withColumns({"local_date": local_date("ts"), "term": F.explode(terms("msg"))})
         .groupBy(*_DOCUMENT, "term")
         .agg(F.count_distinct(F.xxhash64("nickname")).alias("senders"))
     )
-    vocabulary = _vocabulary(counts, vocabulary_size)
-    if vocabulary.isEmpty():
-        return no_rows(chat.sparkSession, _MIXES)
+    document_count = counts.select(_DOCUMENT).distinct().count()
+    # A term of one document, or of all, says nothing about what goes together. It gets the least weight.
+    telling = 0.1 + (1 - 1 / F.col("documents")) * F.log2(document_count / F.col("documents"))
+    weight = (F.log2(1 + F.col("senders")) * telling).alias("weight")
+    spread = with_group_totals(counts, ["term"], [F.count("*").alias("documents")], "channel_name")
+    return materialize(spread.select(*_DOCUMENT, "term", weight))
 
-    # With damped counts, the vocabulary bounds the size of even the busiest day's document.
-    damped = F.array_repeat("term", (F.log2("senders") + 1).cast("int"))
-    bag = F.flatten(F.collect_list(F.when(F.col("surplus").isNotNull(), damped))).alias("bag")
-    bags = materialize(counts.join(F.broadcast(vocabulary), "term", "left").groupBy(*_DOCUMENT).agg(bag))
-    vectorizer = CountVectorizer(inputCol="bag", outputCol="features").fit(bags)
-    documents = vectorizer.transform(spread(bags))
-    model = LDA(k=topics, seed=seed, maxIter=20, subsamplingRate=0.5, learningOffset=2.0).fit(documents)
-
-    # Terms hold no space, so one literal can carry them all.
-    words = F.split(F.lit(" ".join(vectorizer.vocabulary)), " ")
-    described = model.describeTopics(_TERMS_SHOWN).select(
-        F.col("topic").alias("topic_no"),
-        F.transform("termIndices", lambda index: words[index]).alias("topic_terms"),
-    )
-    share = F.when(F.col("share") > 0, F.col("share")).otherwise(1 / topics)
-    return (
-        model.transform(documents)
-        .select(*_DOCUMENT, F.posexplode(vector_to_array("topicDistribution")).alias("topic_no", "share"))
-        .join(F.broadcast(described), "topic_no")
-        .select(*_DOCUMENT, "topic_no", share.alias("topic_share"), "topic_terms")
-    )
 
+def _clusters(uses: DataFrame, topics: int, seed: int) -> DataFrame:
+    """A first ``topic_no`` for each document, by k-means over random projections of all its terms."""
+    code = F.xxhash64("term")
+    slots = uses.groupBy(*_DOCUMENT, F.pmod(code, _SKETCH_WIDTH).alias("slot"))
+    slots = slots.agg(F.sum(F.signum(code) * F.col("weight")).alias("value"))
+    sketches = slots.groupBy(_DOCUMENT).agg(F.map_from_entries(F.collect_list(F.struct("slot", "value"))).alias("map"))
+    dense = F.transform(F.lit(list(range(_SKETCH_WIDTH))), lambda slot: F.coalesce(F.col("map")[slot], F.lit(0.0)))
+    points = sketches.select(*_DOCUMENT, array_to_vector(dense).alias("raw"))
+    points = materialize(Normalizer(inputCol="raw", outputCol="features").transform(points).drop("raw"))
+    model = KMeans(k=_CLUSTERS_PER_TOPIC * topics, seed=seed, maxIter=10).fit(points)
+    topic_of = _united(np.array(model.clusterCenters()), model.summary.clusterSizes, topics)
+    return model.transform(points).select(*_DOCUMENT, F.lit(topic_of)[F.col("prediction")].alias("topic_no"))
 
-def _vocabulary(counts: DataFrame, size: int) -> DataFrame:
-    """The ``size`` terms that cluster most in particular documents; small talk only if none does.
-
-    A term's ``surplus`` is the pairs of its senders who met in one document, less half again as
-    many as chance would bring together.
-    """
-    senders = F.col("senders").cast("double")
-    lengths = counts.groupBy(*_DOCUMENT).agg(F.sum(senders).alias("length"))
-    chance_of_meeting = lengths.select(F.sum(F.col("length") ** 2) / F.sum("length") ** 2).scalar()
-    surplus = F.col("met") - 1.5 * chance_of_meeting * F.col("uses") * (F.col("uses") - 1) / 2
-    leading = (
-        counts.groupBy("term")
-        .agg(F.sum(senders).alias("uses"), F.sum(senders * (senders - 1) / 2).alias("met"))
-        .select("term", surplus.alias("surplus"))
-        .orderBy(F.desc("surplus"), "term")
-        .limit(size)
-    )
-    topical = F.col("surplus") > 2
-    leading, any_topical = materialize_with(leading, F.bool_or(topical))
-    return leading.where(topical) if any_topical else leading
+
+def _united(centres: np.ndarray, sizes: list[int], count: int) -> list[int]:
+    """The group of each cluster once Ward's rule has united them into ``count``."""
+    weights, groups = np.maximum(sizes[: len(centres)], 1), np.arange(len(centres))
+
+    def loss(pair: tuple[int, int]) -> float:
+        members = [groups == group for group in pair]
+        one, other = (np.average(centres[own], axis=0, weights=weights[own]) for own in members)
+        return np.sum((one - other) ** 2) / sum(1 / weights[own].sum() for own in members)
+
+    while len(set(groups)) > count:
+        kept, absorbed = min(combinations(np.unique(groups), 2), key=loss)
+        groups[groups == absorbed] = kept
+    return np.unique(groups, return_inverse=True)[1].tolist()
+
+
+def _descriptions(by_term: DataFrame, totals: list[float]) -> DataFrame:
+    """Each topic's terms that add most to its divergence from chat as a whole."""
+    overall = F.aggregate("usage", F.lit(0.0), lambda total, part: total + part) / sum(totals)
+    scored = by_term.select("term", overall.alias("overall"), F.posexplode("usage").alias("topic_no", "part"))
+    within = F.col("part") / F.lit(totals)[F.col("topic_no")]
+    telling_first = [(within * F.log(within / F.col("overall"))).desc(), "term"]
+    in_order = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
+    leading = top_per_group(scored, ["topic_no"], telling_first, _TERMS_SHOWN)
+    return leading.groupBy("topic_no").agg(in_order.alias("topic_terms"))

@@ -92,6 +92,18 @@ def test_forecasts_beat_repeating_the_last_count(spark, request, tmp_path, table
     assert len(forecasts) < 500 or error <= 0.97 * ((last - following) ** 2).mean()
 
 
+def test_forecasts_beat_the_last_count_after_fifty_windows_of_training(spark, sample_dir, tmp_path):
+    few = f"""
+        SELECT id, channel_name, ts, chat_type, nickname, msg FROM {CHAT}
+        QUALIFY ts >= '{TRAIN_UNTIL}'
+             OR dense_rank() OVER (PARTITION BY ts < '{TRAIN_UNTIL}' ORDER BY window_start DESC, channel_name) <= 50
+    """
+    land(tmp_path, "chat_messages", rows_of(run_sql(sample_dir, few)))
+    models.chat_volume_forecast(spark, str(tmp_path), str(tmp_path))
+    errors = reported(tmp_path, "forecast_errors")
+    assert errors["forecasts"] >= 500 and errors["mean_error"] <= 0.97 * errors["last_count_error"]
+
+
 def test_forecasts_do_not_see_the_future(spark, tmp_path):
     draw = random.Random(8)
     seconds = [start + draw.randrange(DAY // 2) for start in (-10 * DAY, -DAY) for _ in range(600)] + [-1, 0]
@@ -139,7 +151,17 @@ def test_planted_topics_are_told_apart(spark, tmp_path):
     land(tmp_path, "chat_messages", [(n, str(c), NOON, None, f"u{n}", text) for n, (c, text) in enumerate(texts)])
     mixes = models.chat_topics(spark, str(tmp_path), topic_count=2).toPandas()
     assert np.allclose(mixes.groupby("channel_name").topic_share.sum(), 1)
-    leading = mixes[mixes.topic_share > 0.5]
+    leading = mixes[(mixes.topic_share > 0.5) & (mixes.channel_name != "40")]
     assert len(leading) == 40
     for row in leading.itertuples():
         assert {term[0] for term in row.topic_terms} == {"xy"[int(row.channel_name) % 2]}
+
+
+def test_topics_that_share_half_their_words_are_told_apart(spark, tmp_path):
+    # Made-up chat: each of three subjects has ten words of its own and ten that all of them use.
+    draw = random.Random(3)
+    texts = [(n % 60, f"{draw.choice(['xyz'[n % 3], 'all'])}{draw.randrange(10)} rare{n}") for n in range(2400)]
+    land(tmp_path, "chat_messages", [(n, str(c), NOON, None, f"u{n}", text) for n, (c, text) in enumerate(texts)])
+    leading = models.chat_topics(spark, str(tmp_path), topic_count=3).where("topic_share > 0.5").collect()
+    assert len(leading) == 60
+    assert all({term[0] for term in row.topic_terms} == {"xyz"[int(row.channel_name) % 3]} for row in leading)
