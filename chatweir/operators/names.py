@@ -1,9 +1,9 @@
 """Channel names over time. Stored chat knows a channel only by name, and names change hands."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatweir.functions.times import MINUTE, slot_of
+from chatweir.functions.times import HOUR, MINUTE, slot_of
 from chatweir.operators.graphs import connected_components
 from chatweir.operators.joins import join_lookup, join_skewed, with_group_totals
 from chatweir.operators.listings import parse_answers
@@ -26,6 +26,23 @@ def current_names(lookups: DataFrame) -> DataFrame:
     return latest.select("channel_id", "channel_name")
 
 
+def with_name_at_receipt(items: DataFrame, found: DataFrame) -> DataFrame:
+    """Add the ``lookup_id``, ``fetched_at`` and ``channel_name`` that hold when an item is received.
+
+    That is the channel's last lookup in ``found`` up to then, or else its first one. They are null for
+    a channel without any. An item meets only the lookups that hold in its own hour.
+    """
+    next_at = F.lead("fetched_at").over(Window.partitionBy("channel_id").orderBy(_LOOKUP_ORDER))
+    is_first = F.row_number().over(Window.partitionBy("channel_id").orderBy(_LOOKUP_ORDER)) == 1
+    spans = found.distinct().withColumns({"since": F.when(~is_first, F.col("fetched_at")), "until": next_at})
+
+    hourly, hour = items.withColumn("hour", slot_of("received_at", HOUR)), F.col("hour")
+    in_hour = hour.between(*[F.coalesce(slot_of(edge, HOUR), hour) for edge in ("since", "until")])
+    spans = hourly.select("channel_id", "hour").distinct().join(spans, "channel_id").where(in_hour)
+    holds = F.expr("(since IS NULL OR received_at >= since) AND (until IS NULL OR received_at < until)")
+    return join_lookup(hourly, spans, ["channel_id", "hour"], "left", holds, "frame_id").drop("hour", "since", "until")
+
+
 def name_periods(lookups: DataFrame) -> DataFrame:
     """The periods ``[valid_from, valid_to)`` in which a channel bore a name; the last has no end.
 

@@ -20,7 +20,7 @@ def encode_records(
     record = F.struct(*[F.col(column).alias(key) for column, key in RECORD_KEYS.items()])
     pairs = [part for key, value in headers.items() for part in (F.lit(key), value.cast("string"))]
     return messages.select(
-        offset.cast("bigint").alias("topic_offset"),
+        offset.alias("topic_offset"),
         partition.cast("bigint").alias("topic_partition"),
         published_at.alias("published_at"),
         F.to_json(record, {"ignoreNullFields": "false"}).cast("binary").alias("payload"),

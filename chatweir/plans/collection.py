@@ -1,12 +1,14 @@
 """The collector's jobs: from raw socket frames to the topic, to text logs and to reports."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatweir.functions.transcript import log_line
 from chatweir.operators import frames, names
 from chatweir.operators.records import encode_records
-from chatweir.session import output_folder, spread
+from chatweir.session import materialize, output_folder, spread
 from chatweir.sources.landed import read_table, stream_table
 from chatweir.sources.outputs import write_dataset, write_lines
 from chatweir.sources.topic import open_topic
@@ -30,10 +32,25 @@ def collect_frames_to_topic(
     folder = output_folder(spark, output_dir)
     target = open_topic(topic, folder)
     source = stream_table(spark, data_dir, "chat_frames", rate_limit)
-    collector.collect(source, channel_names(spark, data_dir), target, f"{folder}/collector", interval)
+    collector.collect(source, partial(channel_names, spark, data_dir), target, f"{folder}/collector", interval)
     return collector.collected_messages(target.read(spark))
 
 
+def collect_with_live_lookups(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    topic: str | None = None,
+    interval: str | None = None,
+    rate_limit: int | None = None,
+) -> DataFrame:
+    """Publish each message under the name known at its time, and hold it while its channel has none."""
+    folder = output_folder(spark, output_dir)
+    source = stream_table(spark, data_dir, "chat_frames", rate_limit)
+    lookups = stream_table(spark, data_dir, "channel_lookups")
+    return collector.collect_and_hold(source, lookups, open_topic(topic, folder), folder, interval)
+
+
 def republish_chat_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, topic: str | None = None
 ) -> DataFrame:
@@ -48,7 +65,7 @@ def republish_chat_history(
 def write_chat_transcript(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write a readable log with one line per collected message, replacing the earlier one."""
     messages = frames.frames_to_chat(read_table(spark, data_dir, "chat_frames"), channel_names(spark, data_dir))
-    lines = messages.select("frame_id", "item_pos", log_line().alias("log_line"))
+    lines = materialize(messages.select("frame_id", "item_pos", log_line().alias("log_line")))
     write_lines(lines, "log_line", output_folder(spark, output_dir), "transcript")
     return lines
 
@@ -57,7 +74,7 @@ def write_strict_transcript(spark: SparkSession, data_dir: str, output_dir: str
     """Write a log of only the messages that name sender, text and time. It needs no channel names."""
     messages = frames.strict_items(read_table(spark, data_dir, "chat_frames"))
     line = log_line(with_channel=False).alias("log_line")
-    lines = messages.select("frame_id", "item_pos", "channel_id", line)
+    lines = materialize(messages.select("frame_id", "item_pos", "channel_id", line))
     write_lines(lines, "log_line", output_folder(spark, output_dir), "strict_transcript")
     return lines
 

@@ -5,6 +5,8 @@ what has arrived and returns its table. ``rate_limit`` bounds a batch: in record
 files. Unless a job says otherwise, neither the order of arrival nor the cut of batches matters.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chatweir.plans import catalog, collection
@@ -34,11 +36,11 @@ def stream_final_window_counts(
     topic: str | None = None,
     interval: str | None = None,
     rate_limit: int | None = None,
-    lateness: str = counts.MAX_LATENESS,
+    lateness_seconds: int = counts.USUAL_LATENESS,
 ) -> DataFrame:
-    """Append each five-minute count once, after waiting ``lateness`` for late records and no longer."""
+    """Keep the five-minute counts, mark those that are no longer expected to change, and count the exceptions."""
     envelopes = open_topic(topic, data_dir).stream(spark, rate_limit)
-    return counts.append_final_counts(envelopes, output_folder(spark, output_dir), interval, lateness)
+    return counts.keep_final_counts(envelopes, output_folder(spark, output_dir), interval, lateness_seconds)
 
 
 def stream_channel_totals(
@@ -127,7 +129,7 @@ def stream_relay_check(
     """Watch frames and topic together, to see whether each message is relayed within five seconds."""
     frames = stream_table(spark, data_dir, "chat_frames", rate_limit)
     envelopes = open_topic(topic, data_dir).stream(spark, rate_limit)
-    names = collection.channel_names(spark, data_dir)
+    names = partial(collection.channel_names, spark, data_dir)
     return relay.keep_relay_verdicts(frames, names, envelopes, output_folder(spark, output_dir), interval)
 
 

@@ -38,26 +38,36 @@ class Location:
         finally:
             stream.close()
 
-    def create_file(self, name: str, text: str) -> bool:
-        """Put a file in this folder whole or not at all. Return false if the name is taken."""
+    def create_file(self, name: str, text: str) -> "OwnFile | None":
+        """Put a file in this folder whole or not at all. Return it, or nothing if the name is taken."""
         draft, target = self / f"_draft-{uuid.uuid4().hex}", self / name
         if target.exists():
-            return False
+            return None
         stream = self._system.create(draft._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
         # HDFS refuses to rename onto a file; a local file system does not, so look once more.
-        return not target.exists() and self._system.rename(draft._path, target._path)
+        if target.exists() or not self._system.rename(draft._path, target._path):
+            return None
+        return OwnFile(self.spark, target.path)
 
     def new_folder(self, prefix: str) -> "OwnFolder":
         """Create a folder in this one, under a name that nobody has used."""
         return OwnFolder(self, prefix)
 
 
+class OwnFile(Location):
+    """A file that this run created. Nothing but such files and folders can be removed."""
+
+    def discard(self) -> None:
+        """Delete this file."""
+        self._system.delete(self._path, False)
+
+
 class OwnFolder(Location):
-    """A folder that this run created. It is the only kind from which anything can be removed."""
+    """A folder that this run created."""
 
     def __init__(self, parent: Location, prefix: str):
         self.name = f"{prefix}-{uuid.uuid4().hex}"
@@ -71,3 +81,8 @@ class OwnFolder(Location):
     def discard(self) -> None:
         """Delete this folder itself."""
         self._system.delete(self._path, True)
+
+    def publish_as(self, target: Location) -> None:
+        """Give this folder, once it is filled, its final name in one step."""
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise FileExistsError(target.path)

@@ -1,8 +1,8 @@
 """The chat topic: a Kafka topic, or a Parquet folder that stands in for one.
 
 Both carry envelopes of ``topic_partition``, ``topic_offset``, ``published_at``, ``payload`` and a map
-of ``headers``. A broker numbers its records itself. A folder keeps the position that the publisher
-gave each record, which has to be unique and the same in a replay.
+of ``headers``. A broker numbers its records itself. A folder keeps the positions of records that are
+published in bulk, and numbers those of a stream batch by batch.
 """
 
 from dataclasses import dataclass
@@ -10,14 +10,18 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from chatweir.session import spread
+from chatweir.operators.joins import join_lookup
+from chatweir.operators.ordering import number_rows
+from chatweir.session import cached, spread
 from chatweir.sources.files import Location
-from chatweir.sources.landed import SCHEMAS, stream_parquet, table_path
+from chatweir.sources.landed import SCHEMAS, no_rows, scan_parquet, stream_parquet, table_path
 
 ENVELOPE = f"{SCHEMAS['chat_topic']}, headers map<string, string>"
 
+_POSITION = ["topic_partition", "topic_offset"]
+_ENDS = "topic_partition bigint, last_offset bigint"
+
 
 class Topic(Protocol):
     """What the jobs need of a topic."""
@@ -28,11 +32,17 @@ class Topic(Protocol):
     def stream(self, spark: SparkSession, rate_limit: int | None = None) -> DataFrame:
         """The envelopes as a stream from the topic's start, in batches of at most ``rate_limit``."""
 
+    def stream_from_latest(self, spark: SparkSession, consumer: str, rate_limit: int | None = None) -> DataFrame:
+        """The stream without what the topic held when the consumer working in that folder first started."""
+
     def publish(self, envelopes: DataFrame) -> None:
-        """Add a batch of envelopes."""
+        """Add envelopes in bulk. A folder skips the positions that it holds already."""
+
+    def publish_batch(self, envelopes: DataFrame, batch_id: int) -> None:
+        """Add the batch of a stream, in the order of its ``topic_offset``, which may be of any sortable type.
 
-    def stream_writer(self, envelopes: DataFrame) -> DataStreamWriter:
-        """A writer, yet to be started, that publishes a stream of envelopes."""
+        A folder takes a replayed batch once and Kafka again. A folder can have only one such publisher.
+        """
 
 
 @dataclass(frozen=True)
@@ -42,18 +52,51 @@ class FolderTopic:
     path: str
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spread(spark.read.schema(ENVELOPE).parquet(self.path))
+        return spread(scan_parquet(spark, self.path, ENVELOPE))
 
     def stream(self, spark: SparkSession, rate_limit: int | None = None) -> DataFrame:
         return stream_parquet(spark, self.path, ENVELOPE, rate_limit)
 
+    def stream_from_latest(self, spark: SparkSession, consumer: str, rate_limit: int | None = None) -> DataFrame:
+        skipped = Location(spark, f"{consumer}/skipped")
+        if not skipped.exists():
+            if Location(spark, f"{consumer}/checkpoint").exists():
+                return self.stream(spark, rate_limit)
+            draft = Location(spark, consumer).new_folder("_draft")
+            ends = scan_parquet(spark, self.path, ENVELOPE).groupBy("topic_partition")
+            ends.agg(F.max("topic_offset").alias("last_offset")).write.parquet(draft.path, mode="append")
+            draft.publish_as(skipped)
+        ends = spark.read.schema(_ENDS).parquet(skipped.path)
+        marked = join_lookup(self.stream(spark, rate_limit), ends, ["topic_partition"], "left", salt_by="topic_offset")
+        return marked.where("last_offset IS NULL OR topic_offset > last_offset").drop("last_offset")
+
     def publish(self, envelopes: DataFrame) -> None:
-        if Location(envelopes.sparkSession, f"{self.path}/_spark_metadata").exists():
-            raise ValueError(f"a stream publishes to {self.path}; its readers would not see other files")
+        spark = envelopes.sparkSession
+        if Location(spark, self.path).names():
+            envelopes = envelopes.join(scan_parquet(spark, self.path, ENVELOPE), _POSITION, "left_anti")
         envelopes.write.parquet(self.path, mode="append")
 
-    def stream_writer(self, envelopes: DataFrame) -> DataStreamWriter:
-        return envelopes.writeStream.format("parquet").option("path", self.path)
+    def publish_batch(self, envelopes: DataFrame, batch_id: int) -> None:
+        # A batch is a folder that appears in one step. It also says where each partition ends after it.
+        spark, topic = envelopes.sparkSession, Location(envelopes.sparkSession, self.path)
+        segment, previous = (topic / f"batch-{number:09d}" for number in (batch_id, batch_id - 1))
+        if segment.exists():
+            return
+        if not batch_id and topic.names():
+            raise ValueError(f"{self.path} holds records of another publisher")
+        ends = spark.read.schema(_ENDS).parquet(f"{previous.path}/_state/ends") if batch_id else no_rows(spark, _ENDS)
+        with cached(envelopes):
+            numbered = number_rows(envelopes, _POSITION, "number")
+        news = numbered.groupBy("topic_partition").agg(F.min("number").alias("first"), F.count("*").alias("added"))
+        shares = news.join(ends, "topic_partition", "full").fillna({"last_offset": -1, "added": 0})
+        offset = F.col("last_offset") + 1 + F.col("number") - F.col("first")
+        placed = join_lookup(numbered, shares, ["topic_partition"], salt_by="number").withColumn("topic_offset", offset)
+
+        draft = topic.new_folder("_draft")
+        placed.select(envelopes.columns).write.parquet(draft.path, mode="append")
+        ends = shares.selectExpr("topic_partition", "last_offset + added AS last_offset")
+        ends.write.parquet(f"{draft.path}/_state/ends")
+        draft.publish_as(segment)
 
 
 @dataclass(frozen=True)
@@ -67,17 +110,25 @@ class KafkaTopic:
         return from_kafka(spark.read.format("kafka").options(**self._connection, subscribe=self.name).load())
 
     def stream(self, spark: SparkSession, rate_limit: int | None = None) -> DataFrame:
-        reader = spark.readStream.format("kafka").option("minPartitions", spark.sparkContext.defaultParallelism)
-        reader = reader.options(**self._connection, subscribe=self.name, startingOffsets="earliest")
-        if rate_limit is not None:
-            reader = reader.option("maxOffsetsPerTrigger", rate_limit)
-        return from_kafka(reader.load())
+        return self._stream(spark, self.stream_options("earliest", rate_limit))
+
+    def stream_from_latest(self, spark: SparkSession, consumer: str, rate_limit: int | None = None) -> DataFrame:
+        return self._stream(spark, self.stream_options("latest", rate_limit))
+
+    def stream_options(self, start: str, rate_limit: int | None) -> dict[str, str]:
+        """The options of Spark's Kafka source. A checkpoint goes before ``start``."""
+        limit = {} if rate_limit is None else {"maxOffsetsPerTrigger": str(rate_limit)}
+        return self._connection | {"subscribe": self.name, "startingOffsets": start} | limit
 
     def publish(self, envelopes: DataFrame) -> None:
         to_kafka(envelopes).write.format("kafka").options(**self._connection, topic=self.name).save()
 
-    def stream_writer(self, envelopes: DataFrame) -> DataStreamWriter:
-        return to_kafka(envelopes).writeStream.format("kafka").options(**self._connection, topic=self.name)
+    def publish_batch(self, envelopes: DataFrame, batch_id: int) -> None:
+        self.publish(envelopes)
+
+    def _stream(self, spark: SparkSession, options: dict[str, str]) -> DataFrame:
+        reader = spark.readStream.format("kafka").option("minPartitions", spark.sparkContext.defaultParallelism)
+        return from_kafka(reader.options(**options).load())
 
     @property
     def _connection(self) -> dict[str, str]:

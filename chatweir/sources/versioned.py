@@ -7,23 +7,27 @@ names the folders that make up the table. Until that file appears, readers see t
 
 import json
 import logging
+import re
 import time
-from collections import Counter
+from collections import defaultdict, deque
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chatweir.sources.files import Location, OwnFolder
+from chatweir.sources.files import Location, OwnFile, OwnFolder
 from chatweir.sources.landed import no_rows
 from chatweir.sources.outputs import gathered_by
 
 log = logging.getLogger(__name__)
 
 Partition = date | int | None
+Change = Callable[[DataFrame], DataFrame]
 
 MAX_ROWS_PER_FILE = 4_000_000
+# Of the version files that a run writes, it keeps this many, for readers that have just listed them.
+KEPT_VERSIONS = 10
 
 
 class ConcurrentChange(RuntimeError):
@@ -50,6 +54,7 @@ class VersionedTable:
         self._state = {"version": 0, "folders": [], "batch_id": -1}
         self._written: dict[str, OwnFolder] = {}
         self._replaced_at: dict[str, float] = {}
+        self._own_versions: deque[OwnFile] = deque()
 
     def exists(self) -> bool:
         """Whether any change has been committed."""
@@ -61,13 +66,16 @@ class VersionedTable:
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The rows as of now, of all partitions by default. Filters on the partition column prune too."""
-        return self._read(self._folders(partitions))
+        return self._read(self.folders(partitions))
 
-    def partitions(self, min_appends: int = 0) -> set[Partition]:
-        """The stored partitions that have been appended to at least so often since their last rewrite."""
-        folders = self._folders()
-        appends = Counter(_partition(folder) for folder in folders if folder.startswith("write=append"))
-        return {partition for partition in map(_partition, folders) if appends[partition] >= min_appends}
+    def folders(self, partitions: Collection[Partition] | None = None) -> list[str]:
+        """The folders under ``data/`` that make up the table, or some of its partitions."""
+        folders = self._latest()["folders"]
+        return [folder for folder in folders if partitions is None or _partition(folder) in partitions]
+
+    def partitions(self) -> set[Partition]:
+        """The partitions that hold rows."""
+        return set(map(_partition, self.folders()))
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that ``rows`` belong in."""
@@ -83,26 +91,30 @@ class VersionedTable:
         if not self.exists():
             self.append(gathered_by(rows, self.partition_by))
 
-    def rewrite(
-        self,
-        partitions: Collection[Partition],
-        change: Callable[[DataFrame], DataFrame],
-        batch_id: int | None = None,
-    ) -> None:
+    def rewrite(self, partitions: Collection[Partition], change: Change, batch_id: int | None = None) -> None:
         """Replace the rows of ``partitions`` by ``change(rows)``. Other files are not touched."""
-        if self._holds(batch_id) or not partitions:
-            return
-        replaced = self._folders(partitions)
-        rows = change(self._read(replaced))
-        if self.cluster_by:
-            rows = rows.orderBy(self.partition_by, *self.cluster_by)
-        else:
-            rows = gathered_by(rows, self.partition_by)
-        self._commit(self._write(rows, "rewrite"), replaced, batch_id)
+        if not self._holds(batch_id) and partitions:
+            self._replace(self.folders(partitions), change, "rewrite", batch_id)
+
+    def compact(self) -> None:
+        """Rewrite the partitions that have been appended to since their last rewrite into few files."""
+        appended = {_partition(folder) for folder in self.folders() if _tier(folder) is not None}
+        self.rewrite(appended, lambda rows: rows)
+
+    def merge_appends(self, fan_in: int, fold: Change = lambda rows: rows) -> None:
+        """Merge every ``fan_in`` appends to a partition into one, every ``fan_in`` of those again, and so on.
 
-    def compact(self, min_appends: int = 1) -> None:
-        """Rewrite the partitions that have piled up ``min_appends`` appends into few files."""
-        self.rewrite(self.partitions(min_appends), lambda rows: rows)
+        After n appends, a partition has O(log n) folders, and a row has been written O(log n) times.
+        """
+        tier = 0
+        while tier <= max((_tier(folder) or 0 for folder in self.folders()), default=0):
+            piles = defaultdict(list)
+            for folder in self._state["folders"]:
+                if _tier(folder) == tier:
+                    piles[_partition(folder)].append(folder)
+            tier += 1
+            if due := [folder for pile in piles.values() if len(pile) >= fan_in for folder in pile]:
+                self._replace(due, fold, f"merge{tier}")
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], batch_id: int | None = None) -> None:
         """Store ``rows`` in place of those with the same ``keys``, which must decide the partition."""
@@ -123,27 +135,28 @@ class VersionedTable:
             if time.monotonic() - replaced_at < grace_seconds:
                 continue
             del self._replaced_at[folder]
-            if folder in self._written:
-                self._written.pop(folder).remove(folder.rpartition("/")[2])
-            else:
+            if folder not in self._written:
                 log.warning("%s/%s is no longer part of the table and can be deleted", self._data.path, folder)
+            elif (written := self._written.pop(folder)) in self._written.values():
+                written.remove(folder.rpartition("/")[2])
+            else:
+                written.discard()
+
+    def _replace(self, folders: list[str], change: Change, kind: str, batch_id: int | None = None) -> None:
+        rows = change(self._read(folders))
+        if self.cluster_by:
+            rows = rows.orderBy(self.partition_by, *self.cluster_by)
+        else:
+            rows = gathered_by(rows, self.partition_by)
+        self._commit(self._write(rows, kind), folders, batch_id)
 
     def _latest(self) -> dict:
-        # A stream adds thousands of versions a day, so the newest is searched for instead of listed.
-        version, step = self._state["version"], 1
-        while step:
-            if (self._versions / f"{version + step}.json").exists():
-                version, step = version + step, step * 2
-            else:
-                step //= 2
+        numbers = (name.removesuffix(".json") for name in self._versions.names())
+        version = max(map(int, filter(str.isdigit, numbers)), default=0)
         if version > self._state["version"]:
             self._state = json.loads((self._versions / f"{version}.json").read_text())
         return dict(self._state)
 
-    def _folders(self, partitions: Collection[Partition] | None = None) -> list[str]:
-        folders = self._latest()["folders"]
-        return [folder for folder in folders if partitions is None or _partition(folder) in partitions]
-
     def _holds(self, batch_id: int | None) -> bool:
         if batch_id is None:
             return False
@@ -164,6 +177,8 @@ class VersionedTable:
         writer = rows.to(self.empty().schema).write.partitionBy(self.partition_by)
         writer.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).parquet(target.path, mode="append")
         folders = [f"{target.name}/{part}" for part in target.names()]
+        if not folders:
+            target.discard()
         self._written.update(dict.fromkeys(folders, target))
         return folders
 
@@ -177,8 +192,12 @@ class VersionedTable:
             state["folders"] = sorted(set(state["folders"]) - set(replaced)) + added
             if batch_id is not None:
                 state["batch_id"] = batch_id
-            if self._versions.create_file(f"{state['version']}.json", json.dumps(state)):
+            if created := self._versions.create_file(f"{state['version']}.json", json.dumps(state)):
+                self._state = state
                 self._replaced_at.update(dict.fromkeys(replaced, time.monotonic()))
+                self._own_versions.append(created)
+                if len(self._own_versions) > KEPT_VERSIONS:
+                    self._own_versions.popleft().discard()
                 return
         raise ConcurrentChange(self.path)
 
@@ -188,3 +207,9 @@ def _partition(folder: str) -> Partition:
     if text == "__HIVE_DEFAULT_PARTITION__":
         return None
     return int(text) if text.lstrip("-").isdigit() else date.fromisoformat(text)
+
+
+def _tier(folder: str) -> int | None:
+    """How often the appends in a folder have been merged; nothing for a rewrite."""
+    appended = re.match(r"write=(?:append|merge(\d+))-", folder)
+    return appended and int(appended[1] or 0)

@@ -1,50 +1,127 @@
-"""The collector: raw socket frames in, chat records on the topic out."""
+"""The collector: raw socket frames in, chat records on the topic out.
 
-from pyspark.sql import DataFrame
+The record has no room for a message's origin, so that travels in headers. In a folder topic, each
+collector has a partition, whose records are numbered without gaps. After a stop, a folder receives
+each record exactly once and Kafka at least once.
+"""
+
+import logging
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chatweir.functions.keys import key_bucket
 from chatweir.operators.frames import frame_items, items_to_chat, parse_frames
+from chatweir.operators.joins import join_lookup
+from chatweir.operators.names import looked_up_names, with_name_at_receipt
 from chatweir.operators.records import CONTENT, decode_records, encode_records
+from chatweir.session import cached, materialize_with
+from chatweir.sources.outputs import gathered_by, write_dataset
 from chatweir.sources.topic import Topic
-from chatweir.streaming.runner import run
+from chatweir.sources.versioned import VersionedTable
+from chatweir.streaming.runner import maintain, run
+
+log = logging.getLogger(__name__)
+
+_HELD = (
+    "frame_id bigint, item_pos int, channel_id string, shard bigint, received_at timestamp, "
+    "chat_type string, nickname string, msg string, bucket bigint"
+)
+_FOUND = "channel_id string, fetched_at timestamp, lookup_id bigint, channel_name string, bucket bigint"
 
 
 def collect(
-    frames: DataFrame, names: DataFrame, topic: Topic, checkpoint: str, interval: str | None = None
+    frames: DataFrame, names: Callable[[], DataFrame], topic: Topic, checkpoint: str, interval: str | None = None
 ) -> None:
-    """Publish every valid message of the ``frames`` stream, and log what did not parse.
+    """Publish every valid message of the ``frames`` stream under the channel ``names`` known in its batch.
 
-    Channel names are looked up once, at the start. The record has no room for a message's origin and
-    send time, so they travel as headers. After a stop, a folder receives each record exactly once
-    and Kafka at least once.
+    What does not parse is counted in the log, and so are the messages of channels without a name.
+    :func:`collect_and_hold` keeps those for later instead.
     """
+
+    def publish(items: DataFrame, batch_id: int) -> None:
+        name = F.col("channel_name")
+        messages, unnamed = materialize_with(items_to_chat(items, names(), "left"), F.count_if(name.isNull()))
+        if unnamed:
+            log.warning("batch %d: %d messages are not published, as their channels have no name", batch_id, unnamed)
+        envelopes = _envelopes(messages, F.col("received_at"), sent_ms=F.unix_millis("sent_at"))
+        topic.publish_batch(envelopes, batch_id)
+
+    run(_observed_items(frames).writeStream.foreachBatch(publish), checkpoint, interval)
+
+
+def collected_messages(envelopes: DataFrame) -> DataFrame:
+    """What :func:`collect` published, decoded together with its headers."""
+    sent_at = F.timestamp_millis(_header("sent_ms", "bigint")).alias("sent_at")
+    return decode_records(envelopes).select(*_origin(), *CONTENT, sent_at)
+
+
+def collect_and_hold(
+    frames: DataFrame, lookups: DataFrame, topic: Topic, folder: str, interval: str | None = None
+) -> DataFrame:
+    """Publish each message under the name known when it was received, and hold it while there is none.
+
+    Held messages are published with their channel's first name, at the time of that lookup. Return the
+    published messages and the held ones, whose number per channel is also written to ``held_counts``.
+    """
+    spark = frames.sparkSession
+    held = VersionedTable(spark, f"{folder}/held_messages", _HELD, "bucket")
+    known = VersionedTable(spark, f"{folder}/found_names", _FOUND, "bucket")
+    item_columns = held.empty().columns
+
+    def store(events: DataFrame, batch_id: int) -> None:
+        found = events.where("lookup_id IS NOT NULL").select(known.empty().columns)
+        known.append(gathered_by(found, "bucket"), batch_id)
+        named_channels = found.select("channel_id").distinct()
+        released = join_lookup(held.read(held.partitions_of(found)), named_channels, ["channel_id"], salt_by="frame_id")
+        items = events.where("frame_id IS NOT NULL").select(item_columns).union(released)
+
+        with cached(with_name_at_receipt(items, known.read().drop("bucket"))) as messages:
+            headers = {"channel_id": F.col("channel_id"), "lookup_id": F.col("lookup_id")}
+            topic.publish_batch(_envelopes(messages, F.greatest("received_at", "fetched_at"), **headers), batch_id)
+            waiting = messages.where("channel_name IS NULL").select(item_columns)
+
+            def still_held(rows: DataFrame) -> DataFrame:
+                return rows.join(named_channels, "channel_id", "left_anti").unionByName(waiting)
+
+            if reopened := held.partitions_of(released):
+                held.rewrite(reopened, still_held, batch_id)
+            else:
+                held.append(gathered_by(waiting, "bucket"), batch_id)
+
+    events = _observed_items(frames).where("fault IS NULL").unionByName(looked_up_names(lookups), True)
+    events = events.select("*", key_bucket("channel_id"))
+    waiting = maintain(held, events, lambda batch: batch, store, interval, beside=[known])
+    write_dataset(waiting.groupBy("channel_id").agg(F.count("*").alias("held_count")), folder, "held_counts")
+    published = decode_records(topic.read(spark)).select(
+        *_origin(), _header("channel_id"), _header("lookup_id", "bigint"), "channel_name", "published_at", *CONTENT[1:]
+    )
+    return published.unionByName(waiting.drop("shard", "received_at", "bucket"), allowMissingColumns=True)
+
+
+def _observed_items(frames: DataFrame) -> DataFrame:
     parsed = parse_frames(frames).observe(
         "frames", F.count("*").alias("read"), F.count_if(F.col("frame_kind") == "unreadable").alias("unreadable")
     )
-    items = frame_items(parsed).observe(
+    return frame_items(parsed.drop("frame")).observe(
         "items",
         F.count("*").alias("read"),
         F.count("fault").alias("dropped"),
         F.count_if(F.col("fault") == "bad_profile").alias("bad_profile"),
     )
-    frame_id, item_pos = F.col("frame_id"), F.col("item_pos")
-    # Frame and place in the frame give each record of a folder topic a position that a replay repeats.
-    envelopes = encode_records(
-        items_to_chat(items, names),
-        partition=item_pos,
-        offset=frame_id,
-        published_at=F.col("received_at"),
-        headers={"frame_id": frame_id, "item_pos": item_pos, "sent_ms": F.unix_millis("sent_at")},
-    )
-    run(topic.stream_writer(envelopes), checkpoint, interval)
 
 
-def collected_messages(envelopes: DataFrame) -> DataFrame:
-    """What :func:`collect` published, decoded together with its headers."""
-    headers = F.col("headers")
-    return decode_records(envelopes).select(
-        headers["frame_id"].cast("bigint").alias("frame_id"),
-        headers["item_pos"].cast("int").alias("item_pos"),
-        *CONTENT,
-        F.timestamp_millis(headers["sent_ms"].cast("bigint")).alias("sent_at"),
-    )
+def _envelopes(messages: DataFrame, published_at: Column, **headers: Column) -> DataFrame:
+    """Envelopes for the ``messages`` that have a channel name, in the order of their frames."""
+    origin = {name: F.col(name) for name in ("frame_id", "item_pos")}
+    named = messages.dropna(subset="channel_name")
+    return encode_records(named, F.col("shard"), F.struct(*origin), published_at, origin | headers)
+
+
+def _origin() -> list[Column]:
+    return [_header("frame_id", "bigint"), _header("item_pos", "int")]
+
+
+def _header(name: str, kind: str = "string") -> Column:
+    return F.col("headers")[name].cast(kind).alias(name)

@@ -3,31 +3,51 @@
 Each function maintains a table in ``folder`` and returns its rows once the stream ends.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatweir.functions.keys import key_bucket
 from chatweir.functions.senders import is_donation
-from chatweir.functions.times import CHART_WINDOW, INDEX_WINDOW, MINUTE, slot_of, slot_start
+from chatweir.functions.times import CHART_WINDOW, INDEX_WINDOW, MINUTE, shifted, slot_of, slot_start
 from chatweir.operators.activity import TOP, busiest_first
 from chatweir.operators.charts import window_counts
 from chatweir.operators.frames import valid_items
 from chatweir.operators.ordering import top_per_group
 from chatweir.operators.records import decode_records
 from chatweir.sources.versioned import VersionedTable
-from chatweir.streaming.runner import add_counts, hour_of, maintain, run, tidy
+from chatweir.streaming.ledger import Ledger
+from chatweir.streaming.runner import add_counts, hour_of, maintain
 
-MAX_LATENESS = "30 minutes"
+USUAL_LATENESS = 30 * MINUTE
 
-_WINDOW_COUNTS = (
-    "channel_name string, window_start timestamp, window_end timestamp, message_count bigint, hour bigint"
-)
-_CHAT_INDEX = "channel_id string, window_start timestamp, chat_index bigint, donation_count bigint, hour bigint"
+_WINDOW = ["channel_name", "window_start", "window_end"]
+_WINDOW_COUNTS = "channel_name string, window_start timestamp, window_end timestamp, message_count bigint"
 _SLIDING_COUNTS = "window_end timestamp, channel_name string, message_count bigint, hour bigint"
 _LEADERBOARD = "window_end timestamp, place int, channel_name string, message_count bigint, hour bigint"
-_TOTALS = (
-    "channel_name string, message_count bigint, donation_count bigint, "
-    "last_at timestamp, last_nickname string, last_msg string, bucket bigint"
+_LAST_RECORD = ["last_at", "topic_partition", "topic_offset", "last_nickname", "last_msg"]
+
+
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
+
+
+def _add_up_index(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("channel_id", "window_start").agg(*_sums("chat_index", "donation_count"))
+
+
+def _add_up_totals(rows: DataFrame) -> DataFrame:
+    last = F.max(F.struct(*_LAST_RECORD)).alias("last")
+    totals = rows.groupBy("channel_name").agg(*_sums("message_count", "donation_count"), last)
+    return totals.select("*", "last.*").drop("last")
+
+
+CHAT_INDEX = Ledger(
+    "chat_index", "channel_id string, window_start timestamp, chat_index bigint, donation_count bigint", _add_up_index
+)
+CHANNEL_TOTALS = Ledger(
+    "channel_totals",
+    "channel_name string, message_count bigint, donation_count bigint, last_at timestamp, "
+    "topic_partition bigint, topic_offset bigint, last_nickname string, last_msg string",
+    _add_up_totals,
 )
 
 
@@ -35,60 +55,50 @@ def keep_window_counts(
     envelopes: DataFrame, folder: str, interval: str | None = None, width: int = CHART_WINDOW
 ) -> DataFrame:
     """Every channel's counts per window, always equal to what the dashboard counts in stored chat."""
-    table = VersionedTable(envelopes.sparkSession, f"{folder}/window_counts", _WINDOW_COUNTS, "hour")
-    start, end = slot_start(F.col("slot"), width), slot_start(F.col("slot") + 1, width)
-
-    def prepare(batch: DataFrame) -> DataFrame:
-        return window_counts(decode_records(batch), width).select(
-            "channel_name", start.alias("window_start"), end.alias("window_end"), "message_count", hour_of(start)
-        )
+    table = VersionedTable(envelopes.sparkSession, f"{folder}/window_counts", f"{_WINDOW_COUNTS}, hour bigint", "hour")
 
     def store(counts: DataFrame, batch_id: int) -> None:
-        add_counts(table, counts, ["channel_name", "window_start", "window_end"], batch_id)
+        add_counts(table, counts, _WINDOW, batch_id)
 
-    return maintain(table, envelopes, prepare, store, interval).drop("hour")
+    return maintain(table, envelopes, lambda batch: _counted(batch, width), store, interval).drop("hour")
 
 
-def append_final_counts(
-    envelopes: DataFrame, folder: str, interval: str | None = None, lateness: str = MAX_LATENESS
+def keep_final_counts(
+    envelopes: DataFrame, folder: str, interval: str | None = None, lateness: int = USUAL_LATENESS
 ) -> DataFrame:
-    """Each window's counts, written once to plain Parquet when the topic is ``lateness`` past its end.
+    """The counts of :func:`keep_window_counts`, for readers that must know when to take one.
 
-    This is for readers that cannot take corrections: a record that comes later still is not counted.
-    :func:`keep_window_counts` has no such limit.
+    A window ``is_final`` once a window that starts ``lateness`` seconds after its end has a record.
+    Records that come later still are counted all the same, and ``late_count`` says how many they were.
     """
-    path = f"{folder}/final_window_counts"
-    counts = (
-        decode_records(envelopes)
-        .dropna(subset="channel_name")
-        .withWatermark("ts", lateness)
-        .groupBy("channel_name", F.window("ts", f"{CHART_WINDOW} seconds"))
-        .count()
-        .select("channel_name", "window.*", "count")
-        .toDF("channel_name", "window_start", "window_end", "message_count")
-    )
-    run(counts.writeStream.format("parquet").option("path", path), f"{path}/_checkpoint", interval)
-    return envelopes.sparkSession.read.schema(counts.schema).parquet(path)
+    schema = f"{_WINDOW_COUNTS}, late_count bigint, hour bigint"
+    table = VersionedTable(envelopes.sparkSession, f"{folder}/final_window_counts", schema, "hour")
+
+    def is_final() -> Column:
+        newest_hour = table.read(sorted(table.partitions())[-1:])
+        return shifted("window_end", lateness) <= newest_hour.select(F.max("window_start")).scalar()
+
+    def store(counts: DataFrame, batch_id: int) -> None:
+        late = F.when(is_final(), F.col("message_count")).otherwise(0)
+        add_counts(table, counts.withColumn("late_count", late), _WINDOW, batch_id)
+
+    counts = maintain(table, envelopes, lambda batch: _counted(batch, CHART_WINDOW), store, interval)
+    return counts.drop("hour").withColumn("is_final", is_final())
 
 
 def keep_chat_index(frames: DataFrame, folder: str, interval: str | None = None) -> DataFrame:
     """Every channel's messages and donations per ten seconds of send time, which only frames tell."""
-    table = VersionedTable(frames.sparkSession, f"{folder}/chat_index", _CHAT_INDEX, "hour")
     start = slot_start(slot_of("sent_at", INDEX_WINDOW), INDEX_WINDOW)
 
-    def prepare(batch: DataFrame) -> DataFrame:
+    def entries(batch: DataFrame) -> DataFrame:
         return (
             valid_items(batch)
             .dropna(subset="sent_at")
             .groupBy("channel_id", start.alias("window_start"))
             .agg(F.count("*").alias("chat_index"), F.count_if(is_donation()).alias("donation_count"))
-            .select("*", hour_of("window_start"))
         )
 
-    def store(counts: DataFrame, batch_id: int) -> None:
-        add_counts(table, counts, ["channel_id", "window_start"], batch_id)
-
-    return maintain(table, frames, prepare, store, interval).drop("hour")
+    return CHAT_INDEX.keep(frames, entries, folder, interval)
 
 
 def keep_leaderboard(envelopes: DataFrame, folder: str, interval: str | None = None, top: int = TOP) -> DataFrame:
@@ -113,39 +123,23 @@ def keep_leaderboard(envelopes: DataFrame, folder: str, interval: str | None = N
         hours = add_counts(counts, news, ["window_end", "channel_name"], batch_id)
         changed = counts.read().where(F.col("hour").isin(hours))
         boards.rewrite(hours, lambda _: top_per_group(changed, ["window_end"], busiest_first(), top), batch_id)
-        tidy(counts)
 
-    return maintain(boards, envelopes, prepare, store, interval).drop("hour")
+    return maintain(boards, envelopes, prepare, store, interval, beside=[counts]).drop("hour")
 
 
 def keep_channel_totals(envelopes: DataFrame, folder: str, interval: str | None = None) -> DataFrame:
-    """Every channel's message and donation counts, with its latest message.
+    """Every channel's message and donation counts, with its latest message."""
 
-    One row per channel does not grow with time, so here Spark's state store does the counting.
-    """
-    table = VersionedTable(envelopes.sparkSession, f"{folder}/channel_totals", _TOTALS, "bucket")
-    totals = (
-        decode_records(envelopes)
-        .groupBy("channel_name")
-        .agg(
-            F.count("*").alias("message_count"),
-            F.count_if(is_donation()).alias("donation_count"),
-            F.max(F.struct("published_at", "topic_partition", "topic_offset", "nickname", "msg")).alias("last"),
-        )
-    )
+    def entries(batch: DataFrame) -> DataFrame:
+        counts = {"message_count": F.lit(1), "donation_count": F.when(is_donation(), 1).otherwise(0)}
+        names = {"published_at": "last_at", "nickname": "last_nickname", "msg": "last_msg"}
+        return _add_up_totals(decode_records(batch).withColumns(counts).withColumnsRenamed(names))
 
-    def prepare(changed: DataFrame) -> DataFrame:
-        return changed.select(
-            "channel_name",
-            "message_count",
-            "donation_count",
-            F.col("last.published_at").alias("last_at"),
-            F.col("last.nickname").alias("last_nickname"),
-            F.col("last.msg").alias("last_msg"),
-            key_bucket("channel_name"),
-        )
+    return CHANNEL_TOTALS.keep(envelopes, entries, folder, interval).drop("topic_partition", "topic_offset")
 
-    def store(changed: DataFrame, batch_id: int) -> None:
-        table.upsert(changed, ["channel_name"], batch_id)
 
-    return maintain(table, totals, prepare, store, interval).drop("bucket")
+def _counted(envelopes: DataFrame, width: int) -> DataFrame:
+    start, end = slot_start(F.col("slot"), width), slot_start(F.col("slot") + 1, width)
+    return window_counts(decode_records(envelopes), width).select(
+        "channel_name", start.alias("window_start"), end.alias("window_end"), "message_count", hour_of(start)
+    )

@@ -4,33 +4,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatweir.functions.keys import same_keys
+from chatweir.functions.times import DAY, slot_of
 from chatweir.operators.frames import valid_items
+from chatweir.operators.joins import join_lookup
 from chatweir.sources.outputs import gathered_by
 from chatweir.sources.versioned import VersionedTable
-from chatweir.streaming.runner import hour_of, maintain
+from chatweir.streaming.ledger import stored_near
+from chatweir.streaming.runner import maintain
+
+# Senders' clocks can say anything, so their days share a fixed ring of partitions.
+_RING_DAYS = 64
 
 _MESSAGES = (
     "channel_id string, uid string, sent_at timestamp, chat_type string, nickname string, msg string, "
-    "hour bigint"
+    "sent_ms bigint, ring_day bigint"
 )
 
 
 def keep_unique_messages(frames: DataFrame, folder: str, interval: str | None = None) -> DataFrame:
     """Append the messages of ``frames`` that the table in ``folder`` does not hold yet.
 
-    A repeat has the send time of its original, so it is looked for in that hour alone, however late
-    it comes. Messages without a send time cannot be recognised and are all kept.
+    A repeat has the send time of its original, so it is compared only with the stored messages of that
+    millisecond, however late it comes. Messages without a send time cannot be recognised and are all kept.
     """
-    table = VersionedTable(frames.sparkSession, f"{folder}/unique_messages", _MESSAGES, "hour")
+    table = VersionedTable(frames.sparkSession, f"{folder}/unique_messages", _MESSAGES, "ring_day", ["sent_ms"])
+    sent = F.col("sent_ms")
 
     def prepare(batch: DataFrame) -> DataFrame:
-        return valid_items(batch).select("*", hour_of("sent_at")).select(table.empty().columns)
+        placed = valid_items(batch).withColumn("ring_day", F.pmod(slot_of("sent_at", DAY), _RING_DAYS))
+        return placed.select(table.empty().columns)
 
     def store(messages: DataFrame, batch_id: int) -> None:
-        timed = messages.dropna(subset="sent_at").distinct()
-        seen = table.read(table.partitions_of(messages) - {None})
+        timed = messages.where(sent.isNotNull()).distinct()
+        near = stored_near(table, "sent_ms", messages, sent, sent)
+        seen = join_lookup(near, messages.select(sent).distinct(), ["sent_ms"])
         unseen = timed.join(seen, same_keys(timed, seen, timed.columns), "left_anti")
-        fresh = unseen.unionByName(messages.where(F.col("sent_at").isNull()))
-        table.append(gathered_by(fresh, "hour"), batch_id)
+        table.append(gathered_by(unseen.unionByName(messages.where(sent.isNull())), "ring_day"), batch_id)
 
-    return maintain(table, frames, prepare, store, interval).drop("hour")
+    return maintain(table, frames, prepare, store, interval).drop("sent_ms", "ring_day")

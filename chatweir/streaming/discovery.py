@@ -3,19 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatweir.functions.keys import key_bucket
 from chatweir.operators.catalog import unseen_channels, with_followers
 from chatweir.operators.listings import LISTING_ORDER, flatten_listings
 from chatweir.operators.ordering import first_per_group
 from chatweir.session import materialize
-from chatweir.sources.versioned import VersionedTable
-from chatweir.streaming.runner import maintain
+from chatweir.streaming.ledger import Ledger
 
-_DISCOVERED = (
+_ORDER = ["first_seen_at", *LISTING_ORDER]
+
+DISCOVERED_CHANNELS = Ledger(
+    "discovered_channels",
     "channel_id string, first_seen_at timestamp, channel_name string, viewer_count bigint, "
-    "follower_count bigint, page_id bigint, item_pos int, bucket bigint"
+    "follower_count bigint, page_id bigint, item_pos int",
+    lambda rows: first_per_group(rows, ["channel_id"], _ORDER),
 )
-_ORDER = ["first_seen_at", *LISTING_ORDER]
 
 
 def keep_discovered_channels(
@@ -25,21 +26,17 @@ def keep_discovered_channels(
 
     A stored row gives way only to a still earlier listing on a page that arrives late.
     """
-    table = VersionedTable(pages.sparkSession, f"{folder}/discovered_channels", _DISCOVERED, "bucket")
     followers = materialize(followers)
 
-    def prepare(batch: DataFrame) -> DataFrame:
+    def entries(batch: DataFrame) -> DataFrame:
         listings = flatten_listings(batch).drop("live_title").withColumnRenamed("round_at", "first_seen_at")
         earliest = first_per_group(listings.dropna(subset="channel_id"), ["channel_id"], _ORDER)
-        stored = table.read().select("channel_id", F.struct(*_ORDER).alias("stored"))
+        stored = DISCOVERED_CHANNELS.read(batch.sparkSession, folder)
         news = (
             unseen_channels(earliest, catalog)
-            .join(stored, "channel_id", "left")
+            .join(stored.select("channel_id", F.struct(*_ORDER).alias("stored")), "channel_id", "left")
             .where(F.col("stored").isNull() | (F.struct(*_ORDER) < F.col("stored")))
         )
-        return with_followers(news.drop("stored"), followers).select("*", key_bucket("channel_id"))
-
-    def store(news: DataFrame, batch_id: int) -> None:
-        table.upsert(news, ["channel_id"], batch_id)
+        return with_followers(news.drop("stored"), followers)
 
-    return maintain(table, pages, prepare, store, interval).drop(*LISTING_ORDER, "bucket")
+    return DISCOVERED_CHANNELS.keep(pages, entries, folder, interval).drop(*LISTING_ORDER)

@@ -1,7 +1,6 @@
 """Who is there and who has gone quiet: chatters' sessions and silent collector connections.
 
-Both tables hold spans, which a late event may lengthen or unite. A span is filed under the last
-hour in which an event could still change it, so a batch reopens only the hours from its oldest event on.
+Both tables hold spans, which a late event may lengthen or unite.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -12,40 +11,40 @@ from chatweir.operators.chatters import chatter_messages
 from chatweir.operators.records import decode_records
 from chatweir.operators.spans import merge_spans, partial_spans
 from chatweir.sources.versioned import Partition, VersionedTable
+from chatweir.streaming.ledger import Ledger
 from chatweir.streaming.runner import hour_of, maintain
 
 SESSION_GAP = 10 * MINUTE
 SILENCE_LIMIT = 5 * MINUTE
 
-_SESSIONS = (
-    "channel_name string, nickname string, first_at timestamp, last_at timestamp, "
-    "message_count bigint, hour bigint"
-)
+_VISITOR = ["channel_name", "nickname"]
+_SESSIONS = "channel_name string, nickname string, first_at timestamp, last_at timestamp, message_count bigint"
 _SILENCES = (
     "shard bigint, channel_id string, heard_from timestamp, frame_count bigint, "
     "silent_from timestamp, resumed_at timestamp, alert boolean, hour bigint"
 )
 
 
+def session_ledger(gap: int = SESSION_GAP) -> Ledger:
+    """The table of visits. Its entries are spans, which fold into sessions in any order."""
+
+    def unite(spans: DataFrame) -> DataFrame:
+        sessions = merge_spans(spans.withColumnRenamed("message_count", "event_count"), _VISITOR, gap)
+        return sessions.withColumnRenamed("event_count", "message_count")
+
+    return Ledger("sessions", _SESSIONS, unite)
+
+
 def keep_sessions(
     envelopes: DataFrame, folder: str, interval: str | None = None, gap: int = SESSION_GAP
 ) -> DataFrame:
     """Each chatter's visits to each channel, open ones included. Over ``gap`` quiet seconds end one."""
-    table = VersionedTable(envelopes.sparkSession, f"{folder}/sessions", _SESSIONS, "hour")
-    visitor = ["channel_name", "nickname"]
 
-    def prepare(batch: DataFrame) -> DataFrame:
-        return partial_spans(chatter_messages(decode_records(batch)), visitor, "published_at", gap)
-
-    def store(news: DataFrame, batch_id: int) -> None:
-        def unite(stored: DataFrame) -> DataFrame:
-            spans = stored.drop("hour").withColumnRenamed("message_count", "event_count").unionByName(news)
-            sessions = merge_spans(spans, visitor, gap).withColumnRenamed("event_count", "message_count")
-            return sessions.select("*", hour_of(shifted("last_at", gap)))
-
-        table.rewrite(_reopened(table, news), unite, batch_id)
+    def entries(batch: DataFrame) -> DataFrame:
+        spans = partial_spans(chatter_messages(decode_records(batch)), _VISITOR, "published_at", gap)
+        return spans.withColumnRenamed("event_count", "message_count")
 
-    return maintain(table, envelopes, prepare, store, interval).drop("hour")
+    return session_ledger(gap).keep(envelopes, entries, folder, interval)
 
 
 def keep_silence_alerts(
@@ -55,6 +54,7 @@ def keep_silence_alerts(
 
     A row of the table is a stretch of frames and the silence after it. The silence after a
     connection's last frame becomes an ``alert`` once the newest frame of any connection is far enough on.
+    A row is filed under the last hour in which a frame could still change it.
     """
     table = VersionedTable(frames.sparkSession, f"{folder}/silences", _SILENCES, "hour")
     connection = ["shard", "channel_id"]

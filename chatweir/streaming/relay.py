@@ -1,59 +1,69 @@
 """Checking that each collected message reaches the topic within the promised time."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatweir.functions.times import shifted
 from chatweir.operators.audits import RELAY_SECONDS, with_relay_time
-from chatweir.operators.frames import frames_to_chat
+from chatweir.operators.frames import items_to_chat, valid_items
 from chatweir.operators.records import CONTENT, decode_records
 from chatweir.sources.outputs import gathered_by
 from chatweir.sources.versioned import VersionedTable
-from chatweir.streaming.runner import hour_of, maintain, tidy
+from chatweir.streaming.ledger import stored_near
+from chatweir.streaming.runner import hour_of, maintain
 
 _CONTENT = ", ".join(f"{name} string" for name in CONTENT)
-_RECORDS = f"{_CONTENT}, published_at timestamp, hour bigint"
+_RECORDS = f"{_CONTENT}, published_at timestamp, second bigint, hour bigint"
 _VERDICTS = (
-    f"frame_id bigint, item_pos int, {_CONTENT}, received_at timestamp, "
-    "relayed_at timestamp, on_time boolean, hour bigint"
+    f"frame_id bigint, item_pos int, {_CONTENT}, received_at timestamp, relayed_at timestamp, "
+    "second bigint, hour bigint"
 )
+_MESSAGE = ["frame_id", "item_pos", *CONTENT, "received_at", "second", "hour"]
 
 
 def keep_relay_verdicts(
     frames: DataFrame,
-    names: DataFrame,
+    names: Callable[[], DataFrame],
     envelopes: DataFrame,
     folder: str,
     interval: str | None = None,
     seconds: int = RELAY_SECONDS,
 ) -> DataFrame:
-    """One verdict per collected message, revised whenever a late record proves it wrong.
+    """One verdict per collected message, under the channel ``names`` that are known in its batch.
 
     Either side may come first. Records are therefore stored as well, under every hour whose messages
-    they could relay, and a batch revises the hours in which either side has news.
+    they could relay. A batch appends the verdicts on its own messages, and a second verdict on each
+    stored message that one of its records relays sooner. The sooner one counts.
     """
-    spark = frames.sparkSession
-    records = VersionedTable(spark, f"{folder}/relayed_records", _RECORDS, "hour")
-    verdicts = VersionedTable(spark, f"{folder}/relay_verdicts", _VERDICTS, "hour")
+    spark, second = frames.sparkSession, F.col("second")
+    records = VersionedTable(spark, f"{folder}/relayed_records", _RECORDS, "hour", ["second"])
+    verdicts = VersionedTable(spark, f"{folder}/relay_verdicts", _VERDICTS, "hour", ["second"])
 
-    heard = frames_to_chat(frames, names).select(
-        "frame_id", "item_pos", *CONTENT, "received_at", hour_of("received_at")
-    )
+    heard = valid_items(frames).drop("frame")
+    heard = heard.select("*", F.unix_seconds("received_at").alias("second"), hour_of("received_at"))
     hours = F.sequence(hour_of(shifted("published_at", -seconds)), hour_of("published_at"))
-    relayed = decode_records(envelopes).select(*CONTENT, "published_at", F.explode(hours).alias("hour"))
+    relayed = decode_records(envelopes).select(
+        *CONTENT, "published_at", F.unix_seconds("published_at").alias("second"), F.explode(hours).alias("hour")
+    )
 
     def store(events: DataFrame, batch_id: int) -> None:
-        messages = events.where(F.col("frame_id").isNotNull()).select(heard.columns)
-        published = events.where(F.col("frame_id").isNull()).select(relayed.columns)
+        messages = items_to_chat(events.where("frame_id IS NOT NULL").select(heard.columns), names()).select(_MESSAGE)
+        published = events.where("frame_id IS NULL").select(relayed.columns)
         records.append(gathered_by(published.distinct(), "hour"), batch_id)
-        touched = verdicts.partitions_of(messages) | (verdicts.partitions_of(published) & verdicts.partitions())
 
-        def revise(stored: DataFrame) -> DataFrame:
-            return with_relay_time(stored.select(heard.columns).union(messages), records.read(touched), seconds)
-
-        verdicts.rewrite(touched, revise, batch_id)
-        tidy(records)
+        first = with_relay_time(messages, stored_near(records, "second", messages, second, second + seconds), seconds)
+        waiting = _soonest(stored_near(verdicts, "second", published, second - seconds, second))
+        revised = with_relay_time(waiting.withColumnRenamed("relayed_at", "before"), published, seconds)
+        sooner = revised.where("on_time AND (before IS NULL OR relayed_at < before)").drop("before")
+        verdicts.append(gathered_by(first.unionByName(sooner), "hour"), batch_id)
 
     events = heard.unionByName(relayed, allowMissingColumns=True)
-    checked = maintain(verdicts, events, lambda batch: batch, store, interval)
-    return checked.select("frame_id", "item_pos", "channel_name", "relayed_at", "on_time")
+    checked = maintain(verdicts, events, lambda batch: batch, store, interval, _soonest, [records])
+    on_time = F.col("relayed_at").isNotNull().alias("on_time")
+    return checked.select("frame_id", "item_pos", "channel_name", "relayed_at", on_time)
+
+
+def _soonest(verdicts: DataFrame) -> DataFrame:
+    return verdicts.groupBy(_MESSAGE).agg(F.min("relayed_at").alias("relayed_at"))

@@ -1,25 +1,26 @@
 """Running a stream, and folding its batches into a table.
 
 Chat arrives late by any amount, and a watermark would drop it. Without one, Spark's state store
-never forgets. The jobs in this package therefore keep their state in the table they maintain,
-divided by hour: a batch reads and rewrites only the hours that it touches.
+never forgets. The jobs in this package therefore keep their state in the table they maintain.
+Small counts are divided by hour, and a batch rewrites the hours that it touches. Tables with a row
+per message, visit or channel are only appended to (:mod:`chatweir.streaming.ledger`).
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from chatweir.functions.times import HOUR, MINUTE, slot_of
 from chatweir.session import cached
-from chatweir.sources.versioned import Partition, VersionedTable
+from chatweir.sources.versioned import Change, ConcurrentChange, Partition, VersionedTable
 
 log = logging.getLogger(__name__)
 
 # Replaced files stay this long for readers that are still on an earlier version.
 READER_GRACE_SECONDS = 10 * MINUTE
-APPENDS_PER_COMPACTION = 30
+APPENDS_PER_COMPACTION = 8
 _REPORT_SECONDS = 5
 
 
@@ -54,24 +55,36 @@ def maintain(
     prepare: Callable[[DataFrame], DataFrame],
     store: Callable[[DataFrame, int], object],
     interval: str | None = None,
+    fold: Change = lambda rows: rows,
+    beside: Sequence[VersionedTable] = (),
 ) -> DataFrame:
-    """Call ``store(prepare(batch), batch_id)`` for every batch; return the table as it is then.
+    """Call ``store(prepare(batch), batch_id)`` for every batch; return the table, folded, as it is then.
 
+    The table and those kept ``beside`` it are tidied after each batch and swept when the stream ends.
     The checkpoint lies inside the table's folder, because neither is valid without the other.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with cached(prepare(batch)) as news:
             store(news, batch_id)
-        tidy(table)
+        tidy(table, fold)
+        for other in beside:
+            tidy(other)
 
-    run(stream.writeStream.outputMode("update").foreachBatch(handle), f"{table.path}/checkpoint", interval)
-    return table.read()
+    try:
+        run(stream.writeStream.foreachBatch(handle), f"{table.path}/checkpoint", interval)
+    finally:
+        for kept in (table, *beside):
+            kept.sweep()
+    return fold(table.read())
 
 
-def tidy(table: VersionedTable) -> None:
+def tidy(table: VersionedTable, fold: Change = lambda rows: rows) -> None:
     """Keep a stream's table from piling up small files and replaced ones."""
-    table.compact(APPENDS_PER_COMPACTION)
+    try:
+        table.merge_appends(APPENDS_PER_COMPACTION, fold)
+    except ConcurrentChange:
+        log.info("another job has rewritten the appends to %s first", table.path)
     table.sweep(READER_GRACE_SECONDS)
 
 

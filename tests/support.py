@@ -38,6 +38,18 @@ def record(offset: int, seconds: float, channel: str = "lofi", nickname: str = "
     return offset, 0, at(seconds), json.dumps(payload).encode()
 
 
+def frame(frame_id: int, seconds: float, channel: str = "c", shard: int = 0, items: int = 1) -> tuple:
+    """A made-up chat frame of messages by different senders, sent and received ``seconds`` after noon."""
+    sent = int(at(seconds).timestamp() * 1000)
+    body = [{"uid": f"u{n}", "profile": '{"nickname": "kim"}', "msg": "gg", "msgTime": sent} for n in range(items)]
+    return frame_id, channel, shard, at(seconds), json.dumps({"cmd": 93101, "bdy": body})
+
+
+def lookup(lookup_id: int, seconds: float, channel: str = "c", name: str = "lofi") -> tuple:
+    """A made-up successful name lookup."""
+    return lookup_id, channel, at(seconds), 200, json.dumps({"content": {"channelName": name}})
+
+
 def arrow_table(schema: str, rows: Iterable[tuple]) -> pa.Table:
     fields = {name: _ARROW_TYPES[kind] for name, kind in (part.split() for part in schema.split(","))}
     return pa.Table.from_pylist([dict(zip(fields, row, strict=True)) for row in rows], pa.schema(fields))

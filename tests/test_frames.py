@@ -15,6 +15,7 @@ from chatweir.functions.transcript import log_line
 from chatweir.operators import frames
 from chatweir.operators.documents import with_json
 from chatweir.operators.records import CONTENT, decode_records, encode_records
+from chatweir.operators.sketches import lag_quantiles
 from chatweir.sources.topic import FolderTopic, KafkaTopic, from_kafka, open_topic, to_kafka
 from tests.support import NOON, assert_same_rows, at, plan_of, rows_of, table_of
 
@@ -35,7 +36,7 @@ ITEMS = [
     ({"uid": "u", "profile": "[1]", "msgTime": 1}, "bad_profile", False),
     ({"profile": KIM, "msg": "a", "msgTime": 1}, ("kim", "a"), False),
     ({"uid": "u", "profile": KIM, "msg": "a"}, ("kim", "a"), False),
-    ({"uid": "u", "profile": KIM, "msg": "a", "msgTime": 2**62}, ("kim", "a"), False),
+    ({"uid": "u", "profile": KIM, "msg": "a", "msgTime": 2**62}, ("kim", "a"), True),
     ('{"uid": "anonymous"}', "not_object", False),
     (None, "not_object", False),
 ]
@@ -63,6 +64,12 @@ def test_strict_rules_fill_in_no_defaults(one_frame):
     assert_same_rows(frames.strict_items(one_frame).select("item_pos"), expected)
 
 
+def test_a_wrong_clock_still_gives_an_exact_lag(spark):
+    items = [{"msg": "a", "msgTime": millis} for millis in (-(2**62), 2**62, None)]
+    lags = lag_quantiles(frames.valid_items(landed(spark, json.dumps({"cmd": 93101, "bdy": items})))).first()
+    assert (lags.message_count, lags.max_lag_ms) == (2, int(NOON.timestamp()) * 1000 + 2**62)
+
+
 def test_frames_without_chat_give_no_items(spark):
     texts = ["{bad", None, '{"cmd": 0}', '{"cmd": 93101}', '{"cmd": 93101, "bdy": []}', '{"cmd": 1, "bdy": [{}]}']
     assert frames.frame_items(frames.parse_frames(landed(spark, *texts))).isEmpty()
@@ -92,6 +99,7 @@ def test_parsing_agrees_with_a_strict_parser_on_damaged_text(spark):
     whole = '{"b": [1, {"c": null}], "a": "x\\n\\u00e9y", "d": true}'
     draw = random.Random(3)
     texts = [whole[:end] for end in range(len(whole) + 1)] + [whole[start:] for start in range(len(whole))]
+    texts += [whole + tail for tail in (",null]", ',"a"]', ",1] junk", "]", ",[1", f",{whole}")]
     for _ in range(3000):
         place = draw.randrange(len(whole) + 1)
         texts.append(whole[:place] + draw.choice(["", *"{}[],:\"'\\\n0x "]) + whole[place + draw.randrange(2) :])
@@ -129,6 +137,7 @@ def test_envelopes_survive_the_columns_of_kafka(spark):
 
 def test_topic_locations():
     assert open_topic("kafka://a:9092,b:9092/chat", "data") == KafkaTopic("a:9092,b:9092", "chat")
+    assert KafkaTopic("a:9092", "chat").stream_options("latest", 5)["startingOffsets"] == "latest"
     assert open_topic(None, "data/") == FolderTopic("data/chat_topic.parquet")
     with pytest.raises(ValueError):
         open_topic("kafka://a:9092", "data")
