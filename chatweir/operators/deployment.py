@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatweir.functions.times import MINUTE, slot_of
+from chatweir.functions.times import HOUR, MINUTE, shifted, slot_of
 from chatweir.operators.catalog import CHANNEL_VALUES, MIN_FOLLOWERS, is_eligible
 from chatweir.operators.documents import with_json
+from chatweir.operators.listings import first_listings, flatten_listings
 from chatweir.operators.ordering import first_per_group, number_rows
+from chatweir.session import materialize
 
 _LIST = (
     "array<struct<channelId: string, channelName: string, concurrentUserCount: bigint, followerCount: bigint>>"
@@ -86,3 +88,57 @@ def collector_load(files: DataFrame, opened: DataFrame, frames: DataFrame) -> Da
     )
     planned = files.select("shard").join(listed, "shard", "left")
     return planned.join(heard.join(traffic, "shard"), "shard", "full").fillna(0)
+
+
+def changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Whether each collector must ``open``, ``keep`` or ``close`` a channel to get from ``old`` to ``new`` openings."""
+    sides = [
+        opened.select("shard", "channel_id", F.col("shard_pos").alias(name))
+        for opened, name in ((old, "old_pos"), (new, "new_pos"))
+    ]
+    kind = F.when(F.col("old_pos").isNull(), "open").when(F.col("new_pos").isNull(), "close").otherwise("keep")
+    return (
+        sides[0]
+        .unionByName(sides[1], allowMissingColumns=True)
+        .groupBy("shard", "channel_id")
+        .agg(F.min("old_pos").alias("old_pos"), F.min("new_pos").alias("new_pos"))
+        .withColumn("change_kind", kind)
+    )
+
+
+def live_coverage(files: DataFrame, opened: DataFrame, pages: DataFrame, frames: DataFrame) -> DataFrame:
+    """Per crawl round and collector: its live channels, their viewers, and the ids it hears nothing of for an hour.
+
+    Those ids are null for a crawl round outside the time that the ``frames`` cover. Any frame counts as
+    heard. An hour from any moment meets two clock hours, whose first and last frames tell all.
+    """
+    connection = ["shard", "channel_id"]
+    heard = materialize(
+        frames.groupBy(*connection, slot_of("received_at", HOUR).alias("hour")).agg(
+            F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at")
+        )
+    )
+    hour, start = slot_of("round_at", HOUR), F.col("round_at")
+    within = (F.col("last_at") >= start) & (F.col("first_at") < shifted(start, HOUR))
+    live = (
+        first_listings(flatten_listings(pages))
+        .join(opened.select(connection).distinct(), "channel_id")
+        .withColumn("hour", F.explode(F.array(hour, hour + 1)))
+        .join(heard, [*connection, "hour"], "left")
+        .groupBy("round_at", *connection, "viewer_count")
+        .agg((F.count_if(within) == 0).alias("unheard"))
+    )
+    # The crawl schedule bounds the number of crawl rounds, so each collector's row can carry them all.
+    schedule = pages.select(F.collect_set("round_at")).scalar()
+    grid = files.select("shard", schedule.alias("schedule")).select("shard", F.explode("schedule").alias("round_at"))
+    covered = start.between(heard.select(F.min("first_at")).scalar(), heard.select(F.max("last_at")).scalar())
+    return (
+        live.unionByName(grid, allowMissingColumns=True)
+        .groupBy("round_at", "shard")
+        .agg(
+            F.count("channel_id").alias("live_channels"),
+            F.coalesce(F.sum("viewer_count"), F.lit(0)).alias("viewer_total"),
+            F.sort_array(F.collect_list(F.when(F.col("unheard"), F.col("channel_id")))).alias("unheard_ids"),
+        )
+        .withColumn("unheard_ids", F.when(covered, F.col("unheard_ids")))
+    )

@@ -74,7 +74,7 @@ def refresh_channel_catalog(
     """Refresh the snapshot and append its unseen channels to the catalog kept in ``output_dir``.
 
     That catalog starts as a copy of the landed one, or empty without one. Each merge that finds
-    something adds a partition, and ``is_new`` marks the rows of those.
+    something adds a partition, and ``is_new`` marks the rows of this one.
     """
     folder = output_folder(spark, output_dir)
     snapshot = refresh_live_snapshot(spark, data_dir, folder)
@@ -86,10 +86,11 @@ def refresh_channel_catalog(
     followers = latest_follower_counts(spark, data_dir)
     additions = catalog.catalog_additions(stored.read(), snapshot, followers, once_per_id)
     added = additions.count()
+    merge_no = max(stored.partitions(), default=0) + 1
     if added:
-        stored.append(additions.withColumn("merge_no", F.lit(max(stored.partitions(), default=0) + 1)))
+        stored.append(additions.withColumn("merge_no", F.lit(merge_no)))
     log.info("added %d channels to the catalog", added)
-    return stored.read().withColumn("is_new", F.col("merge_no") > 0).drop("merge_no")
+    return stored.read().withColumn("is_new", F.col("merge_no") == merge_no).drop("merge_no")
 
 
 def catalog_refresh_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 
 from chatweir.operators import deployment, listings, sharding
 from chatweir.operators.catalog import MIN_FOLLOWERS, with_followers
+from chatweir.operators.joins import join_lookup
+from chatweir.operators.ordering import number_rows
 from chatweir.operators.sharding import SHARD_COUNT
 from chatweir.plans import catalog
 from chatweir.session import output_folder
 from chatweir.sources import channel_lists
 from chatweir.sources.landed import read_table, scan_table
+from chatweir.sources.outputs import write_dataset
 
 log = logging.getLogger(__name__)
 
-_SHARDS_NAMED = 50
-
 
 def build_shard_files(
     spark: SparkSession,
@@ -28,7 +29,7 @@ def build_shard_files(
     """Replace the collectors' lists by a follower-balanced split of the catalog's larger channels."""
     folder = output_folder(spark, output_dir)
     channels = read_table(spark, data_dir, "channel_catalog")
-    channel_lists.write_shards(sharding.assign_shards(channels, shards, min_followers), folder)
+    channel_lists.write_shards(sharding.assign_shards(channels, shards, min_followers), spark.range(shards), folder)
     return channel_lists.read_shards(spark, folder)
 
 
@@ -63,7 +64,7 @@ def listings_to_collectors_end_to_end(
     viewers = listings.total_viewers(channel_lists.read_snapshot(spark, folder)).first()
     log.info("the snapshot has %d viewers", viewers.total_viewers)
 
-    channel_lists.write_shards(sharding.assign_shards(channels, shards, min_followers), folder)
+    channel_lists.write_shards(sharding.assign_shards(channels, shards, min_followers), spark.range(shards), folder)
     written = channel_lists.read_shards(spark, folder)
     for summary in sharding.summarize_shards(written, shards).take(shards):
         log.info("shard summary: %s", summary.asDict())
@@ -71,22 +72,46 @@ def listings_to_collectors_end_to_end(
 
 
 def collector_channel_lists(
-    spark: SparkSession, data_dir: str, shard: int | None = None, list_files: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    shard: int | None = None,
+    list_files: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """The channels that each collector, or only ``shard``, opens from its deployed list.
 
-    The lists are the landed ``shard_files``, or the JSON files in the folder ``list_files``.
+    The lists are the landed ``shard_files``, or the JSON files in the folder ``list_files``. Those that
+    do not parse are all written to the table ``unreadable_lists``.
     """
     files = _list_files(spark, data_dir, list_files)
     if shard is not None:
         files = files.where(F.col("shard") == shard)
-    unreadable = deployment.parse_lists(files).where(F.col("entries").isNull())
-    if count := unreadable.count():
-        named = [row.shard for row in unreadable.select("shard").orderBy("shard").take(_SHARDS_NAMED)]
-        log.warning("%d shard files do not parse, among them those of shards %s", count, named)
+    _report_unreadable(files, output_folder(spark, output_dir))
     return _opened(files).drop("viewer_count")
 
 
+def redeploy_collectors(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    list_files: str | None = None,
+    min_followers: int = MIN_FOLLOWERS,
+) -> DataFrame:
+    """Write a freshly balanced list for every deployed collector, and tell what each must open, keep or close."""
+    folder = output_folder(spark, output_dir)
+    # The deployed lists may be the very files that are about to be replaced.
+    deployed = number_rows(_list_files(spark, data_dir, list_files), ["shard"], "number")
+    _report_unreadable(deployed, folder)
+
+    channels = read_table(spark, data_dir, "channel_catalog")
+    assigned = sharding.assign_shards(channels, max(deployed.count(), 1), min_followers)
+    assigned = assigned.withColumn("number", F.col("shard") + 1).drop("shard")
+    assigned = join_lookup(assigned, deployed.select("number", "shard"), ["number"], salt_by="seq")
+    channel_lists.write_shards(assigned, deployed.select("shard"), folder)
+    written = channel_lists.read_list_files(spark, channel_lists.shards_path(folder))
+    return deployment.changes(_opened(deployed), _opened(written))
+
+
 def catalog_from_lists(spark: SparkSession, data_dir: str, list_files: str | None = None) -> DataFrame:
     """Make a catalog of JSON channel lists, to import one kept by hand or to restore a lost one."""
     return deployment.as_catalog(deployment.list_entries(_list_files(spark, data_dir, list_files)))
@@ -98,6 +123,12 @@ def shard_coverage_audit(spark: SparkSession, data_dir: str, min_followers: int
     return deployment.coverage(opened, read_table(spark, data_dir, "channel_catalog"), min_followers)
 
 
+def collector_live_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each crawl round and collector: the live channels and viewers it covers, and those it never hears."""
+    files, pages = read_table(spark, data_dir, "shard_files"), read_table(spark, data_dir, "live_pages")
+    return deployment.live_coverage(files, _opened(files), pages, scan_table(spark, data_dir, "chat_frames"))
+
+
 def shard_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each collector's real traffic, beside the channels and followers that were meant to predict it."""
     files = read_table(spark, data_dir, "shard_files")
@@ -110,5 +141,11 @@ def _list_files(spark: SparkSession, data_dir: str, list_files: str | None) -> D
     return read_table(spark, data_dir, "shard_files")
 
 
+def _report_unreadable(files: DataFrame, folder: str) -> None:
+    unreadable = deployment.parse_lists(files).where(F.col("entries").isNull()).select("shard")
+    if count := write_dataset(unreadable, folder, "unreadable_lists").count():
+        log.warning("%d shard files do not parse; they are listed in %s/unreadable_lists", count, folder)
+
+
 def _opened(files: DataFrame) -> DataFrame:
     return sharding.opened_channels(deployment.list_entries(files))

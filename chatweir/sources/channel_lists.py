@@ -27,26 +27,46 @@ def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return entries.withColumnsRenamed(_COLUMN_NAMES)
 
 
-def write_shards(assigned: DataFrame, folder: str) -> None:
-    """Replace all shard lists. Shard N is the JSON Lines under ``shards/shard=N``, in list order."""
-    entries = assigned.select(*JSON_NAMES, "seq", "shard_pos", "shard").withColumnsRenamed(JSON_NAMES)
+def write_shards(assigned: DataFrame, shards: DataFrame, folder: str) -> None:
+    """Replace all lists. Each of the one-column ``shards`` gets one file under ``shards/shard=N``.
+
+    The file holds one JSON array, as a collector loads it: an entry per line, in list order, and none
+    for an empty shard. Its lines stream through one task, and no list is ever held as a whole.
+    """
+    entry = F.struct(*[F.col(column).alias(name) for column, name in JSON_NAMES.items()], "seq", "shard_pos")
+    comma = F.when(F.col("shard_pos") > 1, ",").otherwise("")
+    entries = assigned.select("shard", "shard_pos", F.concat(comma, F.to_json(entry, {"ignoreNullFields": "false"})))
+    brackets = shards.select("*", F.stack(F.lit(2), F.lit(0), F.lit("["), F.lit(None), F.lit("]")))
     (
-        entries.orderBy("shard", "shard_pos")
+        entries.union(brackets)
+        .repartition("shard")
+        .sortWithinPartitions("shard", F.asc_nulls_last("shard_pos"))
+        .drop("shard_pos")
         .write.partitionBy("shard")
         .option("partitionOverwriteMode", "static")
-        .json(f"{folder}/shards", mode="overwrite", ignoreNullFields=False)
+        .mode("overwrite")
+        .text(shards_path(folder))
     )
 
 
+def shards_path(folder: str) -> str:
+    return f"{folder}/shards"
+
+
 def read_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The lists that :func:`write_shards` left in ``folder``. A filter on ``shard`` opens only that list."""
-    entries = spark.read.json(f"{folder}/shards", schema=_SHARDS, mode="FAILFAST")
+    entries = spark.read.json(shards_path(folder), schema=_SHARDS, mode="FAILFAST", multiLine=True)
     return entries.withColumnsRenamed(_COLUMN_NAMES).select(
         "seq", "shard", "shard_pos", "channel_id", "channel_name", "viewer_count", "follower_count"
     )
 
 
 def read_list_files(spark: SparkSession, path: str) -> DataFrame:
-    """Hand-kept JSON arrays as ``(shard, body)``. The last number in a file's name is its shard."""
-    number = F.regexp_extract("_metadata.file_name", r"(\d+)\D*$", 1).try_cast("bigint")
-    return spark.read.text(path, wholetext=True).select(number.alias("shard"), F.col("value").alias("body"))
+    """Files of JSON arrays as ``(shard, body)``.
+
+    A file's shard is that of its folder ``shard=N`` or, if it is kept by hand, the last number in its name.
+    """
+    in_folder = F.regexp_extract("_metadata.file_path", r"/shard=(-?\d+)/[^/]*$", 1).try_cast("bigint")
+    in_name = F.regexp_extract("_metadata.file_name", r"(\d+)\D*$", 1).try_cast("bigint")
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    return files.select(F.coalesce(in_folder, in_name).alias("shard"), F.col("value").alias("body"))

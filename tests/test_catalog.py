@@ -62,9 +62,32 @@ def test_shard_files_can_be_read_alone_and_are_replaced(spark, tmp_path):
     shards.build_shard_files(spark, str(tmp_path), str(tmp_path), shards=4)
     shards.build_shard_files(spark, str(tmp_path), str(tmp_path), shards=2, min_followers=5002)
     assert sorted(path.name for path in tmp_path.glob("shards/shard=*")) == ["shard=0", "shard=1"]
-    text = "".join(path.read_text("utf-8") for path in sorted(tmp_path.glob("shards/shard=0/*.json")))
-    assert text.startswith('{"channelName":"방송","channelId":"id7","concurrentUserCount":null,"followerCount":5007')
-    assert [json.loads(line)["channelId"] for line in text.splitlines()] == ["id7", "id4", "id3"]
+    (text,) = [path.read_text("utf-8") for path in tmp_path.glob("shards/shard=0/part-*")]
+    assert '{"channelName":"방송","channelId":"id7","concurrentUserCount":null,"followerCount":5007' in text
+    assert [entry["channelId"] for entry in json.loads(text)] == ["id7", "id4", "id3"]
+
+
+def test_every_shard_gets_a_list_that_its_collector_can_load(spark, tmp_path):
+    land(tmp_path, "channel_catalog", [(n, f"id{n}", "line\nbreak", None, 5000 + n) for n in range(3)])
+    shards.build_shard_files(spark, str(tmp_path), str(tmp_path))
+    lists = [json.loads(path.read_text("utf-8")) for path in sorted(tmp_path.glob("shards/shard=*/part-*"))]
+    assert list(map(len, lists)) == [1, 1, 1, *[0] * 7]
+    opened = shards.collector_channel_lists(spark, "", list_files=str(tmp_path / "shards"))
+    assert_same_rows(opened, [(2 - n, 1, f"id{n}", "line\nbreak", 5000 + n) for n in range(3)])
+
+
+def test_redeploying_over_the_new_lists_changes_nothing(spark, awkward_dir, tmp_path):
+    first = shards.redeploy_collectors(spark, awkward_dir, str(tmp_path)).where("new_pos IS NOT NULL").collect()
+    again = shards.redeploy_collectors(spark, awkward_dir, str(tmp_path), list_files=str(tmp_path / "shards"))
+    assert first
+    assert_same_rows(again, [(row.shard, row.channel_id, row.new_pos, row.new_pos, "keep") for row in first])
+
+
+def test_all_unreadable_lists_are_reported(spark, tmp_path):
+    # The lists are cut off on purpose.
+    land(tmp_path, "shard_files", [(n, "[" if n else "[]") for n in range(80)])
+    shards.collector_channel_lists(spark, str(tmp_path), output_dir=str(tmp_path))
+    assert_same_rows(spark.read.parquet(str(tmp_path / "unreadable_lists")), [(n,) for n in range(1, 80)])
 
 
 def test_one_collectors_list_is_read_from_hand_kept_files(spark, tmp_path, caplog):
@@ -74,7 +97,7 @@ def test_one_collectors_list_is_read_from_hand_kept_files(spark, tmp_path, caplo
     opened = shards.collector_channel_lists(spark, "", shard=3, list_files=str(tmp_path))
     assert_same_rows(opened, [(3, n + 2, f"id{n}", None, None) for n in range(99)])
     assert shards.collector_channel_lists(spark, "", shard=4, list_files=str(tmp_path)).isEmpty()
-    assert "1 shard files do not parse, among them those of shards [4]" in caplog.text
+    assert "1 shard files do not parse" in caplog.text
 
 
 def test_snapshot_is_replaced_and_failed_pages_are_reported(spark, data, tmp_path, caplog):
@@ -103,3 +126,4 @@ def test_catalog_starts_empty_and_only_new_channels_cause_a_write(spark, data, t
     land(data, "live_pages", [page(3, 1, "y", "z")])
     merged = catalog.refresh_channel_catalog(spark, str(data), str(tmp_path))
     assert_same_rows(merged.select("seq", "channel_id"), [(1, "x"), (2, "y"), (3, "y"), (4, "z")])
+    assert_same_rows(merged.where("is_new").select("channel_id"), [("z",)])
