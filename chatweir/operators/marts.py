@@ -4,16 +4,53 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatweir.functions.senders import is_chatter, is_donation
-from chatweir.functions.times import HOUR, local_date, shifted, slot_of
+from chatweir.functions.times import HOUR, MINUTE, local_date, shifted, slot_of, slot_start
 from chatweir.operators.chatters import chatter_messages
 from chatweir.operators.joins import join_lookup
 from chatweir.operators.listings import first_listings
+from chatweir.operators.ordering import top_per_group
+from chatweir.session import materialize
 
 LISTING_LIFETIME = 2 * HOUR
 
 
-def with_live_show(messages: DataFrame, listings: DataFrame, lifetime: int = LISTING_LIFETIME) -> DataFrame:
-    """Add the ``live_date`` and ``live_title`` of the channel's latest listing before each message.
+def with_live_show(messages: DataFrame, listings: DataFrame) -> DataFrame:
+    """Add the ``live_date`` and ``live_title`` of the channel's latest listing before each message."""
+    matched = _with_listing(messages, listings)
+    return matched.select(*messages.columns, local_date("round_at").alias("live_date"), "live_title")
+
+
+def show_recaps(items: DataFrame, listings: DataFrame, shows: DataFrame) -> DataFrame:
+    """Messages, donations, chatters and the busiest minute of each of the ``shows`` that has chat.
+
+    Messages are counted per minute and sender first, and only these counts are matched to shows.
+    """
+    show = ["channel_id", "first_round", "last_round", "live_title", "peak_viewers"]
+    messages = items.select("frame_id", "channel_id", "received_at", "chat_type", "uid", "anonymous")
+    chatter, minute = F.when(~F.col("anonymous"), F.col("uid")), slot_of("received_at", MINUTE)
+    counts = (
+        _with_listing(messages, listings)
+        .dropna(subset="round_at")
+        .groupBy("channel_id", "round_at", minute.alias("minute"), chatter.alias("chatter"))
+        .agg(F.count("*").alias("messages"), F.count_if(is_donation()).alias("donations"))
+    )
+    listed = listings.select("channel_id", "round_at").distinct().join(shows.select(show), "channel_id")
+    listed = listed.where(F.col("round_at").between(F.col("first_round"), F.col("last_round")))
+    counts = materialize(join_lookup(counts, listed, ["channel_id", "round_at"], salt_by="chatter"))
+
+    totals = counts.groupBy(show).agg(
+        F.sum("messages").alias("message_count"),
+        F.sum("donations").alias("donation_count"),
+        F.count_distinct("chatter").alias("chatter_count"),
+    )
+    minutes = counts.groupBy("channel_id", "first_round", slot_start(F.col("minute"), MINUTE).alias("peak_minute"))
+    minutes = minutes.agg(F.sum("messages").alias("peak_minute_count"))
+    peaks = top_per_group(minutes, show[:2], [F.desc("peak_minute_count"), "peak_minute"], 1)
+    return totals.join(peaks.drop("place"), show[:2])
+
+
+def _with_listing(messages: DataFrame, listings: DataFrame, lifetime: int = LISTING_LIFETIME) -> DataFrame:
+    """Add the ``round_at`` and ``live_title`` of the listing that holds when each message is received.
 
     A listing holds until the channel's next one, and at most ``lifetime`` seconds. These spans are
     disjoint and are filed under each hour they touch, so the as-of join is an equi-join in which a
@@ -28,8 +65,7 @@ def with_live_show(messages: DataFrame, listings: DataFrame, lifetime: int = LIS
     )
     hourly = messages.withColumn("hour", slot_of("received_at", HOUR))
     during = (F.col("received_at") >= F.col("round_at")) & (F.col("received_at") < F.col("until"))
-    matched = join_lookup(hourly, shows, ["channel_id", "hour"], "left", during)
-    return matched.select(*messages.columns, local_date("round_at").alias("live_date"), "live_title")
+    return join_lookup(hourly, shows, ["channel_id", "hour"], "left", during, salt_by="frame_id")
 
 
 def chatter_days(chat: DataFrame) -> DataFrame:

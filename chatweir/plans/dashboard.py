@@ -4,8 +4,9 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chatweir.functions.times import local_days, moment
 from chatweir.operators import charts, search, suggestions
-from chatweir.session import output_folder, spread
+from chatweir.session import materialize, output_folder, spread
 from chatweir.sources.chat_table import read_chat
 from chatweir.sources.landed import read_table
 from chatweir.sources.outputs import write_dataset
@@ -15,7 +16,8 @@ _WORD_INDEX = "word_index"
 
 def recent_counts(spark: SparkSession, data_dir: str, channel: str, as_of: datetime | None = None) -> DataFrame:
     """A channel's message counts in the five windows completed last before ``as_of``, by default now."""
-    return charts.recent_counts(read_chat(spark, data_dir), channel, as_of)
+    as_of = moment(as_of)
+    return charts.recent_counts(read_chat(spark, data_dir, charts.chart_span(as_of)), channel, as_of)
 
 
 def channel_history(spark: SparkSession, data_dir: str, channel: str) -> DataFrame:
@@ -41,7 +43,8 @@ def message_search(
 
 def search_dates(spark: SparkSession, data_dir: str, keyword: str, first_day: date, last_day: date) -> DataFrame:
     """The messages of all channels that hold a literal keyword, from one local date to another."""
-    found = search.date_range_search(read_chat(spark, data_dir), keyword, first_day, last_day)
+    chat = read_chat(spark, data_dir, local_days(first_day, last_day))
+    found = search.date_range_search(chat, keyword, first_day, last_day)
     return search.displayed(found, "id", "channel_name")
 
 
@@ -69,7 +72,7 @@ def channel_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_search_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the word index, ordered so that a lookup by channel and term skips most of it."""
-    index = search.word_index(spread(read_chat(spark, data_dir))).sortWithinPartitions("channel_name", "term")
+    index = materialize(search.word_index(spread(read_chat(spark, data_dir)))).orderBy("channel_name", "term")
     return write_dataset(index, output_folder(spark, output_dir), _WORD_INDEX)
 
 

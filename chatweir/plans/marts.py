@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatweir.functions.times import local_date, local_days, utc_date
-from chatweir.operators import frames, marts
+from chatweir.operators import frames, listings, marts
 from chatweir.operators.audits import STORED_CONTENT
 from chatweir.operators.records import CONTENT, decode_records
 from chatweir.operators.search import stored_between
@@ -37,25 +37,37 @@ def chat_log_enriched(spark: SparkSession, data_dir: str, output_dir: str | None
     return written.drop("collected_on")
 
 
+def show_chat_recap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recap each live show's chat beside its title and audience."""
+    pages = read_table(spark, data_dir, "live_pages")
+    items = frames.valid_items(read_table(spark, data_dir, "chat_frames"))
+    return marts.show_recaps(items, materialize(listings.flatten_listings(pages)), listings.live_runs(pages))
+
+
 def chatter_daily_mart(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, day: date | None = None
 ) -> DataFrame:
     """Write the mart in which people look up their own chat; with ``day``, rebuild that local date only."""
-    chat = read_chat(spark, data_dir)
-    if day is not None:
-        chat = stored_between(chat, *local_days(day, day))
     folder = output_folder(spark, output_dir)
-    return write_dates(marts.chatter_days(chat), folder, "chatter_days", "local_date", "nickname")
+    if day is None:
+        chat = read_chat(spark, data_dir)
+    else:
+        chat = stored_between(read_chat(spark, data_dir, local_days(day, day)), *local_days(day, day))
+    return write_dates(marts.chatter_days(chat), folder, "chatter_days", "local_date", "nickname", only=day)
 
 
 def channel_daily_mart_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, topic: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    topic: str | None = None,
+    since: date | None = None,
 ) -> DataFrame:
     """Build the daily channel statistics from stored chat, and bring them up to date from the topic.
 
     Distinct chatters cannot be added up, so the days with newer records are counted afresh. Stored chat
-    is read again only from the mart's last date on, and a second run finds nothing to change. The topic
-    has to retain everything that is newer than the stored chat.
+    is read again only from the mart's last date on, or from ``since`` after a backfill, and a second run
+    finds nothing to change. The topic has to retain everything that is newer than the stored chat.
     """
     mart = VersionedTable(spark, f"{output_folder(spark, output_dir)}/channel_days", _CHANNEL_DAYS, "local_date")
     chat = read_chat(spark, data_dir)
@@ -64,7 +76,7 @@ def channel_daily_mart_upsert(
     recent = decode_records(open_topic(topic, data_dir).read(spark)).select(*STORED_CONTENT)
     stored_until, last_day = chat.agg(F.unix_micros(F.max("ts")), local_date(F.max("ts"))).first()
     if last_day is not None:
-        first_day = min(last_day, max(mart.partitions(), default=date(1970, 1, 1)))
+        first_day = min(last_day, since or last_day, max(mart.partitions(), default=date(1970, 1, 1)))
         reopened = stored_between(chat, *local_days(first_day, last_day)).select(*STORED_CONTENT)
         recent = reopened.union(recent.where(F.unix_micros("ts") > stored_until))
     mart.upsert(materialize(marts.channel_days(recent).subtract(mart.read())), _CHANNEL_DAY)

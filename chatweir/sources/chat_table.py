@@ -1,8 +1,10 @@
 """The stored chat table, which the consumer appends to and the upkeep jobs rewrite."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from chatweir.functions.times import utc_date
+from chatweir.functions.times import moment, utc_date
 from chatweir.sources.database import ChatDatabase
 from chatweir.sources.landed import read_table
 from chatweir.sources.versioned import VersionedTable
@@ -24,14 +26,19 @@ def as_stored(messages: DataFrame, table: VersionedTable) -> DataFrame:
     return table.empty().unionByName(dated, allowMissingColumns=True)
 
 
-def read_chat(spark: SparkSession, source: str) -> DataFrame:
+def read_chat(spark: SparkSession, source: str, span: tuple[datetime, datetime] | None = None) -> DataFrame:
     """The stored chat behind a JDBC URL or in a folder.
 
-    In a folder, the consumer's table goes before a landed ``chat_messages``.
+    In a folder, the consumer's table goes before a landed ``chat_messages``. A reader that needs only
+    a ``span`` of time may get less than everything: the table's other dates are not even listed.
     """
     if source.startswith("jdbc:"):
         return ChatDatabase(spark, source).read()
     table = chat_table(spark, source)
-    if table.exists():
-        return table.read().drop("topic_partition", "topic_offset")
-    return read_table(spark, source, "chat_messages")
+    if not table.exists():
+        return read_table(spark, source, "chat_messages")
+    dates = table.partitions()
+    if span:
+        first, last = (moment(edge).date() for edge in span)
+        dates = {day for day in dates if day and first <= day <= last}
+    return table.read(dates).drop("topic_partition", "topic_offset")

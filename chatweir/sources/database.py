@@ -8,6 +8,8 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatweir.operators.records import CONTENT
+
 log = logging.getLogger(__name__)
 
 # Column limits: code points of the three short texts, and UTF-8 bytes of the message.
@@ -69,9 +71,10 @@ class ChatDatabase:
         """
         rows = messages.withColumn("id", F.lpad(F.col("id").cast("string"), _ID_DIGITS, "0"))
         id_ranges = rows.groupBy("topic_partition").agg(F.min("id"), F.max("id")).collect()
-        predicates = [f"id BETWEEN '{low}' AND '{high}'" for _, low, high in id_ranges]
-        if not predicates:
+        ranges = [f"id BETWEEN '{low}' AND '{high}'" for _, low, high in id_ranges]
+        if not ranges:
             return
+        predicates = [" OR ".join(ranges[n :: self.connections]) for n in range(min(self.connections, len(ranges)))]
         for attempt in range(1, _INSERT_ATTEMPTS + 1):
             try:
                 stored = self.spark.read.jdbc(self.url, self.table, predicates=predicates)
@@ -86,14 +89,36 @@ class ChatDatabase:
 
     def read(self) -> DataFrame:
         """The whole table, scanned in parallel ranges of ``ts``. Filters reach the database."""
-        span = f"(SELECT MIN(ts) AS first_ts, MAX(ts) AS last_ts FROM {self.table}) time_span"
+        rows = self._scan("ts")
+        if self.product != "derby":
+            return rows
+        # Derby cannot compare the large objects in which it keeps the texts. Behind an expression,
+        # filters on them stay with Spark, while those on the time still reach the database.
+        return rows.withColumns({name: F.concat(name, F.lit("")) for name in CONTENT})
+
+    def read_inherited(self) -> DataFrame:
+        """The table of an older installation, in the columns of stored chat, scanned in ranges of ``id``.
+
+        Its channel is in ``channelName``, and its ``timestamp`` has no zone and means UTC.
+        """
+        since_epoch = F.col("timestamp") - F.lit("1970-01-01").cast("timestamp_ntz")
+        return self._scan("id", preferTimestampNTZ=True).select(
+            F.col("id").cast("bigint"),
+            F.col("channelname").alias("channel_name"),
+            F.timestamp_seconds(since_epoch.cast("decimal(18, 6)")).alias("ts"),
+            "chat_type",
+            "nickname",
+            "msg",
+        )
+
+    def _scan(self, column: str, **options: bool) -> DataFrame:
+        span = f"(SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {self.table}) span"
         bounds = self.spark.read.jdbc(self.url, span)
         first, last = bounds.select([F.col(name).cast("string") for name in bounds.columns]).first()
-        # Derby cannot compare the large objects in which it keeps the texts.
-        reader = self.spark.read.options(fetchsize=5000, pushDownPredicate=self.product != "derby")
+        reader = self.spark.read.options(fetchsize=5000, **options)
         if first != last:
             reader = reader.options(
-                partitionColumn="ts", lowerBound=first, upperBound=last, numPartitions=self.connections
+                partitionColumn=column, lowerBound=first, upperBound=last, numPartitions=self.connections
             )
         rows = reader.jdbc(self.url, self.table)
         return rows.toDF(*[name.lower() for name in rows.columns])

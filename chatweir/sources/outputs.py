@@ -4,6 +4,8 @@ Each goes to a folder of a fixed name inside the job's output folder, so that an
 replace the job's own earlier result.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,15 +29,19 @@ def write_dataset(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_dates(rows: DataFrame, folder: str, name: str, date_column: str, sort_by: str) -> DataFrame:
-    """Replace the dates that ``rows`` hold, and no others; return the whole dataset as read back."""
+def write_dates(
+    rows: DataFrame, folder: str, name: str, date_column: str, sort_by: str, only: date | None = None
+) -> DataFrame:
+    """Replace the dates that ``rows`` hold, and no others; return the whole dataset as read back.
+
+    If the rows are those of ``only`` one date, that date is replaced even when there are none.
+    """
     path = f"{folder}/{name}"
-    (
-        gathered_by(rows, date_column)
-        .sortWithinPartitions(date_column, sort_by)
-        .write.option("partitionOverwriteMode", "dynamic")
-        .parquet(path, mode="overwrite", partitionBy=date_column)
-    )
+    ordered = gathered_by(rows, date_column).sortWithinPartitions(date_column, sort_by)
+    if only is None:
+        ordered.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", partitionBy=date_column)
+    else:
+        ordered.drop(date_column).write.parquet(f"{path}/{date_column}={only}", "overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 

@@ -12,10 +12,12 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
 
 from chatweir.cli import jobs
+from chatweir.operators import charts
 from chatweir.plans import collection, dashboard, ingest, live
 from chatweir.sources.chat_table import chat_table
 from chatweir.sources.database import ChatDatabase
 from chatweir.sources.files import Location
+from chatweir.sources.topic import FolderTopic, open_topic
 from chatweir.streaming import runner
 from tests.awkward import awkward_tables
 from tests.support import (
@@ -24,7 +26,9 @@ from tests.support import (
     assert_same_rows,
     at,
     files_in,
+    frame,
     land,
+    lookup,
     plan_of,
     record,
     table_of,
@@ -32,6 +36,7 @@ from tests.support import (
 
 STREAMED_TABLES = {
     "collect_frames_to_topic": ["chat_frames"],
+    "collect_with_live_lookups": ["chat_frames"],
     "frames_to_dashboard_end_to_end": ["chat_frames"],
     "ingest_topic_to_database": ["chat_topic"],
     "ingest_topic_to_table": ["chat_topic"],
@@ -161,14 +166,86 @@ def test_insert_survives_a_task_that_runs_again_after_committing(spark, data, ou
     assert dashboard.nickname_search(spark, calls[0], "lofi", "KIM").count() == 4
 
 
-def test_final_counts_wait_for_late_records_and_are_never_corrected(spark, data, output):
-    def counts_after(*seconds):
+def test_final_counts_are_marked_and_no_late_record_is_lost(spark, data, output):
+    def first_window_after(*seconds):
         land(data, "chat_topic", [record(second, second) for second in seconds])
-        return live.stream_final_window_counts(spark, str(data), str(output), lateness="10 minutes")
+        counts = live.stream_final_window_counts(spark, str(data), str(output), lateness_seconds=600)
+        return counts.orderBy("window_start").select("message_count", "late_count", "is_final").first()
 
-    assert_same_rows(counts_after(0, 899), [])
-    assert_same_rows(counts_after(1, 900), [("lofi", at(0), at(300), 2)])
-    assert_same_rows(counts_after(2), [("lofi", at(0), at(300), 2)])
+    assert first_window_after(0, 899) == (1, 0, False)
+    assert first_window_after(1, 900) == (2, 0, True)
+    assert first_window_after(2, 30 * 86_400) == (3, 1, True)
+    assert first_window_after(3, 4) == (5, 3, True)
+
+
+def test_a_new_consumer_can_start_after_the_latest_record(spark, data, output):
+    land(data, "chat_topic", [record(0, 0), record(1, 1)])
+    assert ingest.ingest_topic_to_table(spark, str(data), str(output), from_latest=True).isEmpty()
+    land(data, "chat_topic", [record(2, 2), (0, 7, NOON, None)])
+    stored = ingest.ingest_topic_to_table(spark, str(data), str(output), from_latest=True)
+    assert_same_rows(stored.select("topic_partition", "topic_offset"), [(0, 2), (7, 0)])
+
+
+def test_a_chart_fetches_only_its_own_time_from_the_database(spark, data, output):
+    land(data, "chat_topic", [record(0, 0), record(1, -9000), record(2, 1, channel="other")])
+    chart = charts.recent_counts(ingest.ingest_topic_to_database(spark, str(data), str(output)), "lofi", at(300))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(TS.*LessThan\(TS", plan_of(chart))
+    assert chart.first().message_count == 1
+
+
+def test_a_lookup_that_lands_mid_stream_names_the_next_frames(spark, data, output, monkeypatch, caplog):
+    publish = FolderTopic.publish_batch
+
+    def publish_and_look_up(topic, envelopes, batch_id):
+        publish(topic, envelopes, batch_id)
+        land(data, "channel_lookups", [lookup(1 + batch_id, 5, "new", "jazz")])
+
+    monkeypatch.setattr(FolderTopic, "publish_batch", publish_and_look_up)
+    land(data, "channel_lookups", [lookup(0, 0)])
+    land(data, "chat_frames", [frame(10, 0, items=3), frame(20, 1, "new", shard=4, items=2)])
+    time.sleep(0.05)
+    land(data, "chat_frames", [frame(30, 6, "new", shard=4, items=2), frame(40, 7)])
+    published = collection.collect_frames_to_topic(spark, str(data), str(output), rate_limit=1)
+    assert dict(published.groupBy("frame_id").count().collect()) == {10: 3, 30: 2, 40: 1}
+    assert "2 messages are not published" in caplog.text
+    envelopes = open_topic(None, str(output)).read(spark)
+    positions = envelopes.selectExpr("topic_partition", "topic_offset", "headers.frame_id")
+    assert_same_rows(positions, [(0, 0, "10"), (0, 1, "10"), (0, 2, "10"), (0, 3, "40"), (4, 0, "30"), (4, 1, "30")])
+
+
+def test_messages_wait_for_their_channels_first_name(spark, data, output):
+    def messages():
+        found = collection.collect_with_live_lookups(spark, str(data), str(output))
+        return found.select("frame_id", "lookup_id", "channel_name", "published_at")
+
+    land(data, "channel_lookups", [])
+    land(data, "chat_frames", [frame(1, 0), frame(2, 0, "nameless", items=2)])
+    waiting = [(2, None, None, None)] * 2
+    assert_same_rows(messages(), [(1, None, None, None), *waiting])
+
+    land(data, "channel_lookups", [lookup(7, 10), lookup(8, 10, name="lofi 2"), lookup(9, 4000, name="jazz")])
+    land(data, "chat_frames", [frame(3, 10), frame(4, 3999), frame(5, 4000)])
+    named = [(1, 7, "lofi", at(10)), (3, 8, "lofi 2", at(10)), (4, 8, "lofi 2", at(3999)), (5, 9, "jazz", at(4000))]
+    assert_same_rows(messages(), named + waiting)
+    forget_last_batches(output)
+    assert_same_rows(messages(), named + waiting)
+    assert_same_rows(spark.read.parquet(str(output / "held_counts")), [("nameless", 2)])
+
+
+def test_republishing_repeats_no_position(spark, data, output):
+    for count in (2, 3):
+        land(data, "chat_messages", [(10 * count + n, "lofi", NOON, None, "kim", "gg") for n in range(count)])
+        published = collection.republish_chat_history(spark, str(data), str(output))
+    assert sorted(row.id for row in published.collect()) == [20, 21, 30, 31, 32]
+
+
+def test_repeats_are_recognised_by_the_senders_clock_however_wrong(spark, data, output):
+    clocks = [2**62, 2**62 + 1, *(n * 10**11 for n in range(200))]
+    body = json.dumps({"cmd": 93101, "bdy": [{"msg": "gg", "msgTime": millis} for millis in clocks]})
+    for frame_id in range(2):
+        land(data, "chat_frames", [(frame_id, "c", 0, NOON, body)])
+    assert live.stream_dedupe_messages(spark, str(data), str(output), rate_limit=1).count() == 202
+    assert len(list(output.glob("unique_messages/data/*/ring_day=*"))) <= 64
 
 
 def test_table_definition_follows_the_database_product(spark):
