@@ -1,6 +1,7 @@
 """Stored tables: changes are atomic, reruns are harmless, and only a run's own files are removed."""
 
 import logging
+import re
 from datetime import date
 from pathlib import Path
 from urllib.parse import urlparse
@@ -11,11 +12,14 @@ from pyspark.sql import functions as F
 
 from chatweir.cli import jobs
 from chatweir.functions.times import DAY
-from chatweir.plans import ingest, marts, storage
+from chatweir.operators.frames import valid_items
+from chatweir.operators.marts import with_live_show
+from chatweir.plans import catalog, dashboard, ingest, marts, storage
 from chatweir.sources import versioned
 from chatweir.sources.chat_table import chat_table
+from chatweir.sources.database import embedded_url
 from chatweir.sources.files import Location
-from chatweir.sources.landed import SCHEMAS
+from chatweir.sources.landed import SCHEMAS, read_table
 from chatweir.sources.versioned import ConcurrentChange, VersionedTable
 from tests.support import (
     NOON,
@@ -24,8 +28,10 @@ from tests.support import (
     at,
     files_in,
     land,
+    plan_of,
     record,
     rows_of,
+    settings,
     table_of,
 )
 
@@ -173,6 +179,81 @@ def test_rebuilding_one_date_of_the_mart_replaces_no_other(spark, tmp_path):
     assert_same_rows(mart.select("message_ids"), [([3, 1],), ([2],)])
 
 
+def test_rebuilding_a_date_without_chat_clears_it(spark, tmp_path):
+    land(tmp_path / "before", "chat_messages", [message(1, 0), message(2, DAY)])
+    land(tmp_path / "after", "chat_messages", [message(2, DAY)])
+    marts.chatter_daily_mart(spark, str(tmp_path / "before"), str(tmp_path))
+    mart = marts.chatter_daily_mart(spark, str(tmp_path / "after"), str(tmp_path), day=date(2025, 3, 30))
+    assert_same_rows(mart.select("message_ids"), [([2],)])
+
+
+def test_daily_statistics_take_up_a_backfill_from_a_given_date(spark, tmp_path):
+    land(tmp_path, "chat_messages", [message(1, -DAY), message(2, 0)])
+    land(tmp_path, "chat_topic", [])
+    marts.channel_daily_mart_upsert(spark, str(tmp_path), str(tmp_path))
+    land(tmp_path, "chat_messages", [message(-1, -DAY)])
+    mart = marts.channel_daily_mart_upsert(spark, str(tmp_path), str(tmp_path), since=date(2025, 3, 29))
+    assert_same_rows(mart.select("message_count"), [(2,), (1,)])
+
+
+def test_a_days_upkeep_leaves_only_live_rows_on_storage(spark, tmp_path):
+    land(tmp_path, "chat_messages", [message(n, s) for n, s in enumerate([-2 * DAY, -DAY - 1, -DAY, 0, None])])
+    for offset, seconds in enumerate([0.4, 0.5, DAY]):
+        land(tmp_path, "chat_topic", [record(offset, seconds)])
+    report = storage.run_chat_store(spark, str(tmp_path), str(tmp_path), as_of=NOON, keep_days=1, rate_limit=1)
+    counts = {28: (0, 1, 0, 0), 29: (0, 1, 1, 1), 30: (1, 0, 2, 2), 31: (1, 0, 1, 1), None: (0, 0, 1, 1)}
+    assert {row.utc_date and row.utc_date.day: row[1:5] for row in report.collect()} == counts
+    sizes = [path.stat().st_size for path in tmp_path.glob("chat_table/data/*/*/*.parquet")]
+    assert report.agg(F.sum("file_count"), F.sum("size_bytes")).first() == (len(sizes), sum(sizes))
+
+
+def test_what_an_earlier_run_wrote_is_reported_until_its_owner_deletes_it(spark, tmp_path):
+    land(tmp_path, "chat_topic", [record(0, -3 * DAY), record(1, 0)])
+    ingest.ingest_topic_to_table(spark, str(tmp_path), str(tmp_path))
+    storage.expire_chat(spark, str(tmp_path), str(tmp_path), NOON, keep_days=1)
+    files = files_in(tmp_path)
+    report = storage.chat_store_report(spark, str(tmp_path)).select("utc_date", "row_count", "rows_on_storage")
+    assert_same_rows(report, [(date(2025, 3, 27), 0, 1), (date(2025, 3, 30), 1, 1)])
+    (unused,) = storage.superseded_chat_folders(spark, str(tmp_path)).collect()
+    assert [Path(urlparse(unused.folder).path)] == list(tmp_path.glob("chat_table/data/*/utc_date=2025-03-27"))
+    assert files_in(tmp_path) == files
+
+
+def test_an_inherited_database_is_imported_in_steps(spark, tmp_path, caplog):
+    caplog.set_level(logging.INFO, "chatweir")
+    url = embedded_url(spark, str(tmp_path))
+    # In the session's zone, the clocks skip the hour of the first message.
+    inherited = spark.sql(
+        """
+        SELECT *, '채팅' AS CHAT_TYPE, ' Kim😀' AS NICKNAME, string(NULL) AS MSG
+        FROM VALUES (1, 'lofi', TIMESTAMP_NTZ '2025-03-30 02:30:00'), (9000000000000, '', NULL)
+            AS old(ID, CHANNELNAME, TIMESTAMP)
+        """
+    )
+    for step in ("ID = 1", "ID > 1"):
+        inherited.where(step).write.jdbc(url, "old", "append")
+        imported = storage.import_chat(spark, url, str(tmp_path), "old")
+    expected = [(1, "lofi", at(-34_200), date(2025, 3, 30)), (9 * 10**12, "", None, None)]
+    assert_same_rows(imported.select(F.col("id").cast("bigint"), "channel_name", "ts", "utc_date"), expected)
+    assert_same_rows(imported.select("chat_type", "nickname", "msg"), [("채팅", " Kim😀", None)] * 2)
+    assert "the database holds 2 rows, and the chat table 2" in caplog.text
+
+
+def test_the_word_index_is_laid_out_in_ranges(spark, sample_dir, tmp_path):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        dashboard.message_search_index(spark, sample_dir, str(tmp_path))
+    files = sorted(tmp_path.glob("word_index/*.parquet"))
+    keys = [key for path in files for key in rows_of(pq.read_table(path, columns=["channel_name", "term"]))]
+    assert len(files) > 1 and keys == sorted(keys)
+
+
+def test_a_busy_channel_is_salted_when_its_messages_meet_its_shows(spark, awkward_dir):
+    items = valid_items(read_table(spark, awkward_dir, "chat_frames"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(with_live_show(items, catalog.live_listing_history(spark, awkward_dir)))
+    assert re.search(r"hashpartitioning\(channel_id.*xxhash64\(frame_id", plan)
+
+
 def test_daily_statistics_follow_both_the_topic_and_the_growing_table(spark, tmp_path):
     land(tmp_path, "chat_messages", [message(1, -DAY), message(2, 0)])
     land(tmp_path, "chat_topic", [record(0, 0), record(1, 5), record(2, 6, nickname="lee")])
@@ -193,7 +274,7 @@ def test_enriched_log_is_not_doubled_by_a_rerun(spark, awkward_dir, tmp_path):
 @pytest.mark.parametrize("name", ["write_chat_transcript", "write_strict_transcript"])
 def test_transcript_holds_each_line_once_and_spares_other_files(spark, awkward_dir, tmp_path, name):
     (tmp_path / "notes.md").write_text("keep")
-    jobs()[name](spark, awkward_dir, str(tmp_path))
+    assert "parseJson" not in plan_of(jobs()[name](spark, awkward_dir, str(tmp_path)))
     expected = "".join(f"{row.log_line}\n" for row in jobs()[name](spark, awkward_dir, str(tmp_path)).collect())
     written = "".join(path.read_bytes().decode() for path in tmp_path.glob("*transcript/*.txt"))
     assert sorted(written.split("\n")) == sorted(expected.split("\n"))
