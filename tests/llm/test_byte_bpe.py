@@ -34,7 +34,8 @@ def with_ranks(ranks):
 def test_the_job_matches_the_library_on_every_text(spark, sample_dir, library):
     def digests(doc_id, text):
         ids = library(text)
-        return doc_id, len(ids), *(hashlib.sha256(part.encode()).hexdigest() for part in (",".join(map(str, ids)), text))
+        listed = ",".join(map(str, ids))
+        return doc_id, len(ids), *(hashlib.sha256(part.encode()).hexdigest() for part in (listed, text))
 
     expected = [digests(*row) for row in stored(sample_dir, "documents", "doc_id", "text")]
     assert sorted(map(tuple, jobs.token_digests(spark, sample_dir).collect())) == sorted(expected)

@@ -140,7 +140,8 @@ def test_trees_learn_an_interaction_and_flat_traversal_matches_recursion():
     def leaf(tree, example, node=0):
         if node >= forest.features.shape[1]:
             return forest.leaves[tree, node - forest.features.shape[1]]
-        return leaf(tree, example, 2 * node + 1 + (example[forest.features[tree, node]] > forest.thresholds[tree, node]))
+        above = example[forest.features[tree, node]] > forest.thresholds[tree, node]
+        return leaf(tree, example, 2 * node + 1 + above)
 
     margins = [forest.base + sum(leaf(tree, example) for tree in range(20)) for example in examples[:50]]
     assert forest.predict(examples[:50]) == pytest.approx(sigmoid(np.array(margins)))

@@ -45,7 +45,8 @@ def test_dropping_keeps_the_winning_rows_with_all_columns(spark):
     docs = documents(spark, COPIES + odd_documents())
     kept = drop_exact_copies(docs)
     assert kept.columns == docs.columns
-    assert Counter(row.doc_id for row in kept.collect()) == Counter([2, 4, 5, 7, 903, 904, 905, 906, 907, 907, None, -5])
+    expected = [2, 4, 5, 7, 903, 904, 905, 906, 907, 907, None, -5]
+    assert Counter(row.doc_id for row in kept.collect()) == Counter(expected)
 
 
 def test_no_rows_give_no_rows(spark):

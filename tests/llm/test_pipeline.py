@@ -22,7 +22,7 @@ PLANTED = {
 def corpus_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
     texts = {n: prose(n, 60) + " grobzax" * 6 * (n % 5 == 0) for n in range(100)} | PLANTED
-    rows = [{"doc_id": n, "text": text, "lang": "en", "source": "web", "n_chars": len(text)} for n, text in texts.items()]
+    rows = [{"doc_id": n, "text": text, "lang": "en", "n_chars": len(text)} for n, text in texts.items()]
     pq.write_table(pa.Table.from_pylist(rows), folder / "documents.parquet")
     labels = pa.table({"doc_id": range(100), "toxic": [int(n % 5 == 0) for n in range(100)]})
     pq.write_table(labels, folder / "labels.parquet")
@@ -32,23 +32,22 @@ def corpus_dir(tmp_path_factory):
 def test_each_stage_acts_on_what_the_last_kept_and_a_rerun_resumes(spark, corpus_dir, tmp_path, monkeypatch):
     pieces = corpus_pipeline.run(spark, corpus_dir, str(tmp_path)).collect()
     docs, kept = spark.read.parquet(f"{corpus_dir}/documents.parquet"), set(range(106))
-    for name, dropped in [("toxicity", range(0, 101, 5)), ("exact_dedup", [101]), ("jaccard_join", [104]), ("secret_scan", [])]:
+    drops = {"toxicity": range(0, 101, 5), "exact_dedup": [101], "jaccard_join": [104], "secret_scan": []}
+    for name, dropped in drops.items():
         result = spark.read.parquet(f"{tmp_path}/{name}")
         kept -= set(dropped)
         assert result.schema == docs.schema
         assert sorted(row.doc_id for row in result.collect()) == sorted(kept)
-    assert result.subtract(docs).collect() == [(105, "my [SECRET] is safe", "en", "web", 19)]
+    assert result.subtract(docs).collect() == [(105, "my [SECRET] is safe", "en", 19)]
     assert {piece.doc_id for piece in pieces} == kept
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name, _ in corpus_pipeline.STAGES])
     assert corpus_pipeline.run(spark, corpus_dir, str(tmp_path)).collect() == pieces
 
 
-@pytest.mark.parametrize(
-    ("name", "dropped"),
-    [("toxicity", []), ("exact_dedup", [901, 902, 906, None]), ("jaccard_join", [906]), ("secret_scan", []), ("packing", [])],
-)
-def test_each_stage_takes_odd_rows_and_no_rows(spark, corpus_dir, name, dropped):
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_each_stage_takes_odd_rows_and_no_rows(spark, corpus_dir, name):
+    dropped = {"exact_dedup": [901, 902, 906, None], "jaccard_join": [906]}.get(name, [])
     stage, docs = dict(corpus_pipeline.STAGES)[name], documents(spark, odd_documents())
     result = stage(spark, docs, corpus_dir)
     if name == "packing":

@@ -40,8 +40,8 @@ def test_the_job_matches_a_sequential_pass(spark, sample_dir):
 
 
 def test_passages_go_wherever_they_are_shifted_and_phrases_stay(spark):
-    phrase = prose(0, 12)
-    rows = [(n, f"{prose(n, n % 17 + 1)} {prose(1000 + n % 50, 51)} {prose(-n - 1, 9)} {phrase}") for n in range(1, 301)]
+    phrase, passages = prose(0, 12), [prose(1000 + n, 51) for n in range(50)]
+    rows = [(n, f"{prose(n, n % 17 + 1)} {passages[n % 50]} {prose(500 + n, 9)} {phrase}") for n in range(1, 301)]
     result = remove_repeated_passages(documents(spark, rows)).orderBy("doc_id").collect()
     assert [row[:2] for row in result[:50]] == rows[:50]
     assert all(row.repeated_chars >= 150 for row in result)

@@ -66,7 +66,8 @@ def test_blocks_reach_aliases_unless_one_is_allowed(spark):
         (10, "https://short.org/b?other", None),
         (11, None, canonical(BLOCKED)),
     ]
-    redirects = spark.createDataFrame([("http://logged.org", "https://short.org/a"), (None, BLOCKED)], "a string, b string")
+    logged = [("http://logged.org", "https://short.org/a"), (None, BLOCKED)]
+    redirects = spark.createDataFrame(logged, "source string, target string")
     result = judge_urls(pages(spark, rows), rule_table(spark, jobs.URL_RULES), redirects).collect()
     assert {row.page_id for row in result if row.verdict == "block"} == {1, 2, 3, 4, 6, 8}
     inherited = {row.page_id: row.blocked_by for row in result if row.blocked_by}
@@ -90,9 +91,10 @@ def test_allow_wins_a_tie_and_broken_rules_are_ignored(spark):
 
 
 def test_references_resolve_as_in_the_standard_library(spark):
-    references = ["g", "./g", "g/", "/g", "//g/h", "?y", "g?y#s", ".", "..", "../g", "../../../g", "/a/../g", "ftp://x/y"]
+    references = ["g", "./g", "g/", "/g", "//g/h", "?y", "g?y#s", ".", "..", "../g", "../../../g", "/a/../g", "x://y/z"]
     cases = [(base, reference) for base in ("http://a/b/c/d?q", "https://a") for reference in references]
-    resolved = spark.createDataFrame(cases, "base string, reference string").select(resolve(F.col("base"), F.col("reference")))
+    rows = spark.createDataFrame(cases, "base string, reference string")
+    resolved = rows.select(resolve(rows.base, rows.reference))
     assert [row[0] for row in resolved.collect()] == [urljoin(*case) for case in cases]
 
 
