@@ -73,6 +73,8 @@ def _contests(
     rows = texts_of(docs).select(
         "doc_id", text_hash(), F.length("text").alias("n_chars"), normalise(F.col("text")).alias("content")
     )
+    # The sort brings a task's copies into one batch, and makes a retried task cut the same batches.
+    rows = rows.sortWithinPartitions(F.xxhash64("content"), "doc_id", "text_hash")
     local = rows.mapInArrow(_local_winners, _LOCAL_WINNERS).withColumns(
         {"digest": digest(F.col("content")), "salt": F.pmod(F.xxhash64("doc_id", F.spark_partition_id()), salts)}
     )
