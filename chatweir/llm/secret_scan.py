@@ -42,19 +42,28 @@ def scan_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_
 
 
 def redact_secrets(
-    docs: DataFrame, placeholder: str = "[SECRET]", false_discovery_rate: float = FALSE_DISCOVERY_RATE
+    docs: DataFrame,
+    placeholder: str = "[SECRET]",
+    false_discovery_rate: float = FALSE_DISCOVERY_RATE,
+    length_column: str = "n_chars",
 ) -> DataFrame:
     """All rows and columns, with the spans of :func:`scan_secrets` in ``text`` replaced by ``placeholder``.
 
-    Spans that overlap or touch get one placeholder. A text without a secret stays as it is, even if null.
+    Spans that overlap or touch get one placeholder. The ``length_column``, if there is one, follows
+    the new text. A row without a secret stays exactly as it is, nulls included.
     """
     spans = _spans(whole_text(), _levels(docs, false_discovery_rate), F.octet_length)
 
     def redacted(spans: Column) -> Column:
         replaced = let(whole_text().cast("binary"), lambda content: _replace(content, spans, placeholder))
-        return F.when(F.size(spans) > 0, replaced).otherwise(F.col("text"))
-
-    return docs.withColumn("text", let(spans, redacted))
+        return F.when(F.size(spans) > 0, replaced)
+
+    row, text = F.col("row"), F.col("redacted")
+    changed = row.withField("text", text)
+    if length_column in docs.columns:
+        changed = changed.withField(length_column, F.length(text).cast(docs.schema[length_column].dataType))
+    marked = docs.select(F.struct("*").alias("row"), let(spans, redacted).alias("redacted"))
+    return marked.select(F.when(text.isNull(), row).otherwise(changed).alias("row")).select("row.*")
 
 
 def _levels(docs: DataFrame, false_discovery_rate: float) -> Column:
