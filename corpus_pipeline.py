@@ -10,7 +10,6 @@ Every stage reads whole texts, and turns no rows into no rows.
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chatweir.llm import jobs
 from chatweir.llm.corpus import read_corpus_table
@@ -48,11 +47,8 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a placeholder and bring ``n_chars`` up to date. All rows stay, and null stays null."""
-    redacted = redact_secrets(docs)
-    if "n_chars" not in docs.columns:
-        return redacted
-    return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Replace secrets by a placeholder, and keep ``n_chars`` in step. All other rows stay as they are."""
+    return redact_secrets(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
