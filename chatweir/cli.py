@@ -28,12 +28,14 @@ from chatweir.plans import (
 )
 from chatweir.session import build_session
 
+Jobs = dict[str, Callable[..., DataFrame]]
+
 _FLOWS = (collection, ingest, live, dashboard, catalog, shards, storage)
 _ANALYSES = (identity, quality, activity, audience, marts, models, presets)
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs() -> Jobs:
     """Every job by name: the public functions that the plan modules define."""
     return {
         name: member
@@ -43,11 +45,11 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Jobs | None = None) -> argparse.ArgumentParser:
     """A parser whose subcommands take their help and options from the jobs' docstrings and signatures."""
     parser = argparse.ArgumentParser(prog="chatweir", description="Live-stream chat analytics on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="the folder that holds the input tables")
@@ -69,15 +71,16 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, type=_PARSERS.get(kind, kind), default=parameter.default)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and print or save its result."""
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, offered: Jobs | None = None) -> None:
+    """Run one of the ``offered`` jobs, by default the chat jobs, and print or save its result."""
+    offered = offered or jobs()
+    options = vars(build_parser(offered).parse_args(arguments))
     name, rows, target = options.pop("job"), options.pop("show"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("chatweir").setLevel(logging.INFO)
     spark = build_session(f"chatweir {name}")
     try:
-        result = jobs()[name](spark, **options)
+        result = offered[name](spark, **options)
         if target:
             result.write.parquet(target)
         else:
