@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatweir.operators.joins import join_strategy, salt_of, total_bytes, with_group_totals
+from chatweir.operators.joins import join_salted, join_strategy, salt_of, total_bytes, with_group_totals
 from chatweir.session import materialize, materialize_as_table, materialize_with, scratch_tables
 
 
@@ -26,9 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
         roots = merges.pop().select("node", "leader")
         for leaders in reversed(merges):
-            salted = leaders.select("node", "leader", salt_of("node"))
-            wanted = salted.select("leader", "_salt").distinct().join(roots.toDF("leader", "root"), "leader")
-            followed = salted.join(wanted, ["leader", "_salt"], "left")
+            followed = join_salted(leaders, roots.toDF("leader", "root"), ["leader"], "node", "left")
             roots = followed.select("node", F.coalesce("root", "leader").alias("leader"))
         named = with_group_totals(store(roots), ["leader"], [F.min("node").alias("component")], salt_by="node")
         return materialize_as_table(named.select("node", "component"))
@@ -74,10 +72,10 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
     # An empty loop keeps the row of a node that nothing flows to.
     links = materialize(shares.union(flows.select("node", "node", F.lit(0.0))))
 
-    strategy = join_strategy(nodes.sparkSession, size)
+    small = join_strategy(nodes.sparkSession, size) == "broadcast"
     score = F.lit(1 / node_count)
     for _ in range(iterations):
-        passed = links.join(flows.hint(strategy), "node")
+        passed = links.join(F.broadcast(flows), "node") if small else join_salted(links, flows, ["node"], "target")
         received = passed.groupBy("target").agg(F.sum(score * F.col("share"))).toDF("node", "flow")
         flows, flowing = materialize_with(received, F.sum("flow"))
         score = F.col("flow") + (1 - flowing) / node_count

@@ -51,7 +51,7 @@ def assign_shards(
     in_deal = dealt_before.between(0, F.col("rank_count") - 1)
     turn = F.pmod(dealt_before, F.size("cycle")).cast("int")
     position = F.col("filled")[turn] + F.floor(dealt_before / F.size("cycle")) + 1
-    return join_lookup(ranked, deals, ["pool", "weight"], where=in_deal).select(
+    return join_lookup(ranked, deals, ["pool", "weight"], where=in_deal, salt_by="rank").select(
         *channels.columns, F.col("cycle")[turn].alias("shard"), position.cast("int").alias("shard_pos")
     )
 
