@@ -23,7 +23,7 @@ from chatweir.llm.corpus import keep_rows, texts_of
 from chatweir.llm.prefix_index import sign_documents
 from chatweir.llm.shingles import PrefixScheme, shingle_sets
 from chatweir.operators.graphs import connected_components
-from chatweir.operators.joins import join_salted, with_group_totals
+from chatweir.operators.joins import TILE_ROWS, join_in_tiles, join_salted, with_group_totals
 from chatweir.session import materialize_as_table, scratch_tables
 
 Store = Callable[[DataFrame], DataFrame]
@@ -49,7 +49,7 @@ class JaccardJoin:
     threshold: float = 0.8
     class_limits: tuple[int, ...] = (32, 4096)
     block_bytes: int = 4 << 20
-    tile_rows: int = 1024
+    tile_rows: int = TILE_ROWS
 
     def __post_init__(self):
         if not 0 < self.threshold <= 1 or self.shingle_words < 1:
@@ -124,18 +124,10 @@ class JaccardJoin:
         contested = with_group_totals(entries, ["signature"], totals, "doc_id").where(F.col("mixed") & _fits("best"))
         contested = store(contested.select(*entries.columns, (F.col("label") != F.col("hub.label")).alias("stray")))
 
-        sides = [
-            F.ceil(F.count_if("stray") / self.tile_rows).alias("rows"),
-            F.ceil(F.count("*") / self.tile_rows).alias("columns"),
-        ]
-        tiled = with_group_totals(contested, ["signature"], sides, "doc_id").where("rows > 0")
-        strays = tiled.where("stray").select(
-            "signature", _one_of("rows"), _each_of("columns"), F.struct("doc_id", "label", "size", "reach").alias("hub")
-        )
-        members = tiled.select(*contested.columns, _each_of("rows"), _one_of("columns"))
+        strays = contested.where("stray").select("signature", F.struct("doc_id", "label", "size", "reach").alias("hub"))
         once = ~F.col("stray") | (F.col("hub.doc_id") < F.col("doc_id"))
         return store(
-            strays.join(members.hint("merge"), ["signature", "rows", "columns"])
+            join_in_tiles(strays, contested, "signature", self.tile_rows)
             .where((F.col("hub.label") != F.col("label")) & once & _fits("hub"))
             .select(F.col("hub.doc_id").alias("hub_id"), "doc_id")
             .distinct()
@@ -184,14 +176,6 @@ def _fits(other: str) -> Column:
     return (F.col("size") <= F.col(f"{other}.reach")) & (F.col(f"{other}.size") <= F.col("reach"))
 
 
-def _one_of(side: str) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), F.col(side)).alias(side)
-
-
-def _each_of(side: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(side) - 1)).alias(side)
-
-
 def _relabelled(rows: DataFrame, components: DataFrame) -> DataFrame:
     found = rows.join(components.toDF("doc_id", "component"), "doc_id", "left")
     return found.withColumn("label", F.coalesce("component", "label")).drop("component")
