@@ -5,7 +5,7 @@ and are candidates; every link is then verified on both whole sets. Shingles are
 hashes. Three steps keep a large group of copies from being paired out:
 
 1. Documents with one and the same set are represented by the one with the smallest id.
-2. The members of a bucket are compared with its hub alone, which connects most near copies.
+2. The members of a bucket are compared with three hubs at most, which connects most near copies.
 3. Only members that are still in different classes are paired, in tiles of bounded size.
 """
 
@@ -108,21 +108,23 @@ class JaccardJoin:
         numerator, denominator = self._ratio.as_integer_ratio()
         reach = F.expr(f"(size - lacking) * {numerator + denominator} div {numerator} - size")
         entries = sets.select("doc_id", "label", "size", F.inline("signatures"))
-        return entries.withColumn("reach", reach).drop("lacking")
+        return entries.withColumn("reach", reach)
 
     def _open_pairs(self, entries: DataFrame, store: Store) -> DataFrame:
         """The candidates ``(hub_id, doc_id)`` whose two labels differ.
 
-        In each such pair, at least one is a stray: it has another label than the hub of the bucket.
-        So the strays are paired with the bucket, and the hub's class is never paired with itself.
+        In each such pair, at least one is a stray: it has another label than most of the bucket. So
+        the strays are paired with the bucket, and its largest class is never paired with itself.
         """
-        totals = [
-            _hub(),
-            (F.min("label") != F.max("label")).alias("mixed"),
-            F.struct(F.min("size").alias("size"), F.max("reach").alias("reach")).alias("best"),
-        ]
-        contested = with_group_totals(entries, ["signature"], totals, "doc_id").where(F.col("mixed") & _fits("best"))
-        contested = store(contested.select(*entries.columns, (F.col("label") != F.col("hub.label")).alias("stray")))
+        extremes = F.min("size").alias("size"), F.max("reach").alias("reach")
+        classes = entries.groupBy("signature", "label").agg(F.count("*").alias("members"), *extremes)
+        buckets = classes.groupBy("signature").agg(
+            F.count("*").alias("classes"),
+            F.max(F.struct("members", "label"))["label"].alias("majority"),
+            F.struct(*extremes).alias("best"),
+        )
+        contested = join_salted(entries, buckets.where("classes > 1"), ["signature"], "doc_id").where(_fits("best"))
+        contested = store(contested.select(*entries.columns, (F.col("label") != F.col("majority")).alias("stray")))
 
         strays = contested.where("stray").select("signature", F.struct("doc_id", "label", "size", "reach").alias("hub"))
         once = ~F.col("stray") | (F.col("hub.doc_id") < F.col("doc_id"))
@@ -158,15 +160,19 @@ def _distinct_sets(signed: DataFrame, store: Store) -> tuple[DataFrame, DataFram
     return sets, named.where(~represents).select("doc_id", "representative_id")
 
 
-def _hub() -> Column:
-    """The member of a bucket that has the most to spare: among near copies, the least altered one."""
-    spare = F.col("reach") - F.col("size")
-    return F.max(F.struct(spare.alias("spare"), "doc_id", "label", "size", "reach")).alias("hub")
-
-
 def _hub_pairs(entries: DataFrame) -> DataFrame:
-    """The candidates ``(hub_id, doc_id)`` that join a member to the hub of one of its buckets."""
-    with_hub = with_group_totals(entries, ["signature"], [_hub()], "doc_id")
+    """The candidates ``(hub_id, doc_id)`` that join a member to a hub of one of its buckets.
+
+    The best hub for near copies is the least altered one. A longer or a shorter text around the same
+    core can pass for it, so the largest and the smallest of the least altered members both serve.
+    The third hub is drawn by hash, and so is likely to be of any group that fills the bucket.
+    """
+    member = F.struct("doc_id", "size", "reach").alias("member")
+    lot = F.xxhash64("doc_id")
+    orders = [("lacking", -F.col("size"), lot), ("lacking", "size", lot), (lot,)]
+    hubs = F.array_distinct(F.array(*[F.min(F.struct(*order, member))["member"] for order in orders]))
+    with_hub = with_group_totals(entries, ["signature"], [hubs.alias("hubs")], "doc_id")
+    with_hub = with_hub.withColumn("hub", F.explode("hubs"))
     spokes = with_hub.where((F.col("hub.doc_id") != F.col("doc_id")) & _fits("hub"))
     return spokes.select(F.col("hub.doc_id").alias("hub_id"), "doc_id").distinct()
 

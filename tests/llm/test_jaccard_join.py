@@ -88,10 +88,12 @@ def test_large_groups_of_copies_are_not_paired_out(spark, monkeypatch):
         return verify(self, pairs, *rest, **named)
 
     monkeypatch.setattr(JaccardJoin, "_verified", counting)
-    near, exact = prose(1, 100), prose(2, 100)
+    near, exact, common = prose(1, 80), prose(2, 100), prose(3, 30)
     rows = [(n, f"{near} {n}") for n in range(3000)] + [(n, exact) for n in range(3000, 6000)]
-    classes = JaccardJoin().classes(documents(spark, rows))
-    assert dict(classes.groupBy("component_id").count().collect()) == {0: 3000, 3000: 3000}
+    # This text has nothing of its own, and shares all the group's buckets without being like it.
+    rows += [(6000, f"{near} {common}")] + [(n, f"{prose(n, 30)} {near[-40:]} {common}") for n in range(7000, 11_000)]
+    classes = JaccardJoin(class_limits=(32,)).classes(documents(spark, rows)).where("doc_id < 7000")
+    assert dict(classes.groupBy("component_id").count().collect()) == {0: 3000, 3000: 3000, 6000: 1}
     assert sum(verified) == 2999
 
 
