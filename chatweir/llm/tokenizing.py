@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from chatweir.llm.arrays import as_lists, offsets_of, words_of
@@ -54,13 +55,22 @@ class _WordMemo:
         if len(self.words) > _REMEMBERED_WORDS:
             self.words, self.ids = self.words[:0], self.ids[:0]
         words, offsets = words_of(texts)
-        known = len(self.words)
-        numbered = pa.concat_arrays([self.words, words.cast(pa.string())]).dictionary_encode()
-        self.words = numbered.dictionary
-        self.ids = pa.concat_arrays([self.ids, self._tokenize(self.words[known:].to_numpy(zero_copy_only=False))])
-        ids = self.ids.take(numbered.indices[known:])
+        distinct = words.cast(pa.string()).dictionary_encode()
+        places = self._places(distinct.dictionary)
+        ids = self.ids.take(places).take(distinct.indices)
         return as_lists(ids.flatten(), ids.offsets.to_numpy()[offsets])
 
+    def _places(self, words: pa.Array) -> np.ndarray:
+        """Where distinct ``words`` are remembered, once the new ones are added. The smaller side is hashed."""
+        found = pc.index_in(self.words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new = words.filter(places < 0)
+        places[places < 0] = len(self.words) + np.arange(len(new))
+        self.words = pa.concat_arrays([self.words, new])
+        self.ids = pa.concat_arrays([self.ids, self._tokenize(new.to_numpy(zero_copy_only=False))])
+        return places
+
     def _tokenize(self, words: np.ndarray) -> pa.ListArray:
         ids, counts = [], [np.empty(0, np.int64)]
         for start in range(0, len(words), _WORDS_PER_CALL):
