@@ -171,7 +171,8 @@ def _scaled_features(examples: DataFrame, features: np.ndarray, ratios: np.ndarr
         for batch in slices(batches, "text", _BATCH_BYTES, _BATCH_ROWS):
             rows, columns, values = _entries(batch["text"], wanted, features, ratios)
             offsets = offsets_of(np.bincount(rows, minlength=len(batch)))
-            sparse = {"columns": as_lists(columns, offsets), "values": as_lists(values, offsets)}
+            narrow = {"columns": columns.astype(np.int32), "values": values.astype(np.float32)}
+            sparse = {name: as_lists(part, offsets) for name, part in narrow.items()}
             yield pa.record_batch({"doc_id": batch["doc_id"], "label": batch["label"]} | sparse)
 
-    return examples.mapInArrow(sparse_rows, "doc_id bigint, label int, columns array<bigint>, values array<double>")
+    return examples.mapInArrow(sparse_rows, "doc_id bigint, label int, columns array<int>, values array<float>")
