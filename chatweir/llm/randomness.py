@@ -59,9 +59,12 @@ def alphabet_of(token: Column) -> Column:
 
 def symbol_uniformity(symbols: Column, size: Column) -> Column:
     """Pearson's chi-squared test that the ``size`` symbols of the alphabet are equally frequent."""
-    alphabet = F.sequence(F.lit(0), size - 1)
-    counts = F.transform(alphabet, lambda wanted: F.size(F.filter(symbols, lambda symbol: symbol == wanted)))
-    squares = F.aggregate(counts, F.lit(0.0), lambda total, count: total + count**2)
+
+    def edges(ordered: Column) -> Column:
+        places = F.sequence(F.lit(0), F.size(ordered))
+        return F.filter(places, lambda at: ~F.get(ordered, at).eqNullSafe(F.get(ordered, at - 1)))
+
+    squares = let(let(F.sort_array(symbols), edges), lambda found: _over_neighbours(found, lambda a, b: (b - a) ** 2))
     return _chi_squared_tail(squares * size / F.size(symbols) - F.size(symbols), size - 1)
 
 
