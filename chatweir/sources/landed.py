@@ -38,12 +38,9 @@ def table_path(data_dir: str, table: str) -> str:
 
 def scan_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A plain scan of a landed table with its declared schema."""
-    return scan_parquet(spark, table_path(data_dir, table), SCHEMAS[table])
-
-
-def scan_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A Parquet file, or the files of a folder at any depth."""
-    return spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
+    # A collector publishes each of its batches as a folder inside the topic's.
+    nested = table == "chat_topic"
+    return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table), recursiveFileLookup=nested)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str, missing_ok: bool = False) -> DataFrame:
@@ -59,9 +56,11 @@ def stream_table(spark: SparkSession, data_dir: str, table: str, max_files: int
     return stream_parquet(spark, table_path(data_dir, table), SCHEMAS[table], max_files)
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: str, max_files: int | None = None) -> DataFrame:
-    """Follow a Parquet file or folder from its start."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+def stream_parquet(
+    spark: SparkSession, path: str, schema: str, max_files: int | None = None, nested: bool = False
+) -> DataFrame:
+    """Follow a Parquet file or folder from its start, if ``nested`` with the folders inside it."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", nested)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
     if not Location(spark, path).is_file():

@@ -15,7 +15,7 @@ from chatweir.operators.joins import join_lookup
 from chatweir.operators.ordering import number_rows
 from chatweir.session import cached, spread
 from chatweir.sources.files import Location
-from chatweir.sources.landed import SCHEMAS, no_rows, scan_parquet, stream_parquet, table_path
+from chatweir.sources.landed import SCHEMAS, no_rows, stream_parquet, table_path
 
 ENVELOPE = f"{SCHEMAS['chat_topic']}, headers map<string, string>"
 
@@ -52,10 +52,10 @@ class FolderTopic:
     path: str
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spread(scan_parquet(spark, self.path, ENVELOPE))
+        return spread(self._scan(spark))
 
     def stream(self, spark: SparkSession, rate_limit: int | None = None) -> DataFrame:
-        return stream_parquet(spark, self.path, ENVELOPE, rate_limit)
+        return stream_parquet(spark, self.path, ENVELOPE, rate_limit, nested=True)
 
     def stream_from_latest(self, spark: SparkSession, consumer: str, rate_limit: int | None = None) -> DataFrame:
         skipped = Location(spark, f"{consumer}/skipped")
@@ -63,7 +63,7 @@ class FolderTopic:
             if Location(spark, f"{consumer}/checkpoint").exists():
                 return self.stream(spark, rate_limit)
             draft = Location(spark, consumer).new_folder("_draft")
-            ends = scan_parquet(spark, self.path, ENVELOPE).groupBy("topic_partition")
+            ends = self._scan(spark).groupBy("topic_partition")
             ends.agg(F.max("topic_offset").alias("last_offset")).write.parquet(draft.path, mode="append")
             draft.publish_as(skipped)
         ends = spark.read.schema(_ENDS).parquet(skipped.path)
@@ -73,7 +73,7 @@ class FolderTopic:
     def publish(self, envelopes: DataFrame) -> None:
         spark = envelopes.sparkSession
         if Location(spark, self.path).names():
-            envelopes = envelopes.join(scan_parquet(spark, self.path, ENVELOPE), _POSITION, "left_anti")
+            envelopes = envelopes.join(self._scan(spark), _POSITION, "left_anti")
         envelopes.write.parquet(self.path, mode="append")
 
     def publish_batch(self, envelopes: DataFrame, batch_id: int) -> None:
@@ -98,6 +98,9 @@ class FolderTopic:
         ends.write.parquet(f"{draft.path}/_state/ends")
         draft.publish_as(segment)
 
+    def _scan(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(ENVELOPE).parquet(self.path, recursiveFileLookup=True)
+
 
 @dataclass(frozen=True)
 class KafkaTopic:

@@ -41,8 +41,9 @@ def collect(
     """
 
     def publish(items: DataFrame, batch_id: int) -> None:
-        name = F.col("channel_name")
-        messages, unnamed = materialize_with(items_to_chat(items, names(), "left"), F.count_if(name.isNull()))
+        messages = items_to_chat(items, names(), "left")
+        messages = messages.select("frame_id", "item_pos", "shard", "received_at", "sent_at", *CONTENT)
+        messages, unnamed = materialize_with(messages, F.count_if(F.col("channel_name").isNull()))
         if unnamed:
             log.warning("batch %d: %d messages are not published, as their channels have no name", batch_id, unnamed)
         envelopes = _envelopes(messages, F.col("received_at"), sent_ms=F.unix_millis("sent_at"))
