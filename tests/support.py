@@ -2,7 +2,8 @@
 
 import json
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -10,6 +11,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from chatweir.plans.sql import statement
@@ -124,6 +126,17 @@ def assert_matches_statement(result: DataFrame, data_dir: str | Path, name: str)
     assert_same_rows(rows_of(actual), rows_of(expected))
 
 
+def side_by_side(calls: dict[Hashable, Callable[[], object]]) -> dict[Hashable, Future]:
+    """Make all ``calls``, several at a time: small jobs spend most of their time planning on one core."""
+    with ThreadPoolExecutor(7) as pool:
+        return {key: pool.submit(call) for key, call in calls.items()}
+
+
+def selected_names(request: pytest.FixtureRequest) -> list[str]:
+    """The ``name`` parameter of each test of this session that uses the requesting fixture."""
+    return [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for one block."""

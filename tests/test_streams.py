@@ -6,6 +6,7 @@ import random
 import re
 import time
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -31,6 +32,8 @@ from tests.support import (
     lookup,
     plan_of,
     record,
+    selected_names,
+    side_by_side,
     table_of,
 )
 
@@ -71,8 +74,8 @@ def forget_last_batches(output):
             checksum.unlink()
 
 
-@pytest.mark.parametrize("name", STREAMED_TABLES)
-def test_result_is_the_same_after_late_rows_and_a_replayed_batch(spark, data, output, name):
+def interrupt_and_compare(spark, folder, name):
+    data, output = folder / "data", folder / "output"
     held_back = {}
     for table, rows in awkward_tables(seed=2).items():
         if table in STREAMED_TABLES[name]:
@@ -87,6 +90,17 @@ def test_result_is_the_same_after_late_rows_and_a_replayed_batch(spark, data, ou
     assert_matches_statement(jobs()[name](spark, str(data), str(output)), data, name)
 
 
+@pytest.fixture(scope="module")
+def interrupted_runs(request, spark, tmp_path_factory):
+    folders = {name: tmp_path_factory.mktemp(name) for name in selected_names(request)}
+    return side_by_side({name: partial(interrupt_and_compare, spark, folder, name) for name, folder in folders.items()})
+
+
+@pytest.mark.parametrize("name", STREAMED_TABLES)
+def test_result_is_the_same_after_late_rows_and_a_replayed_batch(interrupted_runs, name):
+    interrupted_runs[name].result()
+
+
 def test_failed_write_fails_the_batch_and_loses_no_row(spark, data, output, monkeypatch):
     def full_disk(*_):
         raise OSError("no space left")
