@@ -11,7 +11,7 @@ from chatweir.session import materialize_with
 # Salts for a lookup that is copied once for each, and for totals that are copied only where needed.
 LOOKUP_SALTS = 16
 GROUP_SALTS = 256
-TILE_ROWS = 1024
+TILE_ROWS = 32
 
 
 def salt_of(column: str, salts: int = GROUP_SALTS) -> Column:
@@ -75,13 +75,15 @@ def join_salted(
 def join_in_tiles(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_ROWS) -> DataFrame:
     """An inner join for a ``key`` that may be hot on both sides, whose columns must otherwise differ.
 
-    A key's rows are cut into blocks of about ``tile_rows`` on each side, and each pair of blocks is
-    joined on its own. Adaptive execution cannot do this: it sees small input, not the large output.
-    Both sides are read more than once.
+    A key's rows are cut into blocks on each side, and each pair of blocks is joined on its own.
+    Adaptive execution cannot do this: it sees small input, not the large output. A block has about
+    ``tile_rows`` rows or, if that is more, the square root of its side's, so that the copies made
+    grow more slowly than the pairs. Both sides are read more than once.
     """
     sides = {"_row": left, "_column": right}
     keys = left.select(key, F.lit("_row").alias("_side")).union(right.select(key, F.lit("_column")))
-    blocks = [F.ceil(F.count_if(F.col("_side") == name) / tile_rows).alias(name) for name in sides]
+    counts = {name: F.count_if(F.col("_side") == name) for name in sides}
+    blocks = [F.ceil(count / F.greatest(F.lit(tile_rows), F.sqrt(count))).alias(name) for name, count in counts.items()]
     hot = keys.groupBy(key).agg(*blocks).where("_row > 1 OR _column > 1")
     partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
