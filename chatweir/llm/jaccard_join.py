@@ -6,7 +6,7 @@ hashes. Three steps keep a large group of copies from being paired out:
 
 1. Documents with one and the same set are represented by the one with the smallest id.
 2. The members of a bucket are compared with three hubs at most, which connects most near copies.
-3. Only members that are still in different classes are paired, in tiles of bounded size.
+3. Only members that are still in different classes are paired, in tiles that many tasks share.
 """
 
 from collections.abc import Callable, Iterator
@@ -42,7 +42,7 @@ class JaccardJoin:
 
     The other settings change the plan and never the result: ``class_limits`` are the document counts
     above which shingles sign in pairs, in triples and so on; ``block_bytes`` is the text that a task
-    shingles at a time; ``tile_rows`` is the side of the tiles into which a large bucket is cut.
+    shingles at a time; ``tile_rows`` is the least side of the tiles into which a bucket is cut.
     """
 
     shingle_words: int = 5
