@@ -25,8 +25,8 @@ def chunk_starts(data: np.ndarray, offsets: np.ndarray, radius: int) -> np.ndarr
     A text is cut where the hash of the bytes before is the highest within ``radius`` bytes on either
     side. That depends on the surroundings alone, so an insertion moves no cut further away, and chunk
     sizes stay close to twice the radius, where a mask test would scatter them widely. Starts of words
-    outrank all other places, and no character is ever cut. A stretch with no highest hash, as when
-    one sign is repeated, is cut every eight radii.
+    outrank all other places, and no character is ever cut. Where the highest hash recurs, as when one
+    word is repeated, a chunk takes a fixed number of periods. No chunk is much longer than eight radii.
     """
     # Blanks between the texts keep each one's cuts independent of its neighbours.
     margin, lengths = GEAR_WINDOW + radius, np.diff(offsets)
@@ -37,7 +37,9 @@ def chunk_starts(data: np.ndarray, offsets: np.ndarray, radius: int) -> np.ndarr
     scores = np.roll(gear_hashes(spaced) >> 1 | (spaced <= ord(" ")).astype(np.uint16) << 15, 1)
     scores *= inside & _opens_character(spaced)
     highest = _window_maxima(scores, radius)
-    peaks = (scores > np.roll(highest, radius)) & (scores > np.roll(highest, -1))
+    peaks = (scores > 0) & (scores >= np.roll(highest, radius)) & (scores >= np.roll(highest, -1))
+    places = np.flatnonzero(peaks)
+    peaks[places] = _spaced_out(places, radius)
 
     opens = peaks[inside]
     opens[offsets[:-1][lengths > 0]] = True
@@ -50,6 +52,13 @@ def chunk_starts(data: np.ndarray, offsets: np.ndarray, radius: int) -> np.ndarr
     return np.flatnonzero(opens)
 
 
+def _spaced_out(peaks: np.ndarray, radius: int) -> np.ndarray:
+    """Which ``peaks`` cut: of a series that tie within the radius, the first and then one in about two radii."""
+    gaps, numbers = np.diff(peaks, prepend=-radius - 1), np.arange(len(peaks))
+    in_series = numbers - np.maximum.accumulate(numbers * (gaps > radius))
+    return in_series % -(-2 * radius // gaps) == 0
+
+
 def _opens_character(data: np.ndarray) -> np.ndarray:
     return data & 0xC0 != 0x80
 

@@ -1,71 +1,84 @@
 """Remove repeated passages: cut texts into content-defined chunks, and keep each chunk's first occurrence.
 
-Only the chunks' 64-bit digests and positions are shuffled. A digest is aggregated within each task
-before that, and the answer for one that many documents share is salted on its way back.
+1. Chunks meet by their 64-bit digests. A digest is aggregated within each task before that, and the
+   answer for one that many documents share is salted on its way back.
+2. Shared chunks that follow each other form a run.
+3. A passage seldom starts or ends at a cut, so each end of a run is grown for as long as its words
+   agree with those beside the first occurrence.
 """
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from chatweir.llm.arrays import as_binary, as_lists, bytes_of, digests, mix, offsets_of, owners, ranges, slices
+from chatweir.llm.arrays import as_binary, bytes_of, digests, mix, slices
 from chatweir.llm.chunking import chunk_starts
 from chatweir.llm.corpus import text_hash, texts_of
-from chatweir.session import materialize_as_table
+from chatweir.operators.joins import join_salted
+from chatweir.session import materialize_as_table, scratch_tables
+
+Span = tuple[int, int]
 
 _BATCH_BYTES = 1 << 20
 # The salts that a digest needs are gathered as the bits of one long.
 _SALTS = 64
+# In radii of the chunker: the shortest run that is more than a chance hit, and how far an end can grow.
+_MIN_RUN, _REACH = 3, 12
 
+_WORD = re.compile(rb"(\S+)\s*")
+_TEXT = ["doc_id", "version"]
 _CHUNKS = "doc_id bigint, version int, start int, length int, digest bigint, seen_above boolean"
-_RESULT = (
-    "doc_id bigint, text string, removed array<struct<start: int, end: int>>, "
-    "removed_chars bigint, repeated_chars bigint"
+_RESULT = pa.schema(
+    {
+        "doc_id": pa.int64(),
+        "text": pa.string(),
+        "removed": pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()})),
+        "removed_chars": pa.int64(),
+        "repeated_chars": pa.int64(),
+    }
 )
 
 
-def remove_repeated_passages(docs: DataFrame, chunk_bytes: int = 32, min_passage_bytes: int = 160) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, chunk_bytes: int = 32, min_words: int = 50, min_bytes: int = 600
+) -> DataFrame:
     """``(doc_id, text, removed, removed_chars, repeated_chars)`` for every row, with the shortened text.
 
     Chunks have about ``chunk_bytes``. One is a repeat if it occurs in a document with a smaller id, or
-    further up in the same text. A run of repeats is removed if it has at least ``min_passage_bytes``,
-    so that common phrases stay; up to a chunk or two at either end of a passage stay as well.
-    ``removed`` lists those runs by code points of the original text, with exclusive ends.
-    ``repeated_chars`` also counts the passages that stay here because this is their first occurrence.
+    further up in the same text. A grown run of repeats is removed if it has ``min_words`` or, for
+    scripts without spaces, ``min_bytes``; common phrases stay. ``removed`` lists those passages by code
+    points of the original text, with exclusive ends. ``repeated_chars`` counts all shared passages of
+    at least half that length, including those that stay here because this is their first occurrence.
 
     Texts of any length are chunked whole, and a null text comes back empty. Rows that share an id are
-    not compared with each other. A row without an id takes no part and keeps its text. No rows give no rows.
+    not compared with each other, and a repeated row is cut alike each time. A row without an id takes
+    no part and keeps its text. Other columns are ignored, whatever their names. No rows give no rows.
     """
-    texts = texts_of(docs).withColumn("version", F.hash(text_hash()))
+    texts, radius = texts_of(docs).withColumn("version", F.hash(text_hash())), max(chunk_bytes // 2, 1)
 
     def chunks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_chunks(batch, max(chunk_bytes // 2, 1)) for batch in slices(batches, "text", _BATCH_BYTES))
+        return (_chunks(batch, radius) for batch in slices(batches, "text", _BATCH_BYTES))
 
     def shortened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_shortened(batch, min_passage_bytes) for batch in slices(batches, "text", _BATCH_BYTES))
+        for batch in slices(batches, "content", _BATCH_BYTES):
+            rows = [_shortened(**row, min_words=min_words, min_bytes=min_bytes) for row in batch.to_pylist()]
+            yield pa.RecordBatch.from_pylist(rows, _RESULT)
 
     chunks = texts.where("doc_id is not null").mapInArrow(chunks_of, _CHUNKS)
-    repeats = materialize_as_table(_repeats(chunks))
-    return texts.join(repeats, ["doc_id", "version"], "left").mapInArrow(shortened, _RESULT)
-
-
-def _repeats(chunks: DataFrame) -> DataFrame:
-    """Each text's ``chunks`` that occur more than once in the corpus, and whether they are the ``first``."""
-    salted = chunks.withColumn("salt", F.pmod(F.hash("doc_id"), _SALTS))
-    salts = F.bit_or(F.expr("shiftleft(1L, salt)")).alias("salts")
-    repeated = salted.groupBy("digest").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"), salts)
-    answers = (
-        repeated.where("copies > 1")
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-        .where(F.bit_get("salts", "salt") == 1)
-    )
-    first = (F.col("doc_id") == F.col("first_id")) & ~F.col("seen_above")
-    chunk = F.struct("start", "length", first.alias("first"))
-    found = salted.join(answers, ["digest", "salt"])
-    return found.groupBy("doc_id", "version").agg(F.collect_list(chunk).alias("chunks"))
+    contents = texts.select(*_TEXT, F.col("text").cast("binary").alias("content"))
+    with scratch_tables(docs.sparkSession) as store:
+        shared = store(_shared(chunks))
+        ends = store(_run_ends(shared, _MIN_RUN * radius))
+        contexts = _contexts(ends, shared, contents, _REACH * radius)
+        compared = join_salted(ends, contexts, ["digest", "leftwards"], "doc_id", "left")
+        end = F.struct("start", "end", "first", "leftwards", "context")
+        by_text = materialize_as_table(compared.groupBy(*_TEXT).agg(F.collect_list(end).alias("ends")))
+    return contents.join(by_text, _TEXT, "left").drop("version").mapInArrow(shortened, from_arrow_schema(_RESULT))
 
 
 def _chunks(batch: pa.RecordBatch, radius: int) -> pa.RecordBatch:
@@ -86,36 +99,117 @@ def _chunks(batch: pa.RecordBatch, radius: int) -> pa.RecordBatch:
     return pa.record_batch(columns)
 
 
-def _shortened(batch: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
-    data, offsets = bytes_of(batch["text"])
-    characters = offsets_of(data & 0xC0 != 0x80)
-    start, length, first = (field.to_numpy(zero_copy_only=False) for field in batch["chunks"].flatten().flatten())
-    rows = owners(offsets_of(batch["chunks"].value_lengths().fill_null(0).to_numpy()))
-    chunks = np.stack([rows, offsets[rows] + start, offsets[rows] + start + length])
-
-    def characters_in(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return np.bincount(rows, characters[ends] - characters[starts], len(batch)).astype(np.int64)
-
-    rows, starts, ends = _passages(chunks[:, ~first], min_bytes)
-    stays = np.ones(len(data), bool)
-    stays[ranges(starts, ends - starts)] = False
-    spans = [(characters[edge] - characters[offsets[rows]]).astype(np.int32) for edge in (starts, ends)]
-    columns = {
-        "doc_id": batch["doc_id"],
-        "text": as_binary(data[stays], offsets_of(stays)[offsets]).cast(pa.string()),
-        "removed": as_lists(
-            pa.StructArray.from_arrays(spans, ["start", "end"]), offsets_of(np.bincount(rows, minlength=len(batch)))
-        ),
-        "removed_chars": characters_in(rows, starts, ends),
-        "repeated_chars": characters_in(*_passages(chunks, min_bytes)),
+def _shared(chunks: DataFrame) -> DataFrame:
+    """The ``chunks`` that occur more than once, the ``first_id`` that has them, and whether they are the ``first``."""
+    salted = chunks.withColumn("salt", F.pmod(F.hash("doc_id"), _SALTS))
+    salts = F.bit_or(F.expr("shiftleft(1L, salt)")).alias("salts")
+    repeated = salted.groupBy("digest").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"), salts)
+    answers = (
+        repeated.where("copies > 1")
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+        .where(F.bit_get("salts", "salt") == 1)
+    )
+    first = (F.col("doc_id") == F.col("first_id")) & ~F.col("seen_above")
+    found = salted.join(answers, ["digest", "salt"])
+    return found.select(*_TEXT, "start", "length", "digest", "first_id", first.alias("first"))
+
+
+def _run_ends(shared: DataFrame, min_bytes: int) -> DataFrame:
+    """Two rows for each run from ``start`` to ``end``, with the ``digest`` of its last chunk ``leftwards`` or not.
+
+    A chunk at the edge may be a common phrase that has nothing to do with the passage. So a run is cut
+    back to where two chunks in a row stem from one document, or else to its latest chunk. It grows
+    again over whatever does belong.
+    """
+    end = F.col("start") + F.col("length")
+    bytes_skipped = end - F.sum("length").over(Window.partitionBy(*_TEXT, "first").orderBy("start"))
+    chunks = F.sort_array(F.collect_list(F.struct("start", end.alias("end"), "first_id", "digest")))
+    runs = (
+        shared.repartition(*_TEXT)
+        .distinct()
+        .withColumn("run", bytes_skipped)
+        .groupBy(*_TEXT, "first", "run")
+        .agg(F.sum("length").alias("length"), chunks.alias("chunks"))
+        .where(F.col("length") >= min_bytes)
+    )
+
+    def last_chunk(inwards: int) -> Column:
+        paired = F.filter("chunks", lambda chunk, at: chunk["first_id"] == F.get("chunks", at + inwards)["first_id"])
+        latest = F.array_position("chunks.first_id", F.array_max("chunks.first_id")).cast("int")
+        return F.coalesce(F.try_element_at(paired, F.lit(inwards)), F.element_at("chunks", latest))
+
+    runs = runs.withColumns({"head": last_chunk(1), "tail": last_chunk(-1)})
+    sides = F.stack(F.lit(2), F.lit(True), "head.digest", F.lit(False), "tail.digest").alias("leftwards", "digest")
+    return runs.select(*_TEXT, "first", "head.start", "tail.end", sides)
+
+
+def _contexts(ends: DataFrame, shared: DataFrame, contents: DataFrame, reach: int) -> DataFrame:
+    """``(digest, leftwards, context)``: the bytes beside a chunk's first occurrence, once for all runs that ask."""
+    asked = ends.where("not first").select("digest", "leftwards").distinct()
+    start = F.when(F.col("leftwards"), F.col("start") - reach).otherwise(F.col("start") + F.col("length"))
+    place = F.struct("digest", "leftwards", F.greatest(start, F.lit(0)).alias("start"), (start + reach).alias("end"))
+    places = shared.where("first").join(asked, "digest").groupBy(*_TEXT).agg(F.collect_set(place).alias("places"))
+
+    def cut_out(place: Column) -> Column:
+        context = F.substring("content", place["start"] + 1, place["end"] - place["start"])
+        return place.withField("context", context)
+
+    found = contents.join(places, _TEXT).select(F.inline(F.transform("places", cut_out)))
+    return found.groupBy("digest", "leftwards").agg(F.min("context").alias("context"))
+
+
+def _shortened(doc_id: int | None, content: bytes, ends: list[dict] | None, min_words: int, min_bytes: int) -> dict:
+    def passages(spans: Iterable[Span], share: float) -> list[Span]:
+        return [
+            (start, end)
+            for start, end in _united(spans)
+            if end - start >= share * min_bytes or len(content[start:end].split()) >= share * min_words
+        ]
+
+    backwards = content[::-1] if ends else b""
+    repeats = [_grown(run, content, backwards) for run in ends or () if not run["first"]]
+    firsts = [(run["start"], run["end"]) for run in ends or () if run["first"]]
+
+    kept, removed, at_byte, at_char = [], [], 0, 0
+    for start, end in passages(repeats, 1):
+        kept.append(content[at_byte:start])
+        first_char = at_char + len(kept[-1].decode())
+        at_byte, at_char = end, first_char + len(content[start:end].decode())
+        removed.append((first_char, at_char))
+    return {
+        "doc_id": doc_id,
+        "text": b"".join([*kept, content[at_byte:]]),
+        "removed": removed,
+        "removed_chars": sum(end - start for start, end in removed),
+        "repeated_chars": sum(len(content[start:end].decode()) for start, end in passages(repeats + firsts, 0.5)),
     }
-    return pa.record_batch(columns)
 
 
-def _passages(chunks: np.ndarray, min_bytes: int) -> np.ndarray:
-    """Join the chunks, given as rows, starts and ends, that follow each other; keep the long runs."""
-    rows, starts, ends = chunks[:, np.argsort(chunks[1])]
-    opens = np.ones(len(rows), bool)
-    opens[1:] = (starts[1:] != ends[:-1]) | (rows[1:] != rows[:-1])
-    passages = np.stack([rows[opens], starts[opens], ends[np.roll(opens, -1)]])
-    return passages[:, passages[2] - passages[1] >= min_bytes]
+def _grown(run: dict, content: bytes, backwards: bytes) -> Span:
+    """The span of a ``run``, with the words added at one end that the first occurrence has there too."""
+    start, end = run["start"], run["end"]
+    if run["leftwards"]:
+        word = _last_common_word(backwards, len(content) - start, run["context"][::-1])
+        return len(content) - word.end(1) if word else start, end
+    word = _last_common_word(content, end, run["context"])
+    return start, word.end() if word else end
+
+
+def _last_common_word(content: bytes, at: int, context: bytes) -> re.Match | None:
+    common = None
+    for word, original in zip(_WORD.finditer(content, at), context.split()):
+        if word[1] != original:
+            break
+        common = word
+    return common
+
+
+def _united(spans: Iterable[Span]) -> list[Span]:
+    """``spans`` in order, with those that overlap or touch made one."""
+    united = []
+    for start, end in sorted(spans):
+        if united and start <= united[-1][1]:
+            united[-1] = united[-1][0], max(end, united[-1][1])
+        else:
+            united.append((start, end))
+    return united

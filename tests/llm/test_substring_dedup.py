@@ -1,5 +1,7 @@
+import re
 from collections import Counter
 from itertools import groupby, pairwise
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -18,15 +20,52 @@ def chunks(*texts):
     return [data[a:b].tobytes().decode() for a, b in pairwise([*chunk_starts(data, offsets, 16), len(data)])]
 
 
+def common_words(own, original):
+    """The start of ``own``, up to the end of the last word that ``original`` has in the same place."""
+    count = len(commonprefix([own[:2000].split(), original[:192].split()]))
+    return re.match(rb"(\s*\S++){%d}" % count, own)[0]
+
+
 def shortened_one_by_one(rows):
-    seen = set()
+    origins = {}
     for doc_id, text in sorted(rows):
-        marked = []
-        for chunk in chunks(text):
-            marked.append((chunk in seen, chunk))
-            seen.add(chunk)
-        runs = [(repeat, "".join(chunk for _, chunk in run)) for repeat, run in groupby(marked, lambda pair: pair[0])]
-        yield doc_id, "".join(run for repeat, run in runs if not repeat or len(run.encode()) < 160)
+        content, at, marked = text.encode(), 0, []
+        for chunk in map(str.encode, chunks(text)):
+            marked.append((at, len(chunk), origins.get(chunk)))
+            origins.setdefault(chunk, (doc_id, content, at))
+            at += len(chunk)
+
+        covered = np.zeros(len(content), bool)
+        for repeat, run in groupby(marked, lambda chunk: chunk[2] is not None):
+            run = list(run)
+            if not repeat or sum(length for _, length, _ in run) < 48:
+                continue
+            paired = [chunk for pair in pairwise(run) if pair[0][2][0] == pair[1][2][0] for chunk in pair]
+            paired = paired or [max(run, key=lambda chunk: chunk[2][0])]
+            start, _, (_, original, place) = paired[0]
+            start -= len(common_words(content[:start][::-1], original[:place][::-1]))
+            at, length, (_, original, place) = paired[-1]
+            rest = content[at + length :]
+            if words := common_words(rest, original[place + length :]):
+                rest = rest[len(words) :].lstrip()
+            covered[start : len(content) - len(rest)] = True
+
+        edges = [0, *(np.flatnonzero(np.diff(covered)) + 1), len(content)]
+        parts = [(covered[a:b].any(), content[a:b]) for a, b in pairwise(edges)]
+        kept = [part for repeat, part in parts if not repeat or (len(part.split()) < 50 and len(part) < 600)]
+        yield doc_id, b"".join(kept).decode()
+
+
+def repeated_windows(rows, width=50):
+    """For each text, by brute force, the characters in ``width`` words in a row that occurred before."""
+    seen = set()
+    for _, text in sorted(rows):
+        words, covered = list(re.finditer(r"\S+", text, re.ASCII)), np.zeros(len(text), bool)
+        for first, last in zip(words, words[width - 1 :]):
+            window = text[first.start() : last.end()]
+            covered[first.start() : last.end()] |= window in seen
+            seen.add(window)
+        yield covered
 
 
 def test_the_job_matches_a_sequential_pass(spark, sample_dir):
@@ -39,6 +78,36 @@ def test_the_job_matches_a_sequential_pass(spark, sample_dir):
         assert len(text) - len(row.text) == row.removed_chars <= row.repeated_chars
 
 
+def test_the_job_removes_what_a_search_of_all_word_windows_finds(spark, sample_dir):
+    due = list(repeated_windows(stored(sample_dir, "documents", "doc_id", "text")))
+    result = jobs.deduplicated_passages(spark, sample_dir).orderBy("doc_id").collect()
+    assert all(row.removed for row, covered in zip(result, due) if covered.any())
+    found = sum(covered[start:end].sum() for row, covered in zip(result, due) for start, end in row.removed)
+    assert found > 0.98 * sum(covered.sum() for covered in due)
+    assert found > 0.95 * sum(row.removed_chars for row in result)
+
+
+def test_fifty_words_go_to_the_letter_and_forty_nine_stay(spark):
+    passages = [prose(2000 + n, 49 + n % 2) for n in range(200)]
+    originals = [(n, f"first {passages[n]} once") for n in range(200)]
+    copies = [(1000 + n, f"{prose(n, n % 13)} before {passages[n]} after") for n in range(200)]
+    result = remove_repeated_passages(documents(spark, originals + copies)).orderBy("doc_id").collect()
+    shortened = [(doc_id, text.replace(f"{passages[doc_id % 1000]} ", "", doc_id % 2)) for doc_id, text in copies]
+    assert [row[:2] for row in result] == originals + shortened
+
+
+def test_a_flood_of_one_word_goes_wherever_it_starts(spark):
+    rows = [(n, f"{prose(n, n)} {'again ' * 80}{prose(100 + n, 5)}") for n in range(1, 20)]
+    result = remove_repeated_passages(documents(spark, rows)).collect()
+    assert all(row.text.count("again") < 25 for row in result)
+
+
+def test_a_repeated_row_is_cut_each_time(spark):
+    rows = [(1, prose(1, 60))] * 2 + [(2, f"own {prose(1, 60)} words")] * 3
+    result = remove_repeated_passages(documents(spark, rows)).collect()
+    assert Counter(row[:2] for row in result) == {rows[0]: 2, (2, "own words"): 3}
+
+
 def test_passages_go_wherever_they_are_shifted_and_phrases_stay(spark):
     phrase, passages = prose(0, 12), [prose(1000 + n, 51) for n in range(50)]
     rows = [(n, f"{prose(n, n % 17 + 1)} {passages[n % 50]} {prose(500 + n, 9)} {phrase}") for n in range(1, 301)]
