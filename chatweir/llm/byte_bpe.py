@@ -78,7 +78,7 @@ def encode_documents(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     """``(doc_id, ids)`` for every row, repeated ones and those without an id included.
 
     Texts of any length are encoded whole; null and empty ones have no ids. Of two equal pairs in a
-    piece, the left one merges first. No rows give no rows.
+    piece, the left one merges first. Other columns are ignored, whatever their names. No rows give no rows.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

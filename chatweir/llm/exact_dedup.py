@@ -48,6 +48,7 @@ def exact_groups(
     points stays, and of those the one with the smallest id; a null id comes last. A null text is
     empty, and empty texts form a group like any other. A repeated row counts each time and is
     ``kept`` at most once. Texts of any length are compared whole. No rows give no rows.
+    Other columns are ignored, whatever their names.
     """
     contests = _contests(docs, normalise, digest, salts)
     outcomes = contests.where("won_salt").select("salt_group", "keep_id", "group_size")

@@ -38,7 +38,8 @@ class JaccardJoin:
     Words are the runs between ASCII white space, with A to Z in lower case, and texts of any length
     count whole. A text with too few words has them all as one shingle. One that is null or has no
     word has an empty set and no link, and a row without an id has no link either. Rows that share an
-    id are one node, which has the links of each of its texts. No rows give no rows.
+    id are one node, which has the links of each of its texts. Columns other than ``doc_id`` and ``text``
+    decide nothing, whatever their names. No rows give no rows.
 
     The other settings change the plan and never the result: ``class_limits`` are the document counts
     above which shingles sign in pairs, in triples and so on; ``block_bytes`` is the text that a task

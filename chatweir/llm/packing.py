@@ -42,6 +42,7 @@ def pack_documents(
 
     A null or empty text is its ``end_id`` alone. Every row is packed, repeated ones and those without
     an id too. Pieces of equal length are taken in the order of their ids. No rows give no rows.
+    Texts of any length are tokenized whole. Other columns are ignored, whatever their names.
     """
     texts = texts_of(docs)
     size = text_bytes(texts)

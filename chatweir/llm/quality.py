@@ -30,6 +30,7 @@ def classify_quality(
     ``(doc_id, label)`` ``labels``. A score depends on nothing but the text, of any length, so equal
     texts tie and repeated rows and rows without an id are scored too. A null text is empty. Labels
     that are null are ignored, and without any label every score is 0.5. No rows give no rows.
+    Other columns are ignored, whatever their names.
     """
     statistics = materialize_as_table(document_statistics(docs))
     return score_statistics(statistics, fit_forest(statistics, labels, max_examples, boosting))

@@ -35,7 +35,7 @@ def scan_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_
     that do not overlap; different kinds may overlap, but no ``random`` span lies within a base span.
     A text of any length is scanned whole, and a null or empty one has no span. Every row is answered,
     repeated ones and those without an id too. A string that occurs many times is one hypothesis for
-    the ``false_discovery_rate``. No rows give no rows.
+    the ``false_discovery_rate``. Other columns are ignored, whatever their names. No rows give no rows.
     """
     levels = _levels(docs, false_discovery_rate)
     return texts_of(docs).select("doc_id", _spans(F.col("text"), levels, F.length).alias("spans"))

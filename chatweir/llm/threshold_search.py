@@ -41,6 +41,7 @@ def top_k_search(
 
     Rows take no part if their id or vector is null, or a component is null or not finite. A shorter
     vector is padded with zeros. Rows that share an id count once, with the least of their vectors.
+    Other columns are ignored, whatever their names. If either side has no rows, so has the result.
     Each task holds about ``block_rows`` rows of either side, however many of them are equal.
     """
     if k < 1:

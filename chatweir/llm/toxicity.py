@@ -72,6 +72,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A null text is empty, and an empty text gets the model's bias alone. Equal texts tie, and repeated
     rows and rows without an id are scored too. Nothing is shuffled. No rows give no rows.
+    Other columns are ignored, whatever their names.
     """
     return docs.select("doc_id", _score(model).alias("score"))
 

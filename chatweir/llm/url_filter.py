@@ -40,6 +40,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     A URL that is null or lacks ``://`` has an empty host and path, no rule and no alias. Null HTML
     declares nothing, and HTML of any length is read whole. Every row is answered, repeated ones and
     those without an id too. Rules without a host or a known action are ignored; a null path fits all.
+    Other columns are ignored, whatever their names. No pages give no rows, and no rules allow all.
     """
     with scratch_tables(pages.sparkSession) as store:
         targets = declared_aliases(F.col("url"), F.col("html")).alias("targets")
