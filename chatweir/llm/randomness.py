@@ -10,6 +10,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chatweir.llm.corpus import let
+
 _DIGITS, _UPPER, _LOWER = string.digits, string.ascii_uppercase, string.ascii_lowercase
 
 # Encodings from the narrowest to the widest: what a string of each looks like, and its alphabet. A
@@ -28,11 +30,6 @@ ENCODINGS = {
 _STEPS, _BITS = 8, 40
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once. Spark shares no subexpressions inside array functions."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def random_p_value(token: Column) -> Column:
     """How likely a random string of the same encoding and length is to look at least as regular as ``token``.
 

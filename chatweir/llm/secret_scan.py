@@ -11,8 +11,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatweir.llm.corpus import texts_of, whole_text
-from chatweir.llm.randomness import dismissal_levels, length_class, let, regularity
+from chatweir.llm.corpus import let, texts_of, whole_text
+from chatweir.llm.randomness import dismissal_levels, length_class, regularity
 
 KINDS = ("assign", "access", "hex", "random")
 FALSE_DISCOVERY_RATE = 0.02

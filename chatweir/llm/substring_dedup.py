@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from chatweir.llm.arrays import as_binary, bytes_of, digests, mix, slices
 from chatweir.llm.chunking import chunk_starts
-from chatweir.llm.corpus import text_hash, texts_of
+from chatweir.llm.corpus import let, text_hash, texts_of
 from chatweir.operators.joins import join_salted
 from chatweir.session import materialize_as_table, scratch_tables
 
@@ -150,11 +150,12 @@ def _contexts(ends: DataFrame, shared: DataFrame, contents: DataFrame, reach: in
     place = F.struct("digest", "leftwards", F.greatest(start, F.lit(0)).alias("start"), (start + reach).alias("end"))
     places = shared.where("first").join(asked, "digest").groupBy(*_TEXT).agg(F.collect_set(place).alias("places"))
 
-    def cut_out(place: Column) -> Column:
-        context = F.substring("content", place["start"] + 1, place["end"] - place["start"])
-        return place.withField("context", context)
+    def cut_out(content: Column, place: Column) -> Column:
+        return place.withField("context", F.substring(content, place["start"] + 1, place["end"] - place["start"]))
 
-    found = contents.join(places, _TEXT).select(F.inline(F.transform("places", cut_out)))
+    # Each read of a binary column copies it, so the text is read once for all its places.
+    cuts = let(F.col("content"), lambda content: F.transform("places", lambda place: cut_out(content, place)))
+    found = contents.join(places, _TEXT).select(F.inline(cuts))
     return found.groupBy("digest", "leftwards").agg(F.min("context").alias("context"))
 
 

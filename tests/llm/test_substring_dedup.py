@@ -102,6 +102,13 @@ def test_a_flood_of_one_word_goes_wherever_it_starts(spark):
     assert all(row.text.count("again") < 25 for row in result)
 
 
+def test_a_very_long_near_copy_keeps_only_its_own_words(spark):
+    passages = [prose(n, 60) for n in range(2000)]
+    rows = [(1, " old ".join(passages)), (2, " new ".join(passages))]
+    result = remove_repeated_passages(documents(spark, rows)).orderBy("doc_id").collect()
+    assert [row[:2] for row in result] == [rows[0], (2, "new " * 1999)]
+
+
 def test_a_repeated_row_is_cut_each_time(spark):
     rows = [(1, prose(1, 60))] * 2 + [(2, f"own {prose(1, 60)} words")] * 3
     result = remove_repeated_passages(documents(spark, rows)).collect()
