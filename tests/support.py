@@ -88,11 +88,11 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     ]
 
 
-def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
-    """Run DuckDB's ``sql`` over the landed tables in ``data_dir``."""
+def run_sql(data_dir: str | Path, sql: str, *other_tables: str) -> pa.Table:
+    """Run DuckDB's ``sql`` over the landed tables, and any ``other_tables``, in ``data_dir``."""
     with duckdb.connect() as connection:
         connection.sql("SET TimeZone = 'UTC'")
-        for table in SCHEMAS:
+        for table in (*SCHEMAS, *other_tables):
             path = Path(data_dir, f"{table}.parquet")
             if path.exists():
                 connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
