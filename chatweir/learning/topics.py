@@ -1,14 +1,23 @@
 """Topics of chat, by probabilistic latent semantic analysis with one channel's day as a document.
 
-Every term takes part, and the model is two tables, so no machine holds the vocabulary. A term counts
+Every term takes part, and the model is a table, so no machine holds the vocabulary. A term counts
 once per sender and day, so that a flood makes no topic, and the less the more documents have it, so
 that small talk makes none either. From a random start the fit often leaves two subjects in one
 topic; it therefore starts from a clustering of the documents.
+
+The uses of terms far outnumber the documents and the terms. They are packed into blocks once. A pass
+sends each block the model's rows that it needs and adds up what comes back, so that a use's division
+among the topics is never stored or shuffled.
 """
 
+import math
+from collections.abc import Callable
+from contextlib import ExitStack
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
+from pyspark import cloudpickle
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
@@ -17,75 +26,147 @@ from pyspark.sql import functions as F
 
 from chatweir.functions.text import terms
 from chatweir.functions.times import local_date
-from chatweir.operators.joins import join_lookup, with_group_totals
+from chatweir.learning import topic_blocks
 from chatweir.operators.ordering import top_per_group
-from chatweir.session import materialize, materialize_with
+from chatweir.session import materialize_as_table, scratch_tables
 from chatweir.sources.landed import no_rows
 
+BLOCK_USES = 500_000
+
 _DOCUMENT = ["channel_name", "local_date"]
+# A row of the model is a document, which has no term, or a term, which has no channel and date.
+_MEMBER = [*_DOCUMENT, "term"]
 _MIXES = "channel_name string, local_date date, topic_no int, topic_share double, topic_terms array<string>"
 _TERMS_SHOWN = 10
-_SKETCH_WIDTH = 256
 _CLUSTERS_PER_TOPIC = 4
-
-
-def topic_mixes(chat: DataFrame, topics: int = 10, passes: int = 5, seed: int = 7) -> DataFrame:
-    """Each topic's share of each channel's local date with a term, and the terms that set the topic apart."""
-    uses = _weighted_terms(chat)
-    if uses.isEmpty():
-        return no_rows(chat.sparkSession, _MIXES)
-
-    def divided(rows: DataFrame, odds: list[Column]) -> tuple[DataFrame, list[float]]:
-        """Each use with its weight divided among the topics by ``odds``, and each topic's total."""
-        parts = F.array(*[F.col("weight") * F.col("odds")[n] / F.col("all_odds") for n in range(topics)])
-        rows = rows.withColumns({"odds": F.array(*odds), "all_odds": sum(odds)})
-        rows, *totals = materialize_with(rows.select(*_DOCUMENT, "term", parts.alias("parts")), *sums)
-        return rows, totals
-
-    sums = [F.sum(F.col("parts")[n]) for n in range(topics)]
-    seeded = join_lookup(uses, _clusters(uses, topics, seed), _DOCUMENT, salt_by="term")
-    parts, totals = divided(seeded, [(F.col("topic_no") == n).cast("double") + 0.1 / topics for n in range(topics)])
-    for _ in range(passes):
-        by_document = parts.groupBy(_DOCUMENT).agg(F.array(*sums).alias("mix"))
-        by_term = parts.groupBy("term").agg(F.array(*sums).alias("usage"))
-        with_mix = join_lookup(uses, by_document, _DOCUMENT, salt_by="term")
-        both = join_lookup(with_mix, by_term, ["term"], salt_by="channel_name")
-        parts, totals = divided(both, [F.col("mix")[n] * F.col("usage")[n] / totals[n] for n in range(topics)])
-
-    mixes = parts.groupBy(_DOCUMENT).agg(F.array(*[part / sum(sums) for part in sums]).alias("mix"))
-    descriptions = _descriptions(parts.groupBy("term").agg(F.array(*sums).alias("usage")), totals)
+_POINTS_PER_TASK = 5_000
+# Counting senders shuffles several times the size of the chat, so only one portion of the documents does it at a time.
+_PORTIONS = 4
+
+_Store = Callable[[DataFrame], DataFrame]
+
+# Sending the helper along with its tasks spares the executors a copy of this package.
+cloudpickle.register_pickle_by_value(topic_blocks)
+
+
+def topic_mixes(
+    chat: DataFrame, topics: int = 10, passes: int = 5, seed: int = 7, block_uses: int = BLOCK_USES
+) -> DataFrame:
+    """Each topic's share of each channel's local date with a term, and the terms that set the topic apart.
+
+    A task holds about ``block_uses`` pairs of a document and a term at a time.
+    """
+    spark = chat.sparkSession
+    with scratch_tables(spark) as store, ExitStack() as last_step:
+        blocks = _blocks(chat, block_uses, store)
+        if blocks.isEmpty():
+            return no_rows(spark, _MIXES)
+        store_start = last_step.enter_context(scratch_tables(spark))
+        members = _members(blocks, store_start)
+        clusters = _clusters(store_start(_points(blocks, members)), topics, seed)
+        model, totals = _seeded(members, clusters, topics), [1.0] * topics
+        # The first division goes by the clusters alone. Each one frees the tables of the step before.
+        for _ in range(1 + passes):
+            with last_step.pop_all():
+                model = last_step.enter_context(scratch_tables(spark))(_divided(blocks, model, totals))
+            by_document = model.where(F.col("term").isNull())
+            totals = list(by_document.agg(*_sums(topics)).first())
+
+        whole = sum(F.col("parts")[n] for n in range(topics))
+        mix = F.array(*[F.col("parts")[n] / whole for n in range(topics)])
+        descriptions = _descriptions(model.dropna(subset="term").withColumnRenamed("parts", "usage"), totals)
+        return materialize_as_table(
+            by_document.select(*_DOCUMENT, F.posexplode(mix).alias("topic_no", "topic_share"))
+            .join(F.broadcast(descriptions), "topic_no")
+            .select(*_DOCUMENT, "topic_no", "topic_share", "topic_terms")
+        )
+
+
+def _blocks(chat: DataFrame, block_uses: int, store: _Store) -> DataFrame:
+    """One row per range of the uses. A channel's days, which share their terms, stay together; a long day is cut."""
+    spark = chat.sparkSession
+    dated = chat.dropna(subset=["channel_name", "ts"]).withColumn("local_date", local_date("ts"))
+    portion = F.pmod(F.xxhash64(*_DOCUMENT), _PORTIONS)
+    with scratch_tables(spark) as store_portion:
+        uses = reduce(DataFrame.union, [store_portion(_uses(dated.where(portion == n))) for n in range(_PORTIONS)])
+        count = max(spark.sparkContext.defaultParallelism, math.ceil(uses.count() / block_uses))
+        ranges = uses.repartitionByRange(count, *_MEMBER).withColumn("block", F.spark_partition_id())
+        return store(ranges.mapInArrow(topic_blocks.pack, topic_blocks.BLOCK_COLUMNS))
+
+
+def _uses(dated: DataFrame) -> DataFrame:
     return (
-        mixes.select(*_DOCUMENT, F.posexplode("mix").alias("topic_no", "topic_share"))
-        .join(F.broadcast(descriptions), "topic_no")
-        .select(*_DOCUMENT, "topic_no", "topic_share", "topic_terms")
+        dated.select(*_DOCUMENT, F.xxhash64("nickname").alias("sender"), F.explode(terms("msg")).alias("term"))
+        .groupBy(_MEMBER)
+        .agg(F.log2(1 + F.count_distinct("sender")).alias("weight"))
     )
 
 
-def _weighted_terms(chat: DataFrame) -> DataFrame:
-    counts = materialize(
-        chat.dropna(subset=["channel_name", "ts"])
-        .withColumns({"local_date": local_date("ts"), "term": F.explode(terms("msg"))})
-        .groupBy(*_DOCUMENT, "term")
-        .agg(F.count_distinct(F.xxhash64("nickname")).alias("senders"))
+def _members(blocks: DataFrame, store: _Store) -> DataFrame:
+    """Every document and term with its ``places`` in the blocks, and how ``telling`` a term is."""
+    members = store(
+        blocks.select("block", F.posexplode("members").alias("slot", "member"))
+        .select("block", "slot", "member.*")
+        .groupBy(_MEMBER)
+        .agg(_places(), F.sum("uses").alias("uses"))
     )
-    document_count = counts.select(_DOCUMENT).distinct().count()
+    document_count = members.where(F.col("term").isNull()).count()
     # A term of one document, or of all, says nothing about what goes together. It gets the least weight.
-    telling = 0.1 + (1 - 1 / F.col("documents")) * F.log2(document_count / F.col("documents"))
-    weight = (F.log2(1 + F.col("senders")) * telling).alias("weight")
-    spread = with_group_totals(counts, ["term"], [F.count("*").alias("documents")], "channel_name")
-    return materialize(spread.select(*_DOCUMENT, "term", weight))
+    telling = 0.1 + (1 - 1 / F.col("uses")) * F.log2(document_count / F.col("uses"))
+    return members.withColumn("telling", F.when(F.col("term").isNotNull(), telling)).drop("uses")
+
+
+def _seeded(members: DataFrame, clusters: DataFrame, topics: int) -> DataFrame:
+    """A first model, in whose ``parts`` a document leans to its cluster's topic and a term to none."""
+    leaning = F.array(*[(F.col("topic_no") == n).cast("double") + 0.1 / topics for n in range(topics)])
+    documents = members.join(clusters.hint("merge"), _DOCUMENT).withColumn("parts", leaning).drop("topic_no")
+    return documents.unionByName(members.dropna(subset="term").withColumn("parts", F.lit([1.0] * topics)))
+
+
+def _divided(blocks: DataFrame, model: DataFrame, totals: list[float]) -> DataFrame:
+    """The next model: the weight of each document's and each term's uses, divided among the topics by this one."""
+    members = model.select(*_MEMBER, F.inline("places"), "telling", "parts")
+    columns = members.schema.simpleString()
+    return (
+        _by_block(blocks, members, lambda block, own: topic_blocks.divide(block, own, totals), columns)
+        .groupBy(_MEMBER)
+        .agg(_places(), F.max("telling").alias("telling"), F.array(*_sums(len(totals))).alias("parts"))
+    )
 
 
-def _clusters(uses: DataFrame, topics: int, seed: int) -> DataFrame:
-    """A first ``topic_no`` for each document, by k-means over random projections of all its terms."""
+def _by_block(blocks: DataFrame, members: DataFrame, work: Callable, columns: str) -> DataFrame:
+    return blocks.drop("members").groupBy("block").cogroup(members.groupBy("block")).applyInArrow(work, columns)
+
+
+def _places() -> Column:
+    return F.collect_list(F.struct("block", "slot")).alias("places")
+
+
+def _sums(topics: int) -> list[Column]:
+    return [F.sum(F.col("parts")[n]) for n in range(topics)]
+
+
+def _points(blocks: DataFrame, members: DataFrame) -> DataFrame:
+    """Each document's ``features``: a random projection of all its terms, of length one."""
     code = F.xxhash64("term")
-    slots = uses.groupBy(*_DOCUMENT, F.pmod(code, _SKETCH_WIDTH).alias("slot"))
-    slots = slots.agg(F.sum(F.signum(code) * F.col("weight")).alias("value"))
-    sketches = slots.groupBy(_DOCUMENT).agg(F.map_from_entries(F.collect_list(F.struct("slot", "value"))).alias("map"))
-    dense = F.transform(F.lit(list(range(_SKETCH_WIDTH))), lambda slot: F.coalesce(F.col("map")[slot], F.lit(0.0)))
-    points = sketches.select(*_DOCUMENT, array_to_vector(dense).alias("raw"))
-    points = materialize(Normalizer(inputCol="raw", outputCol="features").transform(points).drop("raw"))
-    model = KMeans(k=_CLUSTERS_PER_TOPIC * topics, seed=seed, maxIter=10).fit(points)
+    signed, axis = F.signum(code) * F.col("telling"), F.pmod(code, topic_blocks.SKETCH_WIDTH)
+    members = members.select(*_DOCUMENT, F.inline("places"), signed.alias("telling"), axis.alias("axis"))
+    points = (
+        _by_block(blocks, members, topic_blocks.project, topic_blocks.CELL_COLUMNS)
+        .groupBy(_DOCUMENT)
+        .agg(F.flatten(F.collect_list("cells")).alias("cells"))
+        .mapInArrow(topic_blocks.densify, topic_blocks.SKETCH_COLUMNS)
+        .select(*_DOCUMENT, array_to_vector(F.col("sketch")).alias("raw"))
+    )
+    return Normalizer(inputCol="raw", outputCol="features").transform(points).drop("raw")
+
+
+def _clusters(points: DataFrame, topics: int, seed: int) -> DataFrame:
+    """A first ``topic_no`` for each document, by k-means."""
+    # The start is drawn by partition and position, so only a fixed layout lets a seed repeat its result.
+    count = math.ceil(points.count() / _POINTS_PER_TASK)
+    ordered = points.repartition(count, *_DOCUMENT).sortWithinPartitions(_DOCUMENT)
+    model = KMeans(k=_CLUSTERS_PER_TOPIC * topics, seed=seed, maxIter=10).fit(ordered)
     topic_of = _united(np.array(model.clusterCenters()), model.summary.clusterSizes, topics)
     return model.transform(points).select(*_DOCUMENT, F.lit(topic_of)[F.col("prediction")].alias("topic_no"))
 

@@ -2,16 +2,21 @@
 
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from chatweir.functions.times import DAY
+from chatweir.learning import topics
 from chatweir.plans import models
 from chatweir.plans.models import TRAIN_UNTIL
 from chatweir.plans.sql import statement
-from tests.support import NOON, assert_same_rows, at, land, rows_of, run_sql
+from chatweir.session import shared_folder
+from chatweir.sources.files import OwnFolder
+from tests.support import NOON, assert_same_rows, at, land, rows_of, run_sql, table_of
 
 CHAT = f"({statement('local_chat')})"
 CHATTER_MESSAGES = f"{CHAT} WHERE chatter IS NOT NULL AND channel_name IS NOT NULL AND ts IS NOT NULL"
@@ -165,3 +170,48 @@ def test_topics_that_share_half_their_words_are_told_apart(spark, tmp_path):
     leading = models.chat_topics(spark, str(tmp_path), topic_count=3).where("topic_share > 0.5").collect()
     assert len(leading) == 60
     assert all({term[0] for term in row.topic_terms} == {"xyz"[int(row.channel_name) % 3]} for row in leading)
+
+
+def test_fitting_topics_writes_less_than_one_number_per_use_and_topic(spark, monkeypatch):
+    # Made-up chat: each of 100 channels uses 500 of the same 600 words.
+    draw = random.Random(5)
+    texts = [" ".join(f"w{word}" for word in draw.sample(range(600), 500)) for _ in range(100)]
+    chat = table_of(spark, "chat_messages", [(n, str(n), NOON, None, "kim", text) for n, text in enumerate(texts)])
+    folder, written, discard = Path(urlparse(shared_folder(spark)).path), {}, OwnFolder.discard
+    earlier = set(folder.rglob("part-*"))
+
+    def take_stock():
+        written.update({path: path.stat().st_size for path in set(folder.rglob("part-*")) - earlier})
+
+    monkeypatch.setattr(OwnFolder, "discard", lambda own: (take_stock(), discard(own)))
+    mixes = topics.topic_mixes(chat)
+    take_stock()
+    assert mixes.count() == 100 * 10
+    assert 0 < sum(written.values()) < 100 * 500 * 10 * 8
+
+
+def test_topics_fitted_in_blocks_equal_a_fit_of_the_whole_matrix(spark, monkeypatch):
+    # Made-up chat in which every channel has more words than a block holds, and everything is said twice.
+    senders = np.random.default_rng(2).integers(0, 4, (6, 40))
+    said = [(c, f"u{u}", f"w{w} W{w}") for (c, w), count in np.ndenumerate(senders) for u in range(count)]
+    chat = table_of(spark, "chat_messages", [(n, str(c), NOON, None, *rest) for n, (c, *rest) in enumerate(said)])
+    features = {}
+
+    def by_name(points, *_):
+        features.update({int(row.channel_name): row.features.toArray() for row in points.collect()})
+        return points.selectExpr("channel_name", "local_date", "int(channel_name) % 3 AS topic_no")
+
+    monkeypatch.setattr(topics, "_clusters", by_name)
+    mixes = topics.topic_mixes(chat, topics=3, passes=2, block_uses=20).orderBy("channel_name", "topic_no").collect()
+
+    documents = (senders > 0).sum(axis=0)
+    weights = np.log2(1 + senders) * (0.1 + (1 - 1 / documents) * np.log2(6 / documents))
+    codes = np.ravel(rows_of(spark.range(40).selectExpr("xxhash64(concat('w', id))")))
+    sketches = (weights * np.sign(codes)) @ np.eye(256)[codes % 256]
+    assert np.allclose([features[c] for c in range(6)], sketches / np.linalg.norm(sketches, axis=1, keepdims=True))
+    odds = np.eye(3)[np.arange(6) % 3, None] + 0.1 / 3
+    for _ in range(3):
+        parts = weights[..., None] * odds / odds.sum(axis=2, keepdims=True)
+        odds = parts.sum(axis=1, keepdims=True) * parts.sum(axis=0) / parts.sum(axis=(0, 1))
+    shares = parts.sum(axis=1) / weights.sum(axis=1, keepdims=True)
+    assert np.allclose([row.topic_share for row in mixes], shares.ravel(), rtol=1e-9, atol=0)
