@@ -1,53 +1,68 @@
 """The sequential core of shard balancing, which runs inside a task over a histogram of weights."""
 
 from collections.abc import Iterator
+from heapq import heappop, heappush
+from itertools import islice
 
 import pyarrow as pa
 
-DEAL_COLUMNS = "tie bigint, first_rank bigint, rank_count bigint, cycle array<int>, filled array<bigint>"
+# A deal gives one shard, which has ``filled`` places already, ``rank_count`` ranks that are ``stride`` apart.
+DEAL_COLUMNS = "first_rank bigint, stride bigint, rank_count int, shard int, filled bigint"
 _DEAL_SCHEMA = pa.schema(
     {
-        "tie": pa.int64(),
         "first_rank": pa.int64(),
-        "rank_count": pa.int64(),
-        "cycle": pa.list_(pa.int32()),
-        "filled": pa.list_(pa.int64()),
+        "stride": pa.int64(),
+        "rank_count": pa.int32(),
+        "shard": pa.int32(),
+        "filled": pa.int64(),
     }
 )
+# Longer deals are cut, so that many tasks can share the channels of a huge tie.
+_DEAL_RANKS = 10_000
+_BATCH_DEALS = 10_000
 
 
 def deal_ties(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
     """Turn ties of ``(pool, tie, weight, size)``, ordered by their first rank ``tie``, into deals."""
-    pool, loads, sizes = None, [], []
+    deals = _deal_pools(batches, shards)
+    while some := list(islice(deals, _BATCH_DEALS)):
+        yield pa.RecordBatch.from_pylist(some, _DEAL_SCHEMA)
+
+
+def _deal_pools(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[dict]:
+    pool, queue, sizes = None, [], []
     for batch in batches:
-        deals = []
         for row in batch.to_pylist():
-            if row["pool"] != pool or not loads:
-                pool, loads, sizes = row["pool"], [0] * shards, [0] * shards
-            deals.extend(_deal(row["tie"], row["weight"], row["size"], loads, sizes))
-        yield pa.RecordBatch.from_pylist(deals, _DEAL_SCHEMA)
+            if row["pool"] != pool or not queue:
+                pool, queue, sizes = row["pool"], list(range(shards)), [0] * shards
+            yield from _deal(row["tie"], row["weight"], row["size"], queue, sizes)
 
 
-def _deal(tie: int, weight: int, size: int, loads: list[int], sizes: list[int]) -> Iterator[dict]:
-    """Hand ``size`` channels of one weight to the lightest shards, updating ``loads`` and ``sizes``.
+def _deal(tie: int, weight: int, size: int, queue: list[int], sizes: list[int]) -> Iterator[dict]:
+    """Hand ``size`` channels of one weight to the lightest shards, updating ``queue`` and ``sizes``.
 
-    The shards within one weight of the lightest take turns in a fixed cycle until they catch up
-    with the next. So a tie of any size needs at most one deal per shard.
+    The queue is a heap of ``load * shards + shard``, which orders by load and then by index. The
+    shards within one weight of the lightest take turns in a fixed cycle until they catch up with the
+    next. Only shards that receive a channel are touched.
     """
-    rank, end = tie, tie + size
+    rank, end, step = tie, tie + size, weight * len(sizes)
     while rank < end:
-        # One number per shard that orders by load and then by index.
-        queue = sorted(load * len(loads) + shard for shard, load in enumerate(loads))
-        step = weight * len(loads)
-        taking = max(1, sum(key < queue[0] + step for key in queue))
-        cycle = [key % len(loads) for key in queue[:taking]]
-        count = end - rank
-        if step > 0 and taking < len(queue):
-            count = min(count, taking * ((queue[taking] - queue[0]) // step))
-        filled = [sizes[shard] for shard in cycle]
-        yield {"tie": tie, "first_rank": rank, "rank_count": count, "cycle": cycle, "filled": filled}
-        for turn, shard in enumerate(cycle):
-            received = len(range(turn, count, taking))
-            loads[shard] += received * weight
+        cycle = [heappop(queue)]
+        while queue and len(cycle) < end - rank and queue[0] < cycle[0] + step:
+            cycle.append(heappop(queue))
+        laps = _DEAL_RANKS
+        if step > 0 and queue:
+            laps = min(laps, max(1, (queue[0] - cycle[0]) // step))
+        count = min(end - rank, laps * len(cycle))
+        for turn, key in enumerate(cycle):
+            shard, received = key % len(sizes), len(range(turn, count, len(cycle)))
+            yield {
+                "first_rank": rank + turn,
+                "stride": len(cycle),
+                "rank_count": received,
+                "shard": shard,
+                "filled": sizes[shard],
+            }
             sizes[shard] += received
+            heappush(queue, key + received * step)
         rank += count

@@ -32,6 +32,7 @@ def assign_shards(
     that can be computed at once. So the channels are ranked in parallel, one task per pool streams
     through its distinct follower counts only, and each channel then finds its place from its rank.
     A pool with T followers in all has fewer than sqrt(2T) + 1 distinct counts, however many rows.
+    That task keeps two numbers per shard.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -41,19 +42,21 @@ def assign_shards(
     )
     ranked = number_rows(weighted, [*by, F.desc("weight"), *tie_order], "rank")
     ties = ranked.groupBy("pool", "weight").agg(F.min("rank").alias("tie"), F.count("*").alias("size"))
-    deals = (
+    lap = F.col("lap")
+    places = (
         ties.repartition("pool")
         .sortWithinPartitions("tie")
         .mapInArrow(partial(dealing.deal_ties, shards=shards), dealing.DEAL_COLUMNS)
-        .join(ties, "tie")
-    )
-    dealt_before = F.col("rank") - F.col("first_rank")
-    in_deal = dealt_before.between(0, F.col("rank_count") - 1)
-    turn = F.pmod(dealt_before, F.size("cycle")).cast("int")
-    position = F.col("filled")[turn] + F.floor(dealt_before / F.size("cycle")) + 1
-    return join_lookup(ranked, deals, ["pool", "weight"], where=in_deal, salt_by="rank").select(
-        *channels.columns, F.col("cycle")[turn].alias("shard"), position.cast("int").alias("shard_pos")
+        # A fixed number of tasks, since adaptive execution sees the few deals and not their many channels.
+        .repartition(int(channels.sparkSession.conf.get("spark.sql.shuffle.partitions")), "first_rank")
+        .withColumn("lap", F.explode(F.sequence(F.lit(0), F.col("rank_count") - 1)))
+        .select(
+            (F.col("first_rank") + lap * F.col("stride")).alias("rank"),
+            "shard",
+            (F.col("filled") + lap + 1).cast("int").alias("shard_pos"),
+        )
     )
+    return join_lookup(ranked, places, ["rank"]).select(*channels.columns, "shard", "shard_pos")
 
 
 def summarize_shards(assigned: DataFrame, shards: int = SHARD_COUNT) -> DataFrame:

@@ -4,8 +4,10 @@ import json
 import logging
 import random
 
+import pyarrow as pa
 import pytest
 
+from chatweir.operators.dealing import deal_ties
 from chatweir.operators.listings import total_viewers
 from chatweir.operators.sharding import assign_shards, summarize_shards
 from chatweir.plans import catalog, shards
@@ -57,6 +59,21 @@ def test_dealing_whole_ties_equals_placing_channels_one_by_one(spark, shard_coun
     assert_same_rows(assigned.select("seq", "shard", "shard_pos"), greedy(counts, shard_count, minimum))
 
 
+@pytest.mark.parametrize("shard_count", [10, 2000])
+def test_deals_take_a_few_numbers_per_channel_however_many_shards(shard_count):
+    ties = [{"pool": 0, "tie": 1 + 2 * n, "weight": 9000 - n, "size": 2} for n in range(1500)]
+    deals = deal_ties(iter([pa.RecordBatch.from_pylist(ties)]), shard_count)
+    assert sum(batch.nbytes for batch in deals) <= 3000 * 40
+
+
+@pytest.mark.parametrize("shard_count", [2, 700])
+def test_huge_and_single_ties_are_dealt_as_if_one_by_one(spark, shard_count):
+    draw = random.Random(shard_count)
+    counts = [draw.randrange(10, 3000) for _ in range(2000)] + [7] * 25_000
+    assigned = assign_shards(catalog_of(spark, counts), shard_count, 1)
+    assert_same_rows(assigned.select("seq", "shard", "shard_pos"), greedy(counts, shard_count, 1))
+
+
 def test_shard_files_can_be_read_alone_and_are_replaced(spark, tmp_path):
     land(tmp_path, "channel_catalog", [(n, f"id{n}", "방송", None, 5000 + n) for n in range(8)])
     shards.build_shard_files(spark, str(tmp_path), str(tmp_path), shards=4)
