@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from chatweir.llm.arrays import as_binary, bytes_of, digests, mix, slices
 from chatweir.llm.chunking import chunk_starts
-from chatweir.llm.corpus import let, text_hash, texts_of
+from chatweir.llm.corpus import block_count, let, text_hash, texts_of
 from chatweir.operators.joins import join_salted
 from chatweir.session import materialize_as_table, scratch_tables
 
@@ -27,6 +27,8 @@ Span = tuple[int, int]
 _BATCH_BYTES = 1 << 20
 # The salts that a digest needs are gathered as the bits of one long.
 _SALTS = 64
+# A task holds its answers in a hash table, at about 100 bytes each.
+_ANSWERS_PER_TASK = 250_000
 # In radii of the chunker: the shortest run that is more than a chance hit, and how far an end can grow.
 _MIN_RUN, _REACH = 3, 12
 
@@ -69,15 +71,19 @@ def remove_repeated_passages(
             rows = [_shortened(**row, min_words=min_words, min_bytes=min_bytes) for row in batch.to_pylist()]
             yield pa.RecordBatch.from_pylist(rows, _RESULT)
 
-    chunks = texts.where("doc_id is not null").mapInArrow(chunks_of, _CHUNKS)
-    contents = texts.select(*_TEXT, F.col("text").cast("binary").alias("content"))
     with scratch_tables(docs.sparkSession) as store:
-        shared = store(_shared(chunks))
-        ends = store(_run_ends(shared, _MIN_RUN * radius))
-        contexts = _contexts(ends, shared, contents, _REACH * radius)
-        compared = join_salted(ends, contexts, ["digest", "leftwards"], "doc_id", "left")
-        end = F.struct("start", "end", "first", "leftwards", "context")
-        by_text = materialize_as_table(compared.groupBy(*_TEXT).agg(F.collect_list(end).alias("ends")))
+        chunks = store(texts.where("doc_id is not null").mapInArrow(chunks_of, _CHUNKS))
+        repeated = store(_repeated(chunks))
+        tasks = _task_count(repeated)
+        shared = store(_shared(chunks, repeated, tasks))
+        ends = materialize_as_table(_run_ends(shared, _MIN_RUN * radius, tasks))
+        places = materialize_as_table(_places(ends, shared, _REACH * radius))
+
+    # Both joins with the texts stand in one plan, so that they share one scan and one shuffle of them.
+    contents = texts.select(*_TEXT, F.col("text").cast("binary").alias("content"))
+    compared = join_salted(ends, _contexts(contents, places), ["digest", "leftwards"], "doc_id", "left")
+    end = F.struct("start", "end", "first", "leftwards", "context")
+    by_text = compared.groupBy(*_TEXT).agg(F.collect_list(end).alias("ends"))
     return contents.join(by_text, _TEXT, "left").drop("version").mapInArrow(shortened, from_arrow_schema(_RESULT))
 
 
@@ -99,22 +105,42 @@ def _chunks(batch: pa.RecordBatch, radius: int) -> pa.RecordBatch:
     return pa.record_batch(columns)
 
 
-def _shared(chunks: DataFrame) -> DataFrame:
-    """The ``chunks`` that occur more than once, the ``first_id`` that has them, and whether they are the ``first``."""
-    salted = chunks.withColumn("salt", F.pmod(F.hash("doc_id"), _SALTS))
+def _salted(chunks: DataFrame) -> DataFrame:
+    return chunks.withColumn("salt", F.pmod(F.hash("doc_id"), _SALTS))
+
+
+def _repeated(chunks: DataFrame) -> DataFrame:
+    """Each ``digest`` that occurs more than once, the ``first_id`` that has it, and the ``salts`` of all that do."""
     salts = F.bit_or(F.expr("shiftleft(1L, salt)")).alias("salts")
-    repeated = salted.groupBy("digest").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"), salts)
+    totals = F.count("*").alias("copies"), F.min("doc_id").alias("first_id"), salts
+    return _salted(chunks).groupBy("digest").agg(*totals).where("copies > 1").drop("copies")
+
+
+def _task_count(repeated: DataFrame) -> int:
+    """How many tasks work on the shared chunks. They compress too well for Spark to tell that by their bytes."""
+    answers = repeated.agg(F.sum(F.bit_count("salts"))).first()[0] or 0
+    least = int(repeated.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(least, block_count(answers, _ANSWERS_PER_TASK))
+
+
+def _shared(chunks: DataFrame, repeated: DataFrame, tasks: int) -> DataFrame:
+    """The ``chunks`` that are ``repeated``, the ``first_id`` that has them, and whether they are the ``first``.
+
+    The chunks stream past the answers without being sorted. No two answers have the same digest and
+    salt, so they spread evenly over the ``tasks``.
+    """
+    key = ["digest", "salt"]
     answers = (
-        repeated.where("copies > 1")
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+        repeated.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
         .where(F.bit_get("salts", "salt") == 1)
+        .repartition(tasks, *key)
     )
     first = (F.col("doc_id") == F.col("first_id")) & ~F.col("seen_above")
-    found = salted.join(answers, ["digest", "salt"])
+    found = _salted(chunks).repartition(tasks, *key).join(answers.hint("shuffle_hash"), key)
     return found.select(*_TEXT, "start", "length", "digest", "first_id", first.alias("first"))
 
 
-def _run_ends(shared: DataFrame, min_bytes: int) -> DataFrame:
+def _run_ends(shared: DataFrame, min_bytes: int, tasks: int) -> DataFrame:
     """Two rows for each run from ``start`` to ``end``, with the ``digest`` of its last chunk ``leftwards`` or not.
 
     A chunk at the edge may be a common phrase that has nothing to do with the passage. So a run is cut
@@ -125,7 +151,7 @@ def _run_ends(shared: DataFrame, min_bytes: int) -> DataFrame:
     bytes_skipped = end - F.sum("length").over(Window.partitionBy(*_TEXT, "first").orderBy("start"))
     chunks = F.sort_array(F.collect_list(F.struct("start", end.alias("end"), "first_id", "digest")))
     runs = (
-        shared.repartition(*_TEXT)
+        shared.repartition(tasks, *_TEXT)
         .distinct()
         .withColumn("run", bytes_skipped)
         .groupBy(*_TEXT, "first", "run")
@@ -143,19 +169,24 @@ def _run_ends(shared: DataFrame, min_bytes: int) -> DataFrame:
     return runs.select(*_TEXT, "first", "head.start", "tail.end", sides)
 
 
-def _contexts(ends: DataFrame, shared: DataFrame, contents: DataFrame, reach: int) -> DataFrame:
-    """``(digest, leftwards, context)``: the bytes beside a chunk's first occurrence, once for all runs that ask."""
+def _places(ends: DataFrame, shared: DataFrame, reach: int) -> DataFrame:
+    """The ``places`` in each text that a run asks for: ``reach`` bytes beside a chunk's first occurrence."""
     asked = ends.where("not first").select("digest", "leftwards").distinct()
     start = F.when(F.col("leftwards"), F.col("start") - reach).otherwise(F.col("start") + F.col("length"))
     place = F.struct("digest", "leftwards", F.greatest(start, F.lit(0)).alias("start"), (start + reach).alias("end"))
-    places = shared.where("first").join(asked, "digest").groupBy(*_TEXT).agg(F.collect_set(place).alias("places"))
+    return shared.where("first").join(asked, "digest").groupBy(*_TEXT).agg(F.collect_set(place).alias("places"))
+
+
+def _contexts(contents: DataFrame, places: DataFrame) -> DataFrame:
+    """``(digest, leftwards, context)``: the bytes beside a chunk's first occurrence, once for all runs that ask."""
 
     def cut_out(content: Column, place: Column) -> Column:
         return place.withField("context", F.substring(content, place["start"] + 1, place["end"] - place["start"]))
 
     # Each read of a binary column copies it, so the text is read once for all its places.
     cuts = let(F.col("content"), lambda content: F.transform("places", lambda place: cut_out(content, place)))
-    found = contents.join(places, _TEXT).select(F.inline(cuts))
+    # An inner join would drop the texts without an id before their shuffle, which could then not be shared.
+    found = contents.join(places, _TEXT, "left").select(F.inline(cuts))
     return found.groupBy("digest", "leftwards").agg(F.min("context").alias("context"))
 
 

@@ -8,11 +8,14 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from chatweir.llm import jobs
+from chatweir.llm import jobs, substring_dedup
 from chatweir.llm.arrays import bytes_of
 from chatweir.llm.chunking import chunk_starts, gear_hashes
 from chatweir.llm.substring_dedup import remove_repeated_passages
 from tests.llm.corpora import documents, odd_documents, prose, stored
+from tests.support import settings as session_settings
+
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def chunks(*texts):
@@ -134,6 +137,32 @@ def test_odd_rows(spark):
     assert lengths[2] == 0 and lengths[3] < 200 and lengths[4] < 1.3 * len(prose(2, 90))
 
 
+def test_texts_are_read_once_to_chunk_them_and_once_to_cut_them(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    docs = documents(spark, [(n, f"own{n} {prose(1, 60)}") for n in range(10)]).select("doc_id", "text")
+    with session_settings(spark, NO_BROADCASTS):
+        result = remove_repeated_passages(docs.mapInArrow(counted, docs.schema)).collect()
+    assert sum(bool(row.removed) for row in result) == 9
+    assert read.value == 2 * 10
+
+
+def test_odd_rows_keep_their_texts_when_the_answers_need_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "_ANSWERS_PER_TASK", 20)
+    passage = prose(1, 60)
+    whole = [*odd_documents(), (None, passage), (1, passage)]
+    copies = [(n, f"own {passage} words") for n in (2, *range(2, 30))]
+    with session_settings(spark, NO_BROADCASTS):
+        result = remove_repeated_passages(documents(spark, whole + copies)).collect()
+    due = [(doc_id, text or "") for doc_id, text in whole] + [(doc_id, "own words") for doc_id, _ in copies]
+    assert Counter(row[:2] for row in result) == Counter(due)
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
 
