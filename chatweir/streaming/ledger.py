@@ -45,15 +45,21 @@ class Ledger:
         return VersionedTable(spark, f"{folder}/{self.name}", f"{self.schema}, part int", "part")
 
 
-def stored_near(table: VersionedTable, column: str, news: DataFrame, low: Column, high: Column) -> DataFrame:
+def stored_near(
+    table: VersionedTable, column: str, news: DataFrame, low: Column, high: Column, pending: DataFrame | None = None
+) -> DataFrame:
     """The stored rows that ``news`` can concern, without reading the files of other times.
 
     In each partition that the news belong in, these are the rows whose integer ``column`` lies from
-    the least ``low`` to the greatest ``high`` of the news there.
+    the least ``low`` to the greatest ``high`` of the news there. Rows that are ``pending``, to be
+    appended next, count as stored, so that a batch need not read back what it has just written.
     """
+    if pending is None and not table.folders():
+        return table.empty()
     spans = news.groupBy(table.partition_by).agg(F.min(low), F.max(high)).dropna().collect()
     within = [(F.col(table.partition_by) == part) & F.col(column).between(first, last) for part, first, last in spans]
-    return table.read({span[0] for span in spans}).where(_any(within))
+    stored = table.read({span[0] for span in spans})
+    return (stored if pending is None else stored.unionByName(pending)).where(_any(within))
 
 
 def _any(conditions: list[Column]) -> Column:
