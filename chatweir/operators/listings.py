Show recaps: copy only the listings that chat can meet

Symptom: show_chat_recap wrote and read 517 MB of shuffle for 0.04 GB of input.
Evidence: Two salted joins copied every channel's listings 16 times (161 and 124 MB), whether or not the channel had chat, and the pages were deduplicated and reduced to first listings twice (52 MB each time).
Fix: Work out the first listings once, keep those of channel hours with chat, give them their show's key before a single join with the messages, and add title and audience to the totals.
Effect: at 1 GB of input CPU 919 -> 521 s, shuffle 9.08 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.39 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 304 -> 136 MB; at 6 GB of input CPU 3365 -> 1588 s, shuffle 54.40 -> 9.22 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 2.32 GB, longest task 44 -> 21 s, peak JVM execution memory of a task 549 -> 370 MB; with hot keys, at 1 GB of input CPU 994 -> 490 s, shuffle 9.05 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.39 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 307 -> 136 MB.

@@ -111,13 +111,18 @@ def crawl_health(pages: DataFrame) -> DataFrame:
     )
 
 
-def live_runs(pages: DataFrame) -> DataFrame:
-    """Live shows: the runs of consecutive crawl rounds in which a channel was listed."""
+def live_runs(pages: DataFrame, listed: DataFrame | None = None) -> DataFrame:
+    """Live shows: the runs of consecutive crawl rounds in which a channel was listed.
+
+    A caller that already has the :func:`first_listings` of the ``pages`` can pass them as ``listed``.
+    """
+    if listed is None:
+        listed = first_listings(flatten_listings(pages))
     calendar = number_rows(pages.select("round_at").distinct(), ["round_at"], "round_no")
     # A channel has one row per crawl round here, so the window is bounded by the crawl schedule.
     times_listed = F.row_number().over(Window.partitionBy("channel_id").orderBy("round_no"))
     return (
-        join_lookup(first_listings(flatten_listings(pages)), calendar, ["round_at"], salt_by="channel_id")
+        join_lookup(listed, calendar, ["round_at"], salt_by="channel_id")
         .withColumn("_run", F.col("round_no") - times_listed)
         .groupBy("channel_id", "_run")
         .agg(

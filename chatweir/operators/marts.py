@@ -16,56 +16,60 @@ LISTING_LIFETIME = 2 * HOUR
 
 def with_live_show(messages: DataFrame, listings: DataFrame) -> DataFrame:
     """Add the ``live_date`` and ``live_title`` of the channel's latest listing before each message."""
-    matched = _with_listing(messages, listings)
+    spans = _listing_spans(first_listings(listings).select("channel_id", "round_at", "live_title"))
+    matched = _with_listing(messages, spans)
     return matched.select(*messages.columns, local_date("round_at").alias("live_date"), "live_title")
 
 
 def show_recaps(items: DataFrame, listings: DataFrame, shows: DataFrame) -> DataFrame:
     """Messages, donations, chatters and the busiest minute of each of the ``shows`` that has chat.
 
-    Messages are counted per minute and sender first, and only these counts are matched to shows.
+    Only the listings that hold in an hour with chat on their channel are matched to shows and copied to
+    the messages. A message carries just its show's key; title and audience are added to the totals.
     """
-    show = ["channel_id", "first_round", "last_round", "live_title", "peak_viewers"]
-    messages = items.select("frame_id", "channel_id", "received_at", "chat_type", "uid", "anonymous")
-    chatter, minute = F.when(~F.col("anonymous"), F.col("uid")), slot_of("received_at", MINUTE)
-    counts = (
-        _with_listing(messages, listings)
+    show, details = ["channel_id", "first_round"], ["last_round", "live_title", "peak_viewers"]
+    chatter, donated = F.when(~F.col("anonymous"), F.col("uid")).alias("chatter"), is_donation().alias("donated")
+    messages = materialize(items.select("frame_id", "channel_id", "received_at", chatter, donated))
+    heard = messages.select("channel_id", slot_of("received_at", HOUR).alias("hour")).distinct()
+    spans = _listing_spans(listings.select("channel_id", "round_at"))
+    spans = materialize(spans.join(heard, ["channel_id", "hour"], "left_semi"))
+    in_show = F.col("round_at").between(F.col("first_round"), F.col("last_round"))
+    spans = materialize(spans.join(shows.select(*show, *details), "channel_id").where(in_show))
+    placed = materialize(
+        _with_listing(messages, spans.drop(*details))
         .dropna(subset="round_at")
-        .groupBy("channel_id", "round_at", minute.alias("minute"), chatter.alias("chatter"))
-        .agg(F.count("*").alias("messages"), F.count_if(is_donation()).alias("donations"))
+        .select(*show, slot_of("received_at", MINUTE).alias("minute"), "chatter", "donated")
     )
-    listed = listings.select("channel_id", "round_at").distinct().join(shows.select(show), "channel_id")
-    listed = listed.where(F.col("round_at").between(F.col("first_round"), F.col("last_round")))
-    counts = materialize(join_lookup(counts, listed, ["channel_id", "round_at"], salt_by="chatter"))
 
-    totals = counts.groupBy(show).agg(
-        F.sum("messages").alias("message_count"),
-        F.sum("donations").alias("donation_count"),
+    totals = placed.groupBy(show).agg(
+        F.count("*").alias("message_count"),
+        F.count_if("donated").alias("donation_count"),
         F.count_distinct("chatter").alias("chatter_count"),
     )
-    minutes = counts.groupBy("channel_id", "first_round", slot_start(F.col("minute"), MINUTE).alias("peak_minute"))
-    minutes = minutes.agg(F.sum("messages").alias("peak_minute_count"))
-    peaks = top_per_group(minutes, show[:2], [F.desc("peak_minute_count"), "peak_minute"], 1)
-    return totals.join(peaks.drop("place"), show[:2])
+    minutes = placed.groupBy(*show, slot_start(F.col("minute"), MINUTE).alias("peak_minute"))
+    minutes = minutes.agg(F.count("*").alias("peak_minute_count"))
+    peaks = top_per_group(minutes, show, [F.desc("peak_minute_count"), "peak_minute"], 1)
+    return spans.select(*show, *details).distinct().join(totals, show).join(peaks.drop("place"), show)
 
 
-def _with_listing(messages: DataFrame, listings: DataFrame, lifetime: int = LISTING_LIFETIME) -> DataFrame:
-    """Add the ``round_at`` and ``live_title`` of the listing that holds when each message is received.
+def _listing_spans(listings: DataFrame, lifetime: int = LISTING_LIFETIME) -> DataFrame:
+    """Add the time ``until`` which each listing holds, and file it under each ``hour`` that it touches.
 
-    A listing holds until the channel's next one, and at most ``lifetime`` seconds. These spans are
-    disjoint and are filed under each hour they touch, so the as-of join is an equi-join in which a
-    message meets only the listings of its own hour.
+    A listing holds until the channel's next one, and at most ``lifetime`` seconds, so spans are disjoint.
     """
     next_round = F.lead("round_at").over(Window.partitionBy("channel_id").orderBy("round_at"))
-    shows = (
-        first_listings(listings)
-        .withColumn("until", F.least(next_round, shifted("round_at", lifetime)))
-        .withColumn("hour", F.explode(F.sequence(slot_of("round_at", HOUR), slot_of("until", HOUR))))
-        .select("channel_id", "hour", "round_at", "until", "live_title")
-    )
+    spans = listings.withColumn("until", F.least(next_round, shifted("round_at", lifetime)))
+    return spans.withColumn("hour", F.explode(F.sequence(slot_of("round_at", HOUR), slot_of("until", HOUR))))
+
+
+def _with_listing(messages: DataFrame, spans: DataFrame) -> DataFrame:
+    """Add the columns of the listing that holds when each message is received.
+
+    The as-of join is an equi-join in which a message meets only the ``spans`` of its own hour.
+    """
     hourly = messages.withColumn("hour", slot_of("received_at", HOUR))
     during = (F.col("received_at") >= F.col("round_at")) & (F.col("received_at") < F.col("until"))
-    return join_lookup(hourly, shows, ["channel_id", "hour"], "left", during, salt_by="frame_id")
+    return join_lookup(hourly, spans, ["channel_id", "hour"], "left", during, salt_by="frame_id")
 
 
 def chatter_days(chat: DataFrame) -> DataFrame:

@@ -41,7 +41,8 @@ def show_chat_recap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recap each live show's chat beside its title and audience."""
     pages = read_table(spark, data_dir, "live_pages")
     items = frames.valid_items(read_table(spark, data_dir, "chat_frames"))
-    return marts.show_recaps(items, materialize(listings.flatten_listings(pages)), listings.live_runs(pages))
+    listed = materialize(listings.first_listings(listings.flatten_listings(pages)))
+    return marts.show_recaps(items, listed, listings.live_runs(pages, listed))
 
 
 def chatter_daily_mart(
